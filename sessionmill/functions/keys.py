@@ -1,12 +1,11 @@
 """Session ids and expressions over composite keys."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sessionmill.functions import quoted
 from sessionmill.schemas import EVENT_KEY, SESSION_KEY
 
 ID_SEPARATOR = "#"
@@ -14,8 +13,8 @@ ID_SEPARATOR = "#"
 
 def session_uid(start_second: Column, keys: Sequence[str] = SESSION_KEY) -> Column:
     """``<user>#<product>#<first epoch second>``, null if any part is null."""
-    parts = [F.concat(F.col(key).cast("string"), F.lit(ID_SEPARATOR)) for key in keys]
-    return F.concat(*parts, start_second.cast("string"))
+    prefix = " || ".join(f"string({quoted(key)}) || '{ID_SEPARATOR}'" for key in keys)
+    return F.concat(F.expr(prefix), start_second.cast("string"))
 
 
 def start_of_session(uid: Column) -> Column:
@@ -25,10 +24,11 @@ def start_of_session(uid: Column) -> Column:
 
 def is_complete(key: Sequence[str] = EVENT_KEY) -> Column:
     """Whether no part of the key is null."""
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in key))
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in key))
 
 
 def key_hash(key: Sequence[str] = EVENT_KEY, seed: int = 0) -> Column:
     """A 64-bit hash of a key that also tells which of its parts are null."""
     # xxhash64 skips nulls, so ("a", null) and (null, "a") would collide without the flags.
-    return F.xxhash64(F.lit(seed), *key, *(F.isnull(name) for name in key))
+    parts = ", ".join(f"{name}, isnull({name})" for name in map(quoted, key))
+    return F.expr(f"xxhash64({seed}, {parts})")

@@ -8,21 +8,24 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sessionmill.functions import quoted
+
 HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
 
 
-def epoch_second(time: Column) -> Column:
-    """Seconds since 1970, floored."""
+def epoch_second(column: str) -> Column:
+    """A time column as seconds since 1970, floored."""
+    time = quoted(column)
     # unix_timestamp cuts towards zero, so earlier times must lose their fraction first.
-    whole = time - F.make_dt_interval(secs=_fraction(time))
-    truncated = F.unix_timestamp(time)
-    return F.when(truncated > 0, truncated).otherwise(F.unix_timestamp(whole))
+    whole = f"{time} - make_dt_interval(0, 0, 0, {_fraction(time)})"
+    return F.expr(f"unix_timestamp(if(unix_timestamp({time}) > 0, {time}, {whole}))")
 
 
-def epoch_micros(time: Column) -> Column:
-    """Microseconds since 1970."""
-    return epoch_second(time) * 1_000_000 + (_fraction(time) * 1_000_000).cast("long")
+def epoch_micros(column: str) -> Column:
+    """A time column as microseconds since 1970."""
+    micros = F.expr(f"bigint({_fraction(quoted(column))} * 1000000)")
+    return epoch_second(column) * 1_000_000 + micros
 
 
 def period_of(second: Column, period_seconds: int) -> Column:
@@ -55,5 +58,5 @@ def date_literal(day: dt.date | None) -> Column:
     return F.lit(day).cast("date")
 
 
-def _fraction(time: Column) -> Column:
-    return F.date_part(F.lit("SECOND"), time) % 1
+def _fraction(time: str) -> str:
+    return f"(extract(SECOND FROM {time}) % 1)"

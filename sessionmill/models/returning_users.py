@@ -15,23 +15,25 @@ HISTORY_DAYS = 28
 HORIZON_DAYS = 7
 
 
-def score_returns(silver: DataFrame, cutoff: dt.date | None) -> DataFrame:
+def score_returns(silver: DataFrame, cutoff: dt.date | None, training_weeks: int = 4) -> DataFrame:
     """Score the users of the four weeks before ``cutoff`` for the week that begins on it.
 
-    A logistic regression learns the same task one week earlier, where the outcome is known by the
-    cutoff. Later actions only fill ``returned``, against which the scores can be judged.
+    A logistic regression learns the same task on the weeks before, whose outcome is known by the
+    cutoff; several, so that one with holidays or missing loads does not set the level. Later
+    actions only fill ``returned``, against which the scores can be judged.
     """
+    origins = [-HORIZON_DAYS * week for week in range(1, training_weeks + 1)]
     day = F.datediff("event_date", date_literal(cutoff)).alias("day")
     users = materialize(
         silver.where(is_complete())
         .select("user_id", day)
-        .where(F.col("day").between(-HISTORY_DAYS - HORIZON_DAYS, HORIZON_DAYS - 1))
+        .where(F.col("day").between(min(origins) - HISTORY_DAYS, HORIZON_DAYS - 1))
         .distinct()
         .groupBy("user_id")
-        .agg(_as_of(-HORIZON_DAYS).alias("last_week"), _as_of(0).alias("now"))
+        .agg(F.array(*map(_as_of, origins)).alias("past"), _as_of(0).alias("now"))
     )
     was_active = F.col("active_days") > 0
-    score = _fit(users.select("last_week.*").where(was_active))
+    score = _fit(users.select(F.inline("past")).where(was_active))
     return (
         users.select("user_id", "now.*")
         .where(was_active)

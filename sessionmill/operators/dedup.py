@@ -3,9 +3,7 @@
 Each aggregates by key before it shuffles, so an event sent a billion times costs one row per task.
 """
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,13 +60,10 @@ def first_deliveries(rows: DataFrame, load_order: Column, stored: DataFrame) ->
             F.min("load").alias("_first_load"),
             F.max("load").alias("_last_load"),
         )
-        .where(F.col("_first_load").isNotNull())
-        .where(F.col("_stored") | (F.col("_first_load") < F.col("_last_load")))
+        .where("_first_load IS NOT NULL AND (_stored OR _first_load < _last_load)")
     )
     # Only the few contested keys are joined back. Both sides come straight from a shuffle,
     # so adaptive execution can split the partition of a much-repeated row.
-    same_key = reduce(
-        operator.and_, (F.col(name).eqNullSafe(F.col(f"_{name}")) for name in _SORTED_KEY)
-    )
+    same_key = F.expr(" AND ".join(f"{name} <=> _{name}" for name in _SORTED_KEY))
     beaten = F.col("_stored") | (load_order > F.col("_first_load"))
     return rows.join(contested, same_key & beaten, "left_anti")

@@ -24,47 +24,39 @@ def with_neighbours(actions: DataFrame, ahead: int = 0, gap_seconds: int = GAP_S
     - ``next_event_ids``, the types of the ``ahead`` following actions, null past the session's end.
     """
     in_slot = Window.partitionBy(*SESSION_KEY, SLOT).orderBy("event_ts", "event_id")
-    steps = range(1, ahead + 1)
-    leads = [F.lead("event_id", step).over(in_slot) for step in steps]
-    rows = (
-        with_slot(actions, gap_seconds)
-        .withColumn("epoch_second", epoch_second(F.col("event_ts")))
-        .withColumns(
-            {
-                "_prior_second": F.lag("epoch_second").over(in_slot),
-                "_prior_event": F.lag("event_id").over(in_slot),
-                **{f"_lead_{step}": lead for step, lead in zip(steps, leads)},
-            }
-        )
+    leads = {f"_lead_{n}": F.lead("event_id", n).over(in_slot) for n in range(1, ahead + 1)}
+    rows = with_slot(actions, gap_seconds).withColumns(
+        {
+            "_prior_ts": F.lag("event_ts").over(in_slot),
+            "_prior_type": F.lag("event_id").over(in_slot),
+            **leads,
+        }
     )
-    within_slot = [F.col(f"_lead_{step}") for step in steps]
-    n_within = sum((lead.isNotNull().cast("int") for lead in within_slot), F.lit(0))
-    opening_types = F.slice(F.array("event_id", *within_slot), 1, n_within + 1)
-    following = [
-        F.coalesce(lead, F.get("_later_events", step - 1 - n_within))
-        for step, lead in zip(steps, within_slot)
-    ]
-    surroundings = _slot_surroundings(rows, opening_types, ahead, gap_seconds)
-    return rows.join(surroundings, [*SESSION_KEY, SLOT]).select(
+    n_leads = sum((F.isnotnull(name).cast("int") for name in leads), F.lit(0))
+    types_from_here = F.slice(F.array("event_id", *leads), 1, n_leads + 1)
+    surroundings = _slot_surroundings(rows, types_from_here, ahead, gap_seconds)
+
+    second = epoch_second("event_ts")
+    previous_second = F.coalesce(epoch_second("_prior_ts"), "_earlier_second")
+    following = [F.coalesce(name, F.get("_later_types", n - n_leads)) for n, name in enumerate(leads)]
+    return rows.join(surroundings, [*SESSION_KEY, SLOT], "left").select(
         *actions.columns,
-        "epoch_second",
+        second.alias("epoch_second"),
         "start_second",
-        (F.col("epoch_second") - F.coalesce("_prior_second", "_earlier_second")).alias(
-            "pause_seconds"
-        ),
-        F.coalesce("_prior_event", "_earlier_event").alias("previous_event_id"),
+        (second - previous_second).alias("pause_seconds"),
+        F.coalesce("_prior_type", "_earlier_type").alias("previous_event_id"),
         F.array(*following).cast("array<string>").alias("next_event_ids"),
     )
 
 
 def _slot_surroundings(
-    rows: DataFrame, opening_types: Column, ahead: int, gap_seconds: int
+    rows: DataFrame, types_from_here: Column, ahead: int, gap_seconds: int
 ) -> DataFrame:
     """Per slot: its session, the last action before it and the types that follow it."""
     slots = rows.groupBy(*SESSION_KEY, SLOT).agg(
-        F.min("epoch_second").alias("first_second"),
-        F.max("epoch_second").alias("last_second"),
-        F.first(F.when(F.isnull("_prior_second"), opening_types), True).alias("opening_types"),
+        F.min(epoch_second("event_ts")).alias("first_second"),
+        F.max(epoch_second("event_ts")).alias("last_second"),
+        F.max(F.when(F.isnull("_prior_ts"), types_from_here)).alias("opening_types"),
         F.max(F.struct("event_ts", "event_id"))["event_id"].alias("last_type"),
     )
     in_order = Window.partitionBy(*SESSION_KEY).orderBy("first_second")
@@ -81,8 +73,8 @@ def _slot_surroundings(
         SLOT,
         "start_second",
         F.lag("last_second").over(in_order).alias("_earlier_second"),
-        F.lag("last_type").over(in_order).alias("_earlier_event"),
-        F.slice(F.concat(F.array(), *later_types), 1, ahead).alias("_later_events"),
+        F.lag("last_type").over(in_order).alias("_earlier_type"),
+        F.slice(F.concat(F.array(), *later_types), 1, ahead).alias("_later_types"),
     )
 
 
@@ -107,7 +99,7 @@ def pauses(moments: DataFrame) -> DataFrame:
 
 def active_seconds(actions: DataFrame) -> DataFrame:
     """Each ``epoch_second`` in which a key has an action, once."""
-    second = epoch_second(F.col("event_ts")).alias("epoch_second")
+    second = epoch_second("event_ts").alias("epoch_second")
     return actions.select(*SESSION_KEY, second).distinct()
 
 
@@ -127,7 +119,7 @@ def attach_to_sessions(
     session_marks = linked.select(*SESSION_KEY, "start_second", F.inline(edges))
     own_slot = slot_of(F.col("epoch_second"), gap_seconds)
     timeline = (
-        events.withColumns({"epoch_second": epoch_second(F.col("event_ts")), "_asks": F.lit(True)})
+        events.withColumns({"epoch_second": epoch_second("event_ts"), "_asks": F.lit(True)})
         .unionByName(active_seconds(actions), allowMissingColumns=True)
         .withColumn(SLOT, own_slot)
         .unionByName(session_marks, allowMissingColumns=True)

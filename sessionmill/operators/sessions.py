@@ -31,7 +31,7 @@ def slot_of(second: Column, gap_seconds: int) -> Column:
 
 def with_slot(events: DataFrame, gap_seconds: int, time_column: str = "event_ts") -> DataFrame:
     """Add the ``SLOT`` column, on which rows join their spans."""
-    return events.withColumn(SLOT, slot_of(epoch_second(F.col(time_column)), gap_seconds))
+    return events.withColumn(SLOT, slot_of(epoch_second(time_column), gap_seconds))
 
 
 def exceeds_gap(pause: Column, gap_seconds: int | Column) -> Column:
@@ -52,7 +52,7 @@ def activity_spans(
     ``split_by`` divides a slot into several spans, and ``measures`` are further aggregates of a
     span's rows. Rows with a null key or time belong to no span.
     """
-    second = epoch_second(F.col(time_column))
+    second = epoch_second(time_column)
     return (
         with_slot(events.where(is_complete([*keys, time_column])), gap_seconds, time_column)
         .groupBy(*keys, SLOT, *split_by)

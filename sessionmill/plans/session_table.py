@@ -34,7 +34,7 @@ class SessionTable:
 
         They are computed at once, so they stay valid while the table is rewritten.
         """
-        reach = date_of_second(epoch_second(F.col("event_ts")) - self.gap_seconds)
+        reach = date_of_second(epoch_second("event_ts") - self.gap_seconds)
         earliest_end = first_date(new_actions, reach)
         stored = self.table.read_range(earliest_end) if earliest_end else self.table.read([])
         return materialize(session_changes(stored, new_actions, self.gap_seconds))

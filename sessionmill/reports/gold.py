@@ -49,7 +49,7 @@ def look_up_session(gold: DataFrame, uid: str | None) -> DataFrame:
     return gold.where((F.col("session_uid") == wanted) & not_earlier).select(
         "session_uid",
         *EVENT_KEY,
-        epoch_micros(F.col("event_ts")).alias("epoch_micros"),
+        epoch_micros("event_ts").alias("epoch_micros"),
         "ingest_date",
     )
 

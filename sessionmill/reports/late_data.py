@@ -95,7 +95,7 @@ def lookback_sensitivity(
         .where(is_complete() & (delay_days() >= 0))
         .groupBy(*EVENT_KEY)
         .agg(F.min(delay_days()).alias("delay_days"))
-        .withColumn("second", epoch_second(F.col("event_ts")))
+        .withColumn("second", epoch_second("event_ts"))
     )
     in_order = Window.partitionBy(*SESSION_KEY).orderBy("first_second")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)

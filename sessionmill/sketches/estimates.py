@@ -61,6 +61,8 @@ def heavy_users(events: DataFrame, min_share: float = 0.005, error: float = 0.00
             F.count("*").alias("n_rows"),
             F.expr(f"approx_top_k_accumulate(user_id, {capacity})").alias("sketch"),
         )
+        # A constant key gives no row for no input, where there would be no sketch to combine.
+        .groupBy(F.lit(True))
         .agg(
             F.sum("n_rows").alias("n_rows"),
             F.expr(f"approx_top_k_combine(sketch, {capacity})").alias("sketch"),
@@ -76,7 +78,7 @@ def pause_quantiles(rows: DataFrame, percents: Sequence[int] = (50, 75, 90, 95,
 
     Each is an observed pause whose rank is within 0.01 percent of the one asked for.
     """
-    moments = distinct_actions(rows).withColumn("epoch_second", epoch_second(F.col("event_ts")))
+    moments = distinct_actions(rows).withColumn("epoch_second", epoch_second("event_ts"))
     quantiles = F.percentile_approx("pause_seconds", [pct / 100 for pct in percents], 10_000)
     return (
         pauses(moments)

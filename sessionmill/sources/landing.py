@@ -4,7 +4,7 @@ import datetime as dt
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -12,6 +12,7 @@ from sessionmill.schemas import LANDING
 from sessionmill.sources.folders import Folder
 
 _BATCH_NAME = r"batch_([0-9]{4}-[0-9]{2}-[0-9]{2})\.parquet"
+_NAME_END = "YYYY-MM-DD.parquet"
 
 
 class MissingBatchError(FileNotFoundError):
@@ -49,7 +50,7 @@ class LandingFolder:
         return self._load(self.spark.read, [batch.path for batch in batches])
 
     def read_all(self) -> DataFrame:
-        """Every file in the folder. ``batch_date`` is null for those with another name."""
+        """Every file in the folder, whatever its name."""
         return self._load(self.spark.read, self.folder.path)
 
     def read_stream(self) -> DataFrame:
@@ -60,10 +61,24 @@ class LandingFolder:
         names = {"event_ts": self.time_column}
         schema = StructType([StructField(names.get(f.name, f.name), f.dataType) for f in LANDING])
         rows = reader.load(paths, format="parquet", schema=schema, recursiveFileLookup=True)
-        source_file = F.regexp_replace("_metadata.file_path", rf"(/{_BATCH_NAME})/.*", "$1")
-        batch_date = F.regexp_extract("_metadata.file_path", f"/{_BATCH_NAME}", 1).try_cast("date")
+        source_file = self._batch_uri(F.col("_metadata.file_path"))
+        batch_date = _bytes_of(source_file, -len(_NAME_END), len("YYYY-MM-DD")).try_cast("date")
         return rows.select(
             *(F.col(names.get(name, name)).alias(name) for name in LANDING.names),
             source_file.alias("source_file"),
             batch_date.alias("batch_date"),
         )
+
+    def _batch_uri(self, path: Column) -> Column:
+        """A file's path, cut off after the name of its batch."""
+        # This runs for every row. Cutting at a known place is many times faster than the search,
+        # which is left for paths that Spark spells differently from the folder's URI.
+        prefix = f"{self.folder.uri}/batch_"
+        head = _bytes_of(path, 1, len(prefix.encode()) + len(_NAME_END))
+        return F.when(head.startswith(prefix) & head.endswith(".parquet"), head).otherwise(
+            F.regexp_replace(path, f"(/{_BATCH_NAME})/.*", "$1")
+        )
+
+
+def _bytes_of(text: Column, position: int, length: int) -> Column:
+    return F.substring(text.cast("binary"), position, length).cast("string")

@@ -11,10 +11,11 @@ import datetime as dt
 import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -126,7 +127,7 @@ class Table:
         stored = self.read()
         if not before:
             return stored
-        return self._scan([path for path in stored.inputFiles() if path not in before])
+        return self._scan([unquote(uri) for uri in stored.inputFiles() if uri not in before])
 
     def append(self, rows: DataFrame, *, rebalance: bool = True) -> None:
         """Add ``rows`` as they are. Without ``rebalance``, each task writes its own files."""
@@ -172,15 +173,15 @@ class Table:
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
-            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(*columns).limit(0)
+            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
+            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*paths).select(*self.schema.names)
 
     def _write(
         self, rows: DataFrame, mode: str, *, overwrite_mode: str = "dynamic", rebalance: bool = True
     ) -> None:
-        rows = rows.select(*(_conformed(field) for field in self.schema))
+        rows = rows.selectExpr(*map(_conformed, self.schema))
         if rebalance:
             # Adaptive execution splits large dates and packs small ones, which evens out files.
             rows = rows.hint("rebalance", self.partition_column)
@@ -211,9 +212,9 @@ class Table:
         return StructType(sorted(self.schema, key=lambda f: f.name == self.partition_column))
 
 
-def _conformed(field: StructField) -> Column:
+def _conformed(field: StructField) -> str:
     """The column of a field's name in the field's type, failing on a null if it is required."""
-    value = F.col(field.name).cast(field.dataType)
+    value = f"CAST({field.name} AS {field.dataType.simpleString()})"
     if not field.nullable:
-        value = F.coalesce(value, F.raise_error(f"{_NULL_MESSAGE} {field.name}"))
-    return value.alias(field.name)
+        value = f"coalesce({value}, raise_error('{_NULL_MESSAGE} {field.name}'))"
+    return f"{value} AS {field.name}"
