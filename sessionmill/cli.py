@@ -13,7 +13,7 @@ from sessionmill.defaults import GAP_SECONDS, LOOKBACK_DAYS, USER_ACTIONS
 from sessionmill.plans.bronze import load_bronze
 from sessionmill.plans.daily import backfill, load_day
 from sessionmill.plans.gold import load_gold, rebuild_gold
-from sessionmill.plans.maintenance import compact, remove_repeats
+from sessionmill.plans.maintenance import compact, remove_outdated_ids, remove_repeats
 from sessionmill.plans.parameters import parse_date
 from sessionmill.plans.silver import load_silver
 from sessionmill.reports.gold import look_up_session, profile_gold
@@ -80,6 +80,11 @@ def _dedup(warehouse):
     remove_repeats(warehouse.silver)
 
 
+def _relabel(warehouse, gap_seconds):
+    """Reduce an insert-only gold table to one row per action, under its current id."""
+    remove_outdated_ids(warehouse.gold, gap_seconds)
+
+
 def _compact(warehouse, layer):
     """Merge a layer's small files."""
     compact(warehouse.layers[layer])
@@ -120,6 +125,7 @@ _COMMANDS = {
     "gold": _gold,
     "rebuild": _rebuild,
     "dedup": _dedup,
+    "relabel": _relabel,
     "compact": _compact,
     "audit": _audit,
     "lookup": _lookup,

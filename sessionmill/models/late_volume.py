@@ -29,13 +29,12 @@ def forecast_late_volume(deliveries: DataFrame, lookback_days: int = LOOKBACK_DA
         )
     )
     age, curve = F.datediff(last_batch, "event_date"), F.col("curve")
+    expected = F.col("n_seen").cast("double") * curve[lookback_days] / curve[age]
     return (
         first_arrivals(accepted, "product_code")
         .withColumn("curve", arrived_by_age)
         .where(age < lookback_days)
-        .groupBy("product_code", "event_date")
-        .agg(
-            F.sum("n_events").alias("n_seen"),
-            (F.sum("n_events") * F.max(curve[lookback_days] / curve[age])).alias("expected_total"),
-        )
+        .groupBy("product_code", "event_date", "curve")
+        .agg(F.sum("n_events").alias("n_seen"))
+        .select("product_code", "event_date", "n_seen", expected.alias("expected_total"))
     )

@@ -1,6 +1,6 @@
 """Users grouped by how often and how long they work."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,10 @@ from sessionmill.sources.shared import materialize
 
 _MEASURES = ("active_days", "n_sessions", "mean_seconds")
 
+# A fit that leaves more of the variance unexplained is taken for a poor local optimum.
+_GOOD_ENOUGH = 0.3
+_MOST_STARTS = 5
+
 
 def segment_users(
     silver: DataFrame, n_segments: int = 4, gap_seconds: int = GAP_SECONDS, seed: int = 0
@@ -29,7 +33,7 @@ def segment_users(
         return users.withColumn("segment", F.lit(0))
 
     points = users.withColumn("features", array_to_vector(_standardized_logs(users)))
-    model = KMeans(k=n_segments, seed=seed, maxIter=50, tol=0.005).fit(points)
+    model = _fit(points, n_segments, seed)
     activity = [centre.sum() for centre in model.clusterCenters()]
     by_activity = sorted(range(len(activity)), key=activity.__getitem__)
     numbers = F.lit([by_activity.index(cluster) for cluster in range(len(activity))])
@@ -38,6 +42,17 @@ def segment_users(
     )
 
 
+def _fit(points: DataFrame, n_segments: int, seed: int) -> KMeansModel:
+    """The first good fit from successive random starts, or else the best of them."""
+    fits = []
+    for start in range(_MOST_STARTS):
+        model = KMeans(k=n_segments, seed=seed + start, maxIter=50, tol=0.005).fit(points)
+        fits.append(model)
+        if model.summary.trainingCost <= _GOOD_ENOUGH * len(_MEASURES) * points.count():
+            break
+    return min(fits, key=lambda fit: fit.summary.trainingCost)
+
+
 def _standardized_logs(users: DataFrame) -> Column:
     """The measures on a log scale, which tames heavy users, as z-scores over all ``users``."""
     logs = [F.log1p(name) for name in _MEASURES]

@@ -16,6 +16,11 @@ def dates_in(rows: DataFrame, date: str | Column = "event_date") -> set[dt.date
     return {day for (day,) in rows.select(date).distinct().collect()}
 
 
+def rows_per_date(rows: DataFrame, date: str = "event_date") -> dict[dt.date | None, int]:
+    """The number of rows for each value of a date column."""
+    return dict(rows.groupBy(date).count().collect())
+
+
 def first_date(rows: DataFrame, date: str | Column) -> dt.date | None:
     """The least value of a date column, if it has any."""
     return rows.agg(F.min(date)).first()[0]

@@ -15,6 +15,9 @@ from sessionmill.schemas import EVENT_KEY
 # The event key with the time in front, where it settles almost every comparison of a sort.
 _SORTED_KEY = ("event_ts", "user_id", "event_id", "product_code")
 
+# One per bit of a long.
+_N_SALTS = 64
+
 
 def distinct_actions(rows: DataFrame) -> DataFrame:
     """Each complete event key once."""
@@ -39,9 +42,10 @@ def without_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str] = EVENT_
     ``stored`` may repeat keys at will. For ``rows`` that do, use ``first_deliveries``.
     """
     # Structs compare null-safely, and the distinct and the join share one shuffle on them.
-    # The hash only gives the join's sort a cheap prefix.
+    # The hash only gives the join's sort a cheap prefix. Stored keys are never broadcast, as they
+    # are many times larger than their compressed files suggest.
     digest, value = key_hash(key), F.struct(*key)
-    known = stored.select(digest.alias("_digest"), value.alias("_key")).distinct()
+    known = stored.select(digest.alias("_digest"), value.alias("_key")).distinct().hint("merge")
     return rows.join(known, (digest == F.col("_digest")) & (value == F.col("_key")), "left_anti")
 
 
@@ -50,8 +54,12 @@ def first_deliveries(rows: DataFrame, load_order: Column, stored: DataFrame) ->
 
     ``load_order`` ranks the load that brings each row. The first load with a key that is not
     stored keeps all its copies of that key, and later loads keep none.
+
+    Only the contested keys are joined back to the rows. As copies have to stay, that join is salted
+    by their ``row_index``, and a key is repeated for just those salts that its copies have.
     """
-    offered = rows.select(*EVENT_KEY, load_order.alias("load"))
+    salt = f"int(row_index % {_N_SALTS})"
+    offered = rows.select(*EVENT_KEY, load_order.alias("load"), F.expr(salt).alias("salt"))
     claims = offered.unionByName(stored.select(*EVENT_KEY), allowMissingColumns=True)
     contested = (
         claims.groupBy(*(F.col(name).alias(f"_{name}") for name in EVENT_KEY))
@@ -59,11 +67,12 @@ def first_deliveries(rows: DataFrame, load_order: Column, stored: DataFrame) ->
             F.bool_or(F.isnull("load")).alias("_stored"),
             F.min("load").alias("_first_load"),
             F.max("load").alias("_last_load"),
+            F.expr("bit_or(shiftleft(1L, salt))").alias("_salts"),
         )
         .where("_first_load IS NOT NULL AND (_stored OR _first_load < _last_load)")
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_N_SALTS - 1))))
+        .where("getbit(_salts, _salt) = 1")
     )
-    # Only the few contested keys are joined back. Both sides come straight from a shuffle,
-    # so adaptive execution can split the partition of a much-repeated row.
-    same_key = F.expr(" AND ".join(f"{name} <=> _{name}" for name in _SORTED_KEY))
+    same_key = " AND ".join(f"{name} <=> _{name}" for name in _SORTED_KEY)
     beaten = F.col("_stored") | (load_order > F.col("_first_load"))
-    return rows.join(contested, same_key & beaten, "left_anti")
+    return rows.join(contested, F.expr(f"{same_key} AND {salt} = _salt") & beaten, "left_anti")

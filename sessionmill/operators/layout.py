@@ -1,30 +1,57 @@
-"""Exact control over which task, and so which file, gets which rows."""
+"""Dividing rows among the tasks of a write, when one date may hold most of them.
+
+Every division follows from the rows alone, so a task that is lost gets the same rows again.
+"""
 
 import datetime as dt
+import math
 from collections.abc import Mapping
-from itertools import accumulate, chain
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionmill.functions import quoted
+
+PerDate = Mapping[dt.date | None, int]
+
+_LEAST_ROWS_PER_SHARE = 50_000
+
+
+def with_row_index(scanned: DataFrame) -> DataFrame:
+    """Add ``row_index``, a row's position in its Parquet file, which tells exact copies apart."""
+    return scanned.withColumn("row_index", F.col("_metadata.row_index"))
+
 
-def spread_over_tasks(
-    scanned: DataFrame, date_column: str, tasks_per_date: Mapping[dt.date | None, int]
-) -> DataFrame:
-    """Give each date its own tasks, and divide its rows evenly among them.
+def share_of_date(rows: DataFrame, date_column: str, sizes: PerDate) -> Column:
+    """A salt that cuts the large dates, by their expected ``sizes``, into about two shares per core.
 
-    ``scanned`` must come straight from Parquet files. A row's task follows from its position in
-    its file, which spreads identical rows too and is the same when a lost task is run again.
+    Small dates stay whole. It is a hash of all columns, so copies need a ``row_index`` to part.
     """
-    if not tasks_per_date:
+    n_shares = 2 * rows.sparkSession.sparkContext.defaultParallelism
+    share_size = max(_LEAST_ROWS_PER_SHARE, sum(sizes.values()) / n_shares)
+    shares = {day: math.ceil(size / share_size) for day, size in sizes.items() if size > share_size}
+    if not shares:
+        return F.lit(0)
+    return F.pmod(F.xxhash64(*rows.columns), F.coalesce(_look_up(date_column, shares), F.lit(1)))
+
+
+def spread_over_tasks(scanned: DataFrame, date_column: str, n_tasks: PerDate) -> DataFrame:
+    """Give each date exactly its ``n_tasks``, which hold no other date, and fill them evenly.
+
+    ``scanned`` must come straight from Parquet files.
+    """
+    if not n_tasks:
         return scanned
-    first_tasks = accumulate(tasks_per_date.values(), initial=0)
-    entries = (
-        (F.lit(str(day or "")), F.struct(F.lit(first).alias("first"), F.lit(count).alias("count")))
-        for (day, count), first in zip(tasks_per_date.items(), first_tasks)
-    )
-    date_text = F.coalesce(F.col(date_column).cast("string"), F.lit(""))
-    tasks = F.create_map(*chain.from_iterable(entries))[date_text]
+    first_tasks = dict(zip(n_tasks, accumulate(n_tasks.values(), initial=0)))
     position = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    task = tasks["first"] + F.pmod(position, tasks["count"])
-    return scanned.repartitionById(sum(tasks_per_date.values()), task.cast("int"))
+    task = _look_up(date_column, first_tasks) + F.pmod(position, _look_up(date_column, n_tasks))
+    return scanned.repartitionById(sum(n_tasks.values()), task.cast("int"))
+
+
+def _look_up(date_column: str, values: PerDate) -> Column:
+    """The value of a row's date, or null if it has none."""
+    date = quoted(date_column)
+    entries = ", ".join(f"DATE '{day}', {value}" for day, value in values.items() if day)
+    of_date = f"map({entries})[{date}]" if entries else "NULL"
+    return F.expr(f"if({date} IS NULL, {values.get(None, 'NULL')}, {of_date})")

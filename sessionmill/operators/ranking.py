@@ -10,17 +10,6 @@ def top_rows(rows: DataFrame, n: int, *order: str | Column, place: str = "place"
     return rows.orderBy(*order).limit(n).select(number.alias(place), *rows.columns)
 
 
-def with_descending_rank(rows: DataFrame, column: str, rank: str) -> DataFrame:
-    """Add 1 plus the number of rows with a greater ``column``, which must have few values.
-
-    Only the histogram of these values is ordered. ``rows`` is read twice.
-    """
-    greater = Window.orderBy(F.desc(column)).rowsBetween(Window.unboundedPreceding, -1)
-    n_greater = F.coalesce(F.sum("count").over(greater), F.lit(0))
-    ranks = rows.groupBy(column).count().select(column, (n_greater + 1).alias(rank))
-    return rows.join(ranks, column).select(*rows.columns, rank)
-
-
 def share_within(column: str, *group: str) -> Column:
     """A count divided by its total over the ``group``, for results that are already aggregated."""
     return F.col(column) / F.sum(column).over(Window.partitionBy(*group))

@@ -19,28 +19,33 @@ from sessionmill.operators.sessions import (
 from sessionmill.schemas import SESSION_KEY
 
 
-def relink(stored: DataFrame, offered: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
-    """Linked spans of every session that holds one of the ``offered`` actions.
+def relink(stored: DataFrame, new_actions: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Linked spans of every session that holds one of the ``new_actions``.
 
-    ``stored`` are labelled rows near the offered ones in time. Their spans have ``event_date`` and
-    ``stored_start``, which are null for offered spans. A stored span reaches back to the second
+    ``stored`` are labelled rows near the new ones in time. Their spans have ``event_date`` and
+    ``stored_start``, which are null for new spans. A stored span reaches back to the second
     in its id, so the earlier dates of a long session need not be read.
     """
     stored_start = start_of_session(F.col("session_uid")).alias("stored_start")
     stored_spans = activity_spans(
         stored, gap_seconds=gap_seconds, split_by=["event_date", stored_start]
     ).withColumn("first_second", F.col("stored_start"))
-    offered_spans = activity_spans(offered, gap_seconds=gap_seconds)
+    added = activity_spans(new_actions, gap_seconds=gap_seconds)
 
     session = Window.partitionBy(*SESSION_KEY, "start_second")
     return (
-        link_spans(stored_spans.unionByName(offered_spans, allowMissingColumns=True), gap_seconds)
+        link_spans(stored_spans.unionByName(added, allowMissingColumns=True), gap_seconds)
         .withColumn("touched", F.bool_or(F.isnull("stored_start")).over(session))
         .where("touched")
         .select(*SESSION_KEY, SLOT, "event_date", "stored_start", "start_second", "last_second")
     )
 
 
+def new_spans(links: DataFrame) -> DataFrame:
+    """The spans of ``relink`` that hold the new actions, one per slot."""
+    return links.where(F.isnull("stored_start"))
+
+
 def moved_spans(links: DataFrame) -> DataFrame:
     """The stored spans of ``relink`` whose session now starts earlier."""
     return links.where(F.col("stored_start") != F.col("start_second"))
@@ -68,8 +73,8 @@ def session_changes(
     ``stored_end_second`` is the end of the row that an update or delete replaces.
     """
     stored_spans = sessions_as_spans(sessions).withColumn("stored_end_second", F.col("last_second"))
-    new_spans = activity_spans(new_actions, gap_seconds=gap_seconds)
-    linked = link_spans(stored_spans.unionByName(new_spans, allowMissingColumns=True), gap_seconds)
+    added = activity_spans(new_actions, gap_seconds=gap_seconds)
+    linked = link_spans(stored_spans.unionByName(added, allowMissingColumns=True), gap_seconds)
 
     # A session's first span speaks for it. On a tie that is the stored one, whose key lives on.
     is_new = F.isnull("stored_end_second")

@@ -1,5 +1,7 @@
 """Landing batches to bronze: events of all types, with a record of where each came from."""
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,4 +47,9 @@ def load_batches(
 def insert_loads(rows: DataFrame, warehouse: Warehouse, load_order: Column) -> None:
     """Append each new key's rows from the first load, by ``load_order``, that has the key."""
     bronze = warehouse.bronze.create()
-    bronze.append(first_deliveries(rows, load_order, bronze.read_event_dates_of(rows)))
+    counts = rows.groupBy("ingest_date", "event_date").count().collect()
+    stored = bronze.read_event_dates({row.event_date for row in counts})
+    sizes = Counter()
+    for ingest_date, _, n_rows in counts:
+        sizes[ingest_date] += n_rows
+    bronze.append(first_deliveries(rows, load_order, stored), sizes)

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from sessionmill.defaults import GAP_SECONDS, USER_ACTIONS
 from sessionmill.functions.keys import is_complete
 from sessionmill.functions.times import DAY_SECONDS, date_of_second
-from sessionmill.operators.dates import dates_in
+from sessionmill.operators.dates import dates_in, rows_per_date
 from sessionmill.operators.dedup import earliest_copies, without_keys
 from sessionmill.operators.events import in_date_range, keep_actions
-from sessionmill.operators.repair import moved_spans, relabel, relink
+from sessionmill.operators.repair import moved_spans, new_spans, relabel, relink
 from sessionmill.operators.sessions import label_by_slot, sessionize
 from sessionmill.plans.parameters import DateArgument, parse_date
 from sessionmill.schemas import EVENT_KEY
@@ -62,7 +62,7 @@ def rebuild_gold(
 ) -> None:
     """Replace all of gold with the sessions of ``events``, which are bronze or silver rows."""
     rows = _set_aside_incomplete(keep_actions(events, actions), warehouse)
-    warehouse.gold.replace_all(gold_rows(rows, gap_seconds))
+    warehouse.gold.replace_all(gold_rows(rows, gap_seconds), rows_per_date(rows))
 
 
 def gold_rows(rows: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
@@ -72,45 +72,49 @@ def gold_rows(rows: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
 
 def _set_aside_incomplete(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Keep the rows with a null key part where they can be inspected, and return the others."""
-    warehouse.set_aside.insert_new(earliest_copies(rows.where(~is_complete())))
+    warehouse.set_aside.insert_first_copies(rows.where(~is_complete()))
     return rows.where(is_complete())
 
 
 def _append_sessions(rows: DataFrame, gold: Table, gap_seconds: int) -> None:
-    stored = gold.read_event_dates_of(rows)
+    sizes = rows_per_date(rows)
+    stored = gold.read(sizes)
     labelled = gold_rows(rows.unionByName(stored.drop("session_uid")), gap_seconds)
-    gold.append(without_keys(labelled, stored, [*EVENT_KEY, "session_uid"]))
+    gold.append(without_keys(labelled, stored, [*EVENT_KEY, "session_uid"]), sizes)
 
 
 def _merge_actions(rows: DataFrame, gold: Table, gap_seconds: int) -> None:
-    """Relabel the stored rows that ``rows`` affect, then insert those of ``rows`` that are new.
+    """Relabel the stored rows that the new actions among ``rows`` affect, then insert these.
 
-    All offered actions are linked, stored or not, so that running the merge again also completes
-    one that stopped between its writes.
+    In this order, a merge that stops anywhere is completed by running it again: its actions are
+    still new until every relabelled date is written.
     """
     reach = math.ceil(gap_seconds / DAY_SECONDS)
-    stored_dates = gold.partitions()
-    own_dates = dates_in(rows) if stored_dates else set()
-    nearby = _dates_around(own_dates, stored_dates, before=reach, after=reach)
-    if not nearby:
-        gold.append(gold_rows(rows, gap_seconds))
+    stored_dates, offered = gold.partitions(), rows_per_date(rows)
+    if not _dates_around(offered, stored_dates, before=reach, after=reach):
+        gold.append(gold_rows(rows, gap_seconds), offered)
+        return
+
+    new_actions = materialize(without_keys(earliest_copies(rows), gold.read(offered)))
+    sizes = rows_per_date(new_actions)
+    if not sizes:
         return
 
-    links = _link_to_session_ends(rows, gold, nearby, gap_seconds)
+    nearby = _dates_around(sizes, stored_dates, before=reach, after=reach)
+    links = _link_to_session_ends(new_actions, gold, nearby, gap_seconds)
     moved = moved_spans(links)
     if moved_dates := dates_in(moved):
-        gold.replace_partitions(relabel(gold.read(moved_dates), moved, gap_seconds))
-
-    new_actions = without_keys(earliest_copies(rows), gold.read(own_dates))
-    gold.append(label_by_slot(new_actions, links.where(F.isnull("stored_start")), gap_seconds))
+        stored = gold.read(moved_dates)
+        gold.replace_partitions(relabel(stored, moved, gap_seconds), rows_per_date(stored))
+    gold.append(label_by_slot(new_actions, new_spans(links), gap_seconds), sizes)
 
 
 def _link_to_session_ends(
-    rows: DataFrame, gold: Table, dates: set[dt.date], gap_seconds: int
+    new_actions: DataFrame, gold: Table, dates: set[dt.date], gap_seconds: int
 ) -> DataFrame:
-    """Link ``rows`` with gold's ``dates``, reading on while a touched session may run past them.
+    """Link new actions with gold's ``dates``, reading on while a touched session may run past them.
 
-    A daily load needs one pass. Otherwise the stretch read ahead doubles with each pass.
+    A daily load needs one pass. Otherwise the stretch that is read doubles with each pass.
     """
     stored_dates = gold.partitions()
     last_second = F.col("last_second")
@@ -118,17 +122,15 @@ def _link_to_session_ends(
         F.sequence(date_of_second(last_second), date_of_second(last_second + gap_seconds))
     )
     while True:
-        links = materialize(relink(gold.read(dates), rows, gap_seconds))
-        unread = {day for day in stored_dates - dates if day > min(dates)}
-        if unread:
-            unread &= dates_in(links, next_action_date)
+        links = materialize(relink(gold.read(dates), new_actions, gap_seconds))
+        unread = (dates_in(links, next_action_date) & stored_dates) - dates
         if not unread:
             return links
         dates = dates | _dates_around(unread, stored_dates, before=0, after=len(dates))
 
 
 def _dates_around(
-    centres: set[dt.date], candidates: set[dt.date], before: int, after: int
+    centres: Collection[dt.date], candidates: set[dt.date], before: int, after: int
 ) -> set[dt.date]:
     wanted = {day.toordinal() + step for day in centres for step in range(-before, after + 1)}
     return {day for day in candidates if day.toordinal() in wanted}

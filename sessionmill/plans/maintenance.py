@@ -4,10 +4,15 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from sessionmill.operators.dates import dates_in
+from sessionmill.defaults import GAP_SECONDS
+from sessionmill.functions.keys import start_of_session
+from sessionmill.operators.dates import dates_in, rows_per_date
 from sessionmill.operators.dedup import earliest_copies
+from sessionmill.operators.events import on_dates
 from sessionmill.operators.layout import spread_over_tasks
-from sessionmill.schemas import EVENT_KEY
+from sessionmill.operators.sessions import SLOT, activity_spans, label_by_slot, link_spans
+from sessionmill.schemas import EVENT_KEY, SESSION_NAME
+from sessionmill.sources.shared import materialize
 from sessionmill.sources.tables import Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -18,7 +23,32 @@ def remove_repeats(silver: Table) -> set[dt.date | None]:
     copies = silver.read().groupBy(*EVENT_KEY, "event_date").count()
     dates = dates_in(copies.where(F.col("count") > 1))
     if dates:
-        silver.replace_partitions(earliest_copies(silver.read(dates)))
+        rows = silver.read(dates)
+        silver.replace_partitions(earliest_copies(rows), rows_per_date(rows))
+    return dates
+
+
+def remove_outdated_ids(gold: Table, gap_seconds: int = GAP_SECONDS) -> set[dt.date | None]:
+    """Leave each action of an insert-only gold table under its current id alone.
+
+    Afterwards the table can be loaded with ``mode="replace"``. Unlike a rebuild, this needs no
+    other layer. Returns the dates rewritten.
+    """
+    stored_start = start_of_session(F.col("session_uid"))
+    spans = activity_spans(
+        gold.read(),
+        F.min(stored_start).alias("least_start"),
+        F.max(stored_start).alias("greatest_start"),
+        gap_seconds=gap_seconds,
+        split_by=["event_date"],
+    )
+    linked = materialize(link_spans(spans, gap_seconds))
+    dates = dates_in(linked.where("start_second != least_start OR start_second != greatest_start"))
+    if dates:
+        rows = gold.read(dates)
+        slots = on_dates(linked, dates).select(*SESSION_NAME, SLOT).distinct()
+        current = label_by_slot(earliest_copies(rows), slots, gap_seconds)
+        gold.replace_partitions(current, rows_per_date(rows))
     return dates
 
 
@@ -36,5 +66,5 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> set[dt.
     files_needed = dict(fragmented.select(table.partition_column, "n_needed").collect())
     if files_needed:
         rows = spread_over_tasks(table.read(files_needed), table.partition_column, files_needed)
-        table.replace_partitions(rows, rebalance=False)
+        table.replace_partitions(rows, shuffle=False)
     return set(files_needed)

@@ -20,6 +20,7 @@ from sessionmill.plans.parameters import DATE_PATTERN, DEFAULT_MARKERS
 from sessionmill.plans.silver import load_silver
 from sessionmill.schemas import EVENT_KEY
 from sessionmill.sources.landing import LandingFolder
+from sessionmill.sources.shared import as_lookup
 from sessionmill.sources.warehouse import Warehouse
 
 
@@ -55,9 +56,10 @@ def apply_runs(
     )
     runs = resolve_runs(requests, lookback_days).withColumn("status", status)
     days = dates_in(runs.where(F.col("status") == "ok"), "as_of")
+    ranges = _ranges_per_batch(runs)
 
     def loaded_by_a_run(rows: DataFrame) -> DataFrame:
-        return _with_first_run(rows, runs, "ingest_date").where(F.isnotnull("run_id"))
+        return _with_first_run(rows, ranges, "ingest_date").where(F.isnotnull("run_id"))
 
     def added_per_run(rows: DataFrame, name: str) -> DataFrame:
         per_date = loaded_by_a_run(rows.groupBy("ingest_date", "event_date").count())
@@ -88,8 +90,9 @@ def plan_backfill(
     brought it within the lookback.
     """
     rows = with_event_date(deliveries.where(F.isnotnull("event_ts")))
+    ranges = _ranges_per_batch(resolve_runs(requests, lookback_days))
     return (
-        _with_first_run(rows, resolve_runs(requests, lookback_days), "batch_date")
+        _with_first_run(rows, ranges, "batch_date")
         .groupBy(*EVENT_KEY)
         .agg(
             F.min(F.when(is_accepted(lookback_days), F.col("batch_date"))).alias("batch_date"),
@@ -111,22 +114,25 @@ def _typed_date(text: Column, default: Column) -> Column:
     )
 
 
-def _with_first_run(rows: DataFrame, runs: DataFrame, batch_column: str) -> DataFrame:
-    """Add the ``run_id`` of the first run that takes a row's date from its batch, or null."""
-    # Retries collapse first, and a batch's remaining ranges share one row, so no row is repeated.
-    ranges_per_batch = (
+def _ranges_per_batch(runs: DataFrame) -> DataFrame:
+    """The date ranges asked of each batch, in one row, so that joining them repeats no event."""
+    return as_lookup(
         runs.where("is_valid")
-        .groupBy(F.col("as_of").alias(batch_column), "start_date", "end_date")
+        .groupBy("as_of", "start_date", "end_date")
         .agg(F.min("run_id").alias("run_id"))
-        .groupBy(batch_column)
+        .groupBy("as_of")
         .agg(F.collect_list(F.struct("run_id", "start_date", "end_date")).alias("ranges"))
     )
 
+
+def _with_first_run(rows: DataFrame, ranges: DataFrame, batch_column: str) -> DataFrame:
+    """Add the ``run_id`` of the first run that takes a row's date from its batch, or null."""
+
     def id_if_covering(run: Column) -> Column:
         return F.when(F.col("event_date").between(run.start_date, run.end_date), run.run_id)
 
     return (
-        rows.join(ranges_per_batch, batch_column, "left")
+        rows.join(ranges, F.col(batch_column) == F.col("as_of"), "left")
         .withColumn("run_id", F.array_min(F.transform("ranges", id_if_covering)))
-        .drop("ranges")
+        .drop("as_of", "ranges")
     )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionmill.defaults import USER_ACTIONS
-from sessionmill.operators.dedup import earliest_copies
 from sessionmill.operators.events import in_date_range, keep_actions
 from sessionmill.plans.parameters import DateArgument, parse_date
 from sessionmill.sources.warehouse import Warehouse
@@ -29,4 +28,4 @@ def load_silver(
     rows = in_date_range(bronze, parse_date(start_date), parse_date(end_date))
     if load_date := parse_date(as_of):
         rows = rows.where(F.col("ingest_date") == load_date)
-    warehouse.silver.create().insert_new(earliest_copies(keep_actions(rows, actions)))
+    warehouse.silver.create().insert_first_copies(keep_actions(rows, actions))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionmill.operators.dates import last_date
 from sessionmill.reports import late_data
-from sessionmill.reports.retired_ids import retired_sessions
+from sessionmill.reports.retired_ids import id_stability, retired_sessions
 from sessionmill.sources.snapshot import Snapshot
 
 
@@ -33,3 +33,8 @@ def lookback_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_id_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session id that a late action retired, with the id that is valid now."""
     return retired_sessions(Snapshot(spark, data_dir).silver)
+
+
+def session_id_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of session ids that still changed after a wait of 0 to 5 days."""
+    return id_stability(Snapshot(spark, data_dir).silver)

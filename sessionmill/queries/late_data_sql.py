@@ -6,6 +6,7 @@ from sessionmill.queries.common_sql import (
     EARLIER_SESSIONS,
     IS_ACTION,
     KEY,
+    LATEST_LOAD,
     SESSION,
     SILVER_SESSIONS,
     labelled,
@@ -56,8 +57,7 @@ USING (lookback_days) GROUP BY lookback_days
 
 _PER_RUN = "run_date, user_id, product_code"
 
-SESSION_ID_RESOLUTION = f"""
-WITH RECURSIVE {SILVER_SESSIONS},
+_RETIRED_STARTS = f"""{SILVER_SESSIONS},
 runs AS (SELECT DISTINCT ingest_date AS run_date FROM silver_actions),
 seen AS (FROM actions JOIN runs ON ingest_date <= run_date),
 history AS {summarized(labelled("seen", keys=_PER_RUN), keys=_PER_RUN)},
@@ -69,7 +69,10 @@ retired AS (
     WHERE run_date > born_on AND starts.start_second > history.start_second
       AND starts.start_second <= history.end_second
     GROUP BY ALL
-),
+)"""
+
+SESSION_ID_RESOLUTION = f"""
+WITH RECURSIVE {_RETIRED_STARTS},
 chains AS (
     SELECT *, successor_start AS final_start, 1 AS n_hops FROM retired
     UNION ALL
@@ -79,3 +82,12 @@ chains AS (
 )
 FROM chains QUALIFY n_hops = max(n_hops) OVER (PARTITION BY {SESSION})
 """
+
+SESSION_ID_STABILITY = f"""
+WITH {_RETIRED_STARTS}
+SELECT product_code, wait_days, count(*) AS n_ids, count(retired_on) AS n_retired,
+       n_retired / n_ids AS retired_share
+FROM (SELECT *, unnest([0, 1, 2, 3, 4, 5]) AS wait_days FROM starts)
+LEFT JOIN retired USING ({SESSION})
+WHERE born_on + wait_days < coalesce(retired_on, {LATEST_LOAD}) GROUP BY product_code, wait_days
+"""

@@ -9,6 +9,7 @@ from sessionmill.operators.dates import first_date, last_date, split_off_latest_
 from sessionmill.plans.bronze import load_bronze
 from sessionmill.plans.daily import backfill, load_day
 from sessionmill.plans.gold import load_gold, rebuild_gold
+from sessionmill.plans.maintenance import remove_outdated_ids
 from sessionmill.plans.parameters import RunWindow
 from sessionmill.plans.schedule import apply_runs, plan_backfill
 from sessionmill.plans.silver import load_silver
@@ -16,6 +17,7 @@ from sessionmill.schemas import EVENT_KEY
 from sessionmill.sources.sandbox import Sandbox
 from sessionmill.sources.shared import materialize
 from sessionmill.sources.snapshot import Snapshot
+from sessionmill.sources.tables import Table
 
 
 def bronze_ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +27,7 @@ def bronze_ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     day = sandbox.deliver_first_batch(snapshot.deliveries)
     if day is None:
         return bronze.read()
-    bronze.append(snapshot.bronze)
+    bronze.copy_in(snapshot.bronze)
     run = RunWindow.for_day(day)
     added = bronze.rows_added_by(
         lambda: load_bronze(sandbox.landing, sandbox.warehouse, run.start_date, run.end_date, day)
@@ -38,7 +40,7 @@ def bronze_ingest_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot, sandbox = Snapshot(spark, data_dir), Sandbox(spark)
     bronze = sandbox.warehouse.bronze
     sandbox.deliver(snapshot.deliveries)
-    bronze.append(snapshot.bronze)
+    bronze.copy_in(snapshot.bronze)
     added = bronze.rows_added_by(lambda: load_bronze(sandbox.landing, sandbox.warehouse))
     return _with_file_names(added).drop("ingest_ts", "ingest_date")
 
@@ -49,7 +51,7 @@ def silver_refine_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     day = last_date(snapshot.bronze, "ingest_date")
     if day is None:
         return warehouse.silver.read()
-    warehouse.silver.append(snapshot.silver)
+    warehouse.silver.copy_in(snapshot.silver)
     run = RunWindow.for_day(day)
     return warehouse.silver.rows_added_by(
         lambda: load_silver(snapshot.bronze, warehouse, run.start_date, run.end_date, day)
@@ -59,7 +61,7 @@ def silver_refine_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_refine_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that silver gains by catching up with all of bronze."""
     snapshot, warehouse = Snapshot(spark, data_dir), Sandbox(spark).warehouse
-    warehouse.silver.append(snapshot.silver)
+    warehouse.silver.copy_in(snapshot.silver)
     return warehouse.silver.rows_added_by(lambda: load_silver(snapshot.bronze, warehouse))
 
 
@@ -74,13 +76,15 @@ def gold_sessionize_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_append_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after insert-only runs on the last two days, in which superseded ids stay."""
-    silver, warehouse = Snapshot(spark, data_dir).silver, Sandbox(spark).warehouse
-    if latest := last_date(silver, "ingest_date"):
-        for day in (latest - dt.timedelta(days=1), latest):
-            run = RunWindow.for_day(day)
-            loaded_by_then = silver.where(F.col("ingest_date") <= day)
-            load_gold(loaded_by_then, warehouse, run.start_date, run.end_date, mode="append")
-    return warehouse.gold.read().drop("source_file", "ingest_ts")
+    gold = _append_last_two_days(Snapshot(spark, data_dir).silver)
+    return gold.read().drop("source_file", "ingest_ts")
+
+
+def gold_history_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same table as ``gold_append_merge``, reduced in place to one current id per action."""
+    gold = _append_last_two_days(Snapshot(spark, data_dir).silver)
+    remove_outdated_ids(gold)
+    return gold.read().drop("source_file", "ingest_ts")
 
 
 def gold_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +120,8 @@ def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot, sandbox = Snapshot(spark, data_dir), Sandbox(spark)
     warehouse = sandbox.warehouse
     if day := sandbox.deliver_first_batch(snapshot.deliveries):
-        warehouse.bronze.append(snapshot.bronze)
-        warehouse.silver.append(snapshot.silver)
+        warehouse.bronze.copy_in(snapshot.bronze)
+        warehouse.silver.copy_in(snapshot.silver)
         load_day(sandbox.landing, warehouse, day)
     return warehouse.gold.read().select(*EVENT_KEY, "session_uid", "ingest_date")
 
@@ -143,6 +147,16 @@ def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_backfill(snapshot.load_runs, snapshot.deliveries)
 
 
+def _append_last_two_days(silver: DataFrame) -> Table:
+    warehouse = Sandbox(silver.sparkSession).warehouse
+    if latest := last_date(silver, "ingest_date"):
+        for day in (latest - dt.timedelta(days=1), latest):
+            run = RunWindow.for_day(day)
+            loaded_by_then = silver.where(F.col("ingest_date") <= day)
+            load_gold(loaded_by_then, warehouse, run.start_date, run.end_date, mode="append")
+    return warehouse.gold
+
+
 def _with_file_names(rows: DataFrame) -> DataFrame:
     """Cut ``source_file`` down to the batch's name, as the sandbox's location is of no interest."""
     return rows.withColumn("source_file", F.substring_index("source_file", "/", -1))

@@ -41,7 +41,7 @@ def stream_silver_refine(spark: SparkSession, data_dir: str, n_portions: int = 2
     """The configured user actions that silver gains when bronze streams into it."""
     snapshot, sandbox = Snapshot(spark, data_dir), Sandbox(spark)
     warehouse, actions = sandbox.warehouse, snapshot.user_actions()
-    warehouse.silver.append(snapshot.silver)
+    warehouse.silver.copy_in(snapshot.silver)
 
     def start(stream: DataFrame) -> StreamingQuery:
         return stream_silver(stream, warehouse, sandbox.stream_checkpoint, actions=actions)
@@ -113,7 +113,7 @@ def _stream_batches(
 
 def _stream_loads(rows: DataFrame, table: Table, start: StartQuery, n_portions: int) -> None:
     for days in _portions(dates_in(rows, "ingest_date"), n_portions):
-        table.append(on_dates(rows, days, "ingest_date"))
+        table.copy_in(on_dates(rows, days, "ingest_date"))
         start(table.read_stream()).awaitTermination()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sessionmill.functions.aggregates import total
 from sessionmill.functions.keys import is_complete
-from sessionmill.operators.dates import dates_in, split_off_latest_load
+from sessionmill.operators.dates import dates_in, rows_per_date, split_off_latest_load
 from sessionmill.operators.dedup import distinct_actions, without_keys
 from sessionmill.operators.events import on_dates
 from sessionmill.operators.layout import spread_over_tasks
@@ -28,8 +28,8 @@ def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the catalog shows of each layer after the setup is repeated over filled tables."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = Sandbox(spark, database=f"sandbox_{uuid.uuid4().hex}").warehouse.create()
-    warehouse.bronze.append(snapshot.table("bronze_events"))
-    warehouse.silver.append(snapshot.table("silver_actions"))
+    warehouse.bronze.copy_in(snapshot.table("bronze_events"))
+    warehouse.silver.copy_in(snapshot.table("silver_actions"))
     return per_layer(warehouse.create().layers, _describe)
 
 
@@ -43,7 +43,7 @@ def gold_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_dedup_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver's rows per date, before and after its repeated events are removed."""
     rows, silver = Snapshot(spark, data_dir).silver, Sandbox(spark).warehouse.silver
-    silver.append(rows)
+    silver.copy_in(rows)
     remove_repeats(silver)
     return _side_by_side(
         rows.groupBy("event_date").agg(F.count("*").alias("rows_before")),
@@ -54,9 +54,9 @@ def silver_dedup_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver's rows and files per date, when the files of its daily loads are merged."""
     rows, silver = Snapshot(spark, data_dir).silver, Sandbox(spark).warehouse.silver
-    load_sizes = rows.groupBy("ingest_date").count().collect()
+    load_sizes = rows_per_date(rows, "ingest_date").items()
     tasks_per_load = {day: math.ceil(size / _ROWS_PER_LOAD_TASK) for day, size in load_sizes}
-    silver.append(spread_over_tasks(rows, "ingest_date", tasks_per_load), rebalance=False)
+    silver.append(spread_over_tasks(rows, "ingest_date", tasks_per_load), shuffle=False)
 
     def file_counts(name: str) -> DataFrame:
         return silver.files().groupBy("event_date").agg(F.count("*").alias(name))

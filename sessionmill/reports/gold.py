@@ -10,10 +10,9 @@ from sessionmill.functions.times import epoch_micros, midnight_second
 from sessionmill.operators.dates import dates_in
 from sessionmill.operators.dedup import action_arrivals
 from sessionmill.operators.events import on_dates
-from sessionmill.operators.ranking import with_descending_rank
 from sessionmill.operators.sessions import SLOT, activity_spans, link_spans, sessionize, with_slot
 from sessionmill.schemas import EVENT_KEY, SESSION_KEY
-from sessionmill.sources.shared import materialize
+from sessionmill.sources.shared import as_lookup, materialize
 
 
 def session_loads(silver: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
@@ -31,8 +30,15 @@ def session_loads(silver: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFram
 
 
 def batches_per_session(loads: DataFrame) -> DataFrame:
-    """The sessions of ``session_loads``, ranked by the number of delivery days that fed them."""
-    return with_descending_rank(materialize(_count_batches(loads)), "n_batches", "batch_rank")
+    """The sessions of ``session_loads``, ranked by the number of delivery days that fed them.
+
+    Ranks come from the histogram of that number, so the sessions themselves are never sorted.
+    """
+    sessions = materialize(_count_batches(loads))
+    greater = Window.orderBy(F.desc("n_batches")).rowsBetween(Window.unboundedPreceding, -1)
+    rank = F.coalesce(F.sum("count").over(greater), F.lit(0)) + 1
+    ranks = sessions.groupBy("n_batches").count().select("n_batches", rank.alias("batch_rank"))
+    return sessions.join(as_lookup(ranks), "n_batches").select(*sessions.columns, "batch_rank")
 
 
 def most_fragmented_session(loads: DataFrame) -> str | None:

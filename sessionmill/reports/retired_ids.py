@@ -5,11 +5,16 @@ arrives until the day on which any action arrives within the gap before it, so a
 over the gap gives the lifetime of every id.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionmill.defaults import GAP_SECONDS
+from sessionmill.functions.aggregates import total
 from sessionmill.functions.keys import is_complete
+from sessionmill.functions.times import date_literal
+from sessionmill.operators.dates import last_date
 from sessionmill.operators.sessions import activity_spans
 from sessionmill.schemas import SESSION_KEY, SESSION_NAME
 from sessionmill.sources.shared import materialize
@@ -24,6 +29,32 @@ def retired_sessions(silver: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataF
     return _count_hops(_with_successors(_lifetimes(silver, gap_seconds)))
 
 
+def id_stability(
+    silver: DataFrame, waits: Sequence[int] = (0, 1, 2, 3, 4, 5), gap_seconds: int = GAP_SECONDS
+) -> DataFrame:
+    """How long consumers should wait before they rely on a new session id, per product.
+
+    ``n_ids`` are the ids that were still valid ``wait_days`` after they were issued, and
+    ``n_retired`` those of them that a later load retired. Ids count for a wait only if there was
+    such a later load.
+    """
+    latest_load = date_literal(last_date(silver, "ingest_date"))
+    wait_ends = F.date_add("born_on", F.col("wait_days"))
+    return (
+        _lifetimes(silver, gap_seconds)
+        .groupBy("product_code", "born_on", "retired_on")
+        .count()
+        .withColumn("wait_days", F.explode(F.lit(list(waits))))
+        .where(wait_ends < F.coalesce("retired_on", latest_load))
+        .groupBy("product_code", "wait_days")
+        .agg(
+            total("count").alias("n_ids"),
+            total("count", where=F.isnotnull("retired_on")).alias("n_retired"),
+        )
+        .withColumn("retired_share", F.col("n_retired") / F.col("n_ids"))
+    )
+
+
 def _lifetimes(silver: DataFrame, gap_seconds: int) -> DataFrame:
     """Every second that ever started a session: ``born_on``, ``retired_on`` and ``final_start``."""
     spans = activity_spans(

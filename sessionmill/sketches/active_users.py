@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionmill.functions.keys import is_complete
+from sessionmill.operators.dates import dates_in
 from sessionmill.operators.events import with_event_date
 from sessionmill.sketches.estimates import distinct_sketch, estimate_of_union
 from sessionmill.sources.warehouse import Warehouse
@@ -24,7 +25,7 @@ class ActiveUserSketches:
         self.table.replace_partitions(
             actions.groupBy("product_code", "event_date")
             .agg(distinct_sketch(F.col("user_id")).alias("users"))
-            .unionByName(self.table.read_event_dates_of(actions))
+            .unionByName(self.table.read(dates_in(actions)))
             .groupBy("product_code", "event_date")
             .agg(F.hll_union_agg("users").alias("users"))
         )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from sessionmill.operators.layout import with_row_index
 from sessionmill.schemas import LANDING
 from sessionmill.sources.folders import Folder
 
@@ -23,8 +24,8 @@ class LandingFolder:
     """Batches named ``batch_YYYY-MM-DD.parquet``.
 
     A batch is one Parquet file or, when it is too large for that, a folder of them. All readers
-    add ``source_file``, the batch's URI, and ``batch_date``. Producers that have another name for
-    the event's time, such as ``timestamp``, are read by passing it as ``time_column``.
+    add ``source_file`` (the batch's URI), ``batch_date`` and ``row_index``. Batches that have
+    another name for the event's time, such as ``timestamp``, are read with it as ``time_column``.
     """
 
     def __init__(self, spark: SparkSession, path: str, time_column: str = "event_ts"):
@@ -63,10 +64,11 @@ class LandingFolder:
         rows = reader.load(paths, format="parquet", schema=schema, recursiveFileLookup=True)
         source_file = self._batch_uri(F.col("_metadata.file_path"))
         batch_date = _bytes_of(source_file, -len(_NAME_END), len("YYYY-MM-DD")).try_cast("date")
-        return rows.select(
+        return with_row_index(rows).select(
             *(F.col(names.get(name, name)).alias(name) for name in LANDING.names),
             source_file.alias("source_file"),
             batch_date.alias("batch_date"),
+            "row_index",
         )
 
     def _batch_uri(self, path: Column) -> Column:

@@ -27,7 +27,7 @@ class Sandbox:
     def prepare_batches(self, deliveries: DataFrame) -> list[dt.date]:
         """Write one batch per ``batch_date``, without delivering it yet, and return the dates."""
         outbox = Table(self._outbox, deliveries.schema, "batch_date")
-        outbox.append(deliveries)
+        outbox.copy_in(deliveries)
         return sorted(outbox.partitions())
 
     def release_batches(self, days: Iterable[dt.date]) -> None:

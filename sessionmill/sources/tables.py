@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from collections.abc import Callable, Iterable, Sequence
+import secrets
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -19,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from sessionmill.operators.dates import dates_in
-from sessionmill.operators.dedup import without_keys
+from sessionmill.operators.dates import dates_in, rows_per_date
+from sessionmill.operators.dedup import earliest_copies, without_keys
 from sessionmill.operators.events import on_dates
-from sessionmill.schemas import EVENT_KEY
+from sessionmill.operators.layout import PerDate, share_of_date, with_row_index
 from sessionmill.sources.folders import Folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -43,6 +44,11 @@ class Table:
 
     Files are sorted by ``sort_columns``, so that filters on these can skip row groups. A table
     with a ``catalog_name`` keeps the catalog's list of its partitions up to date.
+
+    Writes match columns by name, convert their types and refuse nulls in required columns. They
+    gather rows by date, and adaptive execution packs small dates and splits large ones by bytes.
+    ``sizes``, an estimate of the rows per date, also salts the large dates, which spreads them
+    sooner, above all if they are full of copies. Without ``shuffle``, each task writes what it has.
     """
 
     folder: Folder
@@ -91,11 +97,8 @@ class Table:
         first, last = first or dt.date.min, last or dt.date.max
         return self.read(day for day in self.partitions() - {None} if first <= day <= last)
 
-    def read_event_dates_of(self, events: DataFrame) -> DataFrame:
-        """The stored rows that could share a key with ``events``: those of the same dates."""
-        if not self.partitions():
-            return self._scan([])
-        dates = dates_in(events)
+    def read_event_dates(self, dates: Collection[dt.date | None]) -> DataFrame:
+        """The events of the given dates, by partition or else by the statistics of the files."""
         if self.partition_column == "event_date":
             return self.read(dates)
         return on_dates(self.read(), dates)
@@ -129,21 +132,28 @@ class Table:
             return stored
         return self._scan([unquote(uri) for uri in stored.inputFiles() if uri not in before])
 
-    def append(self, rows: DataFrame, *, rebalance: bool = True) -> None:
-        """Add ``rows`` as they are. Without ``rebalance``, each task writes its own files."""
-        self._write(rows, "append", rebalance=rebalance)
-
-    def insert_new(self, events: DataFrame, key: Sequence[str] = EVENT_KEY) -> None:
-        """Add those of the distinct ``events`` whose key is not stored yet."""
-        self.append(without_keys(events, self.read_event_dates_of(events), key))
+    def append(self, rows: DataFrame, sizes: PerDate | None = None, *, shuffle: bool = True) -> None:
+        """Add ``rows`` as they are."""
+        self._write(rows, sizes, "append", shuffle=shuffle)
 
-    def replace_partitions(self, rows: DataFrame, *, rebalance: bool = True) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, sizes: PerDate | None = None, *, shuffle: bool = True
+    ) -> None:
         """Make ``rows`` the whole content of their dates. They may be read from this table."""
-        self._write(rows, "overwrite", rebalance=rebalance)
+        self._write(rows, sizes, "overwrite", shuffle=shuffle)
 
-    def replace_all(self, rows: DataFrame) -> None:
+    def replace_all(self, rows: DataFrame, sizes: PerDate | None = None) -> None:
         """Make ``rows``, which must not be read from this table, its whole content."""
-        self._write(rows, "overwrite", overwrite_mode="static")
+        self._write(rows, sizes, "overwrite", overwrite_mode="static")
+
+    def copy_in(self, scanned: DataFrame) -> None:
+        """Add rows that come straight from other Parquet files, such as an export."""
+        self.append(with_row_index(scanned), rows_per_date(scanned, self.partition_column))
+
+    def insert_first_copies(self, events: DataFrame) -> None:
+        """Add the earliest copy of each of the ``events`` that is not stored yet."""
+        sizes = rows_per_date(events)
+        self.append(without_keys(earliest_copies(events), self.read_event_dates(sizes)), sizes)
 
     def merge(self, rows: DataFrame, key: Sequence[str], deletes: DataFrame | None = None) -> None:
         """Insert or update ``rows`` by key and take out ``deletes``, rewriting only their dates.
@@ -179,16 +189,29 @@ class Table:
         return reader.parquet(*paths).select(*self.schema.names)
 
     def _write(
-        self, rows: DataFrame, mode: str, *, overwrite_mode: str = "dynamic", rebalance: bool = True
+        self,
+        rows: DataFrame,
+        sizes: PerDate | None,
+        mode: str,
+        *,
+        overwrite_mode: str = "dynamic",
+        shuffle: bool = True,
     ) -> None:
-        rows = rows.selectExpr(*map(_conformed, self.schema))
-        if rebalance:
-            # Adaptive execution splits large dates and packs small ones, which evens out files.
-            rows = rows.hint("rebalance", self.partition_column)
+        columns = [_conformed(field) for field in self.schema]
+        if shuffle:
+            # Checked ahead of the shuffle, a bad row fails an overwrite before it clears anything.
+            rows = (
+                rows.withColumn("_share", share_of_date(rows, self.partition_column, sizes or {}))
+                .selectExpr(*columns, "_share")
+                .hint("rebalance", self.partition_column, "_share")
+                .drop("_share")
+            )
+        else:
+            rows = rows.selectExpr(*columns)
         writer = (
             rows.sortWithinPartitions(self.partition_column, *self.sort_columns)
             .write.mode(mode)
-            .option("partitionOverwriteMode", overwrite_mode)
+            .options(partitionOverwriteMode=overwrite_mode, **_commit_options())
             .partitionBy(self.partition_column)
         )
         try:
@@ -212,6 +235,16 @@ class Table:
         return StructType(sorted(self.schema, key=lambda f: f.name == self.partition_column))
 
 
+def _commit_options() -> dict[str, int]:
+    return {
+        # Publish files when the whole job has succeeded, not task by task.
+        "mapreduce.fileoutputcommitter.algorithm.version": 1,
+        # All jobs share attempt 0 by default, and so its folder of finished tasks. The next job
+        # would publish what a killed one left there, next to its own copy of the same rows.
+        "mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30),
+    }
+
+
 def _conformed(field: StructField) -> str:
     """The column of a field's name in the field's type, failing on a null if it is required."""
     value = f"CAST({field.name} AS {field.dataType.simpleString()})"

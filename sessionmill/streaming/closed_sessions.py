@@ -1,6 +1,7 @@
 """Sessions emitted exactly once, as soon as no acceptable late action can change them."""
 
 import datetime as dt
+import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sessionmill.defaults import GAP_SECONDS, LOOKBACK_DAYS, USER_ACTIONS
 from sessionmill.functions.times import midnight_second
-from sessionmill.operators.dates import last_date
+from sessionmill.operators.dates import last_date, rows_per_date
 from sessionmill.operators.dedup import distinct_actions, without_keys
 from sessionmill.operators.events import accepted_actions, with_event_date
 from sessionmill.operators.sessions import activity_spans, merge_spans, sessions_as_spans
@@ -18,6 +19,8 @@ from sessionmill.sources.shared import materialize
 from sessionmill.sources.warehouse import Warehouse
 from sessionmill.streaming.runner import start_stream
 
+_log = logging.getLogger(__name__)
+
 
 class ClosedSessions:
     """Turns a stream of whole batches, in date order, into the append-only table ``closed``.
@@ -52,24 +55,32 @@ class ClosedSessions:
         return start_stream(deliveries, self.add_batches, checkpoint, interval)
 
     def add_batches(self, deliveries: DataFrame) -> None:
-        """Take in whole batches, and emit the sessions that the latest of them closes."""
+        """Take in whole batches, and emit the sessions that the latest of them closes.
+
+        A batch that comes out of order still counts for the dates that are not settled. Its other
+        actions stay in ``received`` but join no session, and a warning says how many they are.
+        """
         latest_batch = last_date(deliveries, "batch_date")
         if latest_batch is None:
             return
         # Copies, also those of a repeated micro-batch, are dropped when their date settles.
-        accepted = accepted_actions(deliveries, self.actions, self.lookback_days)
-        self.received.append(with_event_date(accepted))
-        self._settle_through(latest_batch - dt.timedelta(days=self.lookback_days))
+        accepted = with_event_date(accepted_actions(deliveries, self.actions, self.lookback_days))
+        sizes = rows_per_date(accepted)
+        self.received.append(accepted, sizes)
 
-    def _settle_through(self, day: dt.date) -> None:
-        """Write ``day``'s partition of both session tables from the partitions before it."""
+        day = latest_batch - dt.timedelta(days=self.lookback_days)
         settled = self.closed.partitions() | self.still_open.partitions()
-        if settled and day < max(settled):
-            raise ValueError(f"Batches came out of order: dates through {max(settled)} are settled")
-        previous = max(settled - {day}, default=None)
-        carried = self.still_open.read([previous] if previous else [])
-        actions = self.received.read_range(previous and previous + dt.timedelta(days=1), day)
+        # A partition for this very day is from an earlier attempt at the same micro-batch.
+        previous = max(settled - {day}, default=dt.date.min)
+        if n_missed := sum(size for date, size in sizes.items() if date <= previous):
+            _log.warning("%d rows came too late for the dates through %s", n_missed, previous)
+        if day > previous:
+            self._settle(previous, day)
 
+    def _settle(self, previous: dt.date, day: dt.date) -> None:
+        """Sessionize the dates after ``previous`` through ``day``, and store both kinds of session."""
+        carried = self.still_open.read([previous])
+        actions = self.received.read_range(previous + dt.timedelta(days=1), day)
         spans = activity_spans(distinct_actions(actions), gap_seconds=self.gap_seconds)
         spans = spans.unionByName(sessions_as_spans(carried), allowMissingColumns=True)
         sessions = merge_spans(spans, gap_seconds=self.gap_seconds)
@@ -78,5 +89,5 @@ class ClosedSessions:
         first_unsettled_second = midnight_second(F.date_add(F.lit(day), 1))
         is_closed = first_unsettled_second - F.col("end_second") > self.gap_seconds
         self.still_open.replace_partitions(sessions.where(~is_closed))
-        emitted = self.closed.read([day])
-        self.closed.append(without_keys(sessions.where(is_closed), emitted, SESSION_NAME))
+        not_yet_emitted = without_keys(sessions.where(is_closed), self.closed.read([day]), SESSION_NAME)
+        self.closed.append(not_yet_emitted, {day: sessions.count()})

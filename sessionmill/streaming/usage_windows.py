@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sessionmill.defaults import LOOKBACK_DAYS, USER_ACTIONS
-from sessionmill.operators.dates import dates_in
+from sessionmill.operators.dates import rows_per_date
 from sessionmill.operators.dedup import distinct_actions, without_keys
 from sessionmill.operators.events import accepted_actions, on_dates, with_event_date
 from sessionmill.reports.usage import sliding_usage
@@ -50,12 +50,12 @@ class UsageWindows:
     def add_deliveries(self, deliveries: DataFrame) -> None:
         """Count the new actions among ``deliveries`` and correct the windows that hold them."""
         accepted = accepted_actions(deliveries, self.actions, self.lookback_days)
-        dates = dates_in(with_event_date(accepted))
-        new_actions = without_keys(distinct_actions(accepted), self.counted.read(dates))
-        self.counted.append(with_event_date(new_actions))
+        sizes = rows_per_date(with_event_date(accepted))
+        new_actions = without_keys(distinct_actions(accepted), self.counted.read(sizes))
+        self.counted.append(with_event_date(new_actions), sizes)
 
         # The last windows of a date reach into the next one.
-        window_dates = dates | {day - _DAY for day in dates}
+        window_dates = {*sizes, *(day - _DAY for day in sizes)}
         actions = self.counted.read(window_dates | {day + _DAY for day in window_dates})
         windows = sliding_usage(actions).withColumn("window_date", F.to_date("window_start"))
         self.figures.replace_partitions(on_dates(windows, window_dates, "window_date"))

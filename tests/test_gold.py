@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sessionmill import load_gold, rebuild_gold
+from sessionmill.plans.maintenance import remove_outdated_ids
 from sessionmill.reports.gold import AppendHistory, look_up_session, profile_gold, stale_rows
 from sessionmill.sources.tables import Table
 from tests.support import (
@@ -78,8 +79,8 @@ def test_merge_mends_a_relabelling_that_stopped_between_dates(spark, warehouse,
     late = loaded_frame(spark, [event(-10)])
     replace_partitions = Table.replace_partitions
 
-    def replace_some_dates_and_stop(table, rows):
-        replace_partitions(table, rows.where(F.dayofmonth("event_date").isin(1, 2, 3, 6)))
+    def replace_some_dates_and_stop(table, rows, sizes):
+        replace_partitions(table, rows.where(F.dayofmonth("event_date").isin(1, 2, 3, 6)), sizes)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -125,6 +126,20 @@ def test_append_history_predicts_the_audits_of_real_runs(spark, warehouse):
     assert Counter(history.stale_rows().collect()) == Counter(stale_rows(gold).collect())
 
 
+def test_removing_outdated_ids_rewrites_only_their_dates(spark, warehouse):
+    evening, morning = MIDNIGHT - 1, MIDNIGHT + 1
+    for times in ([morning, 3 * DAY], [evening], [3 * DAY - 5]):
+        load_gold(loaded_frame(spark, map(event, times)), warehouse, mode="append")
+    assert remove_outdated_ids(warehouse.gold) == {january(2), january(4)}
+    assert starts_of(warehouse.gold.read()) == [
+        (evening, evening),
+        (morning, evening),
+        (3 * DAY - 5, 3 * DAY - 5),
+        (3 * DAY, 3 * DAY - 5),
+    ]
+    assert remove_outdated_ids(warehouse.gold) == set()
+
+
 def test_look_up_session(spark, warehouse):
     times = [-DAY, MIDNIGHT - 0.5, MIDNIGHT + 1]
     load_gold(loaded_frame(spark, map(event, times)), warehouse)

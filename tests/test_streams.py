@@ -131,9 +131,14 @@ def test_sessions_close_by_batch_date_and_only_once(landing, warehouse, tmp_path
     assert closed() == [("u1", MIDNIGHT - 301, 1), ("u2", MIDNIGHT, 2)]
     assert emitted <= data_files(sessions.closed)
 
-    deliver(landing, 3, [event(MIDNIGHT - 200)])
-    with pytest.raises(StreamingQueryException, match="out of order"):
-        start().awaitTermination()
+
+def test_batch_out_of_order_cannot_change_emitted_sessions(landing, warehouse, caplog):
+    sessions = ClosedSessions(warehouse)
+    for day, events in [(6, [event(0)]), (3, [event(1), event(DAY)]), (7, [event(DAY + 1)])]:
+        deliver(landing, day, events)
+        sessions.add_batches(landing.read([january(day)]))
+    assert sorted(row.n_actions for row in sessions.closed.read().collect()) == [1, 2]
+    assert "1 rows came too late" in caplog.text
 
 
 def test_late_action_corrects_the_windows_of_the_day_before(

@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -55,6 +56,15 @@ def test_null_in_a_required_column_fails_the_whole_write(spark, warehouse, write
     assert starts_of(warehouse.gold.read()) == [(0, 0)]
 
 
+def test_task_output_of_a_killed_write_is_not_published_by_the_next(spark, warehouse):
+    silver, rows = warehouse.silver, loaded_frame(spark, [event(0)])
+    finished_task = silver.folder / "_temporary" / "0" / "task_202401010000_0001_m_000000"
+    replace(silver, folder=finished_task).append(rows)
+    assert silver.read().count() == 0
+    silver.insert_first_copies(rows)
+    assert silver.read().count() == 1
+
+
 def test_null_dates_have_a_partition_that_ranges_leave_out(spark, warehouse):
     silver = warehouse.silver
     silver.append(loaded_frame(spark, [event(None), event(0), event(DAY)]))
@@ -67,7 +77,8 @@ def test_null_dates_have_a_partition_that_ranges_leave_out(spark, warehouse):
 def test_tables_work_under_a_root_with_unusual_characters(spark, tmp_path):
     silver = Warehouse(spark, str(tmp_path / "env=test" / "löad 100%")).silver
     silver.append(loaded_frame(spark, [event(0)]))
-    added = silver.rows_added_by(lambda: silver.insert_new(loaded_frame(spark, map(event, [0, 1]))))
+    offered = loaded_frame(spark, [event(0), event(1)])
+    added = silver.rows_added_by(lambda: silver.insert_first_copies(offered))
     assert added.count() == 1
     assert silver.read([january(1)]).count() == 2
 
