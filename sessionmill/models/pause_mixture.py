@@ -34,7 +34,8 @@ def fit_pause_mixture(silver: DataFrame, iterations: int = 20, min_gaps: int = 1
         counts = histogram["n_gaps"].to_numpy()[:, np.newaxis]
         weights, means, variances = np.full(2, 0.5), np.log(_INITIAL_PAUSES), np.ones(2)
         for _ in range(iterations):
-            log_density = np.log(weights) - (np.log(variances) + (values - means) ** 2 / variances) / 2
+            distances = (values - means) ** 2 / variances
+            log_density = np.log(weights) - (np.log(variances) + distances) / 2
             log_density -= np.logaddexp.reduce(log_density, axis=1, keepdims=True)
             members = np.maximum(counts * np.exp(log_density), np.finfo(float).tiny)
             sizes = members.sum(axis=0)

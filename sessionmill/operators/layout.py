@@ -24,7 +24,7 @@ def with_row_index(scanned: DataFrame) -> DataFrame:
 
 
 def share_of_date(rows: DataFrame, date_column: str, sizes: PerDate) -> Column:
-    """A salt that cuts the large dates, by their expected ``sizes``, into about two shares per core.
+    """A salt that cuts large dates, by their expected ``sizes``, into about two shares per core.
 
     Small dates stay whole. It is a hash of all columns, so copies need a ``row_index`` to part.
     """

@@ -14,7 +14,9 @@ from sessionmill.operators.sessions import SLOT, activity_spans, link_spans, slo
 from sessionmill.schemas import SESSION_KEY
 
 
-def with_neighbours(actions: DataFrame, ahead: int = 0, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+def with_neighbours(
+    actions: DataFrame, ahead: int = 0, gap_seconds: int = GAP_SECONDS
+) -> DataFrame:
     """Place distinct, complete actions in the order of ``event_ts``, then ``event_id``.
 
     Adds these columns:
@@ -38,7 +40,9 @@ def with_neighbours(actions: DataFrame, ahead: int = 0, gap_seconds: int = GAP_S
 
     second = epoch_second("event_ts")
     previous_second = F.coalesce(epoch_second("_prior_ts"), "_earlier_second")
-    following = [F.coalesce(name, F.get("_later_types", n - n_leads)) for n, name in enumerate(leads)]
+    following = [
+        F.coalesce(name, F.get("_later_types", index - n_leads)) for index, name in enumerate(leads)
+    ]
     return rows.join(surroundings, [*SESSION_KEY, SLOT], "left").select(
         *actions.columns,
         second.alias("epoch_second"),

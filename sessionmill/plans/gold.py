@@ -14,6 +14,7 @@ from sessionmill.functions.times import DAY_SECONDS, date_of_second
 from sessionmill.operators.dates import dates_in, rows_per_date
 from sessionmill.operators.dedup import earliest_copies, without_keys
 from sessionmill.operators.events import in_date_range, keep_actions
+from sessionmill.operators.layout import PerDate
 from sessionmill.operators.repair import moved_spans, new_spans, relabel, relink
 from sessionmill.operators.sessions import label_by_slot, sessionize
 from sessionmill.plans.parameters import DateArgument, parse_date
@@ -50,7 +51,8 @@ def load_gold(
     if mode not in loaders:
         raise ValueError(f"mode must be one of {sorted(loaders)}, got {mode!r}")
     rows = in_date_range(silver, parse_date(start_date), parse_date(end_date))
-    loaders[mode](_set_aside_incomplete(rows, warehouse), warehouse.gold.create(), gap_seconds)
+    rows, sizes = _set_aside_incomplete(rows, warehouse)
+    loaders[mode](rows, sizes, warehouse.gold.create(), gap_seconds)
 
 
 def rebuild_gold(
@@ -61,8 +63,8 @@ def rebuild_gold(
     gap_seconds: int = GAP_SECONDS,
 ) -> None:
     """Replace all of gold with the sessions of ``events``, which are bronze or silver rows."""
-    rows = _set_aside_incomplete(keep_actions(events, actions), warehouse)
-    warehouse.gold.replace_all(gold_rows(rows, gap_seconds), rows_per_date(rows))
+    rows, sizes = _set_aside_incomplete(keep_actions(events, actions), warehouse)
+    warehouse.gold.replace_all(gold_rows(rows, gap_seconds), sizes)
 
 
 def gold_rows(rows: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
@@ -70,43 +72,46 @@ def gold_rows(rows: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     return sessionize(earliest_copies(rows), gap_seconds, copies=rows)
 
 
-def _set_aside_incomplete(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Keep the rows with a null key part where they can be inspected, and return the others."""
-    warehouse.set_aside.insert_first_copies(rows.where(~is_complete()))
-    return rows.where(is_complete())
+def _set_aside_incomplete(rows: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, PerDate]:
+    """Store the rows with a null key part for inspection; return the others and their sizes."""
+    sizes = {True: {}, False: {}}
+    for complete, day, n_rows in rows.groupBy(is_complete(), "event_date").count().collect():
+        sizes[complete][day] = n_rows
+    if sizes[False]:
+        warehouse.set_aside.insert_first_copies(rows.where(~is_complete()), sizes[False])
+    return rows.where(is_complete()), sizes[True]
 
 
-def _append_sessions(rows: DataFrame, gold: Table, gap_seconds: int) -> None:
-    sizes = rows_per_date(rows)
+def _append_sessions(rows: DataFrame, sizes: PerDate, gold: Table, gap_seconds: int) -> None:
     stored = gold.read(sizes)
     labelled = gold_rows(rows.unionByName(stored.drop("session_uid")), gap_seconds)
     gold.append(without_keys(labelled, stored, [*EVENT_KEY, "session_uid"]), sizes)
 
 
-def _merge_actions(rows: DataFrame, gold: Table, gap_seconds: int) -> None:
+def _merge_actions(rows: DataFrame, sizes: PerDate, gold: Table, gap_seconds: int) -> None:
     """Relabel the stored rows that the new actions among ``rows`` affect, then insert these.
 
     In this order, a merge that stops anywhere is completed by running it again: its actions are
     still new until every relabelled date is written.
     """
     reach = math.ceil(gap_seconds / DAY_SECONDS)
-    stored_dates, offered = gold.partitions(), rows_per_date(rows)
-    if not _dates_around(offered, stored_dates, before=reach, after=reach):
-        gold.append(gold_rows(rows, gap_seconds), offered)
+    stored_dates = gold.partitions()
+    if not _dates_around(sizes, stored_dates, before=reach, after=reach):
+        gold.append(gold_rows(rows, gap_seconds), sizes)
         return
 
-    new_actions = materialize(without_keys(earliest_copies(rows), gold.read(offered)))
-    sizes = rows_per_date(new_actions)
-    if not sizes:
+    new_actions = materialize(without_keys(earliest_copies(rows), gold.read(sizes)))
+    new_sizes = rows_per_date(new_actions)
+    if not new_sizes:
         return
 
-    nearby = _dates_around(sizes, stored_dates, before=reach, after=reach)
+    nearby = _dates_around(new_sizes, stored_dates, before=reach, after=reach)
     links = _link_to_session_ends(new_actions, gold, nearby, gap_seconds)
     moved = moved_spans(links)
     if moved_dates := dates_in(moved):
         stored = gold.read(moved_dates)
         gold.replace_partitions(relabel(stored, moved, gap_seconds), rows_per_date(stored))
-    gold.append(label_by_slot(new_actions, new_spans(links), gap_seconds), sizes)
+    gold.append(label_by_slot(new_actions, new_spans(links), gap_seconds), new_sizes)
 
 
 def _link_to_session_ends(

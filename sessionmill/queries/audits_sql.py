@@ -56,14 +56,17 @@ FROM bronze_events GROUP BY ALL HAVING count(*) > 1
 
 LATEST_ACTIONS_PREVIEW = f"""
 SELECT row_number() OVER (
-           ORDER BY event_ts DESC NULLS LAST, user_id, product_code, event_id, ingest_ts, source_file
+           ORDER BY event_ts DESC NULLS LAST,
+                    user_id, product_code, event_id, ingest_ts, source_file
        )::INT AS row_no, {KEY}, source_file, ingest_ts
 FROM silver_actions QUALIFY row_no <= 100
 """
 
 _INSERT_ONLY_GOLD = f"""{SILVER_SESSIONS},
 runs AS (SELECT DISTINCT ingest_date AS run_date FROM silver_actions),
-seen AS (FROM actions JOIN runs ON ingest_date <= run_date AND run_date - event_date BETWEEN 0 AND 5),
+seen AS (
+    FROM actions JOIN runs ON ingest_date <= run_date AND run_date - event_date BETWEEN 0 AND 5
+),
 gold AS (
     SELECT DISTINCT {KEY}, session_uid
     FROM {labelled("seen", keys="run_date, user_id, product_code")}

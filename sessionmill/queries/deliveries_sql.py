@@ -50,7 +50,8 @@ SELECT batch_date, count(*) AS n_rows, count(*) - count(user_id) AS n_null_user,
        count(*) - count(event_id) AS n_null_type, count(*) - count(event_ts) AS n_null_time,
        count(*) - count(product_code) AS n_null_product,
        count(*) FILTER (NOT regexp_full_match(user_id, '[0-9a-f]{64}')) AS n_bad_user,
-       count(event_id) FILTER (event_id NOT IN (SELECT event_id FROM event_types)) AS n_unknown_type,
+       count(event_id) FILTER (event_id NOT IN (SELECT event_id FROM event_types))
+       AS n_unknown_type,
        count(*) FILTER (user_id LIKE '%#%' OR product_code LIKE '%#%') AS n_separator
 FROM landing_events GROUP BY batch_date
 """

@@ -55,7 +55,9 @@ FROM {labelled("actions")}
 GOLD_APPEND_MERGE = f"""
 WITH {SILVER_SESSIONS},
 runs AS (SELECT unnest([{LATEST_LOAD} - 1, {LATEST_LOAD}]) AS run_date),
-seen AS (FROM actions JOIN runs ON ingest_date <= run_date AND run_date - event_date BETWEEN 0 AND 5)
+seen AS (
+    FROM actions JOIN runs ON ingest_date <= run_date AND run_date - event_date BETWEEN 0 AND 5
+)
 SELECT DISTINCT {KEY}, event_date, session_uid, ingest_date
 FROM {labelled("seen", keys="run_date, user_id, product_code")}
 """
@@ -143,7 +145,9 @@ FROM runs LEFT JOIN added USING (run_id)
 
 BACKFILL_PLAN = f"""
 WITH {_LOADED_ROWS},
-due AS (SELECT {KEY}, min(batch_date) AS batch_date FROM landing_events WHERE {ACCEPTED} GROUP BY ALL)
+due AS (
+    SELECT {KEY}, min(batch_date) AS batch_date FROM landing_events WHERE {ACCEPTED} GROUP BY ALL
+)
 SELECT batch_date, min(event_ts)::DATE AS start_date, max(event_ts)::DATE AS end_date,
        count(*) AS n_missing
 FROM due WHERE NOT EXISTS (FROM loaded WHERE {same_key("loaded", "due")}) GROUP BY batch_date

@@ -18,8 +18,9 @@ def sessionize_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 def sessionize_custom_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits in the web shop's ``events`` table: sessions per user with a six-hour gap."""
     columns = "event_id bigint, user_id bigint, event_type string, ts timestamp_ntz"
-    events = Snapshot(spark, data_dir).table("events", columns).where(is_complete(["user_id", "ts"]))
-    actions = keep_actions(events, ["click", "view", "purchase"], type_column="event_type")
+    events = Snapshot(spark, data_dir).table("events", columns)
+    complete = events.where(is_complete(["user_id", "ts"]))
+    actions = keep_actions(complete, ["click", "view", "purchase"], type_column="event_type")
     return sessionize(actions, gap_seconds=6 * HOUR_SECONDS, keys=["user_id"], time_column="ts")
 
 

@@ -6,8 +6,10 @@ WAREHOUSE_SETUP = """
 SELECT 'bronze' AS layer, 'ingest_date' AS partition_column, 8 AS n_columns,
        count(DISTINCT ingest_date) AS n_partitions, count(*) AS n_rows
 FROM bronze_events
-UNION ALL SELECT 'silver', 'event_date', 8, count(DISTINCT [event_date]), count(*) FROM silver_actions
-UNION ALL SELECT 'gold', 'event_date', 9, 0, 0
+UNION ALL
+SELECT 'silver', 'event_date', 8, count(DISTINCT [event_date]), count(*) FROM silver_actions
+UNION ALL
+SELECT 'gold', 'event_date', 9, 0, 0
 """
 
 GOLD_NULL_CHECK = f"""
@@ -23,7 +25,9 @@ attempts AS (
 )
 SELECT attempt, column_name, n_nulls, max(n_nulls) OVER (PARTITION BY attempt) = 0 AS committed,
        CASE WHEN committed THEN n_offered ELSE 0 END AS gold_rows
-FROM (UNPIVOT attempts ON COLUMNS(* EXCLUDE (attempt, n_offered)) INTO NAME column_name VALUE n_nulls)
+FROM (
+    UNPIVOT attempts ON COLUMNS(* EXCLUDE (attempt, n_offered)) INTO NAME column_name VALUE n_nulls
+)
 """
 
 SILVER_DEDUP_REWRITE = f"""

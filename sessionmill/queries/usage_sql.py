@@ -71,11 +71,13 @@ days AS (
     FROM actions GROUP BY user_id
 ),
 products AS (
-    SELECT user_id, product_code, count(*) AS n, sum(n_actions) AS size, sum(length_seconds) AS spent
+    SELECT user_id, product_code, count(*) AS n, sum(n_actions) AS size,
+           sum(length_seconds) AS spent
     FROM sessions GROUP BY ALL
 )
-SELECT user_id, first_ts, last_ts, active_days, count(*) AS n_products, sum(n)::BIGINT AS n_sessions,
-       sum(size)::BIGINT AS n_actions, sum(spent)::BIGINT AS total_seconds,
+SELECT user_id, first_ts, last_ts, active_days, count(*) AS n_products,
+       sum(n)::BIGINT AS n_sessions, sum(size)::BIGINT AS n_actions,
+       sum(spent)::BIGINT AS total_seconds,
        first(product_code ORDER BY size DESC, product_code) AS main_product
 FROM days JOIN products USING (user_id) GROUP BY ALL
 """
@@ -107,7 +109,8 @@ GROUP BY product_code, cohort_week, week_no, cohort_size
 ACTIVITY_STREAKS = f"""
 WITH {SILVER_SESSIONS},
 islands AS (
-    SELECT *, event_date - dense_rank() OVER (PARTITION BY user_id ORDER BY event_date)::INT AS island
+    SELECT *, event_date - dense_rank() OVER (PARTITION BY user_id ORDER BY event_date)::INT
+              AS island
     FROM actions
 )
 SELECT user_id, min(event_date) AS first_date, max(event_date) AS last_date,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sessionmill.defaults import GAP_SECONDS, LOOKBACK_DAYS
 from sessionmill.functions.aggregates import total
 from sessionmill.functions.keys import session_uid, start_of_session
-from sessionmill.functions.times import epoch_micros, midnight_second
+from sessionmill.functions.times import date_of_second, epoch_micros, midnight_second
 from sessionmill.operators.dates import dates_in
 from sessionmill.operators.dedup import action_arrivals
 from sessionmill.operators.events import on_dates
@@ -69,8 +69,8 @@ def trace_session(silver: DataFrame, uid: str | None, gap_seconds: int = GAP_SEC
 
 def profile_gold(gold: DataFrame) -> DataFrame:
     """One row: a gold table's rows, ids, actions, and actions held under more than one id."""
-    ids_per_action = gold.groupBy(*EVENT_KEY).agg(F.collect_set("session_uid").alias("ids"))
-    return _profile(ids_per_action.withColumn("n_actions", F.lit(1)))
+    id_number = F.row_number().over(Window.partitionBy(*EVENT_KEY).orderBy("session_uid"))
+    return _profile(gold.withColumns({"id_number": id_number, "n_actions": F.lit(1)}))
 
 
 def stale_rows(gold: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
@@ -106,33 +106,37 @@ class AppendHistory:
             self.actions, gap_seconds=gap_seconds, split_by=["event_date", "ingest_date"]
         )
         # One shuffle, before the spans multiply, serves the linking of all runs.
-        run_date = F.explode(F.array(*(F.date_add("event_date", n) for n in range(lookback_days + 1))))
-        in_runs = (
-            spans.repartition(*SESSION_KEY)
-            .withColumn("run_date", run_date)
-            .where(F.col("run_date") >= F.col("ingest_date"))
-            .transform(on_dates, dates_in(silver, "ingest_date"), "run_date")
-        )
-        self.groups = (
+        in_runs = _with_run_dates(spans.repartition(*SESSION_KEY), lookback_days, gap_seconds)
+        in_runs = on_dates(in_runs, dates_in(silver, "ingest_date"), "run_date")
+        by_start = Window.partitionBy(*self._GROUP).orderBy("start_second")
+        self.held = (
             link_spans(in_runs, gap_seconds, keys=[*SESSION_KEY, "run_date"])
-            .select(*spans.columns, "start_second")
-            .distinct()
-            .groupBy(*spans.columns)
-            .agg(F.collect_list(session_uid(F.col("start_second"))).alias("ids"))
+            .select(
+                *spans.columns,
+                F.col("start_second").alias("held_start"),
+                F.lag("start_second").over(by_start).alias("previous_start"),
+                F.min("start_second").over(by_start).alias("least_start"),
+                F.dense_rank().over(by_start).alias("id_number"),
+            )
+            .where("held_start IS DISTINCT FROM previous_start")
         )
 
     def profile(self) -> DataFrame:
         """What ``profile_gold`` would report."""
-        return _profile(self.groups)
+        return _profile(self.held.withColumn("session_uid", session_uid(F.col("held_start"))))
 
     def stale_rows(self) -> DataFrame:
         """What ``stale_rows`` would report."""
-        current = session_uid(F.col("start_second"))
-        stale = link_spans(self.groups, self.gap_seconds).select(
-            *self._GROUP,
-            F.explode(F.array_remove("ids", current)).alias("session_uid"),
-            current.alias("current_session_uid"),
-            F.array_contains("ids", current).alias("has_current"),
+        # No run sees more actions than all runs together, so no held start precedes the current.
+        stale = (
+            link_spans(self.held, self.gap_seconds)
+            .where("held_start != start_second")
+            .select(
+                *self._GROUP,
+                session_uid(F.col("held_start")).alias("session_uid"),
+                session_uid(F.col("start_second")).alias("current_session_uid"),
+                F.expr("least_start = start_second").alias("has_current"),
+            )
         )
         return (
             with_slot(self.actions, self.gap_seconds)
@@ -141,18 +145,37 @@ class AppendHistory:
         )
 
 
+def _with_run_dates(spans: DataFrame, lookback_days: int, gap_seconds: int) -> DataFrame:
+    """Repeat each span for every ``run_date`` that sees it and may give it a new id.
+
+    A user's day that keeps clear of both midnights is linked the same way by all runs after its
+    last arrival, so these runs are left out.
+    """
+    earliest, latest = F.col("first_second") - gap_seconds, F.col("last_second") + gap_seconds
+    is_plain = (date_of_second(earliest) == date_of_second(latest)) & (
+        F.col("ingest_date") >= F.col("event_date")
+    )
+    day = Window.partitionBy(*SESSION_KEY, "event_date")
+    complete_on = F.when(F.bool_and(is_plain).over(day), F.max("ingest_date").over(day))
+    return (
+        spans.withColumn("first_run", F.greatest("event_date", "ingest_date"))
+        .withColumn("last_run", F.least(F.date_add("event_date", lookback_days), complete_on))
+        .where("first_run <= last_run")
+        .withColumn("run_date", F.explode(F.sequence("first_run", "last_run")))
+    )
+
+
 def _count_batches(loads: DataFrame) -> DataFrame:
     return loads.groupBy("session_uid").agg(
         F.sum("count").alias("n_actions"), F.count("*").alias("n_batches")
     )
 
 
-def _profile(groups: DataFrame) -> DataFrame:
-    """Totals over groups of ``n_actions`` actions that are each held under the same ``ids``."""
-    held = groups.select("n_actions", F.posexplode("ids").alias("position", "session_uid"))
+def _profile(held: DataFrame) -> DataFrame:
+    """Totals over groups of ``n_actions`` actions, with a row for their first, second, ... id."""
     return held.agg(
         total("n_actions").alias("n_rows"),
         F.count_distinct("session_uid").alias("n_session_ids"),
-        total("n_actions", where=F.col("position") == 0).alias("n_actions"),
-        total("n_actions", where=F.col("position") == 1).alias("n_multi_id_actions"),
+        total("n_actions", where=F.col("id_number") == 1).alias("n_actions"),
+        total("n_actions", where=F.col("id_number") == 2).alias("n_multi_id_actions"),
     )

@@ -79,7 +79,8 @@ def _lifetimes(silver: DataFrame, gap_seconds: int) -> DataFrame:
 def _with_successors(lifetimes: DataFrame) -> DataFrame:
     """The retired starts, each with the nearest earlier start that was valid on its last day."""
     day = F.col("day")
-    retirement_days = F.collect_set("retired_on").over(Window.partitionBy(*SESSION_KEY, "final_start"))
+    final_session = Window.partitionBy(*SESSION_KEY, "final_start")
+    retirement_days = F.collect_set("retired_on").over(final_session)
     is_valid = F.isnull("retired_on") | (day < F.col("retired_on"))
     retires = day == F.col("retired_on")
     on_that_day = Window.partitionBy(*SESSION_KEY, "final_start", "day").orderBy("start_second")

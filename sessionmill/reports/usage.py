@@ -97,7 +97,9 @@ def hourly_time(silver: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     )
 
 
-def sliding_usage(actions: DataFrame, length: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
+def sliding_usage(
+    actions: DataFrame, length: str = "1 hour", slide: str = "15 minutes"
+) -> DataFrame:
     """The number of distinct ``actions`` and of their users per product and sliding window."""
     return (
         actions.withColumn("window", F.window("event_ts", length, slide))

@@ -132,7 +132,9 @@ class Table:
             return stored
         return self._scan([unquote(uri) for uri in stored.inputFiles() if uri not in before])
 
-    def append(self, rows: DataFrame, sizes: PerDate | None = None, *, shuffle: bool = True) -> None:
+    def append(
+        self, rows: DataFrame, sizes: PerDate | None = None, *, shuffle: bool = True
+    ) -> None:
         """Add ``rows`` as they are."""
         self._write(rows, sizes, "append", shuffle=shuffle)
 
@@ -150,9 +152,12 @@ class Table:
         """Add rows that come straight from other Parquet files, such as an export."""
         self.append(with_row_index(scanned), rows_per_date(scanned, self.partition_column))
 
-    def insert_first_copies(self, events: DataFrame) -> None:
-        """Add the earliest copy of each of the ``events`` that is not stored yet."""
-        sizes = rows_per_date(events)
+    def insert_first_copies(self, events: DataFrame, sizes: PerDate | None = None) -> None:
+        """Add the earliest copy of each of the ``events`` that is not stored yet.
+
+        Only stored rows of the same dates are compared, so ``sizes`` must list all these dates.
+        """
+        sizes = sizes or rows_per_date(events)
         self.append(without_keys(earliest_copies(events), self.read_event_dates(sizes)), sizes)
 
     def merge(self, rows: DataFrame, key: Sequence[str], deletes: DataFrame | None = None) -> None:

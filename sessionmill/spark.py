@@ -19,7 +19,10 @@ SETTINGS = {
 }
 
 
-def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def get_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """The active session, or a new one with ``SETTINGS`` and any further ``settings``."""
-    builder = SparkSession.builder.appName("sessionmill").config(map={**SETTINGS, **(settings or {})})
+    combined = {**SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("sessionmill").config(map=combined)
     return (builder.master(master) if master else builder).getOrCreate()

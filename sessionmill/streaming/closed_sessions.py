@@ -78,7 +78,7 @@ class ClosedSessions:
             self._settle(previous, day)
 
     def _settle(self, previous: dt.date, day: dt.date) -> None:
-        """Sessionize the dates after ``previous`` through ``day``, and store both kinds of session."""
+        """Sessionize the dates after ``previous`` through ``day`` and store the sessions."""
         carried = self.still_open.read([previous])
         actions = self.received.read_range(previous + dt.timedelta(days=1), day)
         spans = activity_spans(distinct_actions(actions), gap_seconds=self.gap_seconds)
@@ -89,5 +89,5 @@ class ClosedSessions:
         first_unsettled_second = midnight_second(F.date_add(F.lit(day), 1))
         is_closed = first_unsettled_second - F.col("end_second") > self.gap_seconds
         self.still_open.replace_partitions(sessions.where(~is_closed))
-        not_yet_emitted = without_keys(sessions.where(is_closed), self.closed.read([day]), SESSION_NAME)
-        self.closed.append(not_yet_emitted, {day: sessions.count()})
+        due = without_keys(sessions.where(is_closed), self.closed.read([day]), SESSION_NAME)
+        self.closed.append(due, {day: sessions.count()})

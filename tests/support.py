@@ -52,7 +52,8 @@ def arrow_table(rows, schema):
 
 
 def events_frame(spark, events):
-    return spark.createDataFrame(arrow_table(events, to_arrow_schema(schemas.LANDING)), schemas.LANDING)
+    table = arrow_table(events, to_arrow_schema(schemas.LANDING))
+    return spark.createDataFrame(table, schemas.LANDING)
 
 
 def loaded_frame(spark, events, day=1):

@@ -35,7 +35,7 @@ SEVEN_DAY_SESSION = [event(time) for time in range(0, 7 * DAY, 300)]
         ("append", [100], [0], [(0, 0), (100, 0), (100, 100)]),
     ],
 )
-def test_late_action_joins_sessions_or_moves_a_start(spark, warehouse, mode, stored, late, expected):
+def test_late_action_joins_or_extends_sessions(spark, warehouse, mode, stored, late, expected):
     load_gold(loaded_frame(spark, map(event, stored)), warehouse, mode=mode)
     load_gold(loaded_frame(spark, map(event, late), day=2), warehouse, mode=mode)
     assert starts_of(warehouse.gold.read()) == expected
@@ -61,7 +61,8 @@ def test_relabelling_follows_a_session_to_its_end_and_no_further(spark, warehous
     untouched = {path for path in data_files(warehouse.gold) if "12-31" in path or "01-10" in path}
 
     load_gold(loaded_frame(spark, [event(-10)]), warehouse)
-    assert ids_of(warehouse.gold.read()) == brute_force_ids([*SEVEN_DAY_SESSION, *others, event(-10)])
+    everything = [*SEVEN_DAY_SESSION, *others, event(-10)]
+    assert ids_of(warehouse.gold.read()) == brute_force_ids(everything)
     assert len(untouched) == 2
     assert untouched <= data_files(warehouse.gold)
 

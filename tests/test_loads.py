@@ -88,7 +88,7 @@ def test_backfill_equals_daily_loads_and_can_be_repeated(loaded_daily, delivered
 
 
 @pytest.mark.parametrize("layer", ["bronze", "silver", "gold"])
-def test_restart_after_a_half_finished_write(loaded_daily, delivered, warehouse, monkeypatch, layer):
+def test_restart_after_half_a_write(loaded_daily, delivered, warehouse, monkeypatch, layer):
     append = Table.append
 
     def append_one_date_and_stop(table, rows, sizes):

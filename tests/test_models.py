@@ -168,9 +168,11 @@ def test_every_user_is_scored_and_the_longest_session_most(spark, medium_dir):
     longest = dict(
         sql_rows(
             medium_dir,
-            f"WITH {SILVER_SESSIONS} SELECT user_id, max(length_seconds) FROM sessions GROUP BY ALL",
+            f"WITH {SILVER_SESSIONS} "
+            "SELECT user_id, max(length_seconds) FROM sessions GROUP BY ALL",
         )
     )
     assert sorted(row.user_id for row in scores) == sorted(longest)
-    assert max(scores, key=lambda row: row.automation_score).user_id == max(longest, key=longest.get)
+    highest = max(scores, key=lambda row: row.automation_score)
+    assert highest.user_id == max(longest, key=longest.get)
     assert sum(row.is_automated for row in scores) <= 0.02 * len(scores)

@@ -37,7 +37,7 @@ REPORTS = {
 
 @pytest.fixture
 def skewed(spark, with_settings):
-    """Made-up rows: a third are one account's, and another third are copies of one of its events."""
+    """Made-up rows: a third are one account's, another third copies of one of its events."""
     with_settings(
         {"spark.sql.shuffle.partitions": "32", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     )
@@ -81,9 +81,14 @@ def largest_shuffle_share(plan):
     return max(map(max, shuffles)) / max(map(sum, shuffles))
 
 
+def scans(result):
+    found = [node for node in nodes(final_plan(result)) if "Scan parquet" in node.nodeName()]
+    assert found
+    return found
+
+
 def scan_details(result, name):
-    scans = [node for node in nodes(final_plan(result)) if node.nodeName().startswith("Scan parquet")]
-    return [scan.metadata().apply(name) for scan in scans]
+    return [scan.metadata().apply(name) for scan in scans(result)]
 
 
 def test_a_window_per_user_would_be_unbalanced(skewed):
@@ -114,7 +119,7 @@ def test_a_date_full_of_copies_is_written_by_several_tasks(spark, warehouse, tmp
 
 def test_sessions_read_only_the_actions_and_only_their_keys(spark, small_dir):
     result = sessionize_actions(spark, small_dir)
-    assert all("In(event_id, [a,b,c])" in pushed for pushed in scan_details(result, "PushedFilters"))
+    assert all("In(event_id, [a,b,c])" in text for text in scan_details(result, "PushedFilters"))
     assert all("batch_date" not in schema for schema in scan_details(result, "ReadSchema"))
 
 
@@ -136,5 +141,5 @@ def test_tables_read_only_the_dates_in_question(spark, warehouse):
     assert "EqualTo(event_date,2024-01-02)" in pushed
 
     found = look_up_session(warehouse.gold.read(), f"u1#KD#{NOON_SECOND + 2 * DAY}")
-    [scan] = [node for node in nodes(final_plan(found)) if node.nodeName().startswith("Scan")]
+    [scan] = scans(found)
     assert scan.metrics().apply("numPartitions").value() == 1

@@ -75,7 +75,8 @@ def test_repeats_and_ties_all_stay_and_share_a_session(spark):
 
 def test_rows_with_a_null_key_or_time_get_no_id(spark):
     events = [event(0, user=None), event(0, product=None), event(None)]
-    assert [row.session_uid for row in sessionize(events_frame(spark, events)).collect()] == [None] * 3
+    labelled = sessionize(events_frame(spark, events))
+    assert [row.session_uid for row in labelled.collect()] == [None] * 3
 
 
 def test_negative_gap_is_refused(spark):
@@ -142,7 +143,8 @@ def test_funnel_takes_any_steps(spark, events, gap, steps):
 
 def test_background_events_attach_to_the_latest_action_within_the_gap(spark):
     actions = events_frame(spark, [event(0.7), event(200), event(1000)])
-    background = events_frame(spark, [event(time, "d") for time in (-1, 0.1, 199, 500.9, 501, 1000)])
+    times = [-1, 0.1, 199, 500.9, 501, 1000]
+    background = events_frame(spark, [event(time, "d") for time in times])
     attached = attach_to_sessions(background, actions).orderBy("event_ts")
     first, second = f"u1#KD#{NOON_SECOND}", f"u1#KD#{NOON_SECOND + 1000}"
     assert [row[4:] for row in attached.collect()] == [

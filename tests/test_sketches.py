@@ -90,7 +90,8 @@ def test_heavy_users(spark, folder):
     counts = sql_rows(
         folder, "SELECT user_id, count(*) FROM landing_events WHERE user_id NOT NULL GROUP BY ALL"
     )
-    assert_heavy_users_found(dict(sketches.approx_heavy_users(spark, folder).collect()), dict(counts))
+    reported = sketches.approx_heavy_users(spark, folder).collect()
+    assert_heavy_users_found(dict(reported), dict(counts))
 
 
 def test_heavy_users_among_more_users_than_the_sketch_holds(spark):

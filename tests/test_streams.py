@@ -38,9 +38,10 @@ def run_with_failure(monkeypatch):
             if target is table:
                 raise InterruptedError("made-up failure")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        with monkeypatch.context() as patch:
             patch.setattr(Table, "_write", write_and_fail)
-            start().awaitTermination()
+            with pytest.raises(StreamingQueryException, match="made-up"):
+                start().awaitTermination()
         start().awaitTermination()
 
     return run
