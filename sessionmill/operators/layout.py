@@ -8,7 +8,7 @@ import math
 from collections.abc import Mapping
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionmill.functions import quoted
@@ -23,14 +23,19 @@ def with_row_index(scanned: DataFrame) -> DataFrame:
     return scanned.withColumn("row_index", F.col("_metadata.row_index"))
 
 
+def shares_per_date(spark: SparkSession, sizes: PerDate) -> PerDate:
+    """How many shares each date needs for about two per core in all. Small dates stay whole."""
+    n_shares = 2 * spark.sparkContext.defaultParallelism
+    share_size = max(_LEAST_ROWS_PER_SHARE, sum(sizes.values()) / n_shares)
+    return {day: math.ceil(size / share_size) for day, size in sizes.items()}
+
+
 def share_of_date(rows: DataFrame, date_column: str, sizes: PerDate) -> Column:
-    """A salt that cuts large dates, by their expected ``sizes``, into about two shares per core.
+    """A salt that cuts each date into its ``shares_per_date``.
 
-    Small dates stay whole. It is a hash of all columns, so copies need a ``row_index`` to part.
+    It is a hash of all columns, so exact copies part only if they have a ``row_index``.
     """
-    n_shares = 2 * rows.sparkSession.sparkContext.defaultParallelism
-    share_size = max(_LEAST_ROWS_PER_SHARE, sum(sizes.values()) / n_shares)
-    shares = {day: math.ceil(size / share_size) for day, size in sizes.items() if size > share_size}
+    shares = {day: n for day, n in shares_per_date(rows.sparkSession, sizes).items() if n > 1}
     if not shares:
         return F.lit(0)
     return F.pmod(F.xxhash64(*rows.columns), F.coalesce(_look_up(date_column, shares), F.lit(1)))

@@ -46,7 +46,7 @@ def load_batches(
 
 def insert_loads(rows: DataFrame, warehouse: Warehouse, load_order: Column) -> None:
     """Append each new key's rows from the first load, by ``load_order``, that has the key."""
-    bronze = warehouse.bronze.create()
+    bronze = warehouse.create().bronze
     counts = rows.groupBy("ingest_date", "event_date").count().collect()
     stored = bronze.read_event_dates({row.event_date for row in counts})
     sizes = Counter()

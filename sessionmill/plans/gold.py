@@ -2,7 +2,7 @@
 
 import datetime as dt
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -17,7 +17,7 @@ from sessionmill.operators.events import in_date_range, keep_actions
 from sessionmill.operators.layout import PerDate
 from sessionmill.operators.repair import moved_spans, new_spans, relabel, relink
 from sessionmill.operators.sessions import label_by_slot, sessionize
-from sessionmill.plans.parameters import DateArgument, parse_date
+from sessionmill.plans.parameters import DateArgument, RunWindow, parse_date
 from sessionmill.schemas import EVENT_KEY
 from sessionmill.sources.shared import materialize
 from sessionmill.sources.tables import Table
@@ -52,7 +52,7 @@ def load_gold(
         raise ValueError(f"mode must be one of {sorted(loaders)}, got {mode!r}")
     rows = in_date_range(silver, parse_date(start_date), parse_date(end_date))
     rows, sizes = _set_aside_incomplete(rows, warehouse)
-    loaders[mode](rows, sizes, warehouse.gold.create(), gap_seconds)
+    loaders[mode](rows, sizes, warehouse.create().gold, gap_seconds)
 
 
 def rebuild_gold(
@@ -64,7 +64,15 @@ def rebuild_gold(
 ) -> None:
     """Replace all of gold with the sessions of ``events``, which are bronze or silver rows."""
     rows, sizes = _set_aside_incomplete(keep_actions(events, actions), warehouse)
-    warehouse.gold.replace_all(gold_rows(rows, gap_seconds), sizes)
+    warehouse.create().gold.replace_all(gold_rows(rows, gap_seconds), sizes)
+
+
+def replay_append_runs(silver: DataFrame, warehouse: Warehouse, days: Iterable[dt.date]) -> None:
+    """Repeat the insert-only daily runs of past ``days``, each on silver as it was by then."""
+    for day in days:
+        run = RunWindow.for_day(day)
+        loaded = silver.where(F.col("ingest_date") <= day)
+        load_gold(loaded, warehouse, run.start_date, run.end_date, mode="append")
 
 
 def gold_rows(rows: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:

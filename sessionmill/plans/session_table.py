@@ -1,54 +1,90 @@
 """A stored table with one row per session, kept current as late actions arrive."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionmill.defaults import GAP_SECONDS
 from sessionmill.functions.times import date_of_second, epoch_second
-from sessionmill.operators.dates import first_date
+from sessionmill.operators.dates import dates_in, first_date, rows_per_date
+from sessionmill.operators.dedup import distinct_actions, without_keys
+from sessionmill.operators.events import on_dates
 from sessionmill.operators.repair import session_changes
 from sessionmill.operators.sessions import sessions_of
 from sessionmill.schemas import SESSION_COLUMNS, SESSION_NAME
-from sessionmill.sources.shared import materialize
 from sessionmill.sources.warehouse import Warehouse
 
+_CHANGE_COLUMNS = (
+    "user_id string, product_code string, start_second bigint, change_type string, "
+    "end_second bigint, n_actions bigint, merged_into bigint, stored_end_second bigint, "
+    "load_date date"
+)
+
 
 class SessionTable:
-    """Sessions by user, product and ``start_second``.
+    """``sessions`` by user, product and ``start_second``, and the ``changes`` of each update.
+
+    Sessions are laid out by the date on which they end. New actions can only touch sessions that
+    end after or just before them, so a daily update reads the latest few dates, however long ago
+    those sessions began.
 
-    The table is laid out by the date on which a session ends. New actions can only touch sessions
-    that end after or just before them, so a daily update reads the latest few dates, however long
-    ago those sessions began.
+    An update stores its changes before it applies them. They serve consumers as a change feed, and
+    let the next call finish an update that stopped, without counting any action twice.
     """
 
     def __init__(self, warehouse: Warehouse, gap_seconds: int = GAP_SECONDS):
-        self.table = warehouse.derived("sessions", f"{SESSION_COLUMNS}, end_date date", "end_date")
+        columns = f"{SESSION_COLUMNS}, end_date date"
+        self.sessions = warehouse.derived("sessions", columns, "end_date")
+        self.changes = warehouse.derived("session_changes", _CHANGE_COLUMNS, "load_date")
         self.gap_seconds = gap_seconds
+        self._applied = self.changes.folder / "_applied"
 
-    def rebuild(self, actions: DataFrame) -> None:
-        """Replace the table with the sessions of distinct, complete ``actions``."""
-        self.table.replace_all(_with_end_date(sessions_of(actions, self.gap_seconds), "end_second"))
-
-    def changes_for(self, new_actions: DataFrame) -> DataFrame:
-        """The ``session_changes`` for actions that the table does not count yet.
-
-        They are computed at once, so they stay valid while the table is rewritten.
-        """
-        reach = date_of_second(epoch_second("event_ts") - self.gap_seconds)
-        earliest_end = first_date(new_actions, reach)
-        stored = self.table.read_range(earliest_end) if earliest_end else self.table.read([])
-        return materialize(session_changes(stored, new_actions, self.gap_seconds))
+    def catch_up(self, silver: DataFrame, load_date: dt.date) -> None:
+        """Count the ``silver`` actions loaded through ``load_date``, once those loads are done."""
+        self._apply_pending()
+        loaded = silver.where(F.col("ingest_date") <= load_date)
+        counted_through = max(self._applied_dates(), default=None)
+        if counted_through is None:
+            sessions = sessions_of(distinct_actions(loaded), self.gap_seconds)
+            self.sessions.replace_all(_dated_by(sessions, "end_second"), rows_per_date(loaded))
+            self._mark_applied(load_date)
+        elif load_date > counted_through:
+            changes = self._changes_after(counted_through, loaded)
+            self.changes.replace_partitions(changes.withColumn("load_date", F.lit(load_date)))
+            self._apply_pending()
 
     def apply(self, changes: DataFrame) -> None:
-        """Write ``changes`` to the table. Applying them again leaves the same rows."""
+        """Write one update's ``changes`` to the sessions. Doing so again leaves the same rows."""
         current = changes.where(F.col("change_type") != "delete")
         outdated = changes.where(F.col("change_type") != "insert")
-        self.table.merge(
-            _with_end_date(current, "end_second"),
+        self.sessions.merge(
+            _dated_by(current, "end_second"),
             key=SESSION_NAME,
-            deletes=_with_end_date(outdated, "stored_end_second"),
+            deletes=_dated_by(outdated, "stored_end_second"),
         )
 
+    def _changes_after(self, counted_through: dt.date, loaded: DataFrame) -> DataFrame:
+        is_counted = F.col("ingest_date") <= counted_through
+        offered = loaded.where(~is_counted)
+        counted = on_dates(loaded.where(is_counted), dates_in(offered))
+        new_actions = without_keys(distinct_actions(offered), counted)
+
+        reach = date_of_second(epoch_second("event_ts") - self.gap_seconds)
+        stored = self.sessions.read_range(first_date(offered, reach) or dt.date.max)
+        return session_changes(stored, new_actions, self.gap_seconds)
+
+    def _apply_pending(self) -> None:
+        for load_date in sorted(self.changes.partitions() - self._applied_dates()):
+            self.apply(self.changes.read([load_date]))
+            self._mark_applied(load_date)
+
+    def _applied_dates(self) -> set[dt.date]:
+        return {dt.date.fromisoformat(name) for name in self._applied.names()}
+
+    def _mark_applied(self, load_date: dt.date) -> None:
+        (self._applied / load_date.isoformat()).create()
+
 
-def _with_end_date(sessions: DataFrame, second_column: str) -> DataFrame:
+def _dated_by(sessions: DataFrame, second_column: str) -> DataFrame:
     return sessions.withColumn("end_date", date_of_second(F.col(second_column)))

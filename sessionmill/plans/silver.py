@@ -28,4 +28,4 @@ def load_silver(
     rows = in_date_range(bronze, parse_date(start_date), parse_date(end_date))
     if load_date := parse_date(as_of):
         rows = rows.where(F.col("ingest_date") == load_date)
-    warehouse.silver.create().insert_first_copies(keep_actions(rows, actions))
+    warehouse.create().silver.insert_first_copies(keep_actions(rows, actions))

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from sessionmill.operators.dates import first_date, last_date, split_off_latest_load
 from sessionmill.plans.bronze import load_bronze
 from sessionmill.plans.daily import backfill, load_day
-from sessionmill.plans.gold import load_gold, rebuild_gold
-from sessionmill.plans.maintenance import remove_outdated_ids
+from sessionmill.plans.gold import load_gold, rebuild_gold, replay_append_runs
 from sessionmill.plans.parameters import RunWindow
 from sessionmill.plans.schedule import apply_runs, plan_backfill
 from sessionmill.plans.silver import load_silver
@@ -17,7 +16,6 @@ from sessionmill.schemas import EVENT_KEY
 from sessionmill.sources.sandbox import Sandbox
 from sessionmill.sources.shared import materialize
 from sessionmill.sources.snapshot import Snapshot
-from sessionmill.sources.tables import Table
 
 
 def bronze_ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,15 +74,10 @@ def gold_sessionize_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_append_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after insert-only runs on the last two days, in which superseded ids stay."""
-    gold = _append_last_two_days(Snapshot(spark, data_dir).silver)
-    return gold.read().drop("source_file", "ingest_ts")
-
-
-def gold_history_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same table as ``gold_append_merge``, reduced in place to one current id per action."""
-    gold = _append_last_two_days(Snapshot(spark, data_dir).silver)
-    remove_outdated_ids(gold)
-    return gold.read().drop("source_file", "ingest_ts")
+    silver, warehouse = Snapshot(spark, data_dir).silver, Sandbox(spark).warehouse
+    if latest := last_date(silver, "ingest_date"):
+        replay_append_runs(silver, warehouse, [latest - dt.timedelta(days=1), latest])
+    return warehouse.gold.read().drop("source_file", "ingest_ts")
 
 
 def gold_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,16 +140,6 @@ def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_backfill(snapshot.load_runs, snapshot.deliveries)
 
 
-def _append_last_two_days(silver: DataFrame) -> Table:
-    warehouse = Sandbox(silver.sparkSession).warehouse
-    if latest := last_date(silver, "ingest_date"):
-        for day in (latest - dt.timedelta(days=1), latest):
-            run = RunWindow.for_day(day)
-            loaded_by_then = silver.where(F.col("ingest_date") <= day)
-            load_gold(loaded_by_then, warehouse, run.start_date, run.end_date, mode="append")
-    return warehouse.gold
-
-
 def _with_file_names(rows: DataFrame) -> DataFrame:
     """Cut ``source_file`` down to the batch's name, as the sandbox's location is of no interest."""
     return rows.withColumn("source_file", F.substring_index("source_file", "/", -1))

@@ -62,11 +62,6 @@ SELECT DISTINCT {KEY}, event_date, session_uid, ingest_date
 FROM {labelled("seen", keys="run_date, user_id, product_code")}
 """
 
-GOLD_HISTORY_CLEANUP = f"""
-WITH held AS (SELECT DISTINCT {KEY}, event_date, ingest_date FROM ({GOLD_APPEND_MERGE}))
-SELECT {KEY}, event_date, session_uid, ingest_date FROM {labelled("held")}
-"""
-
 GOLD_LATE_REPAIR = f"""
 WITH {SILVER_SESSIONS}, {EARLIER_SESSIONS}
 SELECT {KEY}, labelled.event_date, labelled.session_uid,

@@ -1,6 +1,6 @@
 """Setting up, guarding and maintaining the stored tables, rehearsed on a snapshot."""
 
-import math
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 
 from sessionmill.functions.aggregates import total
 from sessionmill.functions.keys import is_complete
-from sessionmill.operators.dates import dates_in, rows_per_date, split_off_latest_load
-from sessionmill.operators.dedup import distinct_actions, without_keys
-from sessionmill.operators.events import on_dates
-from sessionmill.operators.layout import spread_over_tasks
+from sessionmill.operators.dates import last_date, rows_per_date
+from sessionmill.operators.layout import shares_per_date, spread_over_tasks
 from sessionmill.plans.gold import gold_rows
 from sessionmill.plans.maintenance import compact, remove_repeats
 from sessionmill.plans.session_table import SessionTable
@@ -21,8 +19,6 @@ from sessionmill.sources.shared import materialize
 from sessionmill.sources.snapshot import Snapshot
 from sessionmill.sources.tables import RequiredColumnError, Table
 
-_ROWS_PER_LOAD_TASK = 1_000_000
-
 
 def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the catalog shows of each layer after the setup is repeated over filled tables."""
@@ -54,8 +50,7 @@ def silver_dedup_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver's rows and files per date, when the files of its daily loads are merged."""
     rows, silver = Snapshot(spark, data_dir).silver, Sandbox(spark).warehouse.silver
-    load_sizes = rows_per_date(rows, "ingest_date").items()
-    tasks_per_load = {day: math.ceil(size / _ROWS_PER_LOAD_TASK) for day, size in load_sizes}
+    tasks_per_load = shares_per_date(spark, rows_per_date(rows, "ingest_date"))
     silver.append(spread_over_tasks(rows, "ingest_date", tasks_per_load), shuffle=False)
 
     def file_counts(name: str) -> DataFrame:
@@ -71,13 +66,11 @@ def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes that the latest load makes to the session table."""
-    earlier, latest = split_off_latest_load(Snapshot(spark, data_dir).silver)
-    sessions = SessionTable(Sandbox(spark).warehouse)
-    sessions.rebuild(distinct_actions(earlier))
-    new_actions = without_keys(distinct_actions(latest), on_dates(earlier, dates_in(latest)))
-    changes = sessions.changes_for(materialize(new_actions))
-    sessions.apply(changes)
-    return changes.drop("stored_end_second")
+    silver, table = Snapshot(spark, data_dir).silver, SessionTable(Sandbox(spark).warehouse)
+    if latest := last_date(silver, "ingest_date"):
+        table.catch_up(silver, latest - dt.timedelta(days=1))
+        table.catch_up(silver, latest)
+    return table.changes.read().drop("stored_end_second", "load_date")
 
 
 def _describe(table: Table) -> DataFrame:

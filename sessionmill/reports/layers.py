@@ -53,13 +53,13 @@ def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.unpivot([], list(columns), "column_name", "n_nulls")
 
 
-def duplicate_keys(events: DataFrame) -> DataFrame:
-    """The events stored more than once, with the number of files and load days they came from."""
+def duplicate_keys(events: DataFrame, min_rows: int = 2) -> DataFrame:
+    """The events with at least ``min_rows`` rows, and how many files and load days brought them."""
     return (
         events.groupBy(*EVENT_KEY, "source_file", "ingest_date")
         .count()
         .withColumn("n_rows", F.sum("count").over(Window.partitionBy(*EVENT_KEY)))
-        .where(F.col("n_rows") > 1)
+        .where(F.col("n_rows") >= min_rows)
         .groupBy(*EVENT_KEY, "n_rows")
         .agg(
             F.count_distinct("source_file").alias("n_files"),

@@ -56,7 +56,7 @@ class LandingFolder:
 
     def read_stream(self) -> DataFrame:
         """Batches as they arrive. Producers must move a batch into the folder in one step."""
-        return self._load(self.spark.readStream, f"{self.folder.path}/batch_*.parquet")
+        return self._load(self.spark.readStream, f"{self.folder.path}/batch_????-??-??.parquet")
 
     def _load(self, reader, paths: str | list[str]) -> DataFrame:
         names = {"event_ts": self.time_column}

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Let Spark drop checkpoints that nothing uses any more, so that streams can run for long.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One load compiles more classes than the default cache holds, so streams would recompile all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

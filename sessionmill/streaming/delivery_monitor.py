@@ -8,7 +8,10 @@ from sessionmill.functions.lateness import TIMELINESS_CLASSES
 from sessionmill.reports.deliveries import timeliness_counts
 from sessionmill.sources.shared import materialize
 from sessionmill.sources.warehouse import Warehouse
-from sessionmill.streaming.runner import start_stream
+from sessionmill.streaming.runner import start_stream, state_partitions
+
+# Rows are counted before the shuffle, so the state stays tiny however large the batches are.
+_STATE_PARTITIONS = 4
 
 
 class DeliveryMonitor:
@@ -28,7 +31,8 @@ class DeliveryMonitor:
         self, deliveries: DataFrame, checkpoint: str, interval: str | None = None
     ) -> StreamingQuery:
         running = timeliness_counts(deliveries, self.lookback_days)
-        return start_stream(running, self._store, checkpoint, interval, output_mode="update")
+        with state_partitions(deliveries.sparkSession, _STATE_PARTITIONS):
+            return start_stream(running, self._store, checkpoint, interval, output_mode="update")
 
     def _store(self, changed: DataFrame) -> None:
         self.counts.merge(materialize(changed), key=["batch_date", "product_code"])

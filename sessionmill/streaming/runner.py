@@ -1,8 +1,9 @@
 """Starting a stream whose sink is a batch job."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -26,3 +27,15 @@ def start_stream(
         .trigger(**trigger)
         .start()
     )
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give queries started inside ``count`` state stores, not one per shuffle partition."""
+    setting = "spark.sql.shuffle.partitions"
+    original = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, original)

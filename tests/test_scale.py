@@ -48,7 +48,7 @@ def skewed(spark, with_settings):
         f" if(id % 3 = 1, 0, pmod(xxhash64(id), {3 * DAY * 1000}) / 1000)) AS event_ts",
         "if(id % 6 = 0, 'LM', 'KD') AS product_code",
         "'made-up' AS source_file",
-        "DATE '2024-01-03' + int(id % 2) AS batch_date",
+        "DATE '2024-01-03' + int(id % 5 < 2) AS batch_date",
         "id AS row_index",
     )
     return with_load_time(with_event_date(rows), F.col("batch_date"))

@@ -1,6 +1,5 @@
 """Stored tables: schema checks, partition rewrites, the catalog and housekeeping."""
 
-import datetime as dt
 from collections import Counter
 from dataclasses import replace
 
@@ -11,22 +10,10 @@ from pyspark.sql import functions as F
 from sessionmill import Warehouse
 from sessionmill.plans.gold import gold_rows
 from sessionmill.plans.maintenance import compact, remove_repeats
-from sessionmill.plans.session_table import SessionTable
 from sessionmill.queries.tables import silver_compaction
 from sessionmill.sources.shared import scratch_folder
 from sessionmill.sources.tables import RequiredColumnError
-from tests.support import (
-    DAY,
-    MIDNIGHT,
-    NOON_SECOND,
-    data_files,
-    event,
-    events_frame,
-    january,
-    loaded_frame,
-    sql_rows,
-    starts_of,
-)
+from tests.support import DAY, data_files, event, january, loaded_frame, sql_rows, starts_of
 
 
 def test_missing_table_reads_as_empty_with_its_schema(warehouse):
@@ -146,24 +133,3 @@ def test_compaction_report(spark, odd_dir):
     )
     assert Counter(row[:3] for row in report) == Counter(expected)
     assert all(row.files_before >= row.n_loads and row.files_after == 1 for row in report)
-
-
-def test_session_table_moves_joined_sessions_to_their_new_end_date(spark, warehouse):
-    sessions = SessionTable(warehouse)
-    sessions.rebuild(events_frame(spark, [event(MIDNIGHT - 250), event(MIDNIGHT + 250)]))
-    changes = sessions.changes_for(events_frame(spark, [event(MIDNIGHT), event(3 * DAY)]))
-
-    def relative(row):
-        return row.start_second - NOON_SECOND, row.end_second - NOON_SECOND, row.n_actions
-
-    assert {row.change_type: relative(row) for row in changes.collect()} == {
-        "update": (MIDNIGHT - 250, MIDNIGHT + 250, 3),
-        "delete": (MIDNIGHT + 250, MIDNIGHT + 250, 1),
-        "insert": (3 * DAY, 3 * DAY, 1),
-    }
-    for _ in range(2):
-        sessions.apply(changes)
-        assert sorted((row.end_date, relative(row)) for row in sessions.table.read().collect()) == [
-            (dt.date(2024, 1, 2), (MIDNIGHT - 250, MIDNIGHT + 250, 3)),
-            (dt.date(2024, 1, 4), (3 * DAY, 3 * DAY, 1)),
-        ]
