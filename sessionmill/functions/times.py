@@ -4,6 +4,7 @@ Event times have no zone and are read as UTC. Nothing here depends on the sessio
 """
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,6 +49,11 @@ def midnight_second(date: Column) -> Column:
     return F.unix_date(date).cast("long") * DAY_SECONDS
 
 
+def days_spanned(seconds: int) -> int:
+    """The most midnights that a stretch of ``seconds`` can cross."""
+    return math.ceil(seconds / DAY_SECONDS)
+
+
 def week_start(date: Column) -> Column:
     """The Monday on or before a date."""
     return F.date_sub(date, F.weekday(date))
@@ -55,7 +61,8 @@ def week_start(date: Column) -> Column:
 
 def date_literal(day: dt.date | None) -> Column:
     """A date constant that keeps its type when it is null."""
-    return F.lit(day).cast("date")
+    # Passed as text: ``lit`` fails on the year 1, which is a common value for an unset clock.
+    return F.expr(f"DATE '{day}'" if day else "CAST(NULL AS DATE)")
 
 
 def _fraction(time: str) -> str:

@@ -44,9 +44,11 @@ def segment_users(
 
 def _fit(points: DataFrame, n_segments: int, seed: int) -> KMeansModel:
     """The first good fit from successive random starts, or else the best of them."""
+    # The block solver fails when there are fewer distinct points than segments.
+    learner = KMeans(k=n_segments, maxIter=50, tol=0.005, solver="row")
     fits = []
     for start in range(_MOST_STARTS):
-        model = KMeans(k=n_segments, seed=seed + start, maxIter=50, tol=0.005).fit(points)
+        model = learner.setSeed(seed + start).fit(points)
         fits.append(model)
         if model.summary.trainingCost <= _GOOD_ENOUGH * len(_MEASURES) * points.count():
             break

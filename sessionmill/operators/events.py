@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from sessionmill.defaults import LOOKBACK_DAYS, USER_ACTIONS
 from sessionmill.functions.keys import is_complete
 from sessionmill.functions.lateness import is_accepted
-from sessionmill.functions.times import date_of_second, midnight_second, time_of_second
+from sessionmill.functions.times import (
+    date_literal,
+    date_of_second,
+    midnight_second,
+    time_of_second,
+)
 
 
 def with_event_date(events: DataFrame) -> DataFrame:
@@ -32,9 +37,9 @@ def in_date_range(
         return day if stored_date else time_of_second(midnight_second(day))
 
     if start_date is not None:
-        events = events.where(column >= beginning_of(F.lit(start_date)))
+        events = events.where(column >= beginning_of(date_literal(start_date)))
     if end_date is not None:
-        events = events.where(column < beginning_of(F.date_add(F.lit(end_date), 1)))
+        events = events.where(column < beginning_of(F.date_add(date_literal(end_date), 1)))
     return events
 
 
@@ -42,7 +47,7 @@ def on_dates(
     rows: DataFrame, dates: Collection[dt.date | None], column: str = "event_date"
 ) -> DataFrame:
     """Keep the rows of the given dates, where ``None`` stands for a null date."""
-    wanted = F.col(column).isin(sorted(day for day in dates if day is not None))
+    wanted = F.col(column).isin(*map(date_literal, sorted(set(dates) - {None})))
     return rows.where(wanted | F.isnull(column) if None in dates else wanted)
 
 

@@ -1,7 +1,6 @@
 """Silver to gold: every complete action with the id of its session."""
 
 import datetime as dt
-import math
 from collections.abc import Collection, Iterable
 from typing import Literal
 
@@ -10,10 +9,10 @@ from pyspark.sql import functions as F
 
 from sessionmill.defaults import GAP_SECONDS, USER_ACTIONS
 from sessionmill.functions.keys import is_complete
-from sessionmill.functions.times import DAY_SECONDS, date_of_second
+from sessionmill.functions.times import date_of_second, days_spanned
 from sessionmill.operators.dates import dates_in, rows_per_date
 from sessionmill.operators.dedup import earliest_copies, without_keys
-from sessionmill.operators.events import in_date_range, keep_actions
+from sessionmill.operators.events import in_date_range, keep_actions, on_dates
 from sessionmill.operators.layout import PerDate
 from sessionmill.operators.repair import moved_spans, new_spans, relabel, relink
 from sessionmill.operators.sessions import label_by_slot, sessionize
@@ -102,7 +101,7 @@ def _merge_actions(rows: DataFrame, sizes: PerDate, gold: Table, gap_seconds: in
     In this order, a merge that stops anywhere is completed by running it again: its actions are
     still new until every relabelled date is written.
     """
-    reach = math.ceil(gap_seconds / DAY_SECONDS)
+    reach = days_spanned(gap_seconds)
     stored_dates = gold.partitions()
     if not _dates_around(sizes, stored_dates, before=reach, after=reach):
         gold.append(gold_rows(rows, gap_seconds), sizes)
@@ -136,7 +135,8 @@ def _link_to_session_ends(
     )
     while True:
         links = materialize(relink(gold.read(dates), new_actions, gap_seconds))
-        unread = (dates_in(links, next_action_date) & stored_dates) - dates
+        reachable = links.select(next_action_date.alias("event_date"))
+        unread = dates_in(on_dates(reachable, stored_dates - dates))
         if not unread:
             return links
         dates = dates | _dates_around(unread, stored_dates, before=0, after=len(dates))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionmill.defaults import GAP_SECONDS
-from sessionmill.functions.times import date_of_second, epoch_second
-from sessionmill.operators.dates import dates_in, first_date, rows_per_date
+from sessionmill.functions.keys import is_complete
+from sessionmill.functions.times import date_of_second, days_spanned
+from sessionmill.operators.dates import dates_in, rows_per_date
 from sessionmill.operators.dedup import distinct_actions, without_keys
 from sessionmill.operators.events import on_dates
 from sessionmill.operators.repair import session_changes
@@ -66,12 +67,14 @@ class SessionTable:
 
     def _changes_after(self, counted_through: dt.date, loaded: DataFrame) -> DataFrame:
         is_counted = F.col("ingest_date") <= counted_through
-        offered = loaded.where(~is_counted)
-        counted = on_dates(loaded.where(is_counted), dates_in(offered))
+        offered = loaded.where(~is_counted & is_complete())
+        dates = dates_in(offered)
+        counted = on_dates(loaded.where(is_counted), dates)
         new_actions = without_keys(distinct_actions(offered), counted)
 
-        reach = date_of_second(epoch_second("event_ts") - self.gap_seconds)
-        stored = self.sessions.read_range(first_date(offered, reach) or dt.date.max)
+        earliest, reach = min(dates, default=dt.date.max), days_spanned(self.gap_seconds)
+        end_dates = [day for day in self.sessions.partitions() if (earliest - day).days <= reach]
+        stored = self.sessions.read(end_dates)
         return session_changes(stored, new_actions, self.gap_seconds)
 
     def _apply_pending(self) -> None:

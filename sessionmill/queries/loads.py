@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionmill.functions.times import date_literal
 from sessionmill.operators.dates import first_date, last_date, split_off_latest_load
 from sessionmill.plans.bronze import load_bronze
 from sessionmill.plans.daily import backfill, load_day
@@ -87,7 +88,8 @@ def gold_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     load_gold(earlier, warehouse)
 
     # No action can change an id before its own date, so earlier ids need not be noted.
-    may_change = F.col("event_date") >= (first_date(latest, "event_date") or dt.date.max)
+    first_new_date = first_date(latest, "event_date") or dt.date.max
+    may_change = F.col("event_date") >= date_literal(first_new_date)
     former_ids = warehouse.gold.read().where(may_change)
     former_ids = materialize(former_ids.select(*EVENT_KEY, F.col("session_uid").alias("former")))
     load_gold(latest, warehouse)

@@ -51,7 +51,7 @@ def write_odd_snapshot(folder, seed=0, n_bursts=70):
     chance = random.Random(seed)
     events = [row for _ in range(n_bursts) for row in _burst(chance)]
     if n_bursts:
-        events += _long_session() + _colliding_ids()
+        events += _long_session() + _colliding_ids() + _unset_clocks()
 
     def loads(rows):
         return [_load(chance, row, day) for row in rows for day in _arrivals(chance, row)]
@@ -106,6 +106,12 @@ def _colliding_ids():
     return [Event("x#y", "a", time, "z"), Event("x", "b", time, "y#z"), Event(*[None] * 4)]
 
 
+def _unset_clocks():
+    """Times at both ends of the calendar, and on a day that the Gregorian reform skipped."""
+    times = [dt.datetime.min, dt.datetime.max, dt.datetime(1582, 10, 10)]
+    return [Event("x", kind, time, "KD") for time in times for kind in "abc"]
+
+
 def _retreating_start(n_loads):
     """A session whose start every load moves back, so that its ids form one long chain."""
     time = dt.datetime(2024, 3, 1, 0, 20)

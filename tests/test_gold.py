@@ -1,5 +1,6 @@
 """Gold under late actions, in both modes, and its audits."""
 
+import datetime as dt
 import random
 from collections import Counter
 
@@ -14,6 +15,7 @@ from tests.support import (
     DAY,
     MIDNIGHT,
     NOON_SECOND,
+    Event,
     brute_force_ids,
     data_files,
     event,
@@ -101,6 +103,16 @@ def test_any_order_of_arrival_gives_the_ids_of_one_load(spark, warehouse, gap, d
     assert ids_of(warehouse.gold.read()) == brute_force_ids(events, gap)
 
 
+def test_unset_clocks_at_the_ends_of_the_calendar(spark, warehouse):
+    minute = dt.timedelta(minutes=1)
+    late = [Event("u1", "a", time, "KD") for time in (dt.datetime.min, dt.datetime.max - minute)]
+    stored = [row._replace(event_ts=row.event_ts + minute) for row in late]
+    for portion in (stored, late, late):
+        load_gold(loaded_frame(spark, portion), warehouse)
+    ids = [row.session_uid for row in warehouse.gold.read().select("session_uid").collect()]
+    assert sorted(ids) == sorted(uid for _, uid in brute_force_ids(stored + late))
+
+
 def test_rebuild_leaves_no_earlier_row(spark, warehouse):
     load_gold(loaded_frame(spark, [event(0), event(5 * DAY)]), warehouse)
     events = [event(0), event(100, "d"), event(1900, "d"), event(2000, "e"), event(3701, "d")]

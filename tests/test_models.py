@@ -47,9 +47,10 @@ def test_segments_are_compact_and_ordered_by_activity(spark, medium_dir):
     assert list(centres.sum(axis=1).argsort()) == [0, 1, 2, 3]
 
 
-def test_identical_users_share_one_segment(spark):
-    rows = loaded_frame(spark, [event(0, user=user) for user in ("u1", "u2", "u3", None)])
-    assert [row.segment for row in segment_users(rows).collect()] == [0, 0, 0]
+@pytest.mark.parametrize("n_users", [1, 3])
+def test_identical_users_share_one_segment(spark, n_users):
+    rows = loaded_frame(spark, [event(0, user=user) for user in (*"uvw"[:n_users], None)])
+    assert [row.segment for row in segment_users(rows).collect()] == [0] * n_users
 
 
 def test_return_scores_rank_users_as_well_as_their_active_days(spark, medium_dir):
