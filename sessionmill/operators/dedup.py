@@ -30,10 +30,22 @@ def action_arrivals(rows: DataFrame) -> DataFrame:
     return with_event_date(rows.where(is_complete()).groupBy(*EVENT_KEY).agg(first_load))
 
 
-def earliest_copies(rows: DataFrame) -> DataFrame:
-    """Each event key once, with the lineage of the least ``ingest_ts``, then ``source_file``."""
-    lineage = F.min(F.struct("ingest_ts", "source_file", "ingest_date")).alias("lineage")
-    return with_event_date(rows.groupBy(*_SORTED_KEY).agg(lineage).select(*EVENT_KEY, "lineage.*"))
+def earliest_copies(rows: DataFrame, unless_in: DataFrame | None = None) -> DataFrame:
+    """Each event key once, with the lineage of the least ``ingest_ts``, then ``source_file``.
+
+    The keys of ``unless_in`` are left out. They go through the same aggregation, so that takes
+    neither a join nor a further shuffle.
+    """
+    lineage = "struct(ingest_ts, source_file, ingest_date) AS lineage"
+    copies = rows.selectExpr(*EVENT_KEY, lineage)
+    if unless_in is not None:
+        copies = copies.unionByName(unless_in.select(*EVENT_KEY), allowMissingColumns=True)
+    return with_event_date(
+        copies.groupBy(*_SORTED_KEY)
+        .agg(F.min("lineage").alias("lineage"), F.bool_and(F.isnotnull("lineage")).alias("is_new"))
+        .where("is_new")
+        .select(*EVENT_KEY, "lineage.*")
+    )
 
 
 def without_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str] = EVENT_KEY) -> DataFrame:

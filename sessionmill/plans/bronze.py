@@ -52,4 +52,5 @@ def insert_loads(rows: DataFrame, warehouse: Warehouse, load_order: Column) -> N
     sizes = Counter()
     for ingest_date, _, n_rows in counts:
         sizes[ingest_date] += n_rows
-    bronze.append(first_deliveries(rows, load_order, stored), sizes)
+    # The rows of a single load share their partition, so there is nothing to gather.
+    bronze.append(first_deliveries(rows, load_order, stored), sizes, shuffle=len(sizes) > 1)

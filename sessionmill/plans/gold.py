@@ -18,7 +18,7 @@ from sessionmill.operators.repair import moved_spans, new_spans, relabel, relink
 from sessionmill.operators.sessions import label_by_slot, sessionize
 from sessionmill.plans.parameters import DateArgument, RunWindow, parse_date
 from sessionmill.schemas import EVENT_KEY
-from sessionmill.sources.shared import materialize
+from sessionmill.sources.shared import broadcast_if_small, materialize
 from sessionmill.sources.tables import Table
 from sessionmill.sources.warehouse import Warehouse
 
@@ -90,7 +90,7 @@ def _set_aside_incomplete(rows: DataFrame, warehouse: Warehouse) -> tuple[DataFr
 
 
 def _append_sessions(rows: DataFrame, sizes: PerDate, gold: Table, gap_seconds: int) -> None:
-    stored = gold.read(sizes)
+    stored = gold.read(sizes.keys())
     labelled = gold_rows(rows.unionByName(stored.drop("session_uid")), gap_seconds)
     gold.append(without_keys(labelled, stored, [*EVENT_KEY, "session_uid"]), sizes)
 
@@ -107,7 +107,7 @@ def _merge_actions(rows: DataFrame, sizes: PerDate, gold: Table, gap_seconds: in
         gold.append(gold_rows(rows, gap_seconds), sizes)
         return
 
-    new_actions = materialize(without_keys(earliest_copies(rows), gold.read(sizes)))
+    new_actions = materialize(earliest_copies(rows, unless_in=gold.read(sizes.keys())))
     new_sizes = rows_per_date(new_actions)
     if not new_sizes:
         return
@@ -115,8 +115,8 @@ def _merge_actions(rows: DataFrame, sizes: PerDate, gold: Table, gap_seconds: in
     nearby = _dates_around(new_sizes, stored_dates, before=reach, after=reach)
     links = _link_to_session_ends(new_actions, gold, nearby, gap_seconds)
     moved = moved_spans(links)
-    if moved_dates := dates_in(moved):
-        stored = gold.read(moved_dates)
+    if n_moved := rows_per_date(moved):
+        stored, moved = gold.read(n_moved.keys()), broadcast_if_small(moved, sum(n_moved.values()))
         gold.replace_partitions(relabel(stored, moved, gap_seconds), rows_per_date(stored))
     gold.append(label_by_slot(new_actions, new_spans(links), gap_seconds), new_sizes)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sessionmill.sources.folders import Folder
 
 _SETTING = "spark.checkpoint.dir"
+_MAX_BROADCAST_ROWS = 100_000
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -17,10 +18,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def as_lookup(rows: DataFrame, max_broadcast_rows: int = 10_000) -> DataFrame:
-    """Materialize a side of a join, and mark it for broadcast if it turns out to be small."""
+def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a side of a join, known to have at most ``n_rows``, for broadcast if that is safe.
+
+    Adaptive execution would find this out too, but only after shuffling the other side.
+    """
+    return F.broadcast(rows) if n_rows <= _MAX_BROADCAST_ROWS else rows
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Materialize a side of a join, and broadcast it if it turns out to be small."""
     rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= max_broadcast_rows else rows
+    return broadcast_if_small(rows, rows.count())
 
 
 def scratch_folder(spark: SparkSession) -> Folder:

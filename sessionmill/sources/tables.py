@@ -28,6 +28,7 @@ from sessionmill.sources.folders import Folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _NULL_MESSAGE = "Null in required column"
+_ROWS_WORTH_A_FILE = 100_000
 
 
 class RequiredColumnError(ValueError):
@@ -149,8 +150,20 @@ class Table:
         self._write(rows, sizes, "overwrite", overwrite_mode="static")
 
     def copy_in(self, scanned: DataFrame) -> None:
-        """Add rows that come straight from other Parquet files, such as an export."""
-        self.append(with_row_index(scanned), rows_per_date(scanned, self.partition_column))
+        """Add rows that come straight from other Parquet files, such as an export.
+
+        If those are already grouped by date well enough to give large files, nothing is shuffled.
+        """
+        per_date = (
+            scanned.groupBy(self.partition_column, F.spark_partition_id().alias("task"))
+            .count()
+            .groupBy(self.partition_column)
+            .agg(F.sum("count"), F.count("*").alias("n_files"))
+            .collect()
+        )
+        sizes = {day: n_rows for day, n_rows, _ in per_date}
+        scattered = sum(sizes.values()) < _ROWS_WORTH_A_FILE * sum(row.n_files for row in per_date)
+        self.append(with_row_index(scanned), sizes, shuffle=scattered)
 
     def insert_first_copies(self, events: DataFrame, sizes: PerDate | None = None) -> None:
         """Add the earliest copy of each of the ``events`` that is not stored yet.
@@ -158,7 +171,7 @@ class Table:
         Only stored rows of the same dates are compared, so ``sizes`` must list all these dates.
         """
         sizes = sizes or rows_per_date(events)
-        self.append(without_keys(earliest_copies(events), self.read_event_dates(sizes)), sizes)
+        self.append(earliest_copies(events, unless_in=self.read_event_dates(sizes)), sizes)
 
     def merge(self, rows: DataFrame, key: Sequence[str], deletes: DataFrame | None = None) -> None:
         """Insert or update ``rows`` by key and take out ``deletes``, rewriting only their dates.

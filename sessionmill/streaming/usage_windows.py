@@ -51,7 +51,7 @@ class UsageWindows:
         """Count the new actions among ``deliveries`` and correct the windows that hold them."""
         accepted = accepted_actions(deliveries, self.actions, self.lookback_days)
         sizes = rows_per_date(with_event_date(accepted))
-        new_actions = without_keys(distinct_actions(accepted), self.counted.read(sizes))
+        new_actions = without_keys(distinct_actions(accepted), self.counted.read(sizes.keys()))
         self.counted.append(with_event_date(new_actions), sizes)
 
         # The last windows of a date reach into the next one.

@@ -91,10 +91,10 @@ def test_backfill_equals_daily_loads_and_can_be_repeated(loaded_daily, delivered
 def test_restart_after_half_a_write(loaded_daily, delivered, warehouse, monkeypatch, layer):
     append = Table.append
 
-    def append_one_date_and_stop(table, rows, sizes):
+    def append_one_date_and_stop(table, rows, sizes, **options):
         if table is not warehouse.layers[layer]:
-            return append(table, rows, sizes)
-        append(table, rows.where(F.col("event_date") == january(2)), sizes)
+            return append(table, rows, sizes, **options)
+        append(table, rows.where(F.col("event_date") == january(2)), sizes, **options)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
