@@ -8,7 +8,7 @@ import math
 from collections.abc import Mapping
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionmill.functions import quoted
@@ -16,6 +16,7 @@ from sessionmill.functions import quoted
 PerDate = Mapping[dt.date | None, int]
 
 _LEAST_ROWS_PER_SHARE = 50_000
+_ROWS_WORTH_A_FILE = 100_000
 
 
 def with_row_index(scanned: DataFrame) -> DataFrame:
@@ -23,6 +24,30 @@ def with_row_index(scanned: DataFrame) -> DataFrame:
     return scanned.withColumn("row_index", F.col("_metadata.row_index"))
 
 
+def inspect_layout(scanned: DataFrame, date_column: str) -> tuple[PerDate, bool]:
+    """Count the rows per date, and tell whether the scan's own tasks could write them.
+
+    They can if they would leave large files and none has more than twice a core's share of rows.
+    """
+    per_date = (
+        scanned.groupBy(F.col(date_column).alias("day"), F.spark_partition_id().alias("task"))
+        .count()
+        .withColumn("task_rows", F.sum("count").over(Window.partitionBy("task")))
+        .groupBy("day")
+        .agg(
+            F.sum("count").alias("n_rows"),
+            F.count("*").alias("n_files"),
+            F.max("task_rows").alias("task_rows"),
+        )
+        .collect()
+    )
+    sizes = {row.day: row.n_rows for row in per_date}
+    n_rows, n_cores = sum(sizes.values()), scanned.sparkSession.sparkContext.defaultParallelism
+    large_files = n_rows >= _ROWS_WORTH_A_FILE * sum(row.n_files for row in per_date)
+    even_tasks = all(row.task_rows <= 2 * n_rows / n_cores for row in per_date)
+    return sizes, large_files and even_tasks
+
+
 def shares_per_date(spark: SparkSession, sizes: PerDate) -> PerDate:
     """How many shares each date needs for about two per core in all. Small dates stay whole."""
     n_shares = 2 * spark.sparkContext.defaultParallelism

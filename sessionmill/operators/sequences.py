@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from sessionmill.defaults import GAP_SECONDS
 from sessionmill.functions.keys import session_uid
-from sessionmill.functions.times import HOUR_SECONDS, epoch_second, period_of
+from sessionmill.functions.times import epoch_second, period_of
 from sessionmill.operators.sessions import SLOT, activity_spans, link_spans, slot_of, with_slot
 from sessionmill.schemas import SESSION_KEY
 
+# The most time whose actions are ordered together, whatever the gap.
+_LONGEST_ORDERED_SECONDS = 300
+
 
 def with_neighbours(
     actions: DataFrame, ahead: int = 0, gap_seconds: int = GAP_SECONDS
@@ -27,7 +30,7 @@ def with_neighbours(
     """
     in_slot = Window.partitionBy(*SESSION_KEY, SLOT).orderBy("event_ts", "event_id")
     leads = {f"_lead_{n}": F.lead("event_id", n).over(in_slot) for n in range(1, ahead + 1)}
-    rows = with_slot(actions, gap_seconds).withColumns(
+    rows = with_slot(actions, min(gap_seconds, _LONGEST_ORDERED_SECONDS)).withColumns(
         {
             "_prior_ts": F.lag("event_ts").over(in_slot),
             "_prior_type": F.lag("event_id").over(in_slot),
@@ -87,16 +90,17 @@ def pauses(moments: DataFrame) -> DataFrame:
 
     Cheaper than ``with_neighbours`` when the pauses need not be attached to their actions.
     """
-    hourly = moments.withColumn("hour", period_of(F.col("epoch_second"), HOUR_SECONDS))
-    in_hour = Window.partitionBy(*SESSION_KEY, "hour").orderBy("epoch_second")
-    inner_pause = F.col("epoch_second") - F.lag("epoch_second").over(in_hour)
+    period = period_of(F.col("epoch_second"), _LONGEST_ORDERED_SECONDS)
+    rows = moments.withColumn("period", period)
+    in_period = Window.partitionBy(*SESSION_KEY, "period").orderBy("epoch_second")
+    inner_pause = F.col("epoch_second") - F.lag("epoch_second").over(in_period)
 
-    hours = hourly.groupBy(*SESSION_KEY, "hour").agg(
+    periods = rows.groupBy(*SESSION_KEY, "period").agg(
         F.min("epoch_second").alias("first_second"), F.max("epoch_second").alias("last_second")
     )
     return (
-        hourly.select(*SESSION_KEY, inner_pause.alias("pause_seconds"))
-        .unionByName(link_spans(hours).select(*SESSION_KEY, "pause_seconds"))
+        rows.select(*SESSION_KEY, inner_pause.alias("pause_seconds"))
+        .unionByName(link_spans(periods).select(*SESSION_KEY, "pause_seconds"))
         .where(F.col("pause_seconds").isNotNull())
     )
 
@@ -116,21 +120,21 @@ def attach_to_sessions(
     in the event's slot or is the last of the slot before, so each slot is matched on its own.
     """
     linked = link_spans(activity_spans(actions, gap_seconds=gap_seconds), gap_seconds)
+    # Two marks per slot carry its session: one opens the slot, one hands over to the next.
     edges = F.array(
         F.struct(F.col(SLOT), F.col("first_second").alias("epoch_second")),
         F.struct((F.col(SLOT) + 1).alias(SLOT), F.col("last_second").alias("epoch_second")),
     )
     session_marks = linked.select(*SESSION_KEY, "start_second", F.inline(edges))
-    own_slot = slot_of(F.col("epoch_second"), gap_seconds)
     timeline = (
-        events.withColumns({"epoch_second": epoch_second("event_ts"), "_asks": F.lit(True)})
+        events.withColumns({"epoch_second": epoch_second("event_ts"), "_is_event": F.lit(True)})
         .unionByName(active_seconds(actions), allowMissingColumns=True)
-        .withColumn(SLOT, own_slot)
+        .withColumn(SLOT, slot_of(F.col("epoch_second"), gap_seconds))
         .unionByName(session_marks, allowMissingColumns=True)
     )
 
     so_far = Window.partitionBy(*SESSION_KEY, SLOT).orderBy("epoch_second")
-    latest_action = F.max(F.when(F.isnull("_asks"), F.col("epoch_second"))).over(so_far)
+    latest_action = F.max(F.when(F.isnull("_is_event"), F.col("epoch_second"))).over(so_far)
     is_open = F.col("_idle") <= gap_seconds
     return (
         timeline.withColumns(
@@ -139,7 +143,7 @@ def attach_to_sessions(
                 "_start": F.max("start_second").over(so_far),
             }
         )
-        .where("_asks")
+        .where("_is_event")
         .select(
             *events.columns,
             F.when(is_open, session_uid(F.col("_start"))).alias("session_uid"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionmill.reports import gold, layers
+from sessionmill.reports.append_history import AppendHistory
 from sessionmill.sources.snapshot import Snapshot
 
 
@@ -36,12 +37,12 @@ def latest_actions_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, ids and actions in the gold that insert-only daily runs leave."""
-    return gold.AppendHistory(Snapshot(spark, data_dir).silver).profile()
+    return AppendHistory(Snapshot(spark, data_dir).silver).profile()
 
 
 def stale_gold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that insert-only daily runs leave under an outdated id."""
-    return gold.AppendHistory(Snapshot(spark, data_dir).silver).stale_rows()
+    return AppendHistory(Snapshot(spark, data_dir).silver).stale_rows()
 
 
 def batches_per_session(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ import datetime as dt
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
 from sessionmill.operators.layout import with_row_index
@@ -31,7 +32,9 @@ class LandingFolder:
     def __init__(self, spark: SparkSession, path: str, time_column: str = "event_ts"):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.time_column = time_column
+        self.schema = StructType(
+            [StructField(time_column, f.dataType) if f.name == "event_ts" else f for f in LANDING]
+        )
 
     def batch(self, day: dt.date) -> Folder:
         """Where the batch of a day lies once it is delivered."""
@@ -48,24 +51,32 @@ class LandingFolder:
         for batch in batches:
             if not batch.exists():
                 raise MissingBatchError(f"No batch at {batch.path}")
+        self._check_columns(batches)
         return self._load(self.spark.read, [batch.path for batch in batches])
 
     def read_all(self) -> DataFrame:
         """Every file in the folder, whatever its name."""
+        self._check_columns([self.batch(day) for day in self.batch_dates()])
         return self._load(self.spark.read, self.folder.path)
 
     def read_stream(self) -> DataFrame:
         """Batches as they arrive. Producers must move a batch into the folder in one step."""
+        self._check_columns([self.batch(day) for day in self.batch_dates()])
         return self._load(self.spark.readStream, f"{self.folder.path}/batch_????-??-??.parquet")
 
-    def _load(self, reader, paths: str | list[str]) -> DataFrame:
-        names = {"event_ts": self.time_column}
-        schema = StructType([StructField(names.get(f.name, f.name), f.dataType) for f in LANDING])
-        rows = reader.load(paths, format="parquet", schema=schema, recursiveFileLookup=True)
+    def _check_columns(self, batches: list[Folder]) -> None:
+        """Look at the last batch, because Spark would read a missing column as all null."""
+        if batches:
+            found = self.spark.read.parquet(batches[-1].path).columns
+            if missing := [name for name in self.schema.names if name not in found]:
+                raise ValueError(f"{batches[-1].path} lacks the columns {missing}; it has {found}")
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
+        rows = reader.load(path, format="parquet", schema=self.schema, recursiveFileLookup=True)
         source_file = self._batch_uri(F.col("_metadata.file_path"))
         batch_date = _bytes_of(source_file, -len(_NAME_END), len("YYYY-MM-DD")).try_cast("date")
         return with_row_index(rows).select(
-            *(F.col(names.get(name, name)).alias(name) for name in LANDING.names),
+            *(F.col(stored).alias(name) for stored, name in zip(self.schema.names, LANDING.names)),
             source_file.alias("source_file"),
             batch_date.alias("batch_date"),
             "row_index",

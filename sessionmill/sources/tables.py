@@ -23,12 +23,11 @@ from pyspark.sql.types import StructField, StructType
 from sessionmill.operators.dates import dates_in, rows_per_date
 from sessionmill.operators.dedup import earliest_copies, without_keys
 from sessionmill.operators.events import on_dates
-from sessionmill.operators.layout import PerDate, share_of_date, with_row_index
+from sessionmill.operators.layout import PerDate, inspect_layout, share_of_date, with_row_index
 from sessionmill.sources.folders import Folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _NULL_MESSAGE = "Null in required column"
-_ROWS_WORTH_A_FILE = 100_000
 
 
 class RequiredColumnError(ValueError):
@@ -152,18 +151,10 @@ class Table:
     def copy_in(self, scanned: DataFrame) -> None:
         """Add rows that come straight from other Parquet files, such as an export.
 
-        If those are already grouped by date well enough to give large files, nothing is shuffled.
+        If those are already laid out well enough, nothing is shuffled.
         """
-        per_date = (
-            scanned.groupBy(self.partition_column, F.spark_partition_id().alias("task"))
-            .count()
-            .groupBy(self.partition_column)
-            .agg(F.sum("count"), F.count("*").alias("n_files"))
-            .collect()
-        )
-        sizes = {day: n_rows for day, n_rows, _ in per_date}
-        scattered = sum(sizes.values()) < _ROWS_WORTH_A_FILE * sum(row.n_files for row in per_date)
-        self.append(with_row_index(scanned), sizes, shuffle=scattered)
+        sizes, is_well_laid_out = inspect_layout(scanned, self.partition_column)
+        self.append(with_row_index(scanned), sizes, shuffle=not is_well_laid_out)
 
     def insert_first_copies(self, events: DataFrame, sizes: PerDate | None = None) -> None:
         """Add the earliest copy of each of the ``events`` that is not stored yet.

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from sessionmill import load_gold, rebuild_gold
 from sessionmill.plans.maintenance import remove_outdated_ids
-from sessionmill.reports.gold import AppendHistory, look_up_session, profile_gold, stale_rows
+from sessionmill.reports.append_history import AppendHistory
+from sessionmill.reports.gold import look_up_session, profile_gold, stale_rows
 from sessionmill.sources.tables import Table
 from tests.support import (
     DAY,

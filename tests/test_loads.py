@@ -151,6 +151,8 @@ def test_batches_with_another_name_for_the_time(spark, landing, warehouse):
     deliver(landing, 1, [event(0)])
     path = landing.batch(january(1)).path
     pq.write_table(pq.read_table(path).rename_columns({"event_ts": "timestamp"}), path)
+    with pytest.raises(ValueError, match="event_ts"):
+        load_day(landing, warehouse, january(1))
     load_day(LandingFolder(spark, landing.folder.path, "timestamp"), warehouse, january(1))
     assert starts_of(warehouse.gold.read()) == [(0, 0)]
 

@@ -12,7 +12,9 @@ from sessionmill.operators.events import in_date_range, with_event_date, with_lo
 from sessionmill.plans.gold import gold_rows
 from sessionmill.queries.sessions import sessionize_actions
 from sessionmill.reports import deliveries, late_data, layers, paths, sessions, usage, users
-from sessionmill.reports.gold import AppendHistory, look_up_session
+from sessionmill.reports.append_history import AppendHistory
+from sessionmill.reports.gold import look_up_session
+from sessionmill.sources.snapshot import Snapshot
 from tests.support import DAY, NOON_SECOND, data_files, deliver, event, january, loaded_frame
 
 N_ROWS = 300_000
@@ -131,6 +133,13 @@ def test_date_range_reaches_the_landing_file(landing):
     assert "LessThan(event_ts" in pushed
 
 
+def test_date_range_reaches_a_snapshot(spark, small_dir):
+    rows = in_date_range(Snapshot(spark, small_dir).silver, january(25), january(26))
+    [pushed] = scan_details(rows, "PushedFilters")
+    assert "GreaterThanOrEqual(event_ts" in pushed
+    assert "LessThan(event_ts" in pushed
+
+
 def test_tables_read_only_the_dates_in_question(spark, warehouse):
     rows = loaded_frame(spark, [event(n * DAY) for n in range(3)])
     warehouse.gold.append(gold_rows(rows))

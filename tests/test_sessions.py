@@ -141,6 +141,17 @@ def test_funnel_takes_any_steps(spark, events, gap, steps):
     assert list(funnel(events_frame(spark, events), steps, gap).first()) == ["KD", *expected]
 
 
+def test_neighbours_under_a_gap_longer_than_the_ordered_periods(spark):
+    events = [event(1000 * n, kind) for n, kind in enumerate("abc")] + [event(9000)]
+    placed = with_neighbours(events_frame(spark, events), 2, gap_seconds=1800).orderBy("event_ts")
+    assert [(row.start_second - NOON_SECOND, row.next_event_ids) for row in placed.collect()] == [
+        (0, ["b", "c"]),
+        (0, ["c", None]),
+        (0, [None, None]),
+        (9000, [None, None]),
+    ]
+
+
 def test_background_events_attach_to_the_latest_action_within_the_gap(spark):
     actions = events_frame(spark, [event(0.7), event(200), event(1000)])
     times = [-1, 0.1, 199, 500.9, 501, 1000]
