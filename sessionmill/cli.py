@@ -15,15 +15,27 @@ from sessionmill.plans.daily import backfill, load_day
 from sessionmill.plans.gold import load_gold, rebuild_gold
 from sessionmill.plans.maintenance import compact, remove_outdated_ids, remove_repeats
 from sessionmill.plans.parameters import parse_date
+from sessionmill.plans.session_table import SessionTable
 from sessionmill.plans.silver import load_silver
 from sessionmill.reports.gold import look_up_session, profile_gold
 from sessionmill.reports.layers import per_layer, profile
 from sessionmill.sources.landing import LandingFolder
 from sessionmill.sources.warehouse import Warehouse
 from sessionmill.spark import get_session
+from sessionmill.streaming.closed_sessions import ClosedSessions
+from sessionmill.streaming.delivery_monitor import DeliveryMonitor
+from sessionmill.streaming.layers import stream_bronze, stream_gold, stream_silver
+from sessionmill.streaming.usage_windows import UsageWindows
 
 _DATE = {"type": parse_date, "metavar": "YYYY-MM-DD"}
 
+_LAYER_STREAMS = {"bronze": stream_bronze, "silver": stream_silver, "gold": stream_gold}
+_LIVE_TABLES = {
+    "closed-sessions": ClosedSessions,
+    "usage-windows": UsageWindows,
+    "delivery-monitor": DeliveryMonitor,
+}
+
 # Every option, by the name of the command argument that it fills.
 _OPTIONS = {
     "warehouse": {"required": True, "help": "root folder of the tables"},
@@ -41,6 +53,9 @@ _OPTIONS = {
     "gap_seconds": {"type": int, "default": GAP_SECONDS, "help": "longest pause in a session"},
     "mode": {"choices": ["replace", "append"], "default": "replace", "help": "for outdated ids"},
     "layer": {"choices": ["bronze", "silver", "gold"], "required": True},
+    "job": {"choices": [*_LAYER_STREAMS, *_LIVE_TABLES], "required": True},
+    "checkpoint": {"required": True, "help": "folder in which this stream keeps its progress"},
+    "interval": {"help": "such as '10 minutes'; without it, the stream stops when caught up"},
     "session_uid": {"required": True, "help": "id of the session"},
     "name": {"required": True, "help": "name of a function in sessionmill.queries"},
     "data": {"required": True, "help": "folder of the snapshot"},
@@ -75,6 +90,21 @@ def _rebuild(warehouse, actions, gap_seconds):
     rebuild_gold(warehouse.silver.read(), warehouse, actions=actions, gap_seconds=gap_seconds)
 
 
+def _sessions(warehouse, run_date, gap_seconds):
+    """Bring the table with one row per session up to the loads of the run date."""
+    SessionTable(warehouse, gap_seconds).catch_up(warehouse.silver.read(), run_date)
+
+
+def _stream(job, landing, warehouse, checkpoint, interval):
+    """Run a streaming job with the default rules."""
+    source = {"silver": warehouse.bronze, "gold": warehouse.silver}.get(job, landing).read_stream()
+    if job in _LAYER_STREAMS:
+        query = _LAYER_STREAMS[job](source, warehouse, checkpoint, interval=interval)
+    else:
+        query = _LIVE_TABLES[job](warehouse).start(source, checkpoint, interval)
+    query.awaitTermination()
+
+
 def _dedup(warehouse):
     """Remove repeated events from silver."""
     remove_repeats(warehouse.silver)
@@ -124,6 +154,8 @@ _COMMANDS = {
     "silver": _silver,
     "gold": _gold,
     "rebuild": _rebuild,
+    "sessions": _sessions,
+    "stream": _stream,
     "dedup": _dedup,
     "relabel": _relabel,
     "compact": _compact,
@@ -153,7 +185,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sessionmill", description=__doc__)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
     for command, function in _COMMANDS.items():
-        summary = function.__doc__.splitlines()[0]
+        summary = function.__doc__.splitlines()[0].replace("`", "")
         subparser = subparsers.add_parser(command, help=summary, description=summary)
         for argument in inspect.signature(function).parameters:
             for name in (argument, *companions.get(argument, [])):

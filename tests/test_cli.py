@@ -3,6 +3,8 @@
 import pytest
 
 from sessionmill.cli import main
+from sessionmill.plans.session_table import SessionTable
+from sessionmill.streaming.delivery_monitor import DeliveryMonitor
 from tests.support import NOON_SECOND, data_files, deliver, event, starts_of
 
 
@@ -32,6 +34,18 @@ def test_stages_one_by_one_then_housekeeping(spark, landing, warehouse, capsys):
     assert shown.count(f"u1#KD#{NOON_SECOND}") == 4
 
 
+def test_streams_and_session_table(spark, landing, warehouse, tmp_path):
+    deliver(landing, 1, [event(0), event(100), event(0, "d")])
+    places = ["--warehouse", warehouse.root.path, "--landing", landing.folder.path]
+    for job in ("bronze", "silver", "gold", "delivery-monitor"):
+        main(["stream", "--job", job, "--checkpoint", str(tmp_path / job), *places])
+    main(["sessions", "--warehouse", warehouse.root.path, "--run-date", "2024-01-01"])
+
+    assert starts_of(warehouse.gold.read()) == [(0, 0), (100, 0)]
+    assert DeliveryMonitor(warehouse).counts.read().first().n_on_time == 3
+    assert SessionTable(warehouse).sessions.read().first().n_actions == 2
+
+
 def test_query_writes_its_result(spark, small_dir, tmp_path):
     output = str(tmp_path / "result")
     main(["query", "--name", "layer_profile", "--data", small_dir, "--output", output])
