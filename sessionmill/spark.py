@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Skip the sorts of a join when every partition of one side is measured to fit in memory.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Events are nearly unique, so a small first hash table would only hash their keys twice.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Let Spark drop checkpoints that nothing uses any more, so that streams can run for long.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One load compiles more classes than the default cache holds, so streams would recompile all.
