@@ -1,6 +1,7 @@
 """Ways of reducing the copies of an event. In all of them, null key parts equal each other.
 
-Each aggregates by key before it shuffles, so an event sent a billion times costs one row per task.
+Copies are combined before a shuffle or else salted, so an event that was sent a billion times does
+not end up in one task.
 """
 
 from collections.abc import Sequence

@@ -53,7 +53,7 @@ def remove_outdated_ids(gold: Table, gap_seconds: int = GAP_SECONDS) -> set[dt.d
 
 
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> set[dt.date | None]:
-    """Merge each date's files into as few as the target size allows, and return those dates."""
+    """Merge the files of each date where that at least halves them, and return those dates."""
     fragmented = (
         table.files()
         .groupBy(table.partition_column)
@@ -61,10 +61,11 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> set[dt.
             F.count("*").alias("n_files"),
             F.ceil(F.sum("n_bytes") / target_file_bytes).alias("n_needed"),
         )
-        .where(F.col("n_files") > F.col("n_needed"))
+        .where(F.col("n_files") >= 2 * F.col("n_needed"))
     )
     files_needed = dict(fragmented.select(table.partition_column, "n_needed").collect())
     if files_needed:
-        rows = spread_over_tasks(table.read(files_needed), table.partition_column, files_needed)
+        stored = table.read(files_needed.keys())
+        rows = spread_over_tasks(stored, table.partition_column, files_needed)
         table.replace_partitions(rows, shuffle=False)
     return set(files_needed)

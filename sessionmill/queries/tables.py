@@ -88,7 +88,7 @@ def _describe(table: Table) -> DataFrame:
 def _try_gold_write(attempt: str, rows: DataFrame) -> DataFrame:
     gold = Sandbox(rows.sparkSession).warehouse.gold
     try:
-        gold.append(rows)
+        gold.append(rows, rows_per_date(rows))
         committed = True
     except RequiredColumnError:
         committed = False

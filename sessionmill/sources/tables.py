@@ -1,8 +1,8 @@
 """Parquet tables with a declared schema and one partition per date.
 
-Every write is a single Spark job, so lost executors and failed tasks leave nothing half written.
-Parquet has no transactions beyond that: a table must have one writer at a time, and a DataFrame
-read before a partition was replaced has to be read again.
+A write's files appear only once all its tasks have succeeded, so lost executors and failed tasks
+leave nothing half written. Parquet has no transactions beyond that: a table must have one writer at
+a time, and a DataFrame read before a partition was replaced has to be read again.
 """
 
 from __future__ import annotations
@@ -145,7 +145,10 @@ class Table:
         self._write(rows, sizes, "overwrite", shuffle=shuffle)
 
     def replace_all(self, rows: DataFrame, sizes: PerDate | None = None) -> None:
-        """Make ``rows``, which must not be read from this table, its whole content."""
+        """Make ``rows``, which must not be read from this table, its whole content.
+
+        The table is empty while the files are written, and stays so if that fails.
+        """
         self._write(rows, sizes, "overwrite", overwrite_mode="static")
 
     def copy_in(self, scanned: DataFrame) -> None:
