@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -46,6 +48,12 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file at this path. An existing one is never replaced."""
+        file_system, path = self._resolve()
+        with closing(file_system.create(path, False)) as stream:
+            stream.write(content)
+
     def move_to(self, target: Folder) -> None:
         """Rename the folder. An existing target is never replaced."""
         if target.exists():
