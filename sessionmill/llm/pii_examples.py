@@ -113,6 +113,7 @@ _LOOK_ALIKES = [
     *["commit " + "~" * 40, "sha " + "~" * 32, "~" * 7],
     *['{word} = "{word}{number}"', "x = {number}"],
     *["{Word}", "{Word}", "{Word}", "{Word}", "{Word} {Word}", "the {Word} {Word} {Word}"],
+    *["{Word}. {Word} {Word}", "{Word}. {Word}. {Word} {Word} {Word} {Word}", "{word}. ^. {Word}"],
     *["by {Word}", "at {Word}", "is {Word}", "^. {Word}", "the ^^^ {Word}", "{Word}, {Word} #.#"],
     *["{word}@{word}.{domain} {Word}", "##.##.##.## {Word}", "a dot {word}", "{Word}: {Word}"],
 ]
@@ -125,7 +126,8 @@ def made_up_examples(n_examples: int, seed: int = 0) -> Iterator[Example]:
     """The same sentences for the same seed."""
     chance = random.Random(seed)
     for _ in range(n_examples):
-        text, spans = _filler(chance, 0).capitalize(), []
+        opening = _filler(chance, 0)
+        text, spans = opening[:1].upper() + opening[1:], []
         for n_left in reversed(range(chance.choice([1, 1, 2]))):
             if chance.random() < 0.45:
                 text += _fill(chance.choice(_LOOK_ALIKES), chance)
@@ -144,11 +146,12 @@ def _word(chance: random.Random) -> str:
 
 
 def _filler(chance: random.Random, at_least: int) -> str:
-    words = (
-        chance.choice(_FUNCTION_WORDS) if chance.random() < 0.5 else _word(chance)
-        for _ in range(chance.randint(at_least, 4))
-    )
-    return "".join(word + chance.choice([" "] * 8 + [", ", ". "]) for word in words)
+    text = ""
+    for _ in range(chance.randint(at_least, chance.choice([3, 3, 3, 12]))):
+        word = chance.choice(_FUNCTION_WORDS) if chance.random() < 0.5 else _word(chance)
+        text += word.capitalize() if text.endswith(". ") else word
+        text += chance.choice([" "] * 7 + [", ", ". ", ". "])
+    return text
 
 
 def _fill(form: str, chance: random.Random) -> str:

@@ -19,6 +19,8 @@ from sessionmill.llm.words import combine
 
 MAX_TOKENS = 16
 _CONTEXT = 3
+# A span's digits, lower-case words, capitalised words and full stops are counted up to these.
+_MOST_TOLD_APART = (24, 3, 4, 3)
 
 # Word lists: forms of address, common given names, words for streets, and months.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Señor Señora".split()
@@ -74,12 +76,13 @@ def _shape(token: str) -> str:
 
 @lru_cache(1 << 16)
 def _describe(token: str) -> tuple[int, ...]:
-    """Hashes of the token's word, class and coarse class, and its number of digits."""
+    """Hashes of the token's word, class and coarse class, and what it adds to each tally."""
     shape = _shape(token)
     word_class = _WORD_CLASSES.get(token, "streetname" if token.endswith(STREET_ENDINGS) else shape)
     n_digits = sum(map(str.isdigit, token))
     names = (shape if n_digits else token.lower(), word_class, "number" if n_digits else shape)
-    return (*(xxhash.xxh3_64_intdigest(name.encode()) for name in names), n_digits)
+    tallies = n_digits, shape == "lower", shape == "capitalised", token == "."
+    return (*(xxhash.xxh3_64_intdigest(name.encode()) for name in names), *tallies)
 
 
 class Segments(NamedTuple):
@@ -111,7 +114,8 @@ class Tokens:
                 words += [match[0] for match in matches] + ["\n"] * _CONTEXT
         self.row, self.start, self.end = np.array(places, np.int64).T
         described = np.array([_describe(word) for word in words], np.uint64)
-        self.word, self.fine, self.coarse, self.n_digits = described.T
+        self.word, self.fine, self.coarse = described.T[:3]
+        self.tallies = described.T[3:]
         self.is_glued = (self.start == np.roll(self.end, 1)) & (self.start > 0)
         self.is_free = (self.row >= 0) & ~self._overlapping(blocked)
         self.is_anchor = self._overlapping(anchors)
@@ -130,8 +134,8 @@ class Tokens:
     def segments(self, start: int, stop: int) -> Segments:
         """All candidates whose first token lies from ``start`` to before ``stop``."""
         first = start + np.flatnonzero(self.may_open[start:stop])
-        # What is known of each growing span: its two patterns, classes, digits and anchors.
-        grown = np.zeros((5, len(first)), np.uint64)
+        # What is known of each growing span: two patterns, its classes, its tallies and anchors.
+        grown = np.zeros((8, len(first)), np.uint64)
         found = []
         for length in range(1, MAX_TOKENS + 1):
             extends = self.is_free[first + length - 1]
@@ -141,25 +145,25 @@ class Tokens:
             grown[0] = combine(grown[0], glue, self.fine[last])
             grown[1] = combine(grown[1], glue, self.coarse[last])
             grown[2] |= np.uint64(1) << self.fine[last] % np.uint64(64)
-            grown[3] += self.n_digits[last]
-            grown[4] += self.is_anchor[last]
-            chosen = (grown[4] > 0) & self.may_close[last]
-            features = self._features(first[chosen], last[chosen], length, *grown[:4, chosen])
-            found.append((first[chosen], last[chosen] + 1, features))
-        return Segments(*map(np.concatenate, zip(*found)))
-
-    def _features(self, first, last, length, pattern, coarse_pattern, classes, n_digits):
+            grown[3:7] += self.tallies[:, last]
+            grown[7] += self.is_anchor[last]
+            chosen = (grown[7] > 0) & self.may_close[last]
+            found.append((first[chosen], last[chosen], *grown[:7, chosen]))
+        first, last, *of_whole_span = map(np.concatenate, zip(*found))
+        return Segments(first, last + 1, self._features(first, last, *of_whole_span))
+
+    def _features(self, first, last, pattern, coarse_pattern, classes, *tallies):
         left_edge = (self.fine[first - 1], self.is_glued[first], self.coarse[first])
         right_edge = (self.fine[last + 1], self.is_glued[last + 1], self.coarse[last])
         features = [
             (np.zeros(len(first)),),
-            (np.full(len(first), length),),
+            (last - first,),
             (pattern,),
             (coarse_pattern,),
             (classes,),
-            (np.minimum(n_digits, 24),),
+            *((np.minimum(tally, most),) for tally, most in zip(tallies, _MOST_TOLD_APART)),
             (self.fine[first], self.fine[last]),
-            (self.fine[first], self.fine[np.minimum(first + 1, last)], length > 1),
+            (self.fine[first], self.fine[np.minimum(first + 1, last)], last > first),
             left_edge,
             right_edge,
             (self.coarse[first - 2], self.is_glued[first - 1], *left_edge),

@@ -19,7 +19,7 @@ from sessionmill.llm.pii_patterns import Span, pattern_spans
 
 _IMPOSSIBLE = -1e30
 _TOKENS_PER_PASS = 8192
-_LINES_PER_STEP = 32
+_EXAMPLES_PER_STEP = 32
 _LEARNING_RATE = 0.5
 
 
@@ -43,26 +43,20 @@ class SpanModel:
 
         Spans that are no candidate segment, such as those that the patterns find, are left out.
         """
-        texts = [example.text for example in examples]
-        tokens = Tokens(texts, [pattern_spans(text) for text in texts])
-        segments = tokens.segments(0, len(tokens))
-        segments = Segments(*(column[np.argsort(segments.first)] for column in segments))
         kinds = tuple(sorted({span.kind for example in examples for span in example.spans}))
         if not kinds:
             raise ValueError("The examples hold no spans")
-        labels = _labels(examples, kinds, tokens, segments)
-        features, codes = np.unique(segments.features, return_inverse=True)
+        by_length = sorted(examples, key=lambda example: len(example.text))
+        steps = [_Lattice.of(own, kinds) for own in batched(by_length, _EXAMPLES_PER_STEP)]
+        features = np.unique(np.concatenate([step.used_features for step in steps]))
         weights = np.zeros((len(features) + 1, len(kinds)))
         model = cls(kinds, features, weights, np.zeros((len(kinds), len(kinds))))
-        coded = segments._replace(features=codes.reshape(segments.features.shape))
-        lines = sorted(tokens.lines, key=lambda line: line[1] - line[0])
-        steps = [_Lattice(own, coded, labels) for own in batched(lines, _LINES_PER_STEP)]
         weight_squares, transition_squares = np.ones_like(weights), np.ones_like(model.transitions)
         shuffler = np.random.RandomState(0)
         for _ in range(n_epochs):
             for step in shuffler.permutation(len(steps)):
-                used = steps[step].used_features
-                by_weight, by_transition = steps[step].gradients(weights, model.transitions)
+                used = np.searchsorted(features, steps[step].used_features)
+                by_weight, by_transition = steps[step].gradients(weights[used], model.transitions)
                 weight_squares[used] += by_weight**2
                 transition_squares += by_transition**2
                 weights[used] += _LEARNING_RATE * by_weight / np.sqrt(weight_squares[used])
@@ -157,28 +151,34 @@ def _labels(
                 true_kinds[row, start, end], reach = kinds.index(kind), end
     places = tokens.row[segments.first], tokens.start[segments.first], tokens.end[segments.stop - 1]
     keys = zip(*(column.tolist() for column in places))
-    return np.array([true_kinds.get(key, -1) for key in keys], np.int64)
+    return np.array([true_kinds.get(key, -1) for key in keys], np.int16)
 
 
 class _Lattice:
     """The candidate segments of a few training lines, laid out side by side."""
 
     def __init__(self, lines: Sequence[tuple[int, int]], segments: Segments, labels: np.ndarray):
-        starts, stops = np.array(lines).T
-        ranges = zip(*np.searchsorted(segments.first, [starts, stops]))
-        members = [np.arange(low, high) for low, high in ranges]
-        own = np.concatenate(members)
-        self.shape = len(lines), int((stops - starts).max())
-        self.line = np.repeat(np.arange(len(lines)), [len(rows) for rows in members])
-        self.first = segments.first[own] - starts[self.line]
-        self.stop = segments.stop[own] - starts[self.line]
-        self.labels = labels[own]
-        self.used_features, codes = np.unique(segments.features[own], return_inverse=True)
-        self.features = codes.reshape(len(own), segments.features.shape[1])
+        starts, stops = np.array(lines, np.int64).reshape(-1, 2).T
+        order = np.argsort(segments.first, kind="stable")
+        self.shape = len(lines), int((stops - starts).max(initial=0))
+        self.line = np.searchsorted(stops, segments.first[order], side="right").astype(np.int32)
+        self.first = (segments.first[order] - starts[self.line]).astype(np.int32)
+        self.stop = (segments.stop[order] - starts[self.line]).astype(np.int32)
+        self.labels = labels[order]
+        self.used_features, codes = np.unique(segments.features[order], return_inverse=True)
+        code_type = np.min_scalar_type(len(self.used_features))
+        self.features = codes.reshape(segments.features.shape).astype(code_type)
+
+    @classmethod
+    def of(cls, examples: Sequence[Example], kinds: tuple[str, ...]) -> _Lattice:
+        texts = [example.text for example in examples]
+        tokens = Tokens(texts, [pattern_spans(text) for text in texts])
+        segments = tokens.segments(0, len(tokens))
+        return cls(tokens.lines, segments, _labels(examples, kinds, tokens, segments))
 
     def gradients(self, weights: np.ndarray, transitions: np.ndarray):
         """Observed less expected counts: of the used features by kind, and of the transitions."""
-        scores = weights[self.used_features][self.features].sum(axis=1)
+        scores = sum(weights[column] for column in self.features.T)
         by_segment, by_transition = (-counts for counts in self.marginals(scores, transitions))
         true = np.flatnonzero(self.labels >= 0)
         by_segment[true, self.labels[true]] += 1
