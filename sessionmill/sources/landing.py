@@ -15,6 +15,11 @@ from sessionmill.sources.folders import Folder
 
 _BATCH_NAME = r"batch_([0-9]{4}-[0-9]{2}-[0-9]{2})\.parquet"
 _NAME_END = "YYYY-MM-DD.parquet"
+# What a column reads as in a file that lacks it: values that no client can send.
+_ABSENT = {
+    "string": "'\uffff absent \uffff'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '+271828-01-02 03:04:05.678901'",
+}
 
 
 class MissingBatchError(FileNotFoundError):
@@ -27,6 +32,9 @@ class LandingFolder:
     A batch is one Parquet file or, when it is too large for that, a folder of them. All readers
     add ``source_file`` (the batch's URI), ``batch_date`` and ``row_index``. Batches that have
     another name for the event's time, such as ``timestamp``, are read with it as ``time_column``.
+
+    Any scan that meets a file without one of the columns fails and names the file, also in a
+    running stream. Spark alone would read the column as null, and the rows would be dropped unseen.
     """
 
     def __init__(self, spark: SparkSession, path: str, time_column: str = "event_ts"):
@@ -51,28 +59,26 @@ class LandingFolder:
         for batch in batches:
             if not batch.exists():
                 raise MissingBatchError(f"No batch at {batch.path}")
-        self._check_columns(batches)
         return self._load(self.spark.read, [batch.path for batch in batches])
 
     def read_all(self) -> DataFrame:
         """Every file in the folder, whatever its name."""
-        self._check_columns([self.batch(day) for day in self.batch_dates()])
         return self._load(self.spark.read, self.folder.path)
 
     def read_stream(self) -> DataFrame:
         """Batches as they arrive. Producers must move a batch into the folder in one step."""
-        self._check_columns([self.batch(day) for day in self.batch_dates()])
         return self._load(self.spark.readStream, f"{self.folder.path}/batch_????-??-??.parquet")
 
-    def _check_columns(self, batches: list[Folder]) -> None:
-        """Look at the last batch, because Spark would read a missing column as all null."""
-        if batches:
-            found = self.spark.read.parquet(batches[-1].path).columns
-            if missing := [name for name in self.schema.names if name not in found]:
-                raise ValueError(f"{batches[-1].path} lacks the columns {missing}; it has {found}")
-
     def _load(self, reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
-        rows = reader.load(path, format="parquet", schema=self.schema, recursiveFileLookup=True)
+        schema, checks = StructType(), []
+        for field in self.schema:
+            absent = _ABSENT[field.dataType.simpleString()]
+            schema.add(field.name, field.dataType, metadata={"EXISTS_DEFAULT": absent})
+            checks.append(F.when(F.col(field.name) == F.expr(absent), field.name))
+        lacking = F.coalesce(*checks)
+        complaint = F.concat("_metadata.file_path", F.lit(" lacks the column "), lacking)
+        rows = reader.load(path, format="parquet", schema=schema, recursiveFileLookup=True)
+        rows = rows.where(F.when(lacking.isNotNull(), F.raise_error(complaint)).otherwise(True))
         source_file = self._batch_uri(F.col("_metadata.file_path"))
         batch_date = _bytes_of(source_file, -len(_NAME_END), len("YYYY-MM-DD")).try_cast("date")
         return with_row_index(rows).select(
