@@ -47,7 +47,11 @@ def on_dates(
     rows: DataFrame, dates: Collection[dt.date | None], column: str = "event_date"
 ) -> DataFrame:
     """Keep the rows of the given dates, where ``None`` stands for a null date."""
-    wanted = F.col(column).isin(*map(date_literal, sorted(set(dates) - {None})))
+    known = sorted(set(dates) - {None})
+    wanted = F.col(column).isin(*map(date_literal, known))
+    if known:
+        # Unlike the list, a range still reaches the scan where the date is derived from a time.
+        wanted &= F.col(column).between(date_literal(known[0]), date_literal(known[-1]))
     return rows.where(wanted | F.isnull(column) if None in dates else wanted)
 
 
@@ -67,11 +71,14 @@ def accepted_actions(
     return keep_actions(deliveries, actions).where(is_complete() & is_accepted(lookback_days))
 
 
-def with_load_time(events: DataFrame, load_date: Column | None = None) -> DataFrame:
-    """Add ``ingest_ts`` and its UTC ``ingest_date``: midnight of ``load_date``, or else now."""
-    if load_date is None:
-        load_time = F.current_timestamp()
-        load_date = date_of_second(F.unix_seconds(load_time))
-    else:
-        load_time = F.timestamp_seconds(midnight_second(load_date))
+def with_load_time(events: DataFrame, load_date: Column) -> DataFrame:
+    """Add ``ingest_date`` and its UTC midnight as ``ingest_ts``."""
+    load_time = F.timestamp_seconds(midnight_second(load_date))
+    return events.withColumns({"ingest_ts": load_time, "ingest_date": load_date})
+
+
+def with_clock_time(events: DataFrame, epoch_micros: int) -> DataFrame:
+    """Add a moment as ``ingest_ts``, and its UTC date as ``ingest_date``."""
+    load_time = F.timestamp_micros(F.lit(epoch_micros))
+    load_date = date_of_second(F.unix_seconds(load_time))
     return events.withColumns({"ingest_ts": load_time, "ingest_date": load_date})

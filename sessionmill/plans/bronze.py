@@ -1,5 +1,6 @@
 """Landing batches to bronze: events of all types, with a record of where each came from."""
 
+import time
 from collections import Counter
 
 from pyspark.sql import Column, DataFrame
@@ -7,12 +8,21 @@ from pyspark.sql import functions as F
 
 from sessionmill.defaults import LOOKBACK_DAYS
 from sessionmill.functions.lateness import is_accepted
+from sessionmill.functions.times import DAY_SECONDS
 from sessionmill.operators.dedup import first_deliveries
-from sessionmill.operators.events import in_date_range, with_event_date, with_load_time
+from sessionmill.operators.events import (
+    in_date_range,
+    with_clock_time,
+    with_event_date,
+    with_load_time,
+)
 from sessionmill.plans.parameters import DateArgument, parse_date
 from sessionmill.sources.landing import LandingFolder
 from sessionmill.sources.warehouse import Warehouse
 
+# The note of the loads whose write has begun but not ended, as pairs of load time and event date.
+_UNFINISHED = "unfinished_loads"
+
 
 def load_bronze(
     landing: LandingFolder,
@@ -24,11 +34,12 @@ def load_bronze(
     """Insert the events of a date range that bronze lacks.
 
     With ``as_of``, only that day's batch is read, and it must exist. Without, the whole folder is
-    read as one load and stamped with the current time. Copies within a load are all kept.
+    read as one load and stamped with the current time, or with that of the folder load that it
+    finishes. Copies within a load are all kept.
     """
     batch_date = parse_date(as_of)
     if batch_date is None:
-        rows = with_load_time(landing.read_all())
+        rows = with_clock_time(landing.read_all(), _folder_load_time(warehouse))
     else:
         rows = with_load_time(landing.read([batch_date]), F.lit(batch_date))
     rows = in_date_range(rows, parse_date(start_date), parse_date(end_date))
@@ -45,12 +56,41 @@ def load_batches(
 
 
 def insert_loads(rows: DataFrame, warehouse: Warehouse, load_order: Column) -> None:
-    """Append each new key's rows from the first load, by ``load_order``, that has the key."""
+    """Append each new key's rows from the first load, by ``load_order``, that has the key.
+
+    A write that is killed while it publishes its files may leave only some copies of a key. So
+    loads are noted as unfinished until their write has ended, and a rerun of such a load does not
+    take its own rows for earlier deliveries, but adds the copies that are missing.
+    """
     bronze = warehouse.create().bronze
-    counts = rows.groupBy("ingest_date", "event_date").count().collect()
-    stored = bronze.read_event_dates({row.event_date for row in counts})
+    load_time = F.unix_micros("ingest_ts")
+    counts = rows.groupBy(load_time.alias("time"), "ingest_date", "event_date").count().collect()
+    if not counts:
+        return
     sizes = Counter()
-    for ingest_date, _, n_rows in counts:
-        sizes[ingest_date] += n_rows
+    for row in counts:
+        sizes[row.ingest_date] += row["count"]
+
+    note = bronze.note(_UNFINISHED)
+    unfinished = set(map(tuple, note.read([])))
+    offered = {(row.time, str(row.event_date)) for row in counts}
+    stored = bronze.read_event_dates({row.event_date for row in counts})
+    if resumed := {micros for micros, _ in unfinished & offered}:
+        is_own = load_time.isin(resumed)
+        due = first_deliveries(rows, load_order, stored.where(~is_own))
+        due = due.select(*stored.columns).exceptAll(stored.where(is_own))
+    else:
+        due = first_deliveries(rows, load_order, stored)
+
+    note.write(sorted(unfinished | offered))
+    date_pairs = [(row.ingest_date, row.event_date) for row in counts]
     # The rows of a single load share their partition, so there is nothing to gather.
-    bronze.append(first_deliveries(rows, load_order, stored), sizes, shuffle=len(sizes) > 1)
+    bronze.append(due, sizes, shuffle=len(sizes) > 1, date_pairs=date_pairs)
+    note.write(sorted(unfinished - offered))
+
+
+def _folder_load_time(warehouse: Warehouse) -> int:
+    """The time of an unfinished folder load, which unlike a batch's is no midnight, or else now."""
+    unfinished = (micros for micros, _ in warehouse.bronze.note(_UNFINISHED).read([]))
+    of_folders = (micros for micros in unfinished if micros % (DAY_SECONDS * 1_000_000))
+    return next(of_folders, time.time_ns() // 1000)

@@ -48,6 +48,12 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
+    def read_bytes(self) -> bytes:
+        """The content of the small file at this path."""
+        file_system, path = self._resolve()
+        with closing(file_system.open(path)) as stream:
+            return bytes(stream.readAllBytes())
+
     def write_bytes(self, content: bytes) -> None:
         """Create a small file at this path. An existing one is never replaced."""
         file_system, path = self._resolve()

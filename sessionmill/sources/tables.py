@@ -11,8 +11,8 @@ import datetime as dt
 import re
 import secrets
 from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import dataclass
-from urllib.parse import unquote
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -25,9 +25,11 @@ from sessionmill.operators.dedup import earliest_copies, without_keys
 from sessionmill.operators.events import on_dates
 from sessionmill.operators.layout import PerDate, inspect_layout, share_of_date, with_row_index
 from sessionmill.sources.folders import Folder
+from sessionmill.sources.notes import Note
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _NULL_MESSAGE = "Null in required column"
+_PARALLEL_CLEARS = 8
 
 
 class RequiredColumnError(ValueError):
@@ -38,6 +40,14 @@ class RequiredColumnError(ValueError):
         self.column = column
 
 
+@dataclass
+class _Watch:
+    """The tag that a job's files are named with, and the dates it wrote: None if not known."""
+
+    tag: str
+    dates: set[dt.date | None] | None
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet files, laid out by ``partition_column``, which is a date.
@@ -47,7 +57,7 @@ class Table:
 
     Writes match columns by name, convert their types and refuse nulls in required columns. They
     gather rows by date, and adaptive execution packs small dates and splits large ones by bytes.
-    ``sizes``, an estimate of the rows per date, also salts the large dates, which spreads them
+    ``sizes``, an estimate for every date written, also salts the large dates, which spreads them
     sooner, above all if they are full of copies. Without ``shuffle``, each task writes what it has.
     """
 
@@ -56,6 +66,7 @@ class Table:
     partition_column: str
     sort_columns: tuple[str, ...] = ()
     catalog_name: str | None = None
+    _watches: list[_Watch] = field(default_factory=list, compare=False, repr=False)
 
     @property
     def spark(self) -> SparkSession:
@@ -63,7 +74,7 @@ class Table:
 
     @property
     def required_columns(self) -> list[str]:
-        return [field.name for field in self.schema if not field.nullable]
+        return [column.name for column in self.schema if not column.nullable]
 
     def create(self) -> Table:
         """Create the table if it is missing. Stored rows are never touched."""
@@ -77,6 +88,10 @@ class Table:
             self._update_catalog()
         return self
 
+    def note(self, name: str) -> Note:
+        """A small value kept with the table, where scans do not see it."""
+        return Note(self.folder / "_notes" / name)
+
     def partitions(self) -> set[dt.date | None]:
         """The stored dates, from one listing of the table's top folder."""
         prefix = f"{self.partition_column}="
@@ -85,10 +100,7 @@ class Table:
 
     def read(self, partitions: Iterable[dt.date | None] | None = None) -> DataFrame:
         """The rows of the given dates, or all rows. Other dates are not even listed."""
-        if partitions is None:
-            return self._scan([self.folder.path] if self.folder.exists() else [])
-        wanted = self.partitions().intersection(partitions)
-        return self._scan(sorted(self._partition_folder(day).path for day in wanted))
+        return self._scan(self._paths(partitions))
 
     def read_range(self, first: dt.date | None, last: dt.date | None = None) -> DataFrame:
         """The partitions from ``first`` through ``last``; a missing bound is open."""
@@ -98,10 +110,8 @@ class Table:
         return self.read(day for day in self.partitions() - {None} if first <= day <= last)
 
     def read_event_dates(self, dates: Collection[dt.date | None]) -> DataFrame:
-        """The events of the given dates, by partition or else by the statistics of the files."""
-        if self.partition_column == "event_date":
-            return self.read(dates)
-        return on_dates(self.read(), dates)
+        """The events of the given dates, from a table that is laid out by them."""
+        return self.read(dates)
 
     def read_stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
         """The table's files as a stream, in the order in which they are added."""
@@ -124,13 +134,17 @@ class Table:
         )
 
     def rows_added_by(self, job: Callable[[], object]) -> DataFrame:
-        """Run an appending ``job`` and read back the files that it added to the table."""
-        before = set(self.read().inputFiles())
-        job()
-        stored = self.read()
-        if not before:
-            return stored
-        return self._scan([unquote(uri) for uri in stored.inputFiles() if uri not in before])
+        """Run a ``job`` that appends through this object, and read back the rows that it added.
+
+        Its files are known by a tag in their names, and only the dates that it wrote are listed.
+        """
+        watch = _Watch(secrets.token_hex(8), set())
+        self._watches.append(watch)
+        try:
+            job()
+        finally:
+            self._watches.remove(watch)
+        return self._scan(self._paths(watch.dates), pathGlobFilter=f"*{watch.tag}*")
 
     def append(
         self, rows: DataFrame, sizes: PerDate | None = None, *, shuffle: bool = True
@@ -145,11 +159,32 @@ class Table:
         self._write(rows, sizes, "overwrite", shuffle=shuffle)
 
     def replace_all(self, rows: DataFrame, sizes: PerDate | None = None) -> None:
-        """Make ``rows``, which must not be read from this table, its whole content.
+        """Make ``rows`` the table's whole content. If writing them fails, the old rows stay."""
+        if not (stored := self.partitions()):
+            self.append(rows, sizes)
+            return
+        written = self.rows_added_by(lambda: self.replace_partitions(rows, sizes))
+        self.clear(stored - dates_in(written, self.partition_column))
+
+    def rewrite(self, dates: Collection[dt.date | None], rows: DataFrame) -> None:
+        """Leave the given dates with just their share of ``rows``, which may be none.
 
-        The table is empty while the files are written, and stays so if that fails.
+        ``rows`` may be read from this table, and are evaluated twice.
         """
-        self._write(rows, sizes, "overwrite", overwrite_mode="static")
+        if not dates:
+            return
+        rows = on_dates(rows, dates, self.partition_column)
+        if sizes := rows_per_date(rows, self.partition_column):
+            self.replace_partitions(rows, sizes)
+        self.clear({*dates} - sizes.keys())
+
+    def clear(self, dates: Iterable[dt.date | None]) -> None:
+        """Overwrite stored dates with no rows, which a dynamic overwrite would pass over."""
+        if paths := self._paths(dates):
+            nothing = self._scan([]).drop(self.partition_column)
+            with ThreadPoolExecutor(_PARALLEL_CLEARS) as pool:
+                list(pool.map(lambda path: nothing.write.parquet(path, mode="overwrite"), paths))
+            self._update_catalog()
 
     def copy_in(self, scanned: DataFrame) -> None:
         """Add rows that come straight from other Parquet files, such as an export.
@@ -181,7 +216,6 @@ class Table:
             replaced = replaced.unionByName(deletes.select(*located))
             shrinking = dates_in(deletes, self.partition_column) - dates
 
-        # A dynamic overwrite passes over dates that get no row, so these are written on their own.
         emptied = shrinking & self.partitions()
         if emptied:
             survivors = without_keys(self.read(emptied), replaced, key)
@@ -189,29 +223,29 @@ class Table:
 
         kept = without_keys(self.read(dates | shrinking), replaced, key)
         self.replace_partitions(kept.unionByName(rows.select(*self.schema.names)))
-        for day in emptied:
-            nothing = self._scan([]).drop(self.partition_column)
-            nothing.write.mode("overwrite").parquet(self._partition_folder(day).path)
+        self.clear(emptied)
+
+    def _paths(self, partitions: Iterable[dt.date | None] | None) -> list[str]:
+        if partitions is None:
+            return [self.folder.path] if self.folder.exists() else []
+        wanted = self.partitions().intersection(partitions)
+        return sorted(self._partition_folder(day).path for day in wanted)
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
+    def _scan(self, paths: Sequence[str], **options: str) -> DataFrame:
         if not paths:
             nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
             return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths).select(*self.schema.names)
+        return reader.options(**options).parquet(*paths).select(*self.schema.names)
 
     def _write(
-        self,
-        rows: DataFrame,
-        sizes: PerDate | None,
-        mode: str,
-        *,
-        overwrite_mode: str = "dynamic",
-        shuffle: bool = True,
+        self, rows: DataFrame, sizes: PerDate | None, mode: str, *, shuffle: bool = True
     ) -> None:
-        columns = [_conformed(field) for field in self.schema]
+        for watch in self._watches:
+            watch.dates = None if sizes is None or watch.dates is None else {*watch.dates, *sizes}
+        file_name = "-".join(["part", *(watch.tag for watch in self._watches)])
+        columns = map(_conformed, self.schema)
         if shuffle:
-            # Checked ahead of the shuffle, a bad row fails an overwrite before it clears anything.
             rows = (
                 rows.withColumn("_share", share_of_date(rows, self.partition_column, sizes or {}))
                 .selectExpr(*columns, "_share")
@@ -223,7 +257,8 @@ class Table:
         writer = (
             rows.sortWithinPartitions(self.partition_column, *self.sort_columns)
             .write.mode(mode)
-            .options(partitionOverwriteMode=overwrite_mode, **_commit_options())
+            .options(partitionOverwriteMode="dynamic", **_commit_options())
+            .option("mapreduce.output.basename", file_name)
             .partitionBy(self.partition_column)
         )
         try:
@@ -247,6 +282,54 @@ class Table:
         return StructType(sorted(self.schema, key=lambda f: f.name == self.partition_column))
 
 
+class TableByLoad(Table):
+    """Events laid out by ``ingest_date``, with a note of the event dates in each partition.
+
+    Looking for stored events then costs the same however long the table's history is. The note is
+    written ahead of the rows, so it may name too many dates but never too few.
+    """
+
+    def read_event_dates(self, dates: Collection[dt.date | None]) -> DataFrame:
+        """The events of the given dates. Partitions known to hold none are not even listed."""
+        held, wanted = self.note("event_dates").read({}), set(map(str, dates))
+        loads = (day for day in self.partitions() if wanted & {*held.get(str(day), wanted)})
+        return on_dates(self.read(loads), dates)
+
+    def append(
+        self,
+        rows: DataFrame,
+        sizes: PerDate | None = None,
+        *,
+        shuffle: bool = True,
+        date_pairs: Collection[tuple[dt.date, dt.date | None]] | None = None,
+    ) -> None:
+        """Add ``rows``. Giving their pairs of load date and event date saves a pass over them."""
+        self._note_dates(_date_pairs(rows) if date_pairs is None else date_pairs)
+        super().append(rows, sizes, shuffle=shuffle)
+
+    def replace_partitions(
+        self, rows: DataFrame, sizes: PerDate | None = None, *, shuffle: bool = True
+    ) -> None:
+        self._note_dates(_date_pairs(rows))
+        super().replace_partitions(rows, sizes, shuffle=shuffle)
+
+    def _note_dates(self, pairs: Collection[tuple[dt.date, dt.date | None]]) -> None:
+        note = self.note("event_dates")
+        held = note.read({})
+        # Partitions that were put here by other means are looked at once.
+        if unknown := {day for day in self.partitions() if str(day) not in held}:
+            pairs = [*pairs, *_date_pairs(self.read(unknown))]
+        grown = {str(day): set() for day in unknown} | {day: {*own} for day, own in held.items()}
+        for load_date, event_date in pairs:
+            grown.setdefault(str(load_date), set()).add(str(event_date))
+        if (listed := {day: sorted(own) for day, own in grown.items()}) != held:
+            note.write(listed)
+
+
+def _date_pairs(events: DataFrame) -> list[tuple[dt.date, dt.date | None]]:
+    return events.select("ingest_date", "event_date").distinct().collect()
+
+
 def _commit_options() -> dict[str, int]:
     return {
         # Publish files when the whole job has succeeded, not task by task.
@@ -257,9 +340,9 @@ def _commit_options() -> dict[str, int]:
     }
 
 
-def _conformed(field: StructField) -> str:
-    """The column of a field's name in the field's type, failing on a null if it is required."""
-    value = f"CAST({field.name} AS {field.dataType.simpleString()})"
-    if not field.nullable:
-        value = f"coalesce({value}, raise_error('{_NULL_MESSAGE} {field.name}'))"
-    return f"{value} AS {field.name}"
+def _conformed(column: StructField) -> str:
+    """The column of that name in the declared type, failing on a null if it is required."""
+    value = f"CAST({column.name} AS {column.dataType.simpleString()})"
+    if not column.nullable:
+        value = f"coalesce({value}, raise_error('{_NULL_MESSAGE} {column.name}'))"
+    return f"{value} AS {column.name}"

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from sessionmill import schemas
 from sessionmill.sources.folders import Folder
-from sessionmill.sources.tables import Table
+from sessionmill.sources.tables import Table, TableByLoad
 
 
 class Warehouse:
@@ -54,9 +54,20 @@ class Warehouse:
         """A further table beside the layers, with ``columns`` given as in ``CREATE TABLE``."""
         return Table(self.root / "derived" / name, StructType.fromDDL(columns), partition_column)
 
+    def derived_tables(self) -> list[Table]:
+        """The derived tables that have been written, with the schemas that their files have."""
+        tables = []
+        for folder in (self.root / "derived" / name for name in (self.root / "derived").names()):
+            if partition := next((name for name in folder.names() if "=" in name), None):
+                date_column = partition.partition("=")[0]
+                schema = self.spark.read.parquet((folder / partition).path).schema
+                tables.append(Table(folder, schema.add(date_column, "date"), date_column))
+        return tables
+
     def _layer(
         self, name: str, schema: StructType, partition_column: str, *sort_columns: str
     ) -> Table:
         catalog_name = f"`{self.database}`.events_{name}" if self.database else None
         folder = self.root / name / "events"
-        return Table(folder, schema, partition_column, sort_columns, catalog_name)
+        kind = Table if partition_column == "event_date" else TableByLoad
+        return kind(folder, schema, partition_column, sort_columns, catalog_name)
