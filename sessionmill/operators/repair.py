@@ -4,11 +4,14 @@ Adding actions can extend or join sessions but never split one. A stored session
 stand in as one span, and only spans have to be linked again.
 """
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionmill.defaults import GAP_SECONDS
 from sessionmill.functions.keys import session_uid, start_of_session
+from sessionmill.functions.times import date_literal
 from sessionmill.operators.sessions import (
     SLOT,
     activity_spans,
@@ -16,20 +19,21 @@ from sessionmill.operators.sessions import (
     sessions_as_spans,
     with_slot,
 )
-from sessionmill.schemas import SESSION_KEY
+from sessionmill.schemas import SESSION_KEY, SESSION_NAME
 
 
-def relink(stored: DataFrame, new_actions: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+def relink(
+    stored: DataFrame, new_actions: DataFrame, keys: DataFrame, gap_seconds: int = GAP_SECONDS
+) -> DataFrame:
     """Linked spans of every session that holds one of the ``new_actions``.
 
-    ``stored`` are labelled rows near the new ones in time. Their spans have ``event_date`` and
-    ``stored_start``, which are null for new spans. A stored span reaches back to the second
-    in its id, so the earlier dates of a long session need not be read.
+    ``stored`` are labelled rows near the new ones in time, and ``keys`` the users and products of
+    the new ones. Stored spans have ``event_date`` and ``stored_start``, which are null for new
+    spans. A stored span reaches back to the second in its id, so the earlier dates of a long
+    session need not be read.
     """
-    stored_start = start_of_session(F.col("session_uid")).alias("stored_start")
-    stored_spans = activity_spans(
-        stored, gap_seconds=gap_seconds, split_by=["event_date", stored_start]
-    ).withColumn("first_second", F.col("stored_start"))
+    stored_spans = _stored_spans(stored, keys, gap_seconds)
+    stored_spans = stored_spans.withColumn("first_second", F.col("stored_start"))
     added = activity_spans(new_actions, gap_seconds=gap_seconds)
 
     session = Window.partitionBy(*SESSION_KEY, "start_second")
@@ -41,13 +45,33 @@ def relink(stored: DataFrame, new_actions: DataFrame, gap_seconds: int = GAP_SEC
     )
 
 
+def relink_remainder(
+    stored: DataFrame, keys: DataFrame, first_date: dt.date, gap_seconds: int = GAP_SECONDS
+) -> DataFrame:
+    """Linked spans of the ``keys`` after some of their rows from ``first_date`` on have gone.
+
+    Sessions may have split since then, so only spans of earlier dates can rely on their ids.
+    """
+    is_earlier = F.col("event_date") < date_literal(first_date)
+    first_second = F.when(is_earlier, F.col("stored_start")).otherwise(F.col("first_second"))
+    spans = _stored_spans(stored, keys, gap_seconds).withColumn("first_second", first_second)
+    return link_spans(spans, gap_seconds)
+
+
+def _stored_spans(stored: DataFrame, keys: DataFrame, gap_seconds: int) -> DataFrame:
+    stored_start = start_of_session(F.col("session_uid")).alias("stored_start")
+    spans = activity_spans(stored, gap_seconds=gap_seconds, split_by=["event_date", stored_start])
+    # Spark moves a broadcast of the keys ahead of the aggregation; other joins meet only spans.
+    return spans.join(keys, list(SESSION_KEY), "left_semi")
+
+
 def new_spans(links: DataFrame) -> DataFrame:
     """The spans of ``relink`` that hold the new actions, one per slot."""
     return links.where(F.isnull("stored_start"))
 
 
 def moved_spans(links: DataFrame) -> DataFrame:
-    """The stored spans of ``relink`` whose session now starts earlier."""
+    """The stored spans among linked ones whose session now has another start."""
     return links.where(F.col("stored_start") != F.col("start_second"))
 
 
@@ -103,3 +127,27 @@ def session_changes(
         F.when(~leads, F.col("start_second")).alias("merged_into"),
         "stored_end_second",
     )
+
+
+def session_differences(stored: DataFrame, current: DataFrame) -> DataFrame:
+    """The changes, as ``session_changes`` gives them, that turn ``stored`` into ``current``.
+
+    A deleted session is ``merged_into`` the one that now covers its start, if there is one.
+    """
+    was = stored.select(*SESSION_NAME, "end_second", "n_actions")
+    was = was.toDF(*SESSION_NAME, "stored_end_second", "stored_size")
+    both = current.join(was, list(SESSION_NAME), "full")
+    is_gone, is_new = F.isnull("n_actions"), F.isnull("stored_size")
+    bounds = F.when(~is_gone, F.struct("start_second", "end_second"))
+    cover = F.max(bounds).over(Window.partitionBy(*SESSION_KEY).orderBy("start_second"))
+    is_covered = is_gone & (cover["end_second"] >= F.col("start_second"))
+    differs = F.expr("end_second != stored_end_second OR n_actions != stored_size")
+    change_type = F.when(is_gone, "delete").when(is_new, "insert").when(differs, "update")
+    return both.select(
+        *SESSION_NAME,
+        change_type.alias("change_type"),
+        F.coalesce("end_second", "stored_end_second").alias("end_second"),
+        F.coalesce("n_actions", "stored_size").alias("n_actions"),
+        F.when(is_covered, cover["start_second"]).alias("merged_into"),
+        "stored_end_second",
+    ).where(F.isnotnull("change_type"))

@@ -17,7 +17,8 @@ from sessionmill.operators.layout import PerDate
 from sessionmill.operators.repair import moved_spans, new_spans, relabel, relink
 from sessionmill.operators.sessions import label_by_slot, sessionize
 from sessionmill.plans.parameters import DateArgument, RunWindow, parse_date
-from sessionmill.schemas import EVENT_KEY
+from sessionmill.plans.settings import require_settings, reset_settings
+from sessionmill.schemas import EVENT_KEY, SESSION_KEY
 from sessionmill.sources.shared import broadcast_if_small, materialize
 from sessionmill.sources.tables import Table
 from sessionmill.sources.warehouse import Warehouse
@@ -44,14 +45,18 @@ def load_gold(
     - ``"append"`` never changes a stored row. The range is sessionized alone and new pairs of
       action and id are inserted, so an action stays under every id that it ever had.
 
-    Keep one mode and one gap per table; ``rebuild_gold`` starts a table over.
+    Gold remembers the mode and gap of its first load and refuses others, until ``rebuild_gold``
+    starts it over.
     """
     loaders = {"replace": _merge_actions, "append": _append_sessions}
     if mode not in loaders:
         raise ValueError(f"mode must be one of {sorted(loaders)}, got {mode!r}")
     rows = in_date_range(silver, parse_date(start_date), parse_date(end_date))
+    if gap_seconds < 0:
+        raise ValueError(f"gap_seconds must not be negative, got {gap_seconds}")
+    require_settings(warehouse.create().gold, gap_seconds=gap_seconds, mode=mode)
     rows, sizes = _set_aside_incomplete(rows, warehouse)
-    loaders[mode](rows, sizes, warehouse.create().gold, gap_seconds)
+    loaders[mode](rows, sizes, warehouse.gold, gap_seconds)
 
 
 def rebuild_gold(
@@ -61,9 +66,13 @@ def rebuild_gold(
     actions: Collection[str] = USER_ACTIONS,
     gap_seconds: int = GAP_SECONDS,
 ) -> None:
-    """Replace all of gold with the sessions of ``events``, which are bronze or silver rows."""
+    """Replace all of gold with the sessions of ``events``, which are bronze or silver rows.
+
+    The old rows stay readable until the new ones are written. Later loads may use either mode.
+    """
     rows, sizes = _set_aside_incomplete(keep_actions(events, actions), warehouse)
     warehouse.create().gold.replace_all(gold_rows(rows, gap_seconds), sizes)
+    reset_settings(warehouse.gold, gap_seconds=gap_seconds)
 
 
 def replay_append_runs(silver: DataFrame, warehouse: Warehouse, days: Iterable[dt.date]) -> None:
@@ -113,7 +122,8 @@ def _merge_actions(rows: DataFrame, sizes: PerDate, gold: Table, gap_seconds: in
         return
 
     nearby = _dates_around(new_sizes, stored_dates, before=reach, after=reach)
-    links = _link_to_session_ends(new_actions, gold, nearby, gap_seconds)
+    keys = broadcast_if_small(new_actions.select(*SESSION_KEY).distinct(), sum(new_sizes.values()))
+    links = _link_to_session_ends(new_actions, keys, gold, nearby, gap_seconds)
     moved = moved_spans(links)
     if n_moved := rows_per_date(moved):
         stored, moved = gold.read(n_moved.keys()), broadcast_if_small(moved, sum(n_moved.values()))
@@ -122,7 +132,7 @@ def _merge_actions(rows: DataFrame, sizes: PerDate, gold: Table, gap_seconds: in
 
 
 def _link_to_session_ends(
-    new_actions: DataFrame, gold: Table, dates: set[dt.date], gap_seconds: int
+    new_actions: DataFrame, keys: DataFrame, gold: Table, dates: set[dt.date], gap_seconds: int
 ) -> DataFrame:
     """Link new actions with gold's ``dates``, reading on while a touched session may run past them.
 
@@ -134,7 +144,7 @@ def _link_to_session_ends(
         F.sequence(date_of_second(last_second), date_of_second(last_second + gap_seconds))
     )
     while True:
-        links = materialize(relink(gold.read(dates), new_actions, gap_seconds))
+        links = materialize(relink(gold.read(dates), new_actions, keys, gap_seconds))
         reachable = links.select(next_action_date.alias("event_date"))
         unread = dates_in(on_dates(reachable, stored_dates - dates))
         if not unread:

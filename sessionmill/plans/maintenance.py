@@ -5,17 +5,21 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from sessionmill.defaults import GAP_SECONDS
+from sessionmill.functions.aggregates import total
 from sessionmill.functions.keys import start_of_session
 from sessionmill.operators.dates import dates_in, rows_per_date
 from sessionmill.operators.dedup import earliest_copies
 from sessionmill.operators.events import on_dates
 from sessionmill.operators.layout import spread_over_tasks
 from sessionmill.operators.sessions import SLOT, activity_spans, label_by_slot, link_spans
+from sessionmill.plans.settings import require_settings, reset_settings
 from sessionmill.schemas import EVENT_KEY, SESSION_NAME
 from sessionmill.sources.shared import materialize
 from sessionmill.sources.tables import Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# A file is small below this share of the target.
+_SMALL_SHARE = 0.75
 
 
 def remove_repeats(silver: Table) -> set[dt.date | None]:
@@ -34,6 +38,7 @@ def remove_outdated_ids(gold: Table, gap_seconds: int = GAP_SECONDS) -> set[dt.d
     Afterwards the table can be loaded with ``mode="replace"``. Unlike a rebuild, this needs no
     other layer. Returns the dates rewritten.
     """
+    require_settings(gold, gap_seconds=gap_seconds)
     stored_start = start_of_session(F.col("session_uid"))
     spans = activity_spans(
         gold.read(),
@@ -49,19 +54,26 @@ def remove_outdated_ids(gold: Table, gap_seconds: int = GAP_SECONDS) -> set[dt.d
         slots = on_dates(linked, dates).select(*SESSION_NAME, SLOT).distinct()
         current = label_by_slot(earliest_copies(rows), slots, gap_seconds)
         gold.replace_partitions(current, rows_per_date(rows))
+    reset_settings(gold, gap_seconds=gap_seconds)
     return dates
 
 
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> set[dt.date | None]:
-    """Merge the files of each date where that at least halves them, and return those dates."""
+    """Rewrite the dates whose small files can be merged, and return those dates.
+
+    A date is the unit that can be replaced safely, so its full files are written again too.
+    """
+    is_small = F.col("n_bytes") < _SMALL_SHARE * target_file_bytes
+    n_merged = F.ceil(total("n_bytes", where=is_small) / target_file_bytes)
+    n_evened = F.ceil(F.sum("n_bytes") / target_file_bytes)
     fragmented = (
         table.files()
         .groupBy(table.partition_column)
         .agg(
-            F.count("*").alias("n_files"),
-            F.ceil(F.sum("n_bytes") / target_file_bytes).alias("n_needed"),
+            (F.count_if(is_small) > n_merged).alias("can_merge"),
+            F.least(F.count_if(~is_small) + n_merged, n_evened).alias("n_needed"),
         )
-        .where(F.col("n_files") >= 2 * F.col("n_needed"))
+        .where("can_merge")
     )
     files_needed = dict(fragmented.select(table.partition_column, "n_needed").collect())
     if files_needed:
