@@ -8,19 +8,23 @@ from pyspark.sql import functions as F
 from sessionmill.defaults import GAP_SECONDS
 from sessionmill.functions.keys import is_complete
 from sessionmill.functions.times import date_of_second, days_spanned
-from sessionmill.operators.dates import dates_in, rows_per_date
+from sessionmill.operators.dates import rows_per_date
 from sessionmill.operators.dedup import distinct_actions, without_keys
 from sessionmill.operators.events import on_dates
-from sessionmill.operators.repair import session_changes
+from sessionmill.operators.repair import session_changes, session_differences
 from sessionmill.operators.sessions import sessions_of
-from sessionmill.schemas import SESSION_COLUMNS, SESSION_NAME
+from sessionmill.plans.settings import require_settings
+from sessionmill.schemas import SESSION_COLUMNS, SESSION_KEY, SESSION_NAME
+from sessionmill.sources.shared import as_lookup, materialize
 from sessionmill.sources.warehouse import Warehouse
 
 _CHANGE_COLUMNS = (
     "user_id string, product_code string, start_second bigint, change_type string, "
     "end_second bigint, n_actions bigint, merged_into bigint, stored_end_second bigint, "
-    "load_date date"
+    "update_no bigint, load_date date"
 )
+# A portion of silver is what one load date holds of one event date.
+_PORTION = "string(ingest_date) || '/' || string(event_date)"
 
 
 class SessionTable:
@@ -30,8 +34,14 @@ class SessionTable:
     end after or just before them, so a daily update reads the latest few dates, however long ago
     those sessions began.
 
-    An update stores its changes before it applies them. They serve consumers as a change feed, and
-    let the next call finish an update that stopped, without counting any action twice.
+    The table notes the size and a checksum of the times of each portion of silver that it has
+    counted. New portions are merged in whenever they appear, so backfills and reruns over wider
+    ranges count too. If a counted portion has changed, as after a rollback, all sessions are
+    computed again and only the differences are written.
+
+    An update stores its changes before it applies them. They serve consumers as a change feed, in
+    the order of ``update_no``, and let the next call finish an update that stopped, without
+    counting any action twice.
     """
 
     def __init__(self, warehouse: Warehouse, gap_seconds: int = GAP_SECONDS):
@@ -39,21 +49,20 @@ class SessionTable:
         self.sessions = warehouse.derived("sessions", columns, "end_date")
         self.changes = warehouse.derived("session_changes", _CHANGE_COLUMNS, "load_date")
         self.gap_seconds = gap_seconds
-        self._applied = self.changes.folder / "_applied"
+        self._progress = self.changes.note("progress")
 
     def catch_up(self, silver: DataFrame, load_date: dt.date) -> None:
-        """Count the ``silver`` actions loaded through ``load_date``, once those loads are done."""
-        self._apply_pending()
-        loaded = silver.where(F.col("ingest_date") <= load_date)
-        counted_through = max(self._applied_dates(), default=None)
-        if counted_through is None:
-            sessions = sessions_of(distinct_actions(loaded), self.gap_seconds)
-            self.sessions.replace_all(_dated_by(sessions, "end_second"), rows_per_date(loaded))
-            self._mark_applied(load_date)
-        elif load_date > counted_through:
-            changes = self._changes_after(counted_through, loaded)
-            self.changes.replace_partitions(changes.withColumn("load_date", F.lit(load_date)))
-            self._apply_pending()
+        """Count all ``silver`` actions loaded through the latest ``load_date`` given so far."""
+        require_settings(self.sessions, gap_seconds=self.gap_seconds)
+        progress = self._progress.read()
+        if progress is None:
+            self._build(silver, load_date)
+            return
+        if progress["stage"] != "applied":
+            progress = self._carry_out(progress, silver)
+        through = max(progress["through"], str(load_date))
+        update = {"stage": "begun", "through": through, "update_no": progress["update_no"] + 1}
+        self._carry_out(progress | update, silver)
 
     def apply(self, changes: DataFrame) -> None:
         """Write one update's ``changes`` to the sessions. Doing so again leaves the same rows."""
@@ -65,28 +74,60 @@ class SessionTable:
             deletes=_dated_by(outdated, "stored_end_second"),
         )
 
-    def _changes_after(self, counted_through: dt.date, loaded: DataFrame) -> DataFrame:
-        is_counted = F.col("ingest_date") <= counted_through
-        offered = loaded.where(~is_counted & is_complete())
-        dates = dates_in(offered)
-        counted = on_dates(loaded.where(is_counted), dates)
-        new_actions = without_keys(distinct_actions(offered), counted)
+    def _build(self, silver: DataFrame, through: dt.date) -> None:
+        loaded = _loaded_through(silver, through)
+        sessions = sessions_of(distinct_actions(loaded), self.gap_seconds)
+        self.sessions.replace_all(_dated_by(sessions, "end_second"), rows_per_date(loaded))
+        progress = {"stage": "applied", "through": str(through), "update_no": 0}
+        self._progress.write(progress | {"counted": _portions(loaded)})
+
+    def _carry_out(self, progress: dict, silver: DataFrame) -> dict:
+        """Take an update through the stages that it has left: begun, stored, applied."""
+        day, number = dt.date.fromisoformat(progress["through"]), progress["update_no"]
+        if progress["stage"] == "begun":
+            loaded = _loaded_through(silver, day)
+            present = _portions(loaded)
+            if present == progress["counted"] and self._progress.read()["stage"] == "applied":
+                return progress
+            self._progress.write(progress)
+            labels = {"update_no": F.lit(number), "load_date": F.lit(day)}
+            changes = self._changes(loaded, progress["counted"], present).withColumns(labels)
+            earlier = self.changes.read([day]).where(~F.col("update_no").eqNullSafe(number))
+            self.changes.rewrite({day}, materialize(earlier.unionByName(changes)))
+            progress = progress | {"stage": "stored", "counted": present}
+            self._progress.write(progress)
+        self.apply(self.changes.read([day]).where(F.col("update_no") == number))
+        progress = progress | {"stage": "applied"}
+        self._progress.write(progress)
+        return progress
+
+    def _changes(self, loaded: DataFrame, counted: dict, present: dict) -> DataFrame:
+        if any(present.get(portion) != figures for portion, figures in counted.items()):
+            current = sessions_of(distinct_actions(loaded), self.gap_seconds)
+            return session_differences(self.sessions.read(), current)
+
+        new_portions = sorted(present.keys() - counted.keys())
+        dates = {dt.date.fromisoformat(portion.partition("/")[2]) for portion in new_portions}
+        rows, is_new = on_dates(loaded, dates), F.expr(_PORTION).isin(new_portions)
+        offered = distinct_actions(rows.where(is_new))
+        new_actions = materialize(without_keys(offered, rows.where(~is_new)))
 
         earliest, reach = min(dates, default=dt.date.max), days_spanned(self.gap_seconds)
         end_dates = [day for day in self.sessions.partitions() if (earliest - day).days <= reach]
-        stored = self.sessions.read(end_dates)
+        keys = as_lookup(new_actions.select(*SESSION_KEY).distinct())
+        stored = self.sessions.read(end_dates).join(keys, list(SESSION_KEY), "left_semi")
         return session_changes(stored, new_actions, self.gap_seconds)
 
-    def _apply_pending(self) -> None:
-        for load_date in sorted(self.changes.partitions() - self._applied_dates()):
-            self.apply(self.changes.read([load_date]))
-            self._mark_applied(load_date)
 
-    def _applied_dates(self) -> set[dt.date]:
-        return {dt.date.fromisoformat(name) for name in self._applied.names()}
+def _loaded_through(silver: DataFrame, day: dt.date) -> DataFrame:
+    return silver.where((F.col("ingest_date") <= day) & is_complete(["event_ts"]))
+
 
-    def _mark_applied(self, load_date: dt.date) -> None:
-        (self._applied / load_date.isoformat()).create()
+def _portions(loaded: DataFrame) -> dict[str, list[int]]:
+    """Each portion's rows and the sum of the hashes of their times; no key column is read."""
+    checksum = F.sum(F.hash("event_ts"))
+    totals = loaded.groupBy("ingest_date", "event_date").agg(F.array(F.count("*"), checksum))
+    return dict(totals.select(F.expr(_PORTION), totals[2]).collect())
 
 
 def _dated_by(sessions: DataFrame, second_column: str) -> DataFrame:

@@ -24,9 +24,12 @@ def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the catalog shows of each layer after the setup is repeated over filled tables."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = Sandbox(spark, database=f"sandbox_{uuid.uuid4().hex}").warehouse.create()
-    warehouse.bronze.copy_in(snapshot.table("bronze_events"))
-    warehouse.silver.copy_in(snapshot.table("silver_actions"))
-    return per_layer(warehouse.create().layers, _describe)
+    try:
+        warehouse.bronze.copy_in(snapshot.table("bronze_events"))
+        warehouse.silver.copy_in(snapshot.table("silver_actions"))
+        return materialize(per_layer(warehouse.create().layers, _describe))
+    finally:
+        spark.sql(f"DROP DATABASE {warehouse.database} CASCADE")
 
 
 def gold_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +73,7 @@ def session_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     if latest := last_date(silver, "ingest_date"):
         table.catch_up(silver, latest - dt.timedelta(days=1))
         table.catch_up(silver, latest)
-    return table.changes.read().drop("stored_end_second", "load_date")
+    return table.changes.read().drop("stored_end_second", "update_no", "load_date")
 
 
 def _describe(table: Table) -> DataFrame:
