@@ -22,6 +22,13 @@ def start_of_session(uid: Column) -> Column:
     return F.substring_index(uid, ID_SEPARATOR, -1).try_cast("long")
 
 
+def possible_keys(uid: str) -> list[tuple[str, str]]:
+    """The pairs of user and product that a session id may name, as both can hold the separator."""
+    parts = uid.split(ID_SEPARATOR)[:-1]
+    join = ID_SEPARATOR.join
+    return [(join(parts[:cut]), join(parts[cut:])) for cut in range(1, len(parts))]
+
+
 def is_complete(key: Sequence[str] = EVENT_KEY) -> Column:
     """Whether no part of the key is null."""
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in key))

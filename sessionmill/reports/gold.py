@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sessionmill.defaults import GAP_SECONDS
 from sessionmill.functions.aggregates import total
-from sessionmill.functions.keys import session_uid, start_of_session
+from sessionmill.functions.keys import possible_keys, session_uid, start_of_session
 from sessionmill.functions.times import epoch_micros, midnight_second
 from sessionmill.operators.dedup import action_arrivals
 from sessionmill.operators.sessions import activity_spans, link_spans, sessionize
@@ -14,10 +14,7 @@ from sessionmill.sources.shared import as_lookup, materialize
 
 
 def session_loads(silver: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
-    """How many actions, ``count``, each ``session_uid`` gained on each ``ingest_date``.
-
-    For a stored gold table, this is ``gold.groupBy("session_uid", "ingest_date").count()``.
-    """
+    """How many actions, ``count``, each ``session_uid`` gained on each ``ingest_date``."""
     arrivals = action_arrivals(silver)
     spans = activity_spans(arrivals, gap_seconds=gap_seconds, split_by=["ingest_date"])
     return (
@@ -61,20 +58,27 @@ def look_up_session(gold: DataFrame, uid: str | None) -> DataFrame:
 def trace_session(silver: DataFrame, uid: str | None, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """``look_up_session`` without a gold table: only the user and product in the id are linked."""
     wanted = F.lit(uid).cast("string")
-    rows = silver.where(session_uid(start_of_session(wanted)) == wanted)
+    keys = possible_keys(uid or "")
+    rows = silver.where(
+        F.col("user_id").isin([user for user, _ in keys])
+        & F.col("product_code").isin([product for _, product in keys])
+        & (session_uid(start_of_session(wanted)) == wanted)
+    )
     return look_up_session(sessionize(action_arrivals(rows), gap_seconds, copies=rows), uid)
 
 
 def profile_gold(gold: DataFrame) -> DataFrame:
     """One row: a gold table's rows, ids, actions, and actions held under more than one id."""
     id_number = F.row_number().over(Window.partitionBy(*EVENT_KEY).orderBy("session_uid"))
-    return profile_held_ids(gold.withColumns({"id_number": id_number, "n_actions": F.lit(1)}))
+    pairs = gold.groupBy(*EVENT_KEY, "session_uid").count()
+    held = pairs.withColumns({"id_number": id_number, "n_actions": F.lit(1)})
+    return profile_held_ids(held, rows_column="count")
 
 
-def profile_held_ids(held: DataFrame) -> DataFrame:
+def profile_held_ids(held: DataFrame, rows_column: str = "n_actions") -> DataFrame:
     """Totals over groups of ``n_actions`` actions, with a row for their first, second, ... id."""
     return held.agg(
-        total("n_actions").alias("n_rows"),
+        total(rows_column).alias("n_rows"),
         F.count_distinct("session_uid").alias("n_session_ids"),
         total("n_actions", where=F.col("id_number") == 1).alias("n_actions"),
         total("n_actions", where=F.col("id_number") == 2).alias("n_multi_id_actions"),
