@@ -85,7 +85,7 @@ class NextActionModel:
 
 def _steps(silver: DataFrame, gap_seconds: int) -> DataFrame:
     previous = F.when(F.col("pause_seconds") <= gap_seconds, F.col("previous_event_id"))
-    return with_neighbours(distinct_actions(silver), 1, gap_seconds).withColumns(
+    return with_neighbours(distinct_actions(silver), 1, gap_seconds, copies=silver).withColumns(
         {
             "previous_step": previous.otherwise(_START_OF_SESSION),
             "next_step": F.coalesce(F.col("next_event_ids")[0], F.lit(END_OF_SESSION)),

@@ -1,24 +1,34 @@
 """What comes before and after each action, without ever ordering a whole user in one task.
 
 Rows are ordered only within a short period of time. What lies beyond the period's edges is
-looked up in a table with one row per period.
+looked up in a table with one row per period. Bursts cannot crowd a period either: either only
+distinct seconds are ordered, or the period is cut into parts.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionmill.defaults import GAP_SECONDS
+from sessionmill.functions import quoted
 from sessionmill.functions.keys import session_uid
-from sessionmill.functions.times import epoch_second, period_of
+from sessionmill.functions.times import epoch_micros, epoch_second, period_of
 from sessionmill.operators.sessions import SLOT, activity_spans, link_spans, slot_of, with_slot
 from sessionmill.schemas import SESSION_KEY
+from sessionmill.sources.shared import broadcast_if_small, materialize
 
 # The most time whose actions are ordered together, whatever the gap.
 _LONGEST_ORDERED_SECONDS = 300
+# A slot with more rows is cut into parts of about this many, none longer than a second.
+_ORDERED_ROWS = 2_000
+_PERIOD = (*SESSION_KEY, SLOT, "_part")
 
 
 def with_neighbours(
-    actions: DataFrame, ahead: int = 0, gap_seconds: int = GAP_SECONDS
+    actions: DataFrame,
+    ahead: int = 0,
+    gap_seconds: int = GAP_SECONDS,
+    *,
+    copies: DataFrame | None = None,
 ) -> DataFrame:
     """Place distinct, complete actions in the order of ``event_ts``, then ``event_id``.
 
@@ -27,10 +37,13 @@ def with_neighbours(
     - ``epoch_second``, and ``start_second`` of the action's session;
     - ``pause_seconds`` and ``previous_event_id``, of the key's previous action in any session;
     - ``next_event_ids``, the types of the ``ahead`` following actions, null past the session's end.
+
+    Bursts are looked for first. That is cheaper in ``copies``, the rows with their repeats.
     """
-    in_slot = Window.partitionBy(*SESSION_KEY, SLOT).orderBy("event_ts", "event_id")
+    slot_gap = min(gap_seconds, _LONGEST_ORDERED_SECONDS)
+    in_slot = Window.partitionBy(*_PERIOD).orderBy("event_ts", "event_id")
     leads = {f"_lead_{n}": F.lead("event_id", n).over(in_slot) for n in range(1, ahead + 1)}
-    rows = with_slot(actions, min(gap_seconds, _LONGEST_ORDERED_SECONDS)).withColumns(
+    rows = _with_periods(actions, actions if copies is None else copies, slot_gap).withColumns(
         {
             "_prior_ts": F.lag("event_ts").over(in_slot),
             "_prior_type": F.lag("event_id").over(in_slot),
@@ -46,7 +59,7 @@ def with_neighbours(
     following = [
         F.coalesce(name, F.get("_later_types", index - n_leads)) for index, name in enumerate(leads)
     ]
-    return rows.join(surroundings, [*SESSION_KEY, SLOT], "left").select(
+    return rows.join(surroundings, list(_PERIOD), "left").select(
         *actions.columns,
         second.alias("epoch_second"),
         "start_second",
@@ -56,18 +69,43 @@ def with_neighbours(
     )
 
 
+def _with_periods(actions: DataFrame, copies: DataFrame, slot_gap: int) -> DataFrame:
+    """Add each action's slot and its ``_part`` of the slot, which is 0 unless that is crowded."""
+    first, last = epoch_micros("first_ts"), epoch_micros("last_ts")
+    width = F.least(F.ceil((last - first + 1) * _ORDERED_ROWS / F.col("n")), F.lit(1_000_000))
+    crowded = materialize(
+        with_slot(copies, slot_gap)
+        .groupBy(*SESSION_KEY, SLOT)
+        .agg(
+            F.count("*").alias("n"),
+            F.min("event_ts").alias("first_ts"),
+            F.max("event_ts").alias("last_ts"),
+        )
+        .where(F.col("n") > _ORDERED_ROWS)
+        .select(*SESSION_KEY, SLOT, width.alias("_width"))
+    )
+    rows = with_slot(actions, slot_gap)
+    if not (n_crowded := crowded.count()):
+        return rows.withColumn("_part", F.lit(0))
+    return (
+        rows.join(broadcast_if_small(crowded, n_crowded), [*SESSION_KEY, SLOT], "left")
+        .withColumn("_micros", epoch_micros("event_ts"))
+        .selectExpr(*map(quoted, rows.columns), "coalesce(_micros DIV _width, 0) AS _part")
+    )
+
+
 def _slot_surroundings(
     rows: DataFrame, types_from_here: Column, ahead: int, gap_seconds: int
 ) -> DataFrame:
-    """Per slot: its session, the last action before it and the types that follow it."""
-    slots = rows.groupBy(*SESSION_KEY, SLOT).agg(
+    """Per period: its session, the last action before it and the types that follow it."""
+    slots = rows.groupBy(*_PERIOD).agg(
         F.min(epoch_second("event_ts")).alias("first_second"),
         F.max(epoch_second("event_ts")).alias("last_second"),
         F.max(F.when(F.isnull("_prior_ts"), types_from_here)).alias("opening_types"),
         F.max(F.struct("event_ts", "event_id"))["event_id"].alias("last_type"),
     )
-    in_order = Window.partitionBy(*SESSION_KEY).orderBy("first_second")
-    # Every slot holds an action, so ``ahead`` slots reach far enough.
+    in_order = Window.partitionBy(*SESSION_KEY).orderBy("first_second", "_part")
+    # Every period holds an action, so ``ahead`` periods reach far enough.
     later_types = [
         F.when(
             F.lead("start_second", step).over(in_order) == F.col("start_second"),
@@ -76,8 +114,7 @@ def _slot_surroundings(
         for step in range(1, ahead + 1)
     ]
     return link_spans(slots, gap_seconds).select(
-        *SESSION_KEY,
-        SLOT,
+        *_PERIOD,
         "start_second",
         F.lag("last_second").over(in_order).alias("_earlier_second"),
         F.lag("last_type").over(in_order).alias("_earlier_type"),
@@ -85,13 +122,13 @@ def _slot_surroundings(
     )
 
 
-def pauses(moments: DataFrame) -> DataFrame:
-    """``pause_seconds`` between each key's successive rows, which have an ``epoch_second``.
+def pauses(seconds: DataFrame) -> DataFrame:
+    """``pause_seconds`` between each key's successive ``active_seconds``.
 
     Cheaper than ``with_neighbours`` when the pauses need not be attached to their actions.
     """
     period = period_of(F.col("epoch_second"), _LONGEST_ORDERED_SECONDS)
-    rows = moments.withColumn("period", period)
+    rows = seconds.withColumn("period", period)
     in_period = Window.partitionBy(*SESSION_KEY, "period").orderBy("epoch_second")
     inner_pause = F.col("epoch_second") - F.lag("epoch_second").over(in_period)
 
@@ -105,6 +142,14 @@ def pauses(moments: DataFrame) -> DataFrame:
     )
 
 
+def pauses_between_actions(actions: DataFrame) -> DataFrame:
+    """``pauses``, and a pause of 0 for each further one of the distinct actions in a second."""
+    second = epoch_second("event_ts").alias("epoch_second")
+    seconds = actions.groupBy(*SESSION_KEY, second).count()
+    ties = F.explode(F.array_repeat(F.lit(0).cast("long"), (F.col("count") - 1).cast("int")))
+    return pauses(seconds).unionByName(seconds.select(*SESSION_KEY, ties.alias("pause_seconds")))
+
+
 def active_seconds(actions: DataFrame) -> DataFrame:
     """Each ``epoch_second`` in which a key has an action, once."""
     second = epoch_second("event_ts").alias("epoch_second")
@@ -117,7 +162,8 @@ def attach_to_sessions(
     """As-of join: the latest action of each event's key, if it is at most the gap earlier.
 
     Adds that action's ``session_uid`` and ``seconds_since_action``, or nulls. Such an action lies
-    in the event's slot or is the last of the slot before, so each slot is matched on its own.
+    in the event's slot or is the last of the slot before, so each slot is matched on its own. Only
+    distinct seconds are ordered, and the events are joined back by second.
     """
     linked = link_spans(activity_spans(actions, gap_seconds=gap_seconds), gap_seconds)
     # Two marks per slot carry its session: one opens the slot, one hands over to the next.
@@ -127,7 +173,8 @@ def attach_to_sessions(
     )
     session_marks = linked.select(*SESSION_KEY, "start_second", F.inline(edges))
     timeline = (
-        events.withColumns({"epoch_second": epoch_second("event_ts"), "_is_event": F.lit(True)})
+        active_seconds(events)
+        .withColumn("_is_event", F.lit(True))
         .unionByName(active_seconds(actions), allowMissingColumns=True)
         .withColumn(SLOT, slot_of(F.col("epoch_second"), gap_seconds))
         .unionByName(session_marks, allowMissingColumns=True)
@@ -136,7 +183,7 @@ def attach_to_sessions(
     so_far = Window.partitionBy(*SESSION_KEY, SLOT).orderBy("epoch_second")
     latest_action = F.max(F.when(F.isnull("_is_event"), F.col("epoch_second"))).over(so_far)
     is_open = F.col("_idle") <= gap_seconds
-    return (
+    matches = (
         timeline.withColumns(
             {
                 "_idle": F.col("epoch_second") - latest_action,
@@ -145,8 +192,14 @@ def attach_to_sessions(
         )
         .where("_is_event")
         .select(
-            *events.columns,
+            *SESSION_KEY,
+            "epoch_second",
             F.when(is_open, session_uid(F.col("_start"))).alias("session_uid"),
             F.when(is_open, F.col("_idle")).alias("seconds_since_action"),
         )
     )
+    return (
+        events.withColumn("epoch_second", epoch_second("event_ts"))
+        .join(matches, [*SESSION_KEY, "epoch_second"], "left")
+        .select(*events.columns, "session_uid", "seconds_since_action")
+    )

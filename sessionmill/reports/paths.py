@@ -68,7 +68,7 @@ def transitions(silver: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     opens_session = exceeds_gap(F.col("pause_seconds"), gap_seconds)
     steps = F.when(opens_session, F.array(entry, step)).otherwise(F.array(step))
     return (
-        with_neighbours(distinct_actions(silver), 1, gap_seconds)
+        with_neighbours(distinct_actions(silver), 1, gap_seconds, copies=silver)
         .select("product_code", F.inline(steps))
         .groupBy("product_code", "from_event_id", "to_event_id")
         .agg(F.count("*").alias("n_transitions"))
@@ -85,7 +85,7 @@ def top_sequences(
     path = F.concat_ws(">", "event_id", "next_event_ids").alias("action_path")
     by_reach = Window.partitionBy("product_code").orderBy(F.desc("n_sessions"), "action_path")
     return (
-        with_neighbours(distinct_actions(silver), length - 1, gap_seconds)
+        with_neighbours(distinct_actions(silver), length - 1, gap_seconds, copies=silver)
         .where(F.col("next_event_ids")[length - 2].isNotNull())
         .groupBy("product_code", path)
         .agg(

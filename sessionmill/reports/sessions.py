@@ -27,7 +27,7 @@ def labelled_actions(silver: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataF
 
 def boundaries(silver: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """Each action with its distance from the one before, and whether that opens a session."""
-    return with_neighbours(distinct_actions(silver), gap_seconds=gap_seconds).select(
+    return with_neighbours(distinct_actions(silver), 0, gap_seconds, copies=silver).select(
         *EVENT_KEY,
         "epoch_second",
         F.col("pause_seconds").alias("gap_seconds"),

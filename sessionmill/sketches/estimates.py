@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionmill.functions.keys import key_hash
-from sessionmill.functions.times import epoch_second
 from sessionmill.operators.dedup import distinct_actions
-from sessionmill.operators.sequences import pauses
+from sessionmill.operators.sequences import pauses_between_actions
 
 # 2^14 registers: 8 KB per sketch and a standard error of 0.8 percent.
 HLL_PRECISION = 14
@@ -78,10 +77,9 @@ def pause_quantiles(rows: DataFrame, percents: Sequence[int] = (50, 75, 90, 95,
 
     Each is an observed pause whose rank is within 0.01 percent of the one asked for.
     """
-    moments = distinct_actions(rows).withColumn("epoch_second", epoch_second("event_ts"))
     quantiles = F.percentile_approx("pause_seconds", [pct / 100 for pct in percents], 10_000)
     return (
-        pauses(moments)
+        pauses_between_actions(distinct_actions(rows))
         .groupBy("product_code")
         .agg(F.count("*").alias("n_gaps"), quantiles.alias("gap_seconds"))
         .withColumn("pct", F.lit(list(percents)))
