@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sessionmill.defaults import GAP_SECONDS
 from sessionmill.functions.keys import is_complete
-from sessionmill.functions.times import HOUR_SECONDS
+from sessionmill.functions.times import HOUR_SECONDS, time_of_second
 from sessionmill.operators.sequences import active_seconds, pauses
 from sessionmill.operators.sessions import session_bounds
 
@@ -35,14 +35,15 @@ def score_accounts(silver: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFra
     Each signal rises steeply around its value in ``HUMAN_LIMITS``, and any one of them is enough.
     The limits are fixed, so a score does not depend on how much of the other traffic is automated.
     """
-    rows = silver.where(is_complete())
+    seconds = materialize(active_seconds(silver.where(is_complete())))
+    rows = seconds.withColumn("event_ts", time_of_second(F.col("epoch_second")))
     humanness = F.lit(1.0)
     for signal, limit in HUMAN_LIMITS.items():
         humanness /= 1 + F.pow(F.col(signal) / limit, 4)
     return (
         _session_signals(rows, gap_seconds)
         .join(_day_signals(rows), "user_id")
-        .join(_pause_signals(rows), "user_id", "left")
+        .join(_pause_signals(seconds), "user_id", "left")
         .fillna(0.0, ["pause_regularity"])
         .withColumn("automation_score", 1 - humanness)
         .withColumn("is_automated", F.col("automation_score") >= 0.5)
@@ -65,11 +66,11 @@ def _day_signals(rows: DataFrame) -> DataFrame:
     )
 
 
-def _pause_signals(rows: DataFrame) -> DataFrame:
+def _pause_signals(seconds: DataFrame) -> DataFrame:
     band = F.round(F.log("pause_seconds") / math.log(_BAND_RATIO))
     regularity = F.max("count") / (F.sum("count") + _ASSUMED_IRREGULAR_PAUSES)
     return (
-        pauses(active_seconds(rows))
+        pauses(seconds)
         .groupBy("user_id", band)
         .count()
         .groupBy("user_id")

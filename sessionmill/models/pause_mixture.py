@@ -1,57 +1,58 @@
 """Pauses within and between sessions, told apart by a mixture of two log-normal distributions."""
 
-import numpy as np
-import pandas as pd
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionmill.functions.keys import is_complete
 from sessionmill.operators.sequences import active_seconds, pauses
+from sessionmill.sources.shared import broadcast_if_small, materialize
 
 # Typical pauses within and between sessions, in seconds, from which the fit starts.
-_INITIAL_PAUSES = (30, 10_000)
+_INITIAL_PAUSES = {"short": 30, "long": 10_000}
 _LEAST_VARIANCE = 0.01
-
-# Pauses of up to 18 hours get a bin each. Longer ones share a bin only if they differ by less than
-# 0.002 percent, which keeps a product below 400,000 bins for pauses of up to two months.
-_BINS_PER_LOG_UNIT = 2**16
-
-_RESULT = (
-    "product_code string, n_gaps bigint, short_weight double, short_mean double, "
-    "short_variance double, long_mean double, long_variance double"
-)
+# Keeps a component that no pause belongs to from dividing by zero.
+_LEAST_MEMBERSHIP = 1e-300
 
 
 def fit_pause_mixture(silver: DataFrame, iterations: int = 20, min_gaps: int = 100) -> DataFrame:
     """Fit each product's pauses by expectation-maximization; the results are on the log scale.
 
-    A good inactivity gap lies between the two components. Spark reduces the pauses to a histogram
-    of bounded size, on which the iterations then run without another pass over the data.
+    A good inactivity gap lies between the two components. Pauses are counted by their exact length,
+    and each iteration is one aggregation over these counts.
     """
-
-    def fit(histogram: pd.DataFrame) -> pd.DataFrame:
-        values = histogram["log_pause"].to_numpy()[:, np.newaxis]
-        counts = histogram["n_gaps"].to_numpy()[:, np.newaxis]
-        weights, means, variances = np.full(2, 0.5), np.log(_INITIAL_PAUSES), np.ones(2)
-        for _ in range(iterations):
-            distances = (values - means) ** 2 / variances
-            log_density = np.log(weights) - (np.log(variances) + distances) / 2
-            log_density -= np.logaddexp.reduce(log_density, axis=1, keepdims=True)
-            members = np.maximum(counts * np.exp(log_density), np.finfo(float).tiny)
-            sizes = members.sum(axis=0)
-            weights = sizes / counts.sum()
-            means = (members * values).sum(axis=0) / sizes
-            spreads = (members * (values - means) ** 2).sum(axis=0) / sizes
-            variances = np.maximum(spreads, _LEAST_VARIANCE)
-        fitted = [weights[0], means[0], variances[0], means[1], variances[1]]
-        return pd.DataFrame([[histogram["product_code"].iloc[0], counts.sum(), *fitted]])
-
-    log_pause = F.log("pause_seconds")
-    return (
-        pauses(active_seconds(silver.where(is_complete())))
-        .groupBy("product_code", F.floor(log_pause * _BINS_PER_LOG_UNIT).alias("bin"))
-        .agg(F.avg(log_pause).alias("log_pause"), F.count("*").alias("n_gaps"))
-        .groupBy("product_code")
-        .applyInPandas(fit, _RESULT)
-        .where(F.col("n_gaps") >= min_gaps)
-    )
+    lengths = pauses(active_seconds(silver.where(is_complete())))
+    counts = materialize(lengths.groupBy("product_code", "pause_seconds").count())
+    fits = counts.groupBy("product_code").agg(F.sum("count").alias("n_gaps"))
+    for name, pause in _INITIAL_PAUSES.items():
+        start = {"weight": 0.5, "mean": math.log(pause), "variance": 1.0}
+        fits = fits.withColumns({f"{name}_{part}": F.lit(value) for part, value in start.items()})
+    fits = materialize(fits.where(F.col("n_gaps") >= min_gaps))
+    n_products = fits.count()
+    for _ in range(iterations if n_products else 0):
+        with_fits = counts.join(broadcast_if_small(fits, n_products), "product_code")
+        fits = materialize(_improve(with_fits))
+    return fits.drop("long_weight")
+
+
+def _improve(counts: DataFrame) -> DataFrame:
+    """The next fit of each product, from its pause counts with the present fit beside them."""
+    # Moments are taken around the present means, so that the variance loses no precision.
+    offset = {name: f"(ln(pause_seconds) - {name}_mean)" for name in _INITIAL_PAUSES}
+    log_density = {
+        name: f"(ln({name}_weight) - (ln({name}_variance) + pow({value}, 2) / {name}_variance) / 2)"
+        for name, value in offset.items()
+    }
+    estimates = []
+    for own, other in (("short", "long"), ("long", "short")):
+        odds_against = f"exp({log_density[other]} - {log_density[own]})"
+        members = f"greatest(count / (1 + {odds_against}), {_LEAST_MEMBERSHIP})"
+        shift = f"sum({members} * {offset[own]}) / sum({members})"
+        spread = f"sum({members} * pow({offset[own]}, 2)) / sum({members}) - pow({shift}, 2)"
+        estimates += [
+            f"sum({members}) / n_gaps AS {own}_weight",
+            f"max({own}_mean) + {shift} AS {own}_mean",
+            f"greatest({spread}, double({_LEAST_VARIANCE})) AS {own}_variance",
+        ]
+    return counts.groupBy("product_code", "n_gaps").agg(*map(F.expr, estimates))

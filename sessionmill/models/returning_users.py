@@ -1,6 +1,7 @@
 """The chance that a recently active user is active in the coming week."""
 
 import datetime as dt
+import logging
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -14,6 +15,8 @@ from sessionmill.sources.shared import materialize
 HISTORY_DAYS = 28
 HORIZON_DAYS = 7
 
+_log = logging.getLogger(__name__)
+
 
 def score_returns(silver: DataFrame, cutoff: dt.date | None, training_weeks: int = 4) -> DataFrame:
     """Score the users of the four weeks before ``cutoff`` for the week that begins on it.
@@ -68,7 +71,7 @@ def _fit(examples: DataFrame) -> Column:
     outcomes = dict(weighted.groupBy("returned").sum("count").collect())
     n_examples = sum(outcomes.values())
     if len(outcomes) < 2:
-        # Nothing to tell apart: assume that users keep their rate of active days.
+        _log.warning("Fewer than two outcomes to learn from; scoring by the rate of active days")
         return 1 - F.pow(1 - F.col("active_days") / (HISTORY_DAYS + 1), HORIZON_DAYS)
 
     training = weighted.select(
