@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sessionmill.defaults import GAP_SECONDS, LOOKBACK_DAYS, USER_ACTIONS
-from sessionmill.functions.times import midnight_second
-from sessionmill.operators.dates import last_date, rows_per_date
+from sessionmill.functions.times import date_literal, midnight_second
 from sessionmill.operators.dedup import distinct_actions, without_keys
 from sessionmill.operators.events import accepted_actions, with_event_date
 from sessionmill.operators.sessions import activity_spans, merge_spans, sessions_as_spans
+from sessionmill.plans.settings import require_settings
 from sessionmill.schemas import DATED_EVENT_COLUMNS, SESSION_COLUMNS, SESSION_NAME
 from sessionmill.sources.shared import materialize
 from sessionmill.sources.warehouse import Warehouse
 from sessionmill.streaming.runner import start_stream
+from sessionmill.streaming.state import expire_state, survey_deliveries
 
 _log = logging.getLogger(__name__)
 
@@ -27,7 +28,8 @@ class ClosedSessions:
 
     An event date is *settled* once the last batch that may bring its actions has come. Actions
     wait in ``received`` until then and are sessionized just once. Sessions that end within the gap
-    of an unsettled date are carried in ``still_open``, one row each, to the next micro-batch.
+    of an unsettled date are carried in ``still_open``, one row each, to the next micro-batch. Both
+    tables hold only the dates that the next micro-batch, or a repeat of the last, can need.
 
     Spark's own session windows do not fit: their watermark follows event times, whereas here the
     batch date closes sessions, also when the batch holds no action.
@@ -45,6 +47,7 @@ class ClosedSessions:
         self.closed = warehouse.derived("closed_sessions", columns, "settled_through")
         self.still_open = warehouse.derived("open_sessions", columns, "settled_through")
         self.received = warehouse.derived("received_actions", DATED_EVENT_COLUMNS, "event_date")
+        self.too_late = warehouse.derived("too_late_actions", DATED_EVENT_COLUMNS, "event_date")
         self.actions = actions
         self.lookback_days = lookback_days
         self.gap_seconds = gap_seconds
@@ -58,24 +61,31 @@ class ClosedSessions:
         """Take in whole batches, and emit the sessions that the latest of them closes.
 
         A batch that comes out of order still counts for the dates that are not settled. Its other
-        actions stay in ``received`` but join no session, and a warning says how many they are.
+        actions join no session. They go to ``too_late``, and a warning says how many they are.
         """
-        latest_batch = last_date(deliveries, "batch_date")
-        if latest_batch is None:
+        rules = {"lookback_days": self.lookback_days, "gap_seconds": self.gap_seconds}
+        require_settings(self.closed, actions=sorted(self.actions), **rules)
+        batch_dates, sizes = survey_deliveries(deliveries, self.actions, self.lookback_days)
+        if not batch_dates:
             return
-        # Copies, also those of a repeated micro-batch, are dropped when their date settles.
-        accepted = with_event_date(accepted_actions(deliveries, self.actions, self.lookback_days))
-        sizes = rows_per_date(accepted)
-        self.received.append(accepted, sizes)
-
-        day = latest_batch - dt.timedelta(days=self.lookback_days)
+        day = max(batch_dates) - dt.timedelta(days=self.lookback_days)
         settled = self.closed.partitions() | self.still_open.partitions()
         # A partition for this very day is from an earlier attempt at the same micro-batch.
         previous = max(settled - {day}, default=dt.date.min)
+
+        accepted = with_event_date(accepted_actions(deliveries, self.actions, self.lookback_days))
+        is_in_time = F.col("event_date") > date_literal(previous)
+        # Copies, also those of a repeated micro-batch, are dropped when their date settles.
+        self.received.append(accepted.where(is_in_time), sizes)
         if n_missed := sum(size for date, size in sizes.items() if date <= previous):
             _log.warning("%d rows came too late for the dates through %s", n_missed, previous)
+            missed = distinct_actions(accepted.where(~is_in_time))
+            self.too_late.append(with_event_date(without_keys(missed, self.too_late.read(sizes))))
         if day > previous:
             self._settle(previous, day)
+            # Another attempt at this micro-batch would start from ``previous`` again.
+            expire_state(self.received, before=previous + dt.timedelta(days=1))
+            expire_state(self.still_open, before=previous)
 
     def _settle(self, previous: dt.date, day: dt.date) -> None:
         """Sessionize the dates after ``previous`` through ``day`` and store the sessions."""

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sessionmill.defaults import LOOKBACK_DAYS, USER_ACTIONS
-from sessionmill.operators.dates import rows_per_date
 from sessionmill.operators.dedup import distinct_actions, without_keys
 from sessionmill.operators.events import accepted_actions, on_dates, with_event_date
+from sessionmill.plans.settings import require_settings
 from sessionmill.reports.usage import sliding_usage
 from sessionmill.schemas import DATED_EVENT_COLUMNS
 from sessionmill.sources.warehouse import Warehouse
 from sessionmill.streaming.runner import start_stream
+from sessionmill.streaming.state import expire_state, first_kept_date, survey_deliveries
 
 _COLUMNS = (
     "product_code string, window_start timestamp_ntz, n_actions bigint, n_users bigint, "
@@ -27,7 +28,8 @@ class UsageWindows:
     """Keeps ``figures`` for the one-hour windows that start at every quarter of an hour.
 
     Exact distinct counts cannot be added up, so the windows of each date that gets a row are
-    computed again from ``counted``, the distinct actions so far. The lookback limits these dates.
+    computed again from ``counted``, the distinct actions so far. The lookback limits these dates,
+    and older actions are let go.
     """
 
     def __init__(
@@ -48,9 +50,19 @@ class UsageWindows:
         return start_stream(deliveries, self.add_deliveries, checkpoint, interval)
 
     def add_deliveries(self, deliveries: DataFrame) -> None:
-        """Count the new actions among ``deliveries`` and correct the windows that hold them."""
-        accepted = accepted_actions(deliveries, self.actions, self.lookback_days)
-        sizes = rows_per_date(with_event_date(accepted))
+        """Count the new actions among ``deliveries`` and correct the windows that hold them.
+
+        Batches must come in date order. One so far behind that its windows' actions have expired
+        is refused as a whole, since the figures would come out too low.
+        """
+        rules = {"actions": sorted(self.actions), "lookback_days": self.lookback_days}
+        require_settings(self.figures, **rules)
+        batch_dates, sizes = survey_deliveries(deliveries, **rules)
+        if not sizes:
+            return
+        if min(sizes) <= (kept_from := first_kept_date(self.counted)):
+            raise ValueError(f"Cannot count {min(sizes)}: actions before {kept_from} have expired")
+        accepted = accepted_actions(deliveries, **rules)
         new_actions = without_keys(distinct_actions(accepted), self.counted.read(sizes.keys()))
         self.counted.append(with_event_date(new_actions), sizes)
 
@@ -59,3 +71,5 @@ class UsageWindows:
         actions = self.counted.read(window_dates | {day + _DAY for day in window_dates})
         windows = sliding_usage(actions).withColumn("window_date", F.to_date("window_start"))
         self.figures.replace_partitions(on_dates(windows, window_dates, "window_date"))
+        # This leaves what another attempt at the same micro-batch would read.
+        expire_state(self.counted, before=min(batch_dates) - (self.lookback_days + 1) * _DAY)
