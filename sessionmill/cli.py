@@ -15,10 +15,12 @@ from sessionmill.plans.daily import backfill, load_day
 from sessionmill.plans.gold import load_gold, rebuild_gold
 from sessionmill.plans.maintenance import compact, remove_outdated_ids, remove_repeats
 from sessionmill.plans.parameters import parse_date
+from sessionmill.plans.removal import erase_users, expire_bronze, roll_back_load
 from sessionmill.plans.session_table import SessionTable
 from sessionmill.plans.silver import load_silver
-from sessionmill.reports.gold import look_up_session, profile_gold
-from sessionmill.reports.layers import per_layer, profile
+from sessionmill.reports.gold import look_up_session
+from sessionmill.reports.layers import per_layer
+from sessionmill.reports.warehouse_audit import CHECKS
 from sessionmill.sources.landing import LandingFolder
 from sessionmill.sources.warehouse import Warehouse
 from sessionmill.spark import get_session
@@ -52,6 +54,10 @@ _OPTIONS = {
     "actions": {"nargs": "+", "default": USER_ACTIONS, "help": "event types caused by users"},
     "gap_seconds": {"type": int, "default": GAP_SECONDS, "help": "longest pause in a session"},
     "mode": {"choices": ["replace", "append"], "default": "replace", "help": "for outdated ids"},
+    "load_date": {**_DATE, "required": True, "help": "load to withdraw"},
+    "keep_days": {"type": int, "required": True, "help": "days of loads to keep before the latest"},
+    "users": {"required": True, "help": "Parquet table with the user_id values to erase"},
+    "checks": {"nargs": "+", "choices": [*CHECKS], "default": ["profile", "session-ids"]},
     "layer": {"choices": ["bronze", "silver", "gold"], "required": True},
     "job": {"choices": [*_LAYER_STREAMS, *_LIVE_TABLES], "required": True},
     "checkpoint": {"required": True, "help": "folder in which this stream keeps its progress"},
@@ -95,13 +101,16 @@ def _sessions(warehouse, run_date, gap_seconds):
     SessionTable(warehouse, gap_seconds).catch_up(warehouse.silver.read(), run_date)
 
 
-def _stream(job, landing, warehouse, checkpoint, interval):
-    """Run a streaming job with the default rules."""
+def _stream(job, landing, warehouse, checkpoint, interval, lookback_days, actions, gap_seconds):
+    """Run a streaming job, with those of the rules that apply to it."""
     source = {"silver": warehouse.bronze, "gold": warehouse.silver}.get(job, landing).read_stream()
+    maker = (_LAYER_STREAMS | _LIVE_TABLES)[job]
+    given = {"lookback_days": lookback_days, "actions": actions, "gap_seconds": gap_seconds}
+    rules = {name: given[name] for name in inspect.signature(maker).parameters if name in given}
     if job in _LAYER_STREAMS:
-        query = _LAYER_STREAMS[job](source, warehouse, checkpoint, interval=interval)
+        query = maker(source, warehouse, checkpoint, interval=interval, **rules)
     else:
-        query = _LIVE_TABLES[job](warehouse).start(source, checkpoint, interval)
+        query = maker(warehouse, **rules).start(source, checkpoint, interval)
     query.awaitTermination()
 
 
@@ -120,10 +129,22 @@ def _compact(warehouse, layer):
     compact(warehouse.layers[layer])
 
 
-def _audit(warehouse):
-    """Show each layer's rows and distinct events, and gold's sessions."""
-    per_layer(warehouse.layers, lambda table: profile(table.read())).show()
-    profile_gold(warehouse.gold.read()).show()
+def _expire(warehouse, keep_days, lookback_days, actions):
+    """Remove the old bronze rows that silver has and no coming batch can repeat."""
+    rules = {"keep_days": keep_days, "lookback_days": lookback_days, "actions": actions}
+    expire_bronze(warehouse, **rules).orderBy("ingest_date", ascending=False).show()
+
+
+def _erase(warehouse, users):
+    """Remove all rows of the listed users from every table."""
+    reports = erase_users(warehouse, warehouse.spark.read.parquet(users))
+    per_layer(reports, lambda report: report.where("n_users_erased > 0")).show()
+
+
+def _audit(warehouse, checks, output):
+    """Audit the stored tables without changing them."""
+    for check in checks:
+        _hand_over(CHECKS[check](warehouse), output and f"{output}/{check}")
 
 
 def _lookup(warehouse, session_uid, output):
@@ -159,6 +180,9 @@ _COMMANDS = {
     "dedup": _dedup,
     "relabel": _relabel,
     "compact": _compact,
+    "expire": _expire,
+    "erase": _erase,
+    "rollback": roll_back_load,
     "audit": _audit,
     "lookup": _lookup,
     "query": _query,

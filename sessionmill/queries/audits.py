@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionmill.reports import gold, layers
+from sessionmill.reports import gold, layers, warehouse_audit
 from sessionmill.reports.append_history import AppendHistory
+from sessionmill.sources.sandbox import Sandbox
 from sessionmill.sources.snapshot import Snapshot
 
 
@@ -56,3 +57,8 @@ def session_lookup(spark: SparkSession, data_dir: str, session_uid: str | None =
     if session_uid is None:
         session_uid = gold.most_fragmented_session(gold.session_loads(silver))
     return gold.trace_session(silver, session_uid)
+
+
+def stored_warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each written layer's size, repeats and dates, and gold's stored ids and outdated rows."""
+    return warehouse_audit.summary(Sandbox(spark).restore(Snapshot(spark, data_dir)))

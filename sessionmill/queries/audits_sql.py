@@ -104,3 +104,24 @@ WHERE session_uid = (
     ORDER BY count(DISTINCT ingest_date) DESC, session_uid LIMIT 1
 )
 """
+
+STORED_WAREHOUSE_AUDIT = f"""
+WITH keys AS (
+    SELECT 'bronze' AS layer, event_ts, count(*) AS n FROM bronze_events GROUP BY {KEY}
+    UNION ALL SELECT 'silver', event_ts, count(*) FROM silver_actions GROUP BY {KEY}
+    UNION ALL SELECT 'gold', event_ts, count(*) FROM gold_actions GROUP BY {KEY}
+), sizes AS (
+    SELECT layer, coalesce(sum(n), 0)::BIGINT AS n_rows, count(n) AS n_keys,
+           count(*) FILTER (n > 1) AS n_repeated_keys, count(DISTINCT event_ts::DATE) AS n_dates
+    FROM (VALUES ('bronze'), ('silver'), ('gold')) layers(layer) LEFT JOIN keys USING (layer)
+    GROUP BY layer
+), held AS (SELECT {KEY}, session_uid AS stored_uid, ingest_date FROM gold_actions),
+batches AS (SELECT count(DISTINCT ingest_date) AS n FROM held GROUP BY stored_uid),
+ids AS (SELECT count(DISTINCT stored_uid) AS n FROM held GROUP BY {KEY})
+FROM sizes LEFT JOIN (
+    SELECT 'gold' AS layer, (SELECT count(*) FROM batches) AS n_session_ids,
+           (SELECT count(*) FROM batches WHERE n > 1) AS n_multi_batch_ids,
+           (SELECT count(*) FROM ids WHERE n > 1) AS n_multi_id_keys,
+           (SELECT count(*) FROM {labelled("held")} WHERE stored_uid <> session_uid) AS n_stale_rows
+) USING (layer)
+"""

@@ -103,6 +103,13 @@ def gold_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def gold_set_aside(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver actions that gold sets aside for a null key part, with their earliest lineage."""
+    warehouse = Sandbox(spark).warehouse
+    load_gold(Snapshot(spark, data_dir).silver, warehouse)
+    return warehouse.set_aside.read()
+
+
 def gold_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold built anew from bronze, with the configured user actions and a half-hour gap."""
     snapshot, warehouse = Snapshot(spark, data_dir), Sandbox(spark).warehouse

@@ -147,3 +147,8 @@ SELECT batch_date, min(event_ts)::DATE AS start_date, max(event_ts)::DATE AS end
        count(*) AS n_missing
 FROM due WHERE NOT EXISTS (FROM loaded WHERE {same_key("loaded", "due")}) GROUP BY batch_date
 """
+
+GOLD_SET_ASIDE = f"""
+SELECT {KEY}, event_date, source_file, ingest_ts, ingest_date
+FROM {SILVER} WHERE NOT ({COMPLETE}) QUALIFY {EARLIEST_COPY}
+"""

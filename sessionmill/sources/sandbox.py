@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sessionmill.operators.dates import first_date
 from sessionmill.sources.landing import LandingFolder
 from sessionmill.sources.shared import scratch_folder
+from sessionmill.sources.snapshot import Snapshot
 from sessionmill.sources.tables import Table
 from sessionmill.sources.warehouse import Warehouse
 
@@ -24,6 +25,13 @@ class Sandbox:
         self._outbox = self.root / "outbox"
         self.landing.folder.create()
 
+    def restore(self, snapshot: Snapshot) -> Warehouse:
+        """Fill the warehouse with a snapshot's bronze, silver and gold."""
+        self.warehouse.bronze.copy_in(snapshot.bronze)
+        self.warehouse.silver.copy_in(snapshot.silver)
+        self.warehouse.gold.copy_in(snapshot.gold)
+        return self.warehouse
+
     def prepare_batches(self, deliveries: DataFrame) -> list[dt.date]:
         """Write one batch per ``batch_date``, without delivering it yet, and return the dates."""
         outbox = Table(self._outbox, deliveries.schema, "batch_date")

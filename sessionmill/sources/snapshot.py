@@ -17,8 +17,8 @@ _EVENT_TYPES = "event_id string, is_user_action boolean"
 class Snapshot:
     """The tables in ``folder``, each named ``<table>.parquet``.
 
-    Jobs find an event by its date, so ``bronze`` and ``silver`` derive ``event_date`` from the
-    time again instead of trusting the export. ``table`` gives the rows exactly as they are.
+    Jobs find an event by its date, so the three layers derive ``event_date`` from the time again
+    instead of trusting the export. ``table`` gives the rows exactly as they are.
     """
 
     spark: SparkSession
@@ -37,6 +37,10 @@ class Snapshot:
     def silver(self) -> DataFrame:
         return with_event_date(self.table("silver_actions", schemas.SILVER))
 
+    @property
+    def gold(self) -> DataFrame:
+        return with_event_date(self.table("gold_actions", schemas.GOLD))
+
     @property
     def layers(self) -> dict[str, DataFrame]:
         return {"landing": self.deliveries, "bronze": self.bronze, "silver": self.silver}
