@@ -1,8 +1,10 @@
 import os
+from contextlib import contextmanager
 
 import pytest
 
 from sessionmill import LandingFolder, Warehouse
+from sessionmill.sources.tables import Table
 from sessionmill.spark import get_session
 from tests.odd_snapshot import write_odd_snapshot
 
@@ -36,14 +38,41 @@ def with_settings(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def stop_after_one_row(monkeypatch):
+    """Within this context, a write to the given table publishes its earliest row and is killed."""
+
+    @contextmanager
+    def stopping(table):
+        write = Table._write
+
+        def write_one_row(target, rows, *args, **options):
+            if target is not table:
+                return write(target, rows, *args, **options)
+            write(target, rows.orderBy("event_ts").limit(1), *args, **options)
+            raise InterruptedError("made-up failure")
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Table, "_write", write_one_row)
+            yield
+
+    return stopping
+
+
+def snapshot_dir(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return snapshot_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return snapshot_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")

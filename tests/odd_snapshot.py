@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from sessionmill import schemas
-from tests.support import Event, arrow_table, stored_row
+from tests.support import Event, arrow_table, brute_force_ids, stored_row
 
 # ("x#y", "z") and ("x", "y#z") get the same session id when they start in the same second.
 _USERS = ["f" * 64, "f" * 64 + "\n", "F" * 64, "x", "x#y", "", " x", "é", "é", "😀", "￿"]
@@ -80,6 +80,7 @@ def write_odd_snapshot(folder, seed=0, n_bursts=70):
             {"event_id": [*"abcde", ""], "is_user_action": [True, True, False, False, True, True]}
         ),
         "events": _shop_events(chance, events),
+        "gold_actions": arrow_table(_held_ids(chance, actions), to_arrow_schema(schemas.GOLD)),
     }
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
@@ -139,6 +140,18 @@ def _load(chance, row, day):
     return stored_row(row, day, source_file, chance.choice([dt.time(), dt.time(23, 58)]))
 
 
+def _held_ids(chance, actions):
+    """Gold as two insert-only runs leave it, each of which saw only some of the actions."""
+    complete = [row for row in actions if None not in row]
+    return [
+        (*stored[:5], uid, *stored[5:])
+        for _ in range(2)
+        for row, uid in brute_force_ids(chance.sample(complete, len(complete) * 3 // 4))
+        for day in [_FIRST_DAY if row.user_id in ("x", "") else _arrivals(chance, row)[0]]
+        for stored in [_load(chance, row, day)]
+    ]
+
+
 def _shop_events(chance, events):
     kinds = {"a": "click", "b": "view", "c": "purchase", "d": "error", "A": "Click"}
     rows = [

@@ -68,6 +68,12 @@ def deliver(landing, day, events):
     pq.write_table(table, landing.batch(january(day)).path)
 
 
+def deliver_drifted(landing, day, events, column="event_ts"):
+    """Write a batch that has another name for one of the columns."""
+    table = arrow_table(events, to_arrow_schema(schemas.LANDING))
+    pq.write_table(table.rename_columns({column: "timestamp"}), landing.batch(january(day)).path)
+
+
 def second_of(time):
     return (time - EPOCH) // dt.timedelta(seconds=1)
 

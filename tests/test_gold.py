@@ -5,10 +5,12 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from sessionmill import load_gold, rebuild_gold
 from sessionmill.plans.maintenance import remove_outdated_ids
+from sessionmill.plans.settings import SettingsMismatchError
 from sessionmill.reports.append_history import AppendHistory
 from sessionmill.reports.gold import look_up_session, profile_gold, stale_rows
 from sessionmill.sources.tables import Table
@@ -121,6 +123,35 @@ def test_rebuild_leaves_no_earlier_row(spark, warehouse):
     assert starts_of(warehouse.gold.read()) == [(100, 100), (1900, 100), (3701, 3701)]
 
 
+def test_rebuild_that_fails_in_its_write_stage_leaves_the_old_gold(spark, warehouse, monkeypatch):
+    rows = loaded_frame(spark, [event(0), event(1000)])
+    load_gold(rows, warehouse)
+    write = Table._write
+
+    def fail_in_the_writing_tasks(table, new_rows, sizes, mode, **_):
+        failing = new_rows.withColumn("event_id", F.raise_error("made-up failure"))
+        write(table, failing, sizes, mode, shuffle=False)
+
+    with monkeypatch.context() as patch, pytest.raises(SparkRuntimeException, match="made-up"):
+        patch.setattr(Table, "_write", fail_in_the_writing_tasks)
+        rebuild_gold(rows, warehouse, gap_seconds=1800)
+    load_gold(loaded_frame(spark, [event(1)]), warehouse)
+    assert starts_of(warehouse.gold.read()) == [(0, 0), (1, 0), (1000, 1000)]
+
+
+def test_gold_refuses_loads_with_other_settings(spark, warehouse):
+    rebuild_gold(loaded_frame(spark, [event(0), event(1000)]), warehouse, gap_seconds=1800)
+    late = loaded_frame(spark, [event(2000)])
+    with pytest.raises(SettingsMismatchError, match="gap_seconds=1800"):
+        load_gold(late, warehouse)
+    load_gold(late, warehouse, gap_seconds=1800, mode="append")
+    with pytest.raises(SettingsMismatchError, match="mode='append'"):
+        load_gold(late, warehouse, gap_seconds=1800)
+    remove_outdated_ids(warehouse.gold, 1800)
+    load_gold(late, warehouse, gap_seconds=1800)
+    assert starts_of(warehouse.gold.read()) == [(0, 0), (1000, 0), (2000, 0)]
+
+
 def test_unknown_mode_is_refused(spark, warehouse):
     with pytest.raises(ValueError, match="mode"):
         load_gold(loaded_frame(spark, []), warehouse, mode="upsert")

@@ -4,8 +4,8 @@ import datetime as dt
 from collections import Counter
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from sessionmill import LandingFolder, Warehouse, backfill, load_bronze, load_day, load_silver
@@ -13,7 +13,17 @@ from sessionmill.plans.parameters import RunWindow, parse_date
 from sessionmill.plans.schedule import apply_runs
 from sessionmill.sources.landing import MissingBatchError
 from sessionmill.sources.tables import Table
-from tests.support import DAY, MIDNIGHT, data_files, deliver, event, january, starts_of
+from tests.support import (
+    DAY,
+    MIDNIGHT,
+    data_files,
+    deliver,
+    deliver_drifted,
+    event,
+    january,
+    loaded_frame,
+    starts_of,
+)
 
 BATCHES = {
     1: [event(0), event(0), event(500), event(9, "d"), event(7, product=None), event(DAY)],
@@ -148,15 +158,62 @@ def test_folder_load_keeps_copies_from_all_files_and_silver_one(spark, tmp_path,
 
 
 def test_batches_with_another_name_for_the_time(spark, landing, warehouse):
-    deliver(landing, 1, [event(0)])
-    path = landing.batch(january(1)).path
-    pq.write_table(pq.read_table(path).rename_columns({"event_ts": "timestamp"}), path)
-    with pytest.raises(ValueError, match="event_ts"):
+    deliver_drifted(landing, 1, [event(0)])
+    with pytest.raises(SparkRuntimeException, match="01-01.parquet lacks the column event_ts"):
         load_day(landing, warehouse, january(1))
     load_day(LandingFolder(spark, landing.folder.path, "timestamp"), warehouse, january(1))
     assert starts_of(warehouse.gold.read()) == [(0, 0)]
 
 
+@pytest.mark.parametrize(("bad_day", "column"), [(1, "event_ts"), (2, "event_ts"), (2, "user_id")])
+def test_any_batch_without_a_column_fails_the_load(spark, landing, warehouse, bad_day, column):
+    for day in (1, 2, 3):
+        deliver(landing, day, [event(day)])
+    deliver_drifted(landing, bad_day, [event(0)], column)
+    schema = "run_id long, run_date date, start_date string, end_date string, as_of string"
+    runs = spark.createDataFrame([(day, january(day), "", "", "") for day in (1, 2, 3)], schema)
+
+    for load in (backfill, load_bronze, lambda *places: apply_runs(runs, *places)):
+        with pytest.raises(SparkRuntimeException, match=f"0{bad_day}.parquet lacks .* {column}"):
+            load(landing, warehouse)
+    Path(landing.batch(january(bad_day)).path).rename(f"{landing.folder.path}/resent.pq")
+    with pytest.raises(SparkRuntimeException, match="resent.pq lacks"):
+        load_bronze(landing, warehouse)
+    assert all_files(warehouse) == [set()] * 4
+
+
+@pytest.mark.parametrize("as_of", [january(2), None], ids=["batch", "folder"])
+def test_restart_adds_the_copies_that_half_a_commit_left_out(
+    landing, warehouse, stop_after_one_row, as_of
+):
+    deliver(landing, 1, [event(9)])
+    load_bronze(landing, warehouse, as_of=january(1))
+    deliver(landing, 2, [event(0)] * 4 + [event(9)])
+    deliver(landing, 3, [event(0), event(1)])
+    with stop_after_one_row(warehouse.bronze), pytest.raises(InterruptedError):
+        load_bronze(landing, warehouse, as_of=as_of)
+    assert warehouse.bronze.read().count() == 2
+
+    load_bronze(landing, warehouse, as_of=january(3))
+    for _ in range(2):
+        load_bronze(landing, warehouse, as_of=as_of)
+    stored = Counter(row[:4] for row in warehouse.bronze.read().collect())
+    assert stored == {event(0): 4 if as_of else 5, event(1): 1, event(9): 1}
+
+
+def test_a_load_lists_only_the_loads_that_hold_its_dates(spark, landing, warehouse):
+    bronze = warehouse.bronze
+    adopted = Table(bronze.folder, bronze.schema, "ingest_date")
+    adopted.append(loaded_frame(spark, [event(19 * DAY), event(None)], day=1))
+    for day in (2, 3, 20):
+        deliver(landing, day, [event((day - 1) * DAY), event((day - 1) * DAY, "b")])
+        load_bronze(landing, warehouse, as_of=january(day))
+
+    assert [row.event_id for row in bronze.read([january(20)]).collect()] == ["b"]
+    listed = {Path(uri).parent.name for uri in bronze.read_event_dates([january(20)]).inputFiles()}
+    assert listed == {"ingest_date=2024-01-01", "ingest_date=2024-01-20"}
+
+
 def test_run_list_equals_its_runs_one_by_one(spark, delivered, warehouse, tmp_path):
     requests = [
         (1, january(2), "2024-01-02", None, None),

@@ -6,14 +6,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from sessionmill.models import next_action
 from sessionmill.models.automation import score_accounts
 from sessionmill.operators.dedup import first_deliveries
-from sessionmill.operators.events import in_date_range, with_event_date, with_load_time
+from sessionmill.operators.events import in_date_range, on_dates, with_event_date, with_load_time
 from sessionmill.plans.gold import gold_rows
 from sessionmill.queries.sessions import sessionize_actions
 from sessionmill.reports import deliveries, late_data, layers, paths, sessions, usage, users
 from sessionmill.reports.append_history import AppendHistory
-from sessionmill.reports.gold import look_up_session
+from sessionmill.reports.gold import look_up_session, trace_session
+from sessionmill.sketches.estimates import pause_quantiles
 from sessionmill.sources.snapshot import Snapshot
 from tests.support import DAY, NOON_SECOND, data_files, deliver, event, january, loaded_frame
 
@@ -36,6 +38,15 @@ REPORTS = {
     "first deliveries": lambda rows: first_deliveries(rows, F.col("batch_date"), rows),
 }
 
+ORDERED_REPORTS = {
+    "boundaries": sessions.boundaries,
+    "transitions": paths.transitions,
+    "sequences": paths.top_sequences,
+    "next steps": lambda rows: next_action._steps(rows, 300),
+    "background events": sessions.attribute_background_events,
+    "pause quantiles": pause_quantiles,
+}
+
 
 @pytest.fixture
 def skewed(spark, with_settings):
@@ -105,6 +116,15 @@ def test_hot_keys_are_spread_and_work_stays_in_the_jvm(skewed, name):
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan.toString())
 
 
+@pytest.mark.parametrize("name", ORDERED_REPORTS)
+def test_a_burst_of_distinct_events_in_one_slot_is_spread(skewed, name):
+    within_250_seconds = "make_dt_interval(0, 0, 0, pmod(xxhash64(row_index), 250000000) / 1000000)"
+    slot_start = "TIMESTAMP_NTZ '1970-01-01' + make_dt_interval(0, 0, 0, 301 * 5661400)"
+    time = F.expr(f"if(row_index % 3 = 1, {slot_start} + {within_250_seconds}, event_ts)")
+    burst = skewed.withColumns({"event_ts": time, "event_id": F.expr("char(97 + row_index % 4)")})
+    assert largest_shuffle_share(final_plan(ORDERED_REPORTS[name](burst))) < 0.1
+
+
 def test_a_date_full_of_copies_is_written_by_several_tasks(spark, warehouse, tmp_path):
     n_copies, export = 2_000_000, str(tmp_path / "export")
     copies = loaded_frame(spark, [event(0)]).withColumn(
@@ -140,6 +160,24 @@ def test_date_range_reaches_a_snapshot(spark, small_dir):
     assert "LessThan(event_ts" in pushed
 
 
+def test_listed_dates_reach_a_snapshot(spark, small_dir):
+    rows = on_dates(Snapshot(spark, small_dir).silver, [january(25), january(27)])
+    [pushed] = scan_details(rows, "PushedFilters")
+    assert "GreaterThanOrEqual(event_ts" in pushed
+    assert "LessThan(event_ts" in pushed
+
+
+@pytest.mark.parametrize("user", ["u1", "x#y"])
+def test_tracing_a_session_pushes_its_user_and_product(spark, warehouse, with_settings, user):
+    with_settings({"spark.sql.maxMetadataStringLength": "1000"})
+    warehouse.silver.append(loaded_frame(spark, [event(0, user=user), event(0, user="other")]))
+    found = trace_session(warehouse.silver.read(), f"{user}#KD#{NOON_SECOND}")
+    assert [row.user_id for row in found.collect()] == [user]
+    for pushed in scan_details(found, "PushedFilters"):
+        assert re.search(r"(EqualTo|In)\(user_id", pushed)
+        assert re.search(r"(EqualTo|In)\(product_code", pushed)
+
+
 def test_tables_read_only_the_dates_in_question(spark, warehouse):
     rows = loaded_frame(spark, [event(n * DAY) for n in range(3)])
     warehouse.gold.append(gold_rows(rows))

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from sessionmill import load_day
 from sessionmill.plans.session_table import SessionTable
 from sessionmill.sources.tables import Table
 from tests.support import (
@@ -11,6 +12,7 @@ from tests.support import (
     MIDNIGHT,
     NOON_SECOND,
     brute_force_sessions,
+    deliver,
     event,
     january,
     loaded_frame,
@@ -29,6 +31,13 @@ def stored(table):
     return sorted((row.end_date, relative(row)) for row in table.sessions.read().collect())
 
 
+def assert_holds_sessions_of(table, events):
+    assert sorted(row[:5] for row in table.sessions.read().collect()) == sorted(
+        (own[0].user_id, "KD", second_of(own[0].event_ts), second_of(own[-1].event_ts), len(own))
+        for own in brute_force_sessions(events, table.gap_seconds)
+    )
+
+
 @pytest.fixture
 def silver(spark):
     first = [event(MIDNIGHT - 250), event(MIDNIGHT + 250), event(MIDNIGHT + 250)]
@@ -77,7 +86,40 @@ def test_updates_in_any_order_of_arrival_give_the_sessions_of_all_actions(spark,
         warehouse.silver.append(loaded_frame(spark, portion, day))
         table.catch_up(warehouse.silver.read(), january(day))
 
-    assert sorted(row[:5] for row in table.sessions.read().collect()) == sorted(
-        (own[0].user_id, "KD", second_of(own[0].event_ts), second_of(own[-1].event_ts), len(own))
-        for own in brute_force_sessions(events, gap)
-    )
+    assert_holds_sessions_of(table, events)
+
+
+def test_backfills_and_wider_reruns_are_counted(landing, warehouse):
+    table, outside_lookback = SessionTable(warehouse), event(-9 * DAY)
+    batches = {
+        1: [event(0), event(MIDNIGHT - 100)],
+        2: [event(300), event(0), event(MIDNIGHT + 200), outside_lookback],
+        3: [event(600), event(MIDNIGHT + 501)],
+        4: [event(3 * DAY)],
+    }
+    for day in (1, 3, 2, 4):
+        deliver(landing, day, batches[day])
+        load_day(landing, warehouse, january(day))
+        table.catch_up(warehouse.silver.read(), january(day))
+    everything = [row for events in batches.values() for row in events]
+    assert_holds_sessions_of(table, set(everything) - {outside_lookback})
+
+    load_day(landing, warehouse, january(2), start_date=january(-20))
+    table.catch_up(warehouse.silver.read(), january(2))
+    assert_holds_sessions_of(table, everything)
+    assert {row.update_no for row in table.changes.read().collect()} == {1, 2, 3, 4}
+
+
+def test_a_counted_load_that_changes_is_counted_anew(spark, warehouse):
+    table = SessionTable(warehouse)
+    for times in ([100, 400, 700, 5000, 9000], [0, 100, 700, 9000, 9001]):
+        table.catch_up(loaded_frame(spark, map(event, times)), january(1))
+        assert_holds_sessions_of(table, map(event, times))
+    changes = table.changes.read().collect()
+    assert sorted((relative(row), row.change_type, row.merged_into) for row in changes) == [
+        ((0, 100, 2), "insert", None),
+        ((100, 700, 3), "delete", NOON_SECOND),
+        ((700, 700, 1), "insert", None),
+        ((5000, 5000, 1), "delete", None),
+        ((9000, 9001, 2), "update", None),
+    ]

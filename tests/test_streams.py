@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sessionmill.operators.dates import dates_in
 from sessionmill.queries import streams, streams_sql
 from sessionmill.queries.common_sql import KEY
 from sessionmill.sources.tables import Table
@@ -19,6 +20,7 @@ from tests.support import (
     assert_matches_sql,
     data_files,
     deliver,
+    deliver_drifted,
     event,
     january,
     sql_rows,
@@ -140,6 +142,7 @@ def test_batch_out_of_order_cannot_change_emitted_sessions(landing, warehouse, c
         sessions.add_batches(landing.read([january(day)]))
     assert sorted(row.n_actions for row in sessions.closed.read().collect()) == [1, 2]
     assert "1 rows came too late" in caplog.text
+    assert [row[:4] for row in sessions.too_late.read().collect()] == [event(1)]
 
 
 def test_late_action_corrects_the_windows_of_the_day_before(
@@ -165,3 +168,52 @@ def test_monitor_counts_a_repeated_micro_batch_once(landing, warehouse, tmp_path
         lambda: monitor.start(landing.read_stream(), str(tmp_path / "checkpoint")), monitor.counts
     )
     assert monitor.counts.read().collect() == [(january(7), "KD", 1, 2, 1, 1, 1)]
+
+
+@pytest.mark.parametrize("live_table", [None, ClosedSessions, UsageWindows, DeliveryMonitor])
+def test_a_drifted_batch_stops_a_stream_that_began_before_it(
+    landing, warehouse, tmp_path, live_table
+):
+    stream, checkpoint = landing.read_stream(), str(tmp_path / "checkpoint")
+    deliver_drifted(landing, 1, [event(0)])
+    deliver(landing, 2, [event(1)])
+    with pytest.raises(StreamingQueryException, match="01-01.parquet lacks the column event_ts"):
+        if live_table:
+            live_table(warehouse).start(stream, checkpoint).awaitTermination()
+        else:
+            stream_bronze(stream, warehouse, checkpoint).awaitTermination()
+    assert not list((tmp_path / "warehouse").rglob("*.parquet"))
+
+
+def test_stream_adds_the_copies_that_half_a_commit_left_out(
+    landing, warehouse, tmp_path, stop_after_one_row
+):
+    def run():
+        stream_bronze(landing.read_stream(), warehouse, str(tmp_path / "state")).awaitTermination()
+
+    deliver(landing, 1, [event(0)] * 4)
+    deliver(landing, 2, [event(0), event(1)])
+    with stop_after_one_row(warehouse.bronze), pytest.raises(StreamingQueryException):
+        run()
+    run()
+    stored = Counter((row[:4], row.ingest_date.day) for row in warehouse.bronze.read().collect())
+    assert stored == {(event(0), 1): 4, (event(1), 2): 1}
+
+
+def test_state_holds_only_recent_dates_and_every_micro_batch_can_be_repeated(landing, warehouse):
+    sessions = ClosedSessions(warehouse, lookback_days=1)
+    windows = UsageWindows(warehouse, lookback_days=1)
+    for day in range(1, 7):
+        midnight = MIDNIGHT + (day - 2) * DAY
+        deliver(landing, day, [event(midnight - 1), event(midnight + 1)])
+        for _ in range(2 if day > 4 else 1):
+            sessions.add_batches(landing.read([january(day)]))
+            windows.add_deliveries(landing.read([january(day)]))
+
+    assert dates_in(sessions.received.read()) == {january(5), january(6)}
+    assert dates_in(sessions.still_open.read(), "settled_through") == {january(4), january(5)}
+    assert [row.n_actions for row in sessions.closed.read().collect()] == [2] * 5
+    assert dates_in(windows.counted.read()) == {january(4), january(5), january(6)}
+    assert Counter(row.n_actions for row in windows.figures.read().collect()) == {1: 12, 2: 18}
+    with pytest.raises(ValueError, match="expired"):
+        windows.add_deliveries(landing.read([january(2)]))

@@ -125,6 +125,20 @@ def test_compaction_keeps_every_row_and_splits_large_dates(spark, warehouse):
     assert compact(silver, target) == set()
 
 
+def test_compaction_merges_tiny_files_beside_full_ones(spark, warehouse):
+    silver = warehouse.silver
+    for day, size in enumerate([3000] * 4 + [1] * 5, start=1):
+        events = [event(n, user=f"user {day} {n}") for n in range(size)]
+        silver.append(loaded_frame(spark, events, day))
+    before = Counter(silver.read().collect())
+    target = silver.files().agg(F.max("n_bytes")).first()[0]
+
+    assert compact(silver, target) == {january(1)}
+    assert Counter(silver.read().collect()) == before
+    assert all(row.n_bytes > target / 2 for row in silver.files().collect())
+    assert compact(silver, target) == set()
+
+
 def test_compaction_report(spark, odd_dir):
     report = silver_compaction(spark, odd_dir).collect()
     expected = sql_rows(
