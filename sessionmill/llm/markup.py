@@ -65,7 +65,7 @@ def read_page(html: str) -> Page:
     Time is linear in the page's length, however broken or deeply nested the markup is.
     """
     title, blocks, links = "", [], []
-    stack, n_open = [("", UNMARKED)], defaultdict(int)
+    stack, n_open, article_depth = [("", UNMARKED)], defaultdict(int), 0
     pending, pending_zone, linked_chars = [], FURNITURE, 0
 
     def end_block():
@@ -78,10 +78,13 @@ def read_page(html: str) -> Page:
         pending_zone, linked_chars = FURNITURE, 0
 
     def close(name):
+        nonlocal article_depth
         closed = None
         while closed != name:
             closed, _ = stack.pop()
             n_open[closed] -= 1
+        if len(stack) <= article_depth:
+            article_depth = 0
 
     parts = iter([*_TAG.split(html), None, None, None, None])
     for text, raw_name, raw_text, tag, attributes in zip(parts, parts, parts, parts, parts):
@@ -110,6 +113,12 @@ def read_page(html: str) -> Page:
                 links.append(attributes)
             if n_open[name] and (name == "a" or stack[-1][0] == name and name in _ENDED_BY_SIBLING):
                 close(name)
+            if name == "article" and _zone_within(UNMARKED, name, attributes) == ARTICLE:
+                article_depth = len(stack)
+            elif name == "h1" and article_depth:
+                # An article with the page's headline is no furniture, whatever wraps it.
+                stack[article_depth:] = [(inner, ARTICLE) for inner, _ in stack[article_depth:]]
+                article_depth = 0
             stack.append((name, _zone_within(stack[-1][1], name, attributes)))
             n_open[name] += 1
     end_block()

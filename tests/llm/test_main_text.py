@@ -103,6 +103,12 @@ def test_markup_removes_what_a_single_page_cannot_show(spark):
     ]
 
 
+def test_an_article_with_the_headline_survives_a_wrapper_that_looks_like_furniture(spark):
+    source = """<form><div class="sidebar-left"><article><h2>Teaser</h2></article><h1>Site</h1>
+        <article><header><h1>Headline</h1></header><p>Story</p><aside>More</aside></article>Legal"""
+    assert texts_of(spark, [(None, source)]) == ["Headline\nStory"]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     pages = [(f"http://{n}.example/", t and html.escape(t)) for n, t in enumerate(ODD_TEXTS)] * 2
     table = page_table(spark, [*pages, ("no host", None)])
