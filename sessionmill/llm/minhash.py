@@ -25,18 +25,21 @@ class Similarity:
     """When two texts are linked, and how small a chance of missing a link is tolerated.
 
     Texts are compared as sets of ``shingle_words`` successive words in lower case. A text with
-    fewer words, or none, is a single shingle.
+    fewer words, or none, is a single shingle. A pair at the threshold fails to become a candidate
+    with a chance of at most ``band_miss_chance``, and a candidate is dropped unverified once its
+    posterior probability of reaching the threshold is below ``tolerance``.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    tolerance: float = 5e-6
+    tolerance: float = 1e-8
+    band_miss_chance: float = 5e-6
 
     def __post_init__(self):
         if not (0 < self.threshold <= 1 and 0 < self.tolerance < 1 and self.shingle_words > 0):
             raise ValueError(f"Out of range: {self}")
-        if self._miss_chance(1) > self.tolerance:
-            raise ValueError(f"{N_BANDS} bands cannot meet the tolerance of {self}")
+        if self._miss_chance(1) > self.band_miss_chance:
+            raise ValueError(f"{N_BANDS} bands would miss too many pairs for {self}")
 
     def _miss_chance(self, band_values: int) -> float:
         return (1 - self.threshold**band_values) ** N_BANDS
@@ -44,7 +47,7 @@ class Similarity:
     @cached_property
     def band_values(self) -> int:
         """The longest bands of which two texts at the threshold all but surely share one."""
-        return max(n for n in range(1, 17) if self._miss_chance(n) <= self.tolerance)
+        return max(n for n in range(1, 17) if self._miss_chance(n) <= self.band_miss_chance)
 
     @cached_property
     def _permutations(self) -> np.ndarray:

@@ -72,7 +72,7 @@ def test_other_thresholds_and_shingle_lengths(spark):
     texts = [edited(prose(seed % 5), chance.randint(0, 15), chance) for seed in range(60)]
     joined = jaccard_join(documents(spark, texts), Similarity(0.6, 3))
     assert result_of(joined) == brute_force(texts, 0.6, 3)
-    with pytest.raises(ValueError, match="tolerance"):
+    with pytest.raises(ValueError, match="miss too many"):
         Similarity(0.1)
 
 
