@@ -9,7 +9,8 @@ from sessionmill.defaults import GAP_SECONDS
 from sessionmill.functions.keys import is_complete
 from sessionmill.functions.times import HOUR_SECONDS, time_of_second
 from sessionmill.operators.sequences import active_seconds, pauses
-from sessionmill.operators.sessions import session_bounds
+from sessionmill.operators.sessions import sessions_of
+from sessionmill.sources.shared import materialize
 
 # For each signal, the value that alone makes an account as likely automated as not.
 HUMAN_LIMITS = {
@@ -52,7 +53,7 @@ def score_accounts(silver: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFra
 
 def _session_signals(rows: DataFrame, gap_seconds: int) -> DataFrame:
     longest = (F.max("length_seconds") / HOUR_SECONDS).alias("longest_session_hours")
-    sessions = session_bounds(rows, gap_seconds)
+    sessions = sessions_of(rows, gap_seconds)
     return sessions.groupBy("user_id").agg(F.count("*").alias("n_sessions"), longest)
 
 
