@@ -18,7 +18,7 @@ from sessionmill.schemas import DATED_EVENT_COLUMNS, SESSION_COLUMNS, SESSION_NA
 from sessionmill.sources.shared import materialize
 from sessionmill.sources.warehouse import Warehouse
 from sessionmill.streaming.runner import start_stream
-from sessionmill.streaming.state import expire_state, survey_deliveries
+from sessionmill.streaming.state import expire_state, tally_deliveries
 
 _log = logging.getLogger(__name__)
 
@@ -65,7 +65,7 @@ class ClosedSessions:
         """
         rules = {"lookback_days": self.lookback_days, "gap_seconds": self.gap_seconds}
         require_settings(self.closed, actions=sorted(self.actions), **rules)
-        batch_dates, sizes = survey_deliveries(deliveries, self.actions, self.lookback_days)
+        batch_dates, sizes = tally_deliveries(deliveries, self.actions, self.lookback_days)
         if not batch_dates:
             return
         day = max(batch_dates) - dt.timedelta(days=self.lookback_days)

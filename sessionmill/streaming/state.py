@@ -15,7 +15,7 @@ from sessionmill.sources.tables import Table
 _KEPT_FROM = "kept_from"
 
 
-def survey_deliveries(
+def tally_deliveries(
     deliveries: DataFrame, actions: Collection[str], lookback_days: int
 ) -> tuple[set[dt.date], PerDate]:
     """In one pass: the dates of the batches, and their accepted actions per event date."""

@@ -15,7 +15,7 @@ from sessionmill.reports.usage import sliding_usage
 from sessionmill.schemas import DATED_EVENT_COLUMNS
 from sessionmill.sources.warehouse import Warehouse
 from sessionmill.streaming.runner import start_stream
-from sessionmill.streaming.state import expire_state, first_kept_date, survey_deliveries
+from sessionmill.streaming.state import expire_state, first_kept_date, tally_deliveries
 
 _COLUMNS = (
     "product_code string, window_start timestamp_ntz, n_actions bigint, n_users bigint, "
@@ -57,7 +57,7 @@ class UsageWindows:
         """
         rules = {"actions": sorted(self.actions), "lookback_days": self.lookback_days}
         require_settings(self.figures, **rules)
-        batch_dates, sizes = survey_deliveries(deliveries, **rules)
+        batch_dates, sizes = tally_deliveries(deliveries, **rules)
         if not sizes:
             return
         if min(sizes) <= (kept_from := first_kept_date(self.counted)):
