@@ -16,6 +16,7 @@ from sessionmill.operators.events import (
     with_event_date,
     with_load_time,
 )
+from sessionmill.operators.layout import PerDate
 from sessionmill.plans.parameters import DateArgument, parse_date
 from sessionmill.sources.landing import LandingFolder
 from sessionmill.sources.warehouse import Warehouse
@@ -48,28 +49,34 @@ def load_bronze(
 
 def load_batches(
     deliveries: DataFrame, warehouse: Warehouse, lookback_days: int = LOOKBACK_DAYS
-) -> None:
-    """Load many whole batches in one pass, with the result of loading them day by day."""
+) -> PerDate:
+    """Load many whole batches in one pass, with the result of loading them day by day.
+
+    Returns the accepted rows per event date, whether new or not.
+    """
     batch_date = F.col("batch_date")
     rows = with_load_time(deliveries.where(is_accepted(lookback_days)), batch_date)
-    insert_loads(with_event_date(rows), warehouse, load_order=batch_date)
+    return insert_loads(with_event_date(rows), warehouse, load_order=batch_date)
 
 
-def insert_loads(rows: DataFrame, warehouse: Warehouse, load_order: Column) -> None:
+def insert_loads(rows: DataFrame, warehouse: Warehouse, load_order: Column) -> PerDate:
     """Append each new key's rows from the first load, by ``load_order``, that has the key.
 
     A write that is killed while it publishes its files may leave only some copies of a key. So
     loads are noted as unfinished until their write has ended, and a rerun of such a load does not
     take its own rows for earlier deliveries, but adds the copies that are missing.
+
+    Returns the offered rows per event date.
     """
     bronze = warehouse.create().bronze
     load_time = F.unix_micros("ingest_ts")
     counts = rows.groupBy(load_time.alias("time"), "ingest_date", "event_date").count().collect()
     if not counts:
-        return
-    sizes = Counter()
+        return {}
+    sizes, per_event_date = Counter(), Counter()
     for row in counts:
         sizes[row.ingest_date] += row["count"]
+        per_event_date[row.event_date] += row["count"]
 
     note = bronze.note(_UNFINISHED)
     unfinished = set(map(tuple, note.read([])))
@@ -87,6 +94,7 @@ def insert_loads(rows: DataFrame, warehouse: Warehouse, load_order: Column) -> N
     # The rows of a single load share their partition, so there is nothing to gather.
     bronze.append(due, sizes, shuffle=len(sizes) > 1, date_pairs=date_pairs)
     note.write(sorted(unfinished - offered))
+    return per_event_date
 
 
 def _folder_load_time(warehouse: Warehouse) -> int:

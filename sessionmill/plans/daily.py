@@ -60,6 +60,8 @@ def backfill(
     in_lookback = F.datediff("ingest_date", "event_date").between(0, lookback_days)
 
     warehouse.create()
-    load_batches(landing.read(days), warehouse, lookback_days)
-    load_silver(warehouse.bronze.read(days).where(in_lookback), warehouse, actions=actions)
-    load_gold(warehouse.silver.read(event_dates), warehouse, gap_seconds=gap_seconds)
+    accepted = load_batches(landing.read(days), warehouse, lookback_days)
+    sizes = {day: accepted.get(day, 0) for day in event_dates}
+    bronze = warehouse.bronze.read(days).where(in_lookback)
+    load_silver(bronze, warehouse, actions=actions, sizes=sizes)
+    load_gold(warehouse.silver.read(event_dates), warehouse, gap_seconds=gap_seconds, sizes=sizes)

@@ -34,6 +34,7 @@ def load_gold(
     *,
     mode: GoldMode = "replace",
     gap_seconds: int = GAP_SECONDS,
+    sizes: PerDate | None = None,
 ) -> None:
     """Bring the ``silver`` actions of a date range into gold.
 
@@ -46,7 +47,8 @@ def load_gold(
       action and id are inserted, so an action stays under every id that it ever had.
 
     Gold remembers the mode and gap of its first load and refuses others, until ``rebuild_gold``
-    starts it over.
+    starts it over. ``sizes``, an estimate of the rows on every event date that may occur, saves a
+    pass to count them.
     """
     loaders = {"replace": _merge_actions, "append": _append_sessions}
     if mode not in loaders:
@@ -55,7 +57,7 @@ def load_gold(
     if gap_seconds < 0:
         raise ValueError(f"gap_seconds must not be negative, got {gap_seconds}")
     require_settings(warehouse.create().gold, gap_seconds=gap_seconds, mode=mode)
-    rows, sizes = _set_aside_incomplete(rows, warehouse)
+    rows, sizes = _set_aside_incomplete(rows, warehouse, sizes)
     loaders[mode](rows, sizes, warehouse.gold, gap_seconds)
 
 
@@ -88,11 +90,17 @@ def gold_rows(rows: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     return sessionize(earliest_copies(rows), gap_seconds, copies=rows)
 
 
-def _set_aside_incomplete(rows: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, PerDate]:
+def _set_aside_incomplete(
+    rows: DataFrame, warehouse: Warehouse, estimate: PerDate | None = None
+) -> tuple[DataFrame, PerDate]:
     """Store the rows with a null key part for inspection; return the others and their sizes."""
-    sizes = {True: {}, False: {}}
-    for complete, day, n_rows in rows.groupBy(is_complete(), "event_date").count().collect():
-        sizes[complete][day] = n_rows
+    if estimate:
+        dated = {day: n_rows for day, n_rows in estimate.items() if day}
+        sizes = {True: dated, False: dict.fromkeys(estimate, 0)}
+    else:
+        sizes = {True: {}, False: {}}
+        for complete, day, n_rows in rows.groupBy(is_complete(), "event_date").count().collect():
+            sizes[complete][day] = n_rows
     if sizes[False]:
         warehouse.set_aside.insert_first_copies(rows.where(~is_complete()), sizes[False])
     return rows.where(is_complete()), sizes[True]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sessionmill.defaults import USER_ACTIONS
 from sessionmill.operators.events import in_date_range, keep_actions
+from sessionmill.operators.layout import PerDate
 from sessionmill.plans.parameters import DateArgument, parse_date
 from sessionmill.sources.warehouse import Warehouse
 
@@ -19,13 +20,15 @@ def load_silver(
     as_of: DateArgument = None,
     *,
     actions: Collection[str] = USER_ACTIONS,
+    sizes: PerDate | None = None,
 ) -> None:
     """Insert the user actions among the ``bronze`` rows that silver lacks.
 
     The range selects by event date and ``as_of`` by load date; with neither, silver catches up
-    with all rows. Of several copies, the one loaded first gives the lineage.
+    with all rows. Of several copies, the one loaded first gives the lineage. ``sizes``, an
+    estimate of the rows on every event date that may occur, saves a pass to count them.
     """
     rows = in_date_range(bronze, parse_date(start_date), parse_date(end_date))
     if load_date := parse_date(as_of):
         rows = rows.where(F.col("ingest_date") == load_date)
-    warehouse.create().silver.insert_first_copies(keep_actions(rows, actions))
+    warehouse.create().silver.insert_first_copies(keep_actions(rows, actions), sizes)
