@@ -19,8 +19,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from sessionmill.llm.columns import spread, whole_text
+from sessionmill.llm.columns import each_part, spread, whole_text
 from sessionmill.llm.markup import ARTICLE, UNMARKED, Block, read_page
 from sessionmill.llm.suffix_array import repeats_across_pages
 from sessionmill.llm.words import hash_windows, hash_words
@@ -32,6 +33,7 @@ _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/:?#\s]+)"
 _BREAK = "\x00"
 # Shards with fewer pages would nominate nearly every run that they hold.
 _MIN_SHARD_PAGES = 64
+_COUNTS = pa.schema({"host": pa.string(), **dict.fromkeys(["n_pages", "run", "n"], pa.int64())})
 
 
 @dataclass(frozen=True)
@@ -101,27 +103,23 @@ def _host_repeats(pages: DataFrame, rule: RepeatRule, shard_bytes: int) -> DataF
     There are at most as many as an average page has tokens, divided by ``repeat_share``.
     """
     shards = _distinct_streams(pages, shard_bytes).groupBy("host", "shard")
-    nominated = materialize(
-        shards.applyInArrow(
-            lambda shard: _nominate(shard, rule),
-            "host string, shard int, n_pages long, runs array<long>",
-        )
+    # Both passes over the shards are part of one plan, so that they read the same shuffle.
+    nominated = shards.applyInArrow(
+        lambda shard: _nominate(shard, rule), "host string, n_shards long, run long"
     )
     candidates = (
-        nominated.select("host", F.explode("runs").alias("run"))
-        .groupBy("host")
+        nominated.groupBy("host", "n_shards")
         .agg(F.sort_array(F.collect_set("run")).alias("runs"))
-        .join(nominated.select("host", "shard"), "host")
+        .withColumn("shard", each_part(F.col("n_shards")))
     )
     counts = shards.cogroup(candidates.groupBy("host", "shard")).applyInArrow(
-        lambda shard, wanted: _count(shard, wanted, rule), "host string, run long, n long"
+        lambda shard, wanted: _count(shard, wanted, rule), from_arrow_schema(_COUNTS)
     )
     share = F.col("n") / F.col("n_pages")
     is_template = (share >= rule.template_share) & (F.col("n") >= rule.template_pages)
     return (
         counts.groupBy("host", "run")
-        .agg(F.sum("n").alias("n"))
-        .join(nominated.groupBy("host").agg(F.sum("n_pages").alias("n_pages")), "host")
+        .agg(F.sum("n").alias("n"), F.sum("n_pages").alias("n_pages"))
         .where((share >= rule.repeat_share) & (F.col("n") >= 2))
         .groupBy("host")
         .agg(
@@ -171,27 +169,27 @@ def _tokens(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _nominate(shard: pa.Table, rule: RepeatRule) -> pa.Table:
-    (key,) = shard.select(["host", "shard", "n_shards"])[:1].to_pylist()
-    at_least = 2 if key.pop("n_shards") == 1 else 1
+    at_least = 2 if shard["n_shards"][0].as_py() == 1 else 1
     min_pages = max(at_least, math.floor(rule.repeat_share * len(shard)))
     tokens, offsets = _tokens(shard)
     starts = repeats_across_pages(tokens, offsets, rule.run_tokens, min_pages)
     runs = hash_windows(tokens, rule.run_tokens)[starts].view(np.int64)
-    result = shard.select(list(key))[:1].append_column("n_pages", pa.array([len(shard)]))
-    return result.append_column("runs", pa.array([runs], pa.list_(pa.int64())))
+    host = {name: pa.repeat(shard[name][0], len(runs)) for name in ("host", "n_shards")}
+    return pa.table({**host, "run": runs})
 
 
 def _count(shard: pa.Table, candidates: pa.Table, rule: RepeatRule) -> pa.Table:
     """On how many of the shard's pages each candidate is."""
-    if not candidates:
-        return pa.schema({"host": pa.string(), "run": pa.int64(), "n": pa.int64()}).empty_table()
+    if not (shard and candidates):
+        return _COUNTS.empty_table()
     runs = candidates["runs"][0].values.to_numpy()
     tokens, offsets = _tokens(shard)
     starts, found = _find(runs, hash_windows(tokens, rule.run_tokens))
     pages = np.searchsorted(offsets, starts, side="right")
     on_page = (pages * len(runs) + found)[starts + rule.run_tokens <= offsets[pages]]
     counts = np.bincount(np.unique(on_page) % len(runs), minlength=len(runs))
-    return pa.table({"host": pa.repeat(shard["host"][0], len(runs)), "run": runs, "n": counts})
+    of_shard = (pa.repeat(value, len(runs)) for value in (shard["host"][0], len(shard)))
+    return pa.table([*of_shard, runs, counts], schema=_COUNTS)
 
 
 def _find(runs: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
