@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionmill.sources.shared import materialize
+from sessionmill.sources.shared import as_lookup, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,12 +14,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.select("node", "parent").distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("least"))
+    return as_lookup(edges.groupBy("node").agg(F.min("parent").alias("least")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from sessionmill.llm.columns import each_part, spread, whole_text
 from sessionmill.llm.components import connected_components
 from sessionmill.llm.minhash import N_BANDS, Similarity
 from sessionmill.llm.workers import ship_package
-from sessionmill.sources.shared import materialize
+from sessionmill.sources.shared import as_lookup, materialize
 
 _BLOCK_BYTES = 4 << 20
 
@@ -97,7 +97,8 @@ def _classes(rows: DataFrame, similarity: Similarity, block_texts: int) -> DataF
         )
     )
     head = F.min(F.struct(F.isnull("id").alias("is_unnamed"), "id", "digest"))
-    return members.join(members.groupBy("root").agg(head.alias("head")), "root").drop("id", "root")
+    heads = as_lookup(members.groupBy("root").agg(head.alias("head")))
+    return members.join(heads, "root").drop("id", "root")
 
 
 def _distinct_texts(rows: DataFrame, similarity: Similarity) -> DataFrame:
@@ -124,7 +125,8 @@ def _distinct_texts(rows: DataFrame, similarity: Similarity) -> DataFrame:
 def _neighbourhoods(nodes: DataFrame, block_texts: int) -> DataFrame:
     """The ``homes`` of each text that has a candidate: at most one neighbourhood per band."""
     entries = nodes.select("node", "size", F.posexplode("buckets").alias("band", "bucket"))
-    leaders = (
+    # Joined straight from its aggregation, a side would keep Spark from splitting a hot key.
+    leaders = as_lookup(
         entries.groupBy("bucket")
         .agg(F.min("node").alias("leader"), F.count("*").alias("n"))
         .where("n > 1")
@@ -137,7 +139,8 @@ def _neighbourhoods(nodes: DataFrame, block_texts: int) -> DataFrame:
     n_blocks = F.ceil(F.greatest(F.count("*") / block_texts, F.sum("size") / _BLOCK_BYTES))
     blocks = members.groupBy("leader").agg(F.least(n_blocks, F.count("*")).alias("n_blocks"))
     homes = (
-        members.join(blocks, "leader")
+        members.join(as_lookup(blocks.where("n_blocks > 1")), "leader", "left")
+        .fillna({"n_blocks": 1})
         .groupBy("node")
         .agg(F.collect_list(F.struct("leader", "bands", "n_blocks")).alias("homes"))
     )
