@@ -31,8 +31,8 @@ from sessionmill.sources.shared import as_lookup, broadcast_if_small, materializ
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/:?#\s]+)"
 # The token between blocks, so that a menu of short entries makes a long run.
 _BREAK = "\x00"
-# Shards with fewer pages would nominate nearly every run that they hold.
-_MIN_SHARD_PAGES = 64
+# A shard must be so large that a repeat is on this many of its pages, or all runs would count.
+_MIN_REPEATS_IN_SHARD = 3
 _COUNTS = pa.schema({"host": pa.string(), **dict.fromkeys(["n_pages", "run", "n"], pa.int64())})
 
 
@@ -40,14 +40,14 @@ _COUNTS = pa.schema({"host": pa.string(), **dict.fromkeys(["n_pages", "run", "n"
 class RepeatRule:
     """Which runs of ``run_tokens`` words and block breaks count as boilerplate.
 
-    On a page that does not mark its content, a run does if it is on ``repeat_share`` of the host's
-    distinct pages, and on two at least. Articles quote each other, so within marked content it must
-    be part of the host's template: on ``template_share`` of the pages and ``template_pages`` at
-    least. A block goes as a whole if such runs cover ``block_share`` of its words.
+    A run does if it is on ``repeat_share`` of the host's distinct pages, and on two at least.
+    Articles quote each other, so within what a page marks as its content, the run must be part of
+    the host's template: on ``template_share`` of the pages and ``template_pages`` at least. A block
+    goes as a whole if such runs cover ``block_share`` of its words.
     """
 
     run_tokens: int = 6
-    repeat_share: float = 0.05
+    repeat_share: float = 0.02
     template_share: float = 0.6
     template_pages: int = 6
     block_share: float = 0.6
@@ -102,7 +102,7 @@ def _host_repeats(pages: DataFrame, rule: RepeatRule, shard_bytes: int) -> DataF
 
     There are at most as many as an average page has tokens, divided by ``repeat_share``.
     """
-    shards = _distinct_streams(pages, shard_bytes).groupBy("host", "shard")
+    shards = _distinct_streams(pages, rule, shard_bytes).groupBy("host", "shard")
     # Both passes over the shards are part of one plan, so that they read the same shuffle.
     nominated = shards.applyInArrow(
         lambda shard: _nominate(shard, rule), "host string, n_shards long, run long"
@@ -129,11 +129,11 @@ def _host_repeats(pages: DataFrame, rule: RepeatRule, shard_bytes: int) -> DataF
     )
 
 
-def _distinct_streams(pages: DataFrame, shard_bytes: int) -> DataFrame:
+def _distinct_streams(pages: DataFrame, rule: RepeatRule, shard_bytes: int) -> DataFrame:
     """The compressed token ``stream`` of each distinct page, partitioned by host and shard."""
     n_distinct = F.approx_count_distinct("html")
     by_size = F.ceil(n_distinct * F.avg(F.octet_length("html")) / shard_bytes)
-    n_shards = F.least(by_size, F.floor(n_distinct / _MIN_SHARD_PAGES))
+    n_shards = F.least(by_size, F.floor(n_distinct * rule.repeat_share / _MIN_REPEATS_IN_SHARD))
     large_hosts = pages.groupBy("host").agg(n_shards.alias("n_shards")).where("n_shards > 1")
     return (
         pages.select("host", "html")
@@ -209,22 +209,32 @@ def _extract(
     for row, blocks in enumerate(pages):
         start, end = offsets[row], offsets[row + 1]
         windows = all_windows[start : max(start, end - rule.run_tokens + 1)]
-        zone = max([UNMARKED, *(block.zone for block in blocks)])
-        fits = [b.zone == zone and (zone == ARTICLE or not b.is_mostly_links) for b in blocks]
-        # A page that would lose everything is a near copy of others, and gets the milder rule.
-        strict, mild = (repeated[row], template[row]) if zone == UNMARKED else (template[row], None)
-        for runs in (strict, mild):
-            covered = _covered_blocks(blocks, windows, runs, rule)
-            kept = [b.text for b, gone, fit in zip(blocks, covered, fits) if fit and not gone]
-            if kept:
-                break
-        yield "\n".join(kept), sum(covered), len(blocks) - len(kept) - sum(covered)
+        is_repeated = _covered_blocks(blocks, windows, repeated[row], rule)
+        yield _main_text(blocks, is_repeated, _covered_blocks(blocks, windows, template[row], rule))
+
+
+def _main_text(
+    blocks: list[Block], is_repeated: list[bool], is_template: list[bool]
+) -> tuple[str, int, int]:
+    """Drop the boilerplate, then what the markup rules out; return the rest and both counts."""
+    zone = max([UNMARKED, *(block.zone for block in blocks)])
+    fits = [b.zone == zone and (zone == ARTICLE or not b.is_mostly_links) for b in blocks]
+    is_boilerplate = [
+        template if block.zone > UNMARKED else repeated
+        for block, repeated, template in zip(blocks, is_repeated, is_template)
+    ]
+    # A page that would lose everything is a near copy of others, and gets a milder rule.
+    milder = is_template if zone == UNMARKED else [False] * len(blocks)
+    for dropped in (is_boilerplate, milder):
+        if kept := [b.text for b, gone, fit in zip(blocks, dropped, fits) if fit and not gone]:
+            break
+    return "\n".join(kept), sum(dropped), len(blocks) - len(kept) - sum(dropped)
 
 
 def _covered_blocks(
-    blocks: list[Block], windows: np.ndarray, runs: pa.ListScalar | None, rule: RepeatRule
+    blocks: list[Block], windows: np.ndarray, runs: pa.ListScalar, rule: RepeatRule
 ) -> list[bool]:
-    if runs is None or not runs.is_valid or not len(runs):
+    if not runs.is_valid or not len(runs):
         return [False] * len(blocks)
     n_words = np.array([block.text.count(" ") + 1 for block in blocks], np.int64)
     breaks = offsets_of(n_words + 1)

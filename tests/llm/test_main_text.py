@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from sessionmill.llm import queries
-from sessionmill.llm.main_text import extract_main_text
+from sessionmill.llm.main_text import RepeatRule, extract_main_text
 from sessionmill.llm.markup import read_page
 from sessionmill.llm.suffix_array import repeats_across_pages, suffix_array
 from sessionmill.llm.workers import offsets_of
@@ -65,8 +65,9 @@ def test_repetition_alone_finds_the_article_in_any_number_of_shards(spark):
         expected.append("\n".join(article))
     pages.append(("https://other.example/", bare_page(notice, prose(0))))
     expected.append(f"{notice}\n{prose(0)}")
-    assert texts_of(spark, pages) == expected
-    assert texts_of(spark, pages, shard_bytes=1000) == expected
+    rule = RepeatRule(repeat_share=0.05)
+    assert texts_of(spark, pages, rule=rule) == expected
+    assert texts_of(spark, pages, rule=rule, shard_bytes=1000) == expected
 
 
 def test_copies_do_not_erase_each_other(spark):
@@ -85,6 +86,16 @@ def test_only_the_template_is_taken_out_of_a_marked_article(spark):
     assert texts_of(spark, pages) == ["\n".join(article) for article in articles]
 
 
+def test_repeats_go_first_and_the_markup_only_settles_the_rest(spark):
+    def page(n):
+        advert = prose("frequent advert" if n < 3 else -n, 12)
+        return f'<div class="ad">{advert}</div><article>{prose(f"story {n}")}</article>'
+
+    table = page_table(spark, [("http://a.example/", page(n)) for n in range(5)])
+    rows = by_id(extract_main_text(table), "page_id")
+    assert [row[-2:] for row in rows] == [(1, 0)] * 3 + [(0, 1)] * 2
+
+
 def test_markup_removes_what_a_single_page_cannot_show(spark):
     source = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style>
         <script>var a = "</p><p>code";</script></head><body class="has-sidebar menu-open">
