@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sessionmill.defaults import LOOKBACK_DAYS
 from sessionmill.functions.lateness import is_accepted
 from sessionmill.functions.times import DAY_SECONDS
+from sessionmill.operators.dates import dates_in
 from sessionmill.operators.dedup import first_deliveries
 from sessionmill.operators.events import (
     in_date_range,
@@ -39,12 +40,13 @@ def load_bronze(
     finishes. Copies within a load are all kept.
     """
     batch_date = parse_date(as_of)
+    rows = landing.read_all() if batch_date is None else landing.read([batch_date])
+    rows = with_event_date(in_date_range(rows, parse_date(start_date), parse_date(end_date)))
     if batch_date is None:
-        rows = with_clock_time(landing.read_all(), _folder_load_time(warehouse))
+        rows = with_clock_time(rows, _folder_load_time(rows, warehouse))
     else:
-        rows = with_load_time(landing.read([batch_date]), F.lit(batch_date))
-    rows = in_date_range(rows, parse_date(start_date), parse_date(end_date))
-    insert_loads(with_event_date(rows), warehouse, load_order=F.lit(0))
+        rows = with_load_time(rows, F.lit(batch_date))
+    insert_loads(rows, warehouse, load_order=F.lit(0))
 
 
 def load_batches(
@@ -97,8 +99,10 @@ def insert_loads(rows: DataFrame, warehouse: Warehouse, load_order: Column) -> P
     return per_event_date
 
 
-def _folder_load_time(warehouse: Warehouse) -> int:
-    """The time of an unfinished folder load, which unlike a batch's is no midnight, or else now."""
-    unfinished = (micros for micros, _ in warehouse.bronze.note(_UNFINISHED).read([]))
-    of_folders = (micros for micros in unfinished if micros % (DAY_SECONDS * 1_000_000))
-    return next(of_folders, time.time_ns() // 1000)
+def _folder_load_time(rows: DataFrame, warehouse: Warehouse) -> int:
+    """The time of the unfinished folder load that ``rows`` take up again, or else now."""
+    unfinished = warehouse.bronze.note(_UNFINISHED).read([])
+    # The loads of single batches are stamped with a midnight.
+    of_folders = [(micros, day) for micros, day in unfinished if micros % (DAY_SECONDS * 10**6)]
+    dates = set(map(str, dates_in(rows))) if of_folders else set()
+    return next((micros for micros, day in of_folders if day in dates), time.time_ns() // 1000)
