@@ -45,7 +45,8 @@ def _shared_root(spark: SparkSession) -> Folder:
     if root is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {_SETTING} to a folder that all executors can reach")
-        root = tempfile.mkdtemp(prefix="sessionmill-")
+        root = f"{tempfile.gettempdir()}/sessionmill-{uuid.uuid4().hex}"
+        Folder(spark, root).create_temporary()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return Folder(spark, root)
