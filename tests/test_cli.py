@@ -5,7 +5,7 @@ import pytest
 from sessionmill.cli import main
 from sessionmill.plans.session_table import SessionTable
 from sessionmill.streaming.delivery_monitor import DeliveryMonitor
-from tests.support import NOON_SECOND, data_files, deliver, event, starts_of
+from tests.support import DAY, NOON_SECOND, data_files, deliver, event, starts_of
 
 
 def test_stages_one_by_one_then_housekeeping(spark, landing, warehouse, capsys):
@@ -46,6 +46,34 @@ def test_streams_and_session_table(spark, landing, warehouse, tmp_path):
     assert SessionTable(warehouse).sessions.read().first().n_actions == 2
 
 
+def test_streams_take_the_rules(spark, landing, warehouse, tmp_path):
+    deliver(landing, 8, [event(0, "d"), event(1000, "d"), event(5)])
+    places = ["--warehouse", warehouse.root.path, "--landing", landing.folder.path]
+    rules = ["--lookback-days", "7", "--actions", "d", "--gap-seconds", "1800"]
+    for job in ("bronze", "silver", "gold"):
+        main(["stream", "--job", job, "--checkpoint", str(tmp_path / job), *places, *rules])
+    assert starts_of(warehouse.gold.read()) == [(0, 0), (1000, 0)]
+
+
+def test_removal_commands_and_a_written_audit(spark, landing, warehouse, tmp_path):
+    def run(command, *options):
+        main([command, "--warehouse", warehouse.root.path, *options])
+
+    deliver(landing, 1, [event(0), event(500), event(0, user="leaver")])
+    deliver(landing, 2, [event(250)])
+    deliver(landing, 9, [event(8 * DAY)])
+    spark.createDataFrame([("leaver",)], "user_id string").write.parquet(f"{tmp_path}/users")
+    run("backfill", "--landing", landing.folder.path)
+    run("rollback", "--load-date", "2024-01-02")
+    run("erase", "--users", f"{tmp_path}/users")
+    run("expire", "--keep-days", "2")
+    run("audit", "--checks", "summary", "dates", "--output", f"{tmp_path}/audit")
+
+    assert starts_of(warehouse.gold.read()) == [(0, 0), (500, 500), (8 * DAY, 8 * DAY)]
+    summary = spark.read.parquet(f"{tmp_path}/audit/summary").select("layer", "n_rows")
+    assert dict(summary.collect()) == {"bronze": 1, "silver": 3, "gold": 3}
+
+
 def test_query_writes_its_result(spark, small_dir, tmp_path):
     output = str(tmp_path / "result")
     main(["query", "--name", "layer_profile", "--data", small_dir, "--output", output])
