@@ -1,7 +1,8 @@
 """Silver to gold: every complete action with the id of its session."""
 
 import datetime as dt
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,7 @@ from sessionmill.operators.sessions import label_by_slot, sessionize
 from sessionmill.plans.parameters import DateArgument, RunWindow, parse_date
 from sessionmill.plans.settings import require_settings, reset_settings
 from sessionmill.schemas import EVENT_KEY, SESSION_KEY
+from sessionmill.sources.parallel import in_parallel
 from sessionmill.sources.shared import broadcast_if_small, materialize
 from sessionmill.sources.tables import Table
 from sessionmill.sources.warehouse import Warehouse
@@ -57,8 +59,8 @@ def load_gold(
     if gap_seconds < 0:
         raise ValueError(f"gap_seconds must not be negative, got {gap_seconds}")
     require_settings(warehouse.create().gold, gap_seconds=gap_seconds, mode=mode)
-    rows, sizes = _set_aside_incomplete(rows, warehouse, sizes)
-    loaders[mode](rows, sizes, warehouse.gold, gap_seconds)
+    load = partial(loaders[mode], gold=warehouse.gold, gap_seconds=gap_seconds)
+    _load_or_set_aside(rows, load, warehouse, sizes)
 
 
 def rebuild_gold(
@@ -72,9 +74,12 @@ def rebuild_gold(
 
     The old rows stay readable until the new ones are written. Later loads may use either mode.
     """
-    rows, sizes = _set_aside_incomplete(keep_actions(events, actions), warehouse)
-    warehouse.create().gold.replace_all(gold_rows(rows, gap_seconds), sizes)
-    reset_settings(warehouse.gold, gap_seconds=gap_seconds)
+
+    def replace(rows: DataFrame, sizes: PerDate) -> None:
+        warehouse.gold.replace_all(gold_rows(rows, gap_seconds), sizes)
+        reset_settings(warehouse.gold, gap_seconds=gap_seconds)
+
+    _load_or_set_aside(keep_actions(events, actions), replace, warehouse.create())
 
 
 def replay_append_runs(silver: DataFrame, warehouse: Warehouse, days: Iterable[dt.date]) -> None:
@@ -90,10 +95,13 @@ def gold_rows(rows: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     return sessionize(earliest_copies(rows), gap_seconds, copies=rows)
 
 
-def _set_aside_incomplete(
-    rows: DataFrame, warehouse: Warehouse, estimate: PerDate | None = None
-) -> tuple[DataFrame, PerDate]:
-    """Store the rows with a null key part for inspection; return the others and their sizes."""
+def _load_or_set_aside(
+    rows: DataFrame,
+    load: Callable[[DataFrame, PerDate], None],
+    warehouse: Warehouse,
+    estimate: PerDate | None = None,
+) -> None:
+    """Give ``load`` the complete rows and their sizes, and store the others meanwhile."""
     if estimate:
         dated = {day: n_rows for day, n_rows in estimate.items() if day}
         sizes = {True: dated, False: dict.fromkeys(estimate, 0)}
@@ -101,9 +109,11 @@ def _set_aside_incomplete(
         sizes = {True: {}, False: {}}
         for complete, day, n_rows in rows.groupBy(is_complete(), "event_date").count().collect():
             sizes[complete][day] = n_rows
+    jobs = [partial(load, rows.where(is_complete()), sizes[True])]
     if sizes[False]:
-        warehouse.set_aside.insert_first_copies(rows.where(~is_complete()), sizes[False])
-    return rows.where(is_complete()), sizes[True]
+        set_aside = warehouse.set_aside.insert_first_copies
+        jobs.append(partial(set_aside, rows.where(~is_complete()), sizes[False]))
+    in_parallel(warehouse.spark, *jobs)
 
 
 def _append_sessions(rows: DataFrame, sizes: PerDate, gold: Table, gap_seconds: int) -> None:

@@ -6,6 +6,7 @@ it again.
 
 import datetime as dt
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from sessionmill.operators.layout import with_row_index
 from sessionmill.operators.repair import moved_spans, relabel, relink_remainder
 from sessionmill.plans.settings import require_settings
 from sessionmill.schemas import EVENT_KEY, SESSION_KEY
+from sessionmill.sources.parallel import in_parallel
 from sessionmill.sources.shared import as_lookup, materialize
 from sessionmill.sources.tables import Table
 from sessionmill.sources.warehouse import Warehouse
@@ -102,11 +104,9 @@ def erase_users(warehouse: Warehouse, users: DataFrame) -> dict[str, DataFrame]:
             table.rewrite(dates, stored.join(users, is_listed, "left_anti"))
         return report
 
-    reports = {name: erase_from(table) for name, table in warehouse.layers.items()}
-    for table in (warehouse.set_aside, *warehouse.derived_tables()):
-        if "user_id" in table.schema.names and table.partitions():
-            erase_from(table)
-    return reports
+    tables = (*warehouse.layers.values(), warehouse.set_aside, *warehouse.derived_tables())
+    jobs = (partial(erase_from, table) for table in tables if "user_id" in table.schema.names)
+    return dict(zip(warehouse.layers, in_parallel(warehouse.spark, *jobs)))
 
 
 def roll_back_load(

@@ -23,10 +23,9 @@ def bronze_ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that loading the first pending batch adds to bronze."""
     snapshot, sandbox = Snapshot(spark, data_dir), Sandbox(spark)
     bronze = sandbox.warehouse.bronze
-    day = sandbox.deliver_first_batch(snapshot.deliveries)
+    day = sandbox.restore_for_first_batch(snapshot, "bronze")
     if day is None:
-        return bronze.read()
-    bronze.copy_in(snapshot.bronze)
+        return bronze.read([])
     run = RunWindow.for_day(day)
     added = bronze.rows_added_by(
         lambda: load_bronze(sandbox.landing, sandbox.warehouse, run.start_date, run.end_date, day)
@@ -121,9 +120,7 @@ def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after the first pending batch has gone through all three layers."""
     snapshot, sandbox = Snapshot(spark, data_dir), Sandbox(spark)
     warehouse = sandbox.warehouse
-    if day := sandbox.deliver_first_batch(snapshot.deliveries):
-        warehouse.bronze.copy_in(snapshot.bronze)
-        warehouse.silver.copy_in(snapshot.silver)
+    if day := sandbox.restore_for_first_batch(snapshot, "bronze", "silver"):
         load_day(sandbox.landing, warehouse, day)
     return warehouse.gold.read().select(*EVENT_KEY, "session_uid", "ingest_date")
 

@@ -34,9 +34,8 @@ def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after the second latest load is withdrawn, with each action's former id."""
-    snapshot, warehouse = Snapshot(spark, data_dir), Sandbox(spark).warehouse
-    warehouse.bronze.copy_in(snapshot.bronze)
-    warehouse.silver.copy_in(snapshot.silver)
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = Sandbox(spark).restore(snapshot, "bronze", "silver")
     load_gold(warehouse.silver.read(), warehouse)
     former_id = F.col("session_uid").alias("previous_session_uid")
     former_ids = materialize(warehouse.gold.read().select(*EVENT_KEY, former_id))

@@ -1,13 +1,15 @@
 """A throwaway landing folder and warehouse, for rehearsing jobs on a snapshot."""
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionmill.operators.dates import first_date
 from sessionmill.sources.landing import LandingFolder
+from sessionmill.sources.parallel import in_parallel
 from sessionmill.sources.shared import scratch_folder
 from sessionmill.sources.snapshot import Snapshot
 from sessionmill.sources.tables import Table
@@ -25,13 +27,16 @@ class Sandbox:
         self._outbox = self.root / "outbox"
         self.landing.folder.create()
 
-    def restore(self, snapshot: Snapshot) -> Warehouse:
-        """Fill the warehouse with a snapshot's bronze, silver and gold."""
-        self.warehouse.bronze.copy_in(snapshot.bronze)
-        self.warehouse.silver.copy_in(snapshot.silver)
-        self.warehouse.gold.copy_in(snapshot.gold)
+    def restore(self, snapshot: Snapshot, *layers: str) -> Warehouse:
+        """Fill the named layers of the warehouse, or else all three, from a snapshot."""
+        in_parallel(self.root.spark, *self._fills(snapshot, layers or self.warehouse.layers))
         return self.warehouse
 
+    def restore_for_first_batch(self, snapshot: Snapshot, *layers: str) -> dt.date | None:
+        """Fill the named layers and deliver the earliest batch; return its date, if it has one."""
+        deliver = partial(self.deliver_first_batch, snapshot.deliveries)
+        return in_parallel(self.root.spark, deliver, *self._fills(snapshot, layers))[0]
+
     def prepare_batches(self, deliveries: DataFrame) -> list[dt.date]:
         """Write one batch per ``batch_date``, without delivering it yet, and return the dates."""
         outbox = Table(self._outbox, deliveries.schema, "batch_date")
@@ -53,3 +58,7 @@ class Sandbox:
         if day is not None:
             self.deliver(deliveries.where(F.col("batch_date") == day))
         return day
+
+    def _fills(self, snapshot: Snapshot, layers: Iterable[str]) -> list[Callable[[], None]]:
+        tables = self.warehouse.layers
+        return [partial(tables[name].copy_in, getattr(snapshot, name)) for name in layers]

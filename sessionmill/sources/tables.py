@@ -11,8 +11,8 @@ import datetime as dt
 import re
 import secrets
 from collections.abc import Callable, Collection, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -26,10 +26,10 @@ from sessionmill.operators.events import on_dates
 from sessionmill.operators.layout import PerDate, inspect_layout, share_of_date, with_row_index
 from sessionmill.sources.folders import Folder
 from sessionmill.sources.notes import Note
+from sessionmill.sources.parallel import in_parallel
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _NULL_MESSAGE = "Null in required column"
-_PARALLEL_CLEARS = 8
 
 
 class RequiredColumnError(ValueError):
@@ -182,8 +182,8 @@ class Table:
         """Overwrite stored dates with no rows, which a dynamic overwrite would pass over."""
         if paths := self._paths(dates):
             nothing = self._scan([]).drop(self.partition_column)
-            with ThreadPoolExecutor(_PARALLEL_CLEARS) as pool:
-                list(pool.map(lambda path: nothing.write.parquet(path, mode="overwrite"), paths))
+            writes = (partial(nothing.write.parquet, path, mode="overwrite") for path in paths)
+            in_parallel(self.spark, *writes)
             self._update_catalog()
 
     def copy_in(self, scanned: DataFrame) -> None:
