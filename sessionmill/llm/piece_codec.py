@@ -26,6 +26,8 @@ from sessionmill.llm.workers import (
     slices_by_size,
 )
 
+# Large enough for frequent chunks to repeat, and to be worth hashing the broadcast table for.
+_SLICE_BYTES = 8 << 20
 # Upper estimate of a table entry: its text, up to one two-byte id per byte, and two offsets.
 _ENTRY_BYTES = "3 * octet_length(chunk) + 8"
 # Each byte of malformed UTF-8 decodes to a replacement character of its own.
@@ -59,7 +61,8 @@ def encode_texts(
     @F.arrow_udf("struct<slots: binary, rare: array<string>>")
     def look_up(batch: pa.Array) -> pa.Array:
         find = partial(_look_up, frequent=frequent.value, model=model.value)
-        return pa.concat_arrays([find(batch[part]) for part in slices_by_size(batch)])
+        parts = slices_by_size(batch, _SLICE_BYTES)
+        return pa.concat_arrays([find(batch[part]) for part in parts])
 
     @F.arrow_udf("array<int>")
     def assemble(slots: pa.Array, rare_ids: pa.Array) -> pa.Array:
@@ -127,7 +130,7 @@ def _count_repeats(
 ) -> Iterator[pa.RecordBatch]:
     """Count the chunks that come twice in a few megabytes, as any frequent one does."""
     for batch in batches:
-        for part in slices_by_size(batch["text"]):
+        for part in slices_by_size(batch["text"], _SLICE_BYTES):
             chunks, counts = model.split(batch["text"][part]).flatten().value_counts().flatten()
             yield pa.record_batch({"chunk": chunks, "n": counts}).filter(pc.greater(counts, 1))
 

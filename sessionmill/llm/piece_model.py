@@ -17,7 +17,7 @@ from sessionmill.llm.workers import from_raw_bytes, raw_bytes
 
 DEFAULT_FILE = "piece_bpe_32k.model"
 _MARKER = "▁"
-_REMEMBERED_CHUNKS = 1 << 19
+_REMEMBERED_CHUNKS = 1 << 18
 # Odd spacing, compatibility characters and rare letters, on which other kinds of model differ.
 _PROBE = "  Unfathomably   ﬁne ＡＢＣ café\t№ 1234,\r\n\U000e0041 antidisestablishment "
 

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from sessionmill.sources.shared import scratch_folder
 
 _PACKAGE = Path(__file__).resolve().parents[1]
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 2 << 20
 _supplied_contexts = weakref.WeakSet()
 
 
