@@ -1,11 +1,13 @@
 """Exact top-k search by inner product, with one KD-tree per shard of the vectors.
 
-Each query first searches a single shard. The k-th hit found there goes with the query to all other
-shards, where it prunes the trees from the start and keeps all weaker hits out of the final shuffle.
+A query visits the shards in waves: first one, then several times as many as it has seen. Its k-th
+hit so far goes with it into the next wave, where it prunes the trees from the start. A wave thus
+yields only a few times k hits per query, however many shards it covers.
 """
 
 import math
-from heapq import heappop, heappush, heappushpop
+from collections.abc import Iterator
+from heapq import heappop, heappush
 from typing import NamedTuple
 
 import numpy as np
@@ -21,9 +23,8 @@ from sessionmill.llm.workers import ship_package
 from sessionmill.sources.shared import materialize
 
 _LONG_MAX = 2**63 - 1
-# A hit is (score, -id), so that the greater one ranks higher.
-Hit = tuple[float, int]
-NO_HIT: Hit = (-math.inf, 0)
+_WAVE_GROWTH = 8
+_BUNDLE_QUERIES = 256
 
 
 def quantize(vectors: DataFrame, scale: int, vector_column: str = "embedding") -> DataFrame:
@@ -63,33 +64,38 @@ def search_top_k(
     )
     n_shards, n_blocks = (math.ceil(side.count() / shard_rows) or 1 for side in (vectors, queries))
     shards = vectors.withColumn("shard", spread(n_shards, "id"))
-    hit = f"struct<score: {number}, id: long>"
-    schema = StructType.fromDDL(f"id long, hits array<{hit}>")
+    schema = StructType.fromDDL(f"query_id long, id long, score {number}")
     searcher = _ShardSearch(k, leaf_rows, exclude_own_id, to_arrow_schema(schema))
 
-    def search(visits: DataFrame, blocks_per_shard: int) -> DataFrame:
+    def search_wave(best: DataFrame, n_seen: int, width: int) -> DataFrame:
+        """The hits in each query's next ``width`` shards that beat the k-th of its ``best``."""
+        kth = best.where(F.col("rank") == k).selectExpr(
+            "query_id AS id", "id AS kth_id", "score AS kth_score"
+        )
+        blocks_per_shard = math.ceil(n_blocks * width / n_shards)
         cells = shards.withColumn("block", each_part(blocks_per_shard)).groupBy("shard", "block")
-        visits = visits.withColumn("block", spread(blocks_per_shard, "id", "shard"))
+        visits = (
+            queries.join(kth, "id", "left")
+            .withColumn("step", each_part(width))
+            .withColumn("shard", (spread(n_shards, "id") + n_seen + F.col("step")) % n_shards)
+            .withColumn("block", spread(blocks_per_shard, "id", "shard"))
+        )
         return cells.cogroup(visits.groupBy("shard", "block")).applyInArrow(
             lambda shard, block: searcher.run(shard, block), schema
         )
 
-    home = spread(n_shards, "id")
-    at_home = queries.withColumns({"shard": home, "kth": F.lit(None).cast(hit)})
-    first = materialize(search(at_home, math.ceil(n_blocks / n_shards)))
-    elsewhere = (
-        queries.join(first.select("id", F.get("hits", k - 1).alias("kth")), "id")
-        .withColumn("shard", each_part(n_shards))
-        .where(F.col("shard") != home)
-    )
-    hits = first.union(search(elsewhere, n_blocks))
+    best, n_seen = _ranked(vectors.sparkSession.createDataFrame([], schema).limit(0), k), 0
+    while n_seen < n_shards:
+        reach = min(n_shards, n_seen * _WAVE_GROWTH or 1)
+        best = materialize(best) if n_seen else best
+        best = _ranked(best.drop("rank").union(search_wave(best, n_seen, reach - n_seen)), k)
+        n_seen = reach
+    return best.select("query_id", "rank", F.col("id").alias(id_column), "score")
+
+
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
     ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return (
-        hits.select(F.col("id").alias("query_id"), F.inline("hits"))
-        .withColumn("rank", F.row_number().over(ranking))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", F.col("id").alias(id_column), "score")
-    )
+    return hits.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= k)
 
 
 def _is_usable(vector_column: str):
@@ -104,58 +110,109 @@ def _usable_rows(rows: DataFrame, id_column: str, vector_column: str, number: st
     )
 
 
+class BestHits:
+    """The best ``k`` hits of each query of a bundle, and the k-th one that a new hit must beat.
+
+    ``kth_scores`` is minus infinity where no k-th hit is known. ``own_ids`` never count as hits.
+    """
+
+    def __init__(
+        self, k: int, kth_scores: np.ndarray, kth_ids: np.ndarray, own_ids: np.ndarray | None = None
+    ):
+        self.k, self.kth_scores, self.kth_ids, self.own_ids = k, kth_scores, kth_ids, own_ids
+        self._found = [(np.empty(0, np.int64), kth_ids[:0], kth_scores[:0])]
+        self._n_unranked = 0
+
+    def beaten_by(self, rows: np.ndarray, ids: np.ndarray | int, scores: np.ndarray) -> np.ndarray:
+        """For each of the queries ``rows``, whether that score and id rank above its k-th hit."""
+        kth = self.kth_scores[rows]
+        return (scores > kth) | (scores == kth) & (ids < self.kth_ids[rows])
+
+    def offer(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take in the matrix of ``scores`` that the queries ``rows`` have with some points."""
+        reached = np.flatnonzero(scores >= self.kth_scores[rows, None])
+        rows, ids, scores = rows[reached // len(ids)], ids[reached % len(ids)], scores.take(reached)
+        wanted = self.beaten_by(rows, ids, scores)
+        if self.own_ids is not None:
+            wanted &= ids != self.own_ids[rows]
+        self._found.append((rows[wanted], ids[wanted], scores[wanted]))
+        self._n_unranked += np.count_nonzero(wanted)
+        # Ranking after every leaf would cost more than the tighter bounds save.
+        if 2 * self._n_unranked >= self.k * len(self.kth_ids):
+            self.rank()
+
+    def rank(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Bring the k-th hits up to date; return the query rows, ids and scores of all the best."""
+        rows, ids, scores = map(np.concatenate, zip(*self._found))
+        order = np.lexsort((ids, -scores, rows))
+        ranks = np.arange(1, len(order) + 1) - np.searchsorted(rows[order], rows[order])
+        best, kth = order[ranks <= self.k], order[ranks == self.k]
+        self.kth_scores[rows[kth]], self.kth_ids[rows[kth]] = scores[kth], ids[kth]
+        self._found, self._n_unranked = [(rows[best], ids[best], scores[best])], 0
+        return self._found[0]
+
+
 class KdTree:
     """Points split at the median of their widest dimension, each node with its tight box."""
 
     def __init__(self, points: np.ndarray, ids: np.ndarray, leaf_rows: int):
-        self.children, self.leaves, self.least_ids = {}, {}, []
-        lows, highs = [], []
+        self.children, self.leaves, self.least_ids, self.boxes = {}, {}, [], []
         nodes = [np.arange(len(ids))]
         for node, members in enumerate(nodes):
             own = points[members]
-            lows.append(own.min(axis=0))
-            highs.append(own.max(axis=0))
+            low, high = own.min(axis=0), own.max(axis=0)
+            self.boxes.append(np.concatenate([low, high]))
             self.least_ids.append(int(ids[members].min()))
             if len(members) <= leaf_rows:
-                self.leaves[node] = own, ids[members].tolist()
+                self.leaves[node] = own, ids[members]
             else:
                 # Equal points are split by id, so that ties can be pruned as well.
-                order = np.lexsort((ids[members], own[:, np.argmax(highs[-1] - lows[-1])]))
+                order = np.lexsort((ids[members], own[:, np.argmax(high - low)]))
                 self.children[node] = len(nodes), len(nodes) + 1
                 nodes.extend(np.array_split(members[order], 2))
-        self.lows, self.highs = np.array(lows), np.array(highs)
 
-    def search(
-        self, query: np.ndarray, k: int, kth: Hit = NO_HIT, skip_id: int | None = None, slack=0
-    ) -> list[Hit]:
-        """The best ``k`` hits that beat ``kth``, best first. ``slack`` covers rounding errors."""
+    def search(self, queries: np.ndarray, hits: BestHits, slack: float = 0) -> int:
+        """Offer ``hits`` every point that may belong there; return how many scores that took.
+
+        The queries walk the tree together, best bound first, so that a leaf is one matrix product.
+        Each leaves out the boxes that cannot beat its own k-th hit. ``slack`` covers rounding.
+        """
         # No point of a box scores more than the corner that lies furthest along the query.
-        bounds = self.highs @ np.maximum(query, 0) + self.lows @ np.minimum(query, 0) + slack
-        bounds = _saturate(bounds).tolist()
-        best, frontier = [], [(-bounds[0], self.least_ids[0], 0)]
+        to_corner = np.hstack([np.minimum(queries, 0), np.maximum(queries, 0)])
+        frontier, n_scored = [], 0
+
+        def enqueue(node: int, rows: np.ndarray) -> None:
+            bounds = _saturate(to_corner[rows] @ self.boxes[node] + slack)
+            heappush(frontier, (-bounds.max(), self.least_ids[node], node, rows, bounds))
+
+        enqueue(0, np.arange(len(queries)))
         while frontier:
-            _, least_id, node = heappop(frontier)
-            if (bounds[node], -least_id) <= kth:
-                break
+            _, least_id, node, rows, bounds = heappop(frontier)
+            rows = rows[hits.beaten_by(rows, least_id, bounds)]
+            if not len(rows):
+                continue
             if node in self.children:
                 for child in self.children[node]:
-                    heappush(frontier, (-bounds[child], self.least_ids[child], child))
-                continue
-            points, ids = self.leaves[node]
-            scores = _saturate(points @ query)
-            for row in (scores >= kth[0]).nonzero()[0].tolist():
-                hit = scores.item(row), -ids[row]
-                if hit > kth and ids[row] != skip_id:
-                    (heappush if len(best) < k else heappushpop)(best, hit)
-                    if len(best) == k:
-                        kth = best[0]
-        return sorted(best, reverse=True)
+                    enqueue(child, rows)
+            else:
+                points, ids = self.leaves[node]
+                hits.offer(rows, ids, _saturate(queries[rows] @ points.T))
+                n_scored += len(rows) * len(ids)
+        return n_scored
 
 
 def _saturate(scores: np.ndarray) -> np.ndarray:
     return scores.clip(-_LONG_MAX - 1, _LONG_MAX) if scores.dtype == object else scores
 
 
+def _bundles(queries: np.ndarray) -> list[np.ndarray]:
+    """The rows of queries that point in similar directions, and so favour the same boxes."""
+    directions = queries.astype(float)
+    directions /= np.abs(directions).max(axis=1, keepdims=True, initial=np.finfo(float).tiny)
+    tree = KdTree(directions, np.arange(len(queries)), _BUNDLE_QUERIES)
+    return [rows for _, rows in tree.leaves.values()]
+
+
 class _ShardSearch(NamedTuple):
     k: int
     leaf_rows: int
@@ -164,23 +221,34 @@ class _ShardSearch(NamedTuple):
 
     def run(self, shard: pa.Table, queries: pa.Table) -> pa.Table:
         """The hits that one block of queries has in one shard."""
-        hits = list(self._hits(shard, queries)) if shard and queries else [[]] * len(queries)
-        return pa.table({"id": queries["id"], "hits": hits}, self.schema)
+        batches = self._hits(shard, queries) if shard and queries else []
+        return pa.Table.from_batches(batches, self.schema)
 
-    def _hits(self, shard: pa.Table, queries: pa.Table):
+    def _hits(self, shard: pa.Table, queries: pa.Table) -> Iterator[pa.RecordBatch]:
         matrix = _padded(pa.concat_arrays(shard["vector"].chunks + queries["vector"].chunks))
-        number = int if matrix.dtype.kind == "i" else float
-        largest = float(np.abs(matrix.astype(float)).max())
-        reach = largest * largest * matrix.shape[1]
-        # Doubles hold integers exactly up to 2 ** 53; beyond that, Python's integers take over.
-        matrix = matrix.astype(object if number is int and reach >= 2**53 else float)
-        slack = 0 if number is int else reach * matrix.shape[1] * np.finfo(float).eps
-        tree = KdTree(matrix[: len(shard)], shard["id"].to_numpy(), self.leaf_rows)
-        for vector, row in zip(matrix[len(shard) :], queries.select(["id", "kth"]).to_pylist()):
-            kth = (row["kth"]["score"], -row["kth"]["id"]) if row["kth"] else NO_HIT
-            own_id = row["id"] if self.exclude_own_id else None
-            found = tree.search(vector, self.k, kth, own_id, slack)
-            yield [(number(score), -negated_id) for score, negated_id in found]
+        matrix, slack = _for_scoring(matrix)
+        points, vectors = np.split(matrix, [len(shard)])
+        tree = KdTree(points, shard["id"].to_numpy(), self.leaf_rows)
+        query_ids, kth_ids = queries["id"].to_numpy(), queries["kth_id"].fill_null(0).to_numpy()
+        # A k-th score too large for this shard's number type stays beyond its scores when rounded.
+        known = [-math.inf if kth is None else kth for kth in queries["kth_score"].to_pylist()]
+        kth_scores = np.array(known, matrix.dtype)
+        for bundle in _bundles(vectors):
+            own_ids = query_ids[bundle] if self.exclude_own_id else None
+            hits = BestHits(self.k, kth_scores[bundle], kth_ids[bundle], own_ids)
+            tree.search(vectors[bundle], hits, slack)
+            rows, ids, scores = hits.rank()
+            scores = scores.astype(self.schema.field("score").type.to_pandas_dtype())
+            yield pa.record_batch([query_ids[bundle[rows]], ids, scores], schema=self.schema)
+
+
+def _for_scoring(matrix: np.ndarray) -> tuple[np.ndarray, float]:
+    """The vectors in the fastest type that keeps integer scores exact, and the rounding error."""
+    largest = float(np.abs(matrix.astype(float)).max())
+    reach = largest * largest * matrix.shape[1]
+    if matrix.dtype.kind == "f":
+        return matrix, reach * matrix.shape[1] * np.finfo(float).eps
+    return matrix.astype(np.float32 if reach < 2**24 else float if reach < 2**53 else object), 0
 
 
 def _padded(vectors: pa.ListArray) -> np.ndarray:

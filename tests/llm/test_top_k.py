@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from sessionmill.llm import queries
-from sessionmill.llm.top_k import KdTree, quantize, search_top_k
+from sessionmill.llm.top_k import BestHits, KdTree, quantize, search_top_k
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_matches_sql
 
@@ -43,22 +43,35 @@ def test_fractional_vectors_are_searched_as_doubles(spark):
     ]
 
 
-def test_boxes_and_a_known_kth_hit_prune_leaves():
-    class CountingLeaves(dict):
-        visits = 0
+def hits_above(kth_scores, k=5):
+    return BestHits(k, np.array(kth_scores, float), np.zeros(len(kth_scores), np.int64))
 
-        def __getitem__(self, node):
-            self.visits += 1
-            return super().__getitem__(node)
 
+def test_boxes_and_a_known_kth_hit_prune_leaves():
     points = np.random.RandomState(2).randint(-999, 999, (4096, 3)).astype(float)
     tree = KdTree(points, np.arange(4096), leaf_rows=16)
-    tree.leaves = CountingLeaves(tree.leaves)
-    assert len(tree.search(points[0], 5)) == 5
-    visits = tree.leaves.visits
-    assert visits < len(tree.leaves) / 10
-    assert tree.search(points[0], 5, kth=(1e9, 0)) == []
-    assert tree.leaves.visits == visits
+    hits = hits_above([-math.inf])
+    n_scored = tree.search(points[:1], hits)
+    assert n_scored < len(points) / 10
+    assert hits.rank()[1].tolist() == np.argsort(-points @ points[0])[:5].tolist()
+    assert tree.search(points[:1], hits_above([1e9])) == 0
+    # A query that needs no leaf is not scored on those that its bundle visits.
+    assert tree.search(points[[0, 0]], hits_above([-math.inf, 1e9])) < 1.5 * n_scored
+
+
+def test_many_bundles_of_queries_equal_brute_force(spark):
+    rows = dict(enumerate(np.random.RandomState(3).randint(-4, 5, (700, 3)).tolist()))
+    vectors = vector_table(spark, rows.items())
+    found = search_top_k(vectors, vectors, 3, leaf_rows=16)
+    assert sorted(map(tuple, found.collect())) == brute_force(rows, range(700), 3)
+
+
+def test_bounds_pass_between_shards_of_small_and_large_numbers(spark):
+    rows = dict(enumerate(np.random.RandomState(4).randint(-3, 4, (40, 2)).tolist()))
+    rows |= {40: [2**24, 1], 41: [2**24, 0], 42: [-(2**30), 1], 43: [-(2**30), 2]}
+    vectors = vector_table(spark, rows.items())
+    found = search_top_k(vectors, vectors, 2, shard_rows=3, leaf_rows=1)
+    assert sorted(map(tuple, found.collect())) == brute_force(rows, range(44), 2)
 
 
 def test_odd_vectors(spark):
