@@ -18,9 +18,8 @@ from sessionmill.plans.parameters import parse_date
 from sessionmill.plans.removal import erase_users, expire_bronze, roll_back_load
 from sessionmill.plans.session_table import SessionTable
 from sessionmill.plans.silver import load_silver
-from sessionmill.reports.gold import look_up_session
 from sessionmill.reports.layers import per_layer
-from sessionmill.reports.warehouse_audit import CHECKS
+from sessionmill.reports.warehouse_audit import CHECKS, stored_session
 from sessionmill.sources.landing import LandingFolder
 from sessionmill.sources.warehouse import Warehouse
 from sessionmill.spark import get_session
@@ -149,7 +148,7 @@ def _audit(warehouse, checks, output):
 
 def _lookup(warehouse, session_uid, output):
     """Fetch the actions of one session from gold."""
-    _hand_over(look_up_session(warehouse.gold.read(), session_uid).orderBy("event_ts"), output)
+    _hand_over(stored_session(warehouse, session_uid).orderBy("event_ts"), output)
 
 
 def _query(name, data, output):

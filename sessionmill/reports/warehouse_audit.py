@@ -1,17 +1,46 @@
 """Audits of a written warehouse. All figures come from the stored tables, and none is changed."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionmill.defaults import GAP_SECONDS
 from sessionmill.functions.aggregates import total
-from sessionmill.functions.keys import session_uid
+from sessionmill.functions.keys import session_uid, start_of_session
+from sessionmill.functions.times import DAY_SECONDS, days_spanned
+from sessionmill.operators.dates import last_date
 from sessionmill.operators.sessions import activity_spans, link_spans
 from sessionmill.plans.settings import settings_of
 from sessionmill.reports import gold, layers
 from sessionmill.schemas import EVENT_KEY
 from sessionmill.sources.warehouse import Warehouse
 
+_EPOCH = dt.date(1970, 1, 1)
+
+
+def stored_session(warehouse: Warehouse, uid: str | None) -> DataFrame:
+    """The actions that gold holds under a session id, without reading the dates long after it.
+
+    The id names the first date. Later ones are read in growing steps, until the next is further
+    from the session's last action than gold's gap reaches. If gold has no gap on record, or no
+    action under the id, all later dates are read.
+    """
+    table = warehouse.gold
+    gap_seconds = settings_of(table).get("gap_seconds")
+    (start,) = table.spark.range(0, 1, 1, 1).select(start_of_session(F.lit(uid))).first()
+    if start is None or gap_seconds is None:
+        return gold.look_up_session(table.read(), uid)
+    dates = sorted(day for day in table.partitions() if (day - _EPOCH).days >= start // DAY_SECONDS)
+    n_read = 2
+    while n_read < len(dates):
+        found = gold.look_up_session(table.read(dates[:n_read]), uid)
+        last = last_date(found, F.to_date("event_ts"))
+        if last and (dates[n_read] - last).days > days_spanned(gap_seconds):
+            return found
+        n_read *= 4
+    return gold.look_up_session(table.read(dates), uid)
+
 
 def summary(warehouse: Warehouse) -> DataFrame:
     """Per layer its rows, events, repeats and dates; for gold also its ids and outdated rows."""

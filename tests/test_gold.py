@@ -13,6 +13,7 @@ from sessionmill.plans.maintenance import remove_outdated_ids
 from sessionmill.plans.settings import SettingsMismatchError
 from sessionmill.reports.append_history import AppendHistory
 from sessionmill.reports.gold import look_up_session, profile_gold, stale_rows
+from sessionmill.reports.warehouse_audit import stored_session
 from sessionmill.sources.tables import Table
 from tests.support import (
     DAY,
@@ -193,3 +194,18 @@ def test_look_up_session(spark, warehouse):
     assert sorted(row.epoch_micros / 1e6 - NOON_SECOND for row in found.collect()) == times[1:]
     for unknown in ("u1#KD#5", "no such id", f"u1#KD#{2**62}", None):
         assert look_up_session(gold, unknown).count() == 0
+        assert stored_session(warehouse, unknown).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("gap_seconds", "days", "n_dates_read"), [(300, [1], 2), (2 * DAY, [1, 3, 5], 8)]
+)
+def test_stored_session_reads_only_as_far_as_it_may_go_on(
+    spark, warehouse, gap_seconds, days, n_dates_read
+):
+    others = [event(day * DAY, user="other") for day in range(12)]
+    rows = loaded_frame(spark, [*others, *(event(day * DAY) for day in days)])
+    load_gold(rows, warehouse, gap_seconds=gap_seconds)
+    found = stored_session(warehouse, f"u1#KD#{NOON_SECOND + DAY}")
+    assert sorted((row.epoch_micros / 1e6 - NOON_SECOND) / DAY for row in found.collect()) == days
+    assert len(found.inputFiles()) == n_dates_read
