@@ -121,3 +121,17 @@ def test_components_of_a_shuffled_chain_and_a_hub(spark):
     assert result_of(connected_components(table)) == sorted(
         (node, least) for node, least in expected.items() if node != least
     )
+
+
+@pytest.mark.parametrize("n_sets", [4, 80])
+def test_verification_is_exact_for_few_and_for_many_pairs(n_sets):
+    chance = random.Random(n_sets)
+    # The first two are equal, and the third lies exactly at the threshold with them.
+    sets = [set(range(50)), set(range(50)), set(range(40))]
+    while len(sets) < n_sets:
+        sets.append(set(range(50)) ^ set(chance.sample(range(70), chance.randrange(12))))
+    pairs = list(combinations(range(n_sets), 2))
+    linked = Similarity().verify([np.array([*own], np.uint64) for own in sets], np.array(pairs))
+    assert linked.tolist() == [
+        [i, j] for i, j in pairs if 5 * len(sets[i] & sets[j]) >= 4 * len(sets[i] | sets[j])
+    ]
