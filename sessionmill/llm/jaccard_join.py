@@ -7,7 +7,8 @@ reaching the threshold falls below the tolerance, and the rest is verified on th
 Pairs never become rows. The buckets that have the same least text, their leader, form one
 neighbourhood, so a text travels to a few tasks rather than to one per band. Large neighbourhoods
 are cut into blocks, and each two blocks meet in one tile. A tile reports only each text's number
-of links and the least text that it is connected to there.
+of links and the least text that it is connected to there. The texts in the core of a large group
+(see ``crowds``) are settled beforehand, and need no tiles among themselves.
 """
 
 import numpy as np
@@ -17,11 +18,12 @@ from pyspark.sql import functions as F
 
 from sessionmill.llm.columns import each_part, spread, whole_text
 from sessionmill.llm.components import connected_components
+from sessionmill.llm.crowds import CoreRule, all_connected, all_linked, blocks_for, find_cores
 from sessionmill.llm.minhash import N_BANDS, Similarity
 from sessionmill.llm.workers import ship_package
-from sessionmill.sources.shared import as_lookup, materialize
+from sessionmill.sources.shared import as_lookup, broadcast_if_small, materialize
 
-_BLOCK_BYTES = 4 << 20
+_NO_CORE = -1
 
 
 def jaccard_join(
@@ -42,7 +44,7 @@ def jaccard_join(
     read.
     """
     rows = _identified(docs, id_column, text_column)
-    classes = _classes(rows, similarity, block_texts)
+    classes = _classes(rows, similarity, all_linked, block_texts)
     return rows.join(classes, "digest").select(
         F.col("id").alias(id_column), F.col("head.id").alias("class_id"), "n_links"
     )
@@ -57,7 +59,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each class of ``jaccard_join``, one row with the least id, with all columns unchanged."""
     rows = _identified(docs, id_column, text_column)
-    heads = _classes(rows, similarity, block_texts).where("digest = head.digest")
+    heads = _classes(rows, similarity, all_connected, block_texts).where("digest = head.digest")
     first_row = F.min_by("row", F.struct(F.isnull("id"), "id"))
     firsts = rows.groupBy("digest").agg(first_row.alias("row"))
     return firsts.join(heads, "digest", "left_semi").select("row.*")
@@ -73,16 +75,26 @@ def _identified(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     )
 
 
-def _classes(rows: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
-    """For each distinct text's ``digest``, its ``n_links`` and the ``head`` of its class."""
+def _classes(
+    rows: DataFrame, similarity: Similarity, rule: CoreRule, block_texts: int
+) -> DataFrame:
+    """For each distinct text's ``digest``, its ``n_links`` and the ``head`` of its class.
+
+    All texts of a core count as linked, so ``n_links`` is exact only under ``all_linked``.
+    """
     ship_package(rows.sparkSession)
     nodes = materialize(_distinct_texts(rows, similarity))
     texts = rows.groupBy("digest").agg(F.first("text").alias("text"))
-    tiles = _deal_into_tiles(_neighbourhoods(nodes, block_texts).join(texts, "digest"))
+    neighbours = materialize(_neighbourhoods(nodes))
+    cores = materialize(find_cores(neighbours, nodes, texts, similarity, rule, block_texts))
+    homes = _homes(neighbours, cores, block_texts).join(nodes.drop("size", "buckets"), "node")
+    tiles = _deal_into_tiles(homes.join(texts, "digest"))
     found = materialize(
-        tiles.groupBy("leader", "low_block", "high_block").applyInArrow(
+        tiles.groupBy("leader", "low_block", "high_block")
+        .applyInArrow(
             lambda tile: _link_tile(tile, similarity), "node long, parent long, n_links long"
         )
+        .unionByName(_link_cores(cores))
     )
     roots = connected_components(found.where("parent < node"))
     links = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -122,8 +134,8 @@ def _distinct_texts(rows: DataFrame, similarity: Similarity) -> DataFrame:
     return distinct.withColumn("node", F.monotonically_increasing_id())
 
 
-def _neighbourhoods(nodes: DataFrame, block_texts: int) -> DataFrame:
-    """The ``homes`` of each text that has a candidate: at most one neighbourhood per band."""
+def _neighbourhoods(nodes: DataFrame) -> DataFrame:
+    """Each text under each ``leader`` of its buckets, with those ``bands`` and their total size."""
     entries = nodes.select("node", "size", F.posexplode("buckets").alias("band", "bucket"))
     # Joined straight from its aggregation, a side would keep Spark from splitting a hot key.
     leaders = as_lookup(
@@ -131,34 +143,67 @@ def _neighbourhoods(nodes: DataFrame, block_texts: int) -> DataFrame:
         .agg(F.min("node").alias("leader"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    members = materialize(
+    return (
         entries.join(leaders, "bucket")
         .groupBy("leader", "node", "size")
-        .agg(F.expr("bit_or(shiftleft(1L, band))").alias("bands"))
+        .agg(F.expr("bit_or(shiftleft(1L, band))").alias("bands"), F.sum("n").alias("n_mates"))
     )
-    n_blocks = F.ceil(F.greatest(F.count("*") / block_texts, F.sum("size") / _BLOCK_BYTES))
-    blocks = members.groupBy("leader").agg(F.least(n_blocks, F.count("*")).alias("n_blocks"))
-    homes = (
-        members.join(as_lookup(blocks.where("n_blocks > 1")), "leader", "left")
-        .fillna({"n_blocks": 1})
-        .groupBy("node")
-        .agg(F.collect_list(F.struct("leader", "bands", "n_blocks")).alias("homes"))
+
+
+def _homes(neighbours: DataFrame, cores: DataFrame, block_texts: int) -> DataFrame:
+    """Per text and neighbourhood, its ``block`` and that it meets the first ``n_met`` blocks."""
+    cores = broadcast_if_small(cores.select("node", "core"), cores.count())
+    members = neighbours.join(cores, "node", "left").fillna({"core": _NO_CORE})
+    n_blocks, n_rim = F.col("n_blocks"), F.col("n_rim_blocks")
+    in_core = F.col("core") == F.col("main_core")
+    core_block = n_rim + spread(n_blocks - n_rim, "node")
+    home = F.struct(
+        "leader",
+        "bands",
+        F.when(in_core, core_block).otherwise(spread(n_rim, "node")).alias("block"),
+        F.when(in_core, n_rim).otherwise(n_blocks).alias("n_met"),
+    )
+    unusual = _layouts(members, block_texts).where((n_blocks > 1) | (n_rim == 0))
+    return (
+        members.join(as_lookup(unusual), "leader", "left")
+        .fillna({"n_blocks": 1, "n_rim_blocks": 1})
+        .where(n_rim > 0)
+        .groupBy("node", "core")
+        .agg(F.collect_list(home).alias("homes"))
+    )
+
+
+def _layouts(members: DataFrame, block_texts: int) -> DataFrame:
+    """Each neighbourhood's blocks: first those of its rim, then those of its largest core."""
+    largest = F.max(F.when(F.col("core") != _NO_CORE, F.struct("n", "size", "core")))
+    totals = (
+        members.groupBy("leader", "core")
+        .agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+        .groupBy("leader")
+        .agg(largest.alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size"))
+    )
+    n_core, core_size = F.zeroifnull("main.n"), F.zeroifnull("main.size")
+    n_rim = blocks_for(F.col("n") - n_core, F.col("size") - core_size, block_texts)
+    return totals.select(
+        "leader",
+        F.col("main.core").alias("main_core"),
+        n_rim.alias("n_rim_blocks"),
+        (n_rim + blocks_for(n_core, core_size, block_texts)).alias("n_blocks"),
     )
-    return homes.join(nodes.select("node", "digest", "copies"), "node")
 
 
 def _deal_into_tiles(texts: DataFrame) -> DataFrame:
-    own = spread(F.col("n_blocks"), "digest")
     return (
-        texts.select("node", "digest", "copies", "text", F.inline("homes"))
-        .withColumn("other", each_part(F.col("n_blocks")))
+        texts.select("node", "core", "copies", "text", F.inline("homes"))
+        .withColumn("other", each_part(F.col("n_met")))
         .select(
             "leader",
-            F.least(own, "other").alias("low_block"),
-            F.greatest(own, "other").alias("high_block"),
-            (own <= F.col("other")).alias("is_low"),
-            (own >= F.col("other")).alias("is_high"),
+            F.least("block", "other").alias("low_block"),
+            F.greatest("block", "other").alias("high_block"),
+            F.expr("block <= other").alias("is_low"),
+            F.expr("block >= other").alias("is_high"),
             "node",
+            "core",
             "copies",
             "bands",
             "text",
@@ -166,6 +211,12 @@ def _deal_into_tiles(texts: DataFrame) -> DataFrame:
     )
 
 
+def _link_cores(cores: DataFrame) -> DataFrame:
+    totals = cores.groupBy("core").agg(F.min("node").alias("parent"), F.sum("copies").alias("n"))
+    linked = cores.join(as_lookup(totals), "core")
+    return linked.selectExpr("node", "parent", "n - copies AS n_links")
+
+
 def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     shingles = list(similarity.shingles(tile["text"].combine_chunks()))
@@ -180,14 +231,18 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
 
 
 def _candidates(tile: pa.Table, buckets: np.ndarray) -> np.ndarray:
-    """The pairs of rows whose first common band has this leader, so that each is seen only once."""
+    """The pairs of rows whose first common band has this leader, so that each is seen only once.
+
+    Pairs within a core are settled already.
+    """
     low, high = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_low", "is_high"))
-    bands = tile["bands"].to_numpy()
+    bands, cores = tile["bands"].to_numpy(), tile["core"].to_numpy()
     pairs = [np.empty((0, 2), np.int64)]
     for start in range(0, len(low), 64):
         rows = low[start : start + 64, None]
         common = buckets[rows] == buckets[high]
         common = np.packbits(common, axis=2, bitorder="little").view("<u4")[:, :, 0]
+        common[(cores[rows] == cores[high]) & (cores[rows] != _NO_CORE)] = 0
         left, right = np.nonzero(common & -common & bands[rows])
         pairs.append(np.column_stack([rows[left, 0], high[right]]))
     pairs = np.concatenate(pairs)

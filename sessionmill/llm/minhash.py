@@ -115,7 +115,7 @@ class Similarity:
         if not len(pairs):
             return pairs
         rows = np.unique(pairs).tolist()
-        distinct = [_distinct(shingles[row]) for row in rows]
+        distinct = [as_set(shingles[row]) for row in rows]
         known, codes = np.unique(np.concatenate(distinct), return_inverse=True)
         sizes = np.zeros(len(shingles), np.int64)
         sizes[rows] = [len(own) for own in distinct]
@@ -132,6 +132,7 @@ class Similarity:
         return pairs[shared / (sizes[pairs].sum(axis=1) - shared) >= self.threshold]
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
+def as_set(values: np.ndarray) -> np.ndarray:
+    """The values in order, each once. There must be at least one."""
     ordered = np.sort(values)
     return ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])]

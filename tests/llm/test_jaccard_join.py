@@ -6,8 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from sessionmill.llm import jaccard_join as join_module
 from sessionmill.llm import queries
 from sessionmill.llm.components import connected_components
+from sessionmill.llm.crowds import all_connected, all_linked
 from sessionmill.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from sessionmill.llm.minhash import Similarity
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -58,6 +60,48 @@ def test_links_and_classes_equal_brute_force(spark, block_texts):
     assert result_of(joined) == brute_force(texts)
 
 
+def test_crowds_with_a_core_and_a_rim_equal_brute_force(spark):
+    chance, words = random.Random(3), prose(5, 330).split()
+    # Two crowds so close that they share buckets, and that only some links lead across.
+    originals = [" ".join(words[:300]), " ".join(words[30:]), prose(6, 60)]
+    texts = [edited(text, chance.randrange(10), chance) for text in originals * 70]
+    texts += chance.choices(texts, k=40)
+    docs, expected = documents(spark, texts), brute_force(texts)
+    assert result_of(jaccard_join(docs, block_texts=8)) == expected
+    kept = drop_near_duplicates(docs, block_texts=8)
+    assert [row[0] for row in result_of(kept)] == sorted({row[1] for row in expected})
+
+
+def test_form_letters_are_linked_without_meeting_each_other(spark, monkeypatch):
+    n_dealt, deal = [], join_module._deal_into_tiles
+
+    def counting(texts):
+        n_dealt.append(deal(texts).count())
+        return deal(texts)
+
+    monkeypatch.setattr(join_module, "_deal_into_tiles", counting)
+    opening, closing = prose(7, 30), prose(8, 30)
+    letters = documents(spark, [f"{opening} no.{serial} {closing}" for serial in range(3000)])
+    assert result_of(jaccard_join(letters)) == [(serial, 0, 2999) for serial in range(3000)]
+    assert n_dealt == [0]
+
+
+@pytest.mark.parametrize("threshold", [0.6, 0.8, 1.0])
+def test_cores_hold_only_what_their_rules_promise(threshold):
+    chance = random.Random(4)
+    sets = [set(range(60)) ^ set(chance.sample(range(90), n % 20)) for n in range(200)]
+    arrays = [np.array(sorted(own), np.uint64) for own in sets]
+
+    def is_linked(i, j):
+        return len(sets[i] & sets[j]) / len(sets[i] | sets[j]) >= threshold
+
+    clique = np.flatnonzero(all_linked(arrays[:3], arrays, threshold))
+    assert 1 < len(clique) < len(sets)
+    assert all(is_linked(i, j) for i, j in combinations(clique, 2))
+    star = all_connected(arrays[:3], arrays, threshold)
+    assert star.tolist() == [is_linked(0, j) for j in range(len(sets))]
+
+
 def test_the_threshold_itself_links_and_anything_below_does_not(spark):
     texts = []
     for seed in range(200):
