@@ -4,12 +4,12 @@ The token streams of a host's distinct pages are concatenated, and a suffix arra
 runs that many of them share. Blocks that these runs cover are boilerplate. The markup is checked
 afterwards, for what repetition cannot show: a host's only page, one-off adverts, reader comments.
 
-A large host is split into shards. A run on some share of the host's pages is on that share of at
-least one shard's pages, so the shards only nominate runs, which are then counted on all pages of
-the host. The result is the same for any number of shards.
+A large host is split into shards, and its runs into as many parts. Each shard counts all its runs,
+each part sums the counts of its runs over the shards, and each shard learns which of its own runs
+are repeated. No task holds all runs of a host, and the result is the same for any number of shards.
 """
 
-import math
+import json
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,28 +19,31 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from sessionmill.llm.columns import each_part, spread, whole_text
 from sessionmill.llm.markup import ARTICLE, UNMARKED, Block, read_page
 from sessionmill.llm.suffix_array import repeats_across_pages
 from sessionmill.llm.words import hash_windows, hash_words
-from sessionmill.llm.workers import offsets_of, ship_package, slices_by_size
-from sessionmill.sources.shared import as_lookup, broadcast_if_small, materialize
+from sessionmill.llm.workers import offsets_of, ship_package
+from sessionmill.sources.shared import as_lookup
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/:?#\s]+)"
 # The token between blocks, so that a menu of short entries makes a long run.
 _BREAK = "\x00"
-# A shard must be so large that a repeat is on this many of its pages, or all runs would count.
-_MIN_REPEATS_IN_SHARD = 3
-_COUNTS = pa.schema({"host": pa.string(), **dict.fromkeys(["n_pages", "run", "n"], pa.int64())})
+_KEYS = {"host": pa.string(), "shard": pa.int32()}
+_COUNTS = pa.schema({**_KEYS, "part": pa.int32(), "counts": pa.binary()})
+_REPEATS = pa.schema({**_KEYS, **dict.fromkeys(["repeated", "template"], pa.list_(pa.int64()))})
+_COVERED = pa.schema({"host": pa.string(), "digest": pa.binary(), "covered": pa.binary()})
+_PAGE = pa.struct({"digest": pa.binary(), "blocks": pa.string()})
 
 
 @dataclass(frozen=True)
 class RepeatRule:
     """Which runs of ``run_tokens`` words and block breaks count as boilerplate.
 
-    A run does if it is on ``repeat_share`` of the host's distinct pages, and on two at least.
+    A run does if it is on ``repeat_pages`` of the host's distinct pages, however large the host.
+    Fewer pages, but two at least, are enough if they make up ``repeat_share`` of the host.
     Articles quote each other, so within what a page marks as its content, the run must be part of
     the host's template: on ``template_share`` of the pages and ``template_pages`` at least. A block
     goes as a whole if such runs cover ``block_share`` of its words.
@@ -51,6 +54,7 @@ class RepeatRule:
     template_share: float = 0.6
     template_pages: int = 6
     block_share: float = 0.6
+    repeat_pages: int = 20
 
 
 def extract_main_text(
@@ -76,64 +80,58 @@ def extract_main_text(
         F.regexp_extract(F.lower(whole_text(url_column)), _HOST, 1).alias("host"),
         whole_text(html_column).alias("html"),
     )
-    repeats = materialize(_host_repeats(pages.where("host != ''"), rule, shard_bytes))
-    (n_runs,) = repeats.agg(F.sum(F.size("repeated"))).first()
+    lookup = as_lookup(_covered_pages(pages.where("host != ''"), rule, shard_bytes))
 
-    @F.arrow_udf("struct<text: string, n_repeat_blocks: long, n_markup_blocks: long>")
-    def extract(html: pa.Array, repeated: pa.Array, template: pa.Array) -> pa.Array:
+    @F.arrow_udf(from_arrow_type(_PAGE))
+    def read(html: pa.Array) -> pa.Array:
+        parsed = (read_page(source.as_py()).blocks for source in html)
         found = [
-            page
-            for part in slices_by_size(html)
-            for page in _extract(html[part], repeated[part], template[part], rule)
+            (xxhash.xxh3_128_digest(_stream(blocks)), json.dumps(blocks, ensure_ascii=False))
+            for blocks in parsed
         ]
+        return pa.array(found, _PAGE)
+
+    @F.arrow_udf("struct<text: string, n_repeat_blocks: long, n_markup_blocks: long>")
+    def extract(blocks: pa.Array, covered: pa.Array) -> pa.Array:
+        found = [_extract(own.as_py(), flags.as_py()) for own, flags in zip(blocks, covered)]
         counts = dict.fromkeys(["n_repeat_blocks", "n_markup_blocks"], pa.int64())
         return pa.array(found, pa.struct({"text": pa.string(), **counts}))
 
-    extracted = pages.join(broadcast_if_small(repeats, n_runs or 0), "host", "left").select(
-        "row", extract("html", "repeated", "template").alias("found")
+    extracted = (
+        pages.select("row", "host", read("html").alias("page"))
+        .select("row", "host", "page.*")
+        .join(lookup, ["host", "digest"], "left")
+        .select("row", extract("blocks", "covered").alias("found"))
     )
     replaced = {html_column.lower(), *extracted.schema["found"].dataType.names}
     others = [name for name in pages.schema["row"].dataType.names if name.lower() not in replaced]
     return extracted.select(*(F.col("row")[name].alias(name) for name in others), "found.*")
 
 
-def _host_repeats(pages: DataFrame, rule: RepeatRule, shard_bytes: int) -> DataFrame:
-    """Per host, the sorted hashes of its ``repeated`` runs and of those that are ``template``.
+def _covered_pages(pages: DataFrame, rule: RepeatRule, shard_bytes: int) -> DataFrame:
+    """Per host and ``digest`` of a page's stream, which blocks are ``covered``, if any are.
 
-    There are at most as many as an average page has tokens, divided by ``repeat_share``.
+    That is one byte a block for the repeated runs, and then one a block for the template's.
     """
-    shards = _distinct_streams(pages, rule, shard_bytes).groupBy("host", "shard")
-    # Both passes over the shards are part of one plan, so that they read the same shuffle.
-    nominated = shards.applyInArrow(
-        lambda shard: _nominate(shard, rule), "host string, n_shards long, run long"
-    )
-    candidates = (
-        nominated.groupBy("host", "n_shards")
-        .agg(F.sort_array(F.collect_set("run")).alias("runs"))
-        .withColumn("shard", each_part(F.col("n_shards")))
+    # All passes over the streams are part of one plan, so that they read the same shuffle.
+    streams = _distinct_streams(pages, shard_bytes)
+    shards = streams.groupBy("host", "shard")
+    counts = shards.applyInArrow(lambda shard: _count(shard, rule), from_arrow_schema(_COUNTS))
+    sizes = streams.groupBy("host", "n_shards").agg(F.count("*").alias("n_pages"))
+    parts = sizes.withColumn("part", each_part(F.col("n_shards"))).groupBy("host", "part")
+    repeats = parts.cogroup(counts.groupBy("host", "part")).applyInArrow(
+        lambda size, part: _repeats(size, part, rule), from_arrow_schema(_REPEATS)
     )
-    counts = shards.cogroup(candidates.groupBy("host", "shard")).applyInArrow(
-        lambda shard, wanted: _count(shard, wanted, rule), from_arrow_schema(_COUNTS)
-    )
-    share = F.col("n") / F.col("n_pages")
-    is_template = (share >= rule.template_share) & (F.col("n") >= rule.template_pages)
-    return (
-        counts.groupBy("host", "run")
-        .agg(F.sum("n").alias("n"), F.sum("n_pages").alias("n_pages"))
-        .where((share >= rule.repeat_share) & (F.col("n") >= 2))
-        .groupBy("host")
-        .agg(
-            F.sort_array(F.collect_list("run")).alias("repeated"),
-            F.sort_array(F.collect_list(F.when(is_template, F.col("run")))).alias("template"),
-        )
+    return shards.cogroup(repeats.groupBy("host", "shard")).applyInArrow(
+        lambda shard, own: _cover(shard, own, rule), from_arrow_schema(_COVERED)
     )
 
 
-def _distinct_streams(pages: DataFrame, rule: RepeatRule, shard_bytes: int) -> DataFrame:
+def _distinct_streams(pages: DataFrame, shard_bytes: int) -> DataFrame:
     """The compressed token ``stream`` of each distinct page, partitioned by host and shard."""
     n_distinct = F.approx_count_distinct("html")
     by_size = F.ceil(n_distinct * F.avg(F.octet_length("html")) / shard_bytes)
-    n_shards = F.least(by_size, F.floor(n_distinct * rule.repeat_share / _MIN_REPEATS_IN_SHARD))
+    n_shards = F.least(by_size, n_distinct)
     large_hosts = pages.groupBy("host").agg(n_shards.alias("n_shards")).where("n_shards > 1")
     return (
         pages.select("host", "html")
@@ -146,8 +144,9 @@ def _distinct_streams(pages: DataFrame, rule: RepeatRule, shard_bytes: int) -> D
     )
 
 
-def _stream(blocks: list[Block]) -> str:
-    return f" {_BREAK} ".join(["", *(block.text for block in blocks), ""])
+def _stream(blocks: list[Block]) -> bytes:
+    """Blocks and breaks take a line each, as a block may hold the break's character too."""
+    return f"\n{_BREAK}\n".join(["", *(block.text for block in blocks), ""]).encode()
 
 
 def _to_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +155,7 @@ def _to_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept = {"host": [], "stream": []}
         for host, html in zip(batch["host"].to_pylist(), batch["html"]):
-            stream = _stream(read_page(html.as_py()).blocks).encode()
+            stream = _stream(read_page(html.as_py()).blocks)
             if (identity := (host, xxhash.xxh3_128_digest(stream))) not in seen:
                 seen.add(identity)
                 kept["host"].append(host)
@@ -164,32 +163,81 @@ def _to_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(kept, pa.schema({"host": pa.string(), "stream": pa.binary()}))
 
 
-def _tokens(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return hash_words(pa.array(map(zlib.decompress, shard["stream"].to_pylist()), pa.string()))
-
-
-def _nominate(shard: pa.Table, rule: RepeatRule) -> pa.Table:
-    at_least = 2 if shard["n_shards"][0].as_py() == 1 else 1
-    min_pages = max(at_least, math.floor(rule.repeat_share * len(shard)))
-    tokens, offsets = _tokens(shard)
-    starts = repeats_across_pages(tokens, offsets, rule.run_tokens, min_pages)
-    runs = hash_windows(tokens, rule.run_tokens)[starts].view(np.int64)
-    host = {name: pa.repeat(shard[name][0], len(runs)) for name in ("host", "n_shards")}
-    return pa.table({**host, "run": runs})
+def _streams_of(shard: pa.Table) -> list[bytes]:
+    return [zlib.decompress(stream) for stream in shard["stream"].to_pylist()]
 
 
-def _count(shard: pa.Table, candidates: pa.Table, rule: RepeatRule) -> pa.Table:
-    """On how many of the shard's pages each candidate is."""
-    if not (shard and candidates):
+def _count(shard: pa.Table, rule: RepeatRule) -> pa.Table:
+    """On how many of the shard's pages each run is, as one row for each part of the runs."""
+    host, number, n_shards = (shard[name][0].as_py() for name in ("host", "shard", "n_shards"))
+    tokens, offsets = hash_words(pa.array(_streams_of(shard), pa.string()))
+    windows = hash_windows(tokens, rule.run_tokens).view(np.int64)
+    # A run on a single page of this shard may be on more in the others.
+    min_pages = 2 if n_shards == 1 else 1
+    runs = np.sort(windows[repeats_across_pages(tokens, offsets, rule.run_tokens, min_pages)])
+    if not len(runs):
         return _COUNTS.empty_table()
-    runs = candidates["runs"][0].values.to_numpy()
-    tokens, offsets = _tokens(shard)
-    starts, found = _find(runs, hash_windows(tokens, rule.run_tokens))
+    starts, found = _find(runs, windows)
     pages = np.searchsorted(offsets, starts, side="right")
-    on_page = (pages * len(runs) + found)[starts + rule.run_tokens <= offsets[pages]]
-    counts = np.bincount(np.unique(on_page) % len(runs), minlength=len(runs))
-    of_shard = (pa.repeat(value, len(runs)) for value in (shard["host"][0], len(shard)))
-    return pa.table([*of_shard, runs, counts], schema=_COUNTS)
+    on_page = np.sort((pages * len(runs) + found)[starts + rule.run_tokens <= offsets[pages]])
+    once_per_page = on_page[np.diff(on_page, prepend=-1) > 0]
+    counts = np.bincount(once_per_page % len(runs), minlength=len(runs))
+    order = np.argsort(runs % n_shards, kind="stable")
+    parts, cuts = np.unique(runs[order] % n_shards, return_index=True)
+    packed = [_pack(runs[own], counts[own]) for own in np.split(order, cuts[1:])]
+    return pa.table([[host] * len(parts), [number] * len(parts), parts, packed], schema=_COUNTS)
+
+
+def _pack(runs: np.ndarray, counts: np.ndarray) -> bytes:
+    """Sorted runs as their gaps, laid out byte by byte so that the empty high bytes compress."""
+    numbers = np.column_stack([np.diff(runs, prepend=0), counts])
+    return zlib.compress(numbers.view(np.uint8).T.tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    by_byte = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(16, -1)
+    gaps, counts = by_byte.T.copy().view(np.int64).T
+    return np.cumsum(gaps), counts
+
+
+def _repeats(size: pa.Table, part: pa.Table, rule: RepeatRule) -> pa.Table:
+    """Sum a part's counts; per shard, its ``repeated`` runs and those that are ``template``."""
+    if not part:
+        return _REPEATS.empty_table()
+    runs, counts = zip(*map(_unpack, part["counts"].to_pylist()))
+    offsets = offsets_of([len(own) for own in runs])
+    runs = np.concatenate(runs)
+    _, codes = np.unique(runs, return_inverse=True)
+    n = np.bincount(codes, np.concatenate(counts))[codes]
+    share = n / size["n_pages"][0].as_py()
+    is_repeated = ((n >= rule.repeat_pages) | (share >= rule.repeat_share)) & (n >= 2)
+    is_template = is_repeated & (share >= rule.template_share) & (n >= rule.template_pages)
+    lists = (
+        pa.ListArray.from_arrays(offsets_of(chosen)[offsets], runs[chosen])
+        for chosen in (is_repeated, is_template)
+    )
+    repeats = pa.table([part["host"], part["shard"], *lists], schema=_REPEATS)
+    return repeats.filter(np.logical_or.reduceat(is_repeated, offsets[:-1]))
+
+
+def _cover(shard: pa.Table, repeats: pa.Table, rule: RepeatRule) -> pa.Table:
+    """Which blocks of the shard's pages its repeats cover."""
+    if not repeats:
+        return _COVERED.empty_table()
+    repeated, template = (
+        np.sort(repeats[name].combine_chunks().flatten()) for name in ("repeated", "template")
+    )
+    host, streams, rows = shard["host"][0].as_py(), _streams_of(shard), []
+    tokens, offsets = hash_words(pa.array(streams, pa.string()))
+    all_windows = hash_windows(tokens, rule.run_tokens)
+    for stream, start, end in zip(streams, offsets, offsets[1:]):
+        windows = all_windows[start : max(start, end - rule.run_tokens + 1)]
+        n_words = np.array([text.count(b" ") + 1 for text in stream.split(b"\n")[2:-1:2]], np.int64)
+        flags = np.array([_covered_blocks(n_words, windows, r, rule) for r in (repeated, template)])
+        if flags.any():
+            digest = xxhash.xxh3_128_digest(stream)
+            rows.append({"host": host, "digest": digest, "covered": flags.tobytes()})
+    return pa.Table.from_pylist(rows, _COVERED)
 
 
 def _find(runs: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -200,17 +248,10 @@ def _find(runs: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, places[starts]
 
 
-def _extract(
-    html: pa.Array, repeated: pa.Array, template: pa.Array, rule: RepeatRule
-) -> Iterator[tuple[str, int, int]]:
-    pages = [read_page(source.as_py()).blocks for source in html]
-    tokens, offsets = hash_words(pa.array(map(_stream, pages), pa.string()))
-    all_windows = hash_windows(tokens, rule.run_tokens)
-    for row, blocks in enumerate(pages):
-        start, end = offsets[row], offsets[row + 1]
-        windows = all_windows[start : max(start, end - rule.run_tokens + 1)]
-        is_repeated = _covered_blocks(blocks, windows, repeated[row], rule)
-        yield _main_text(blocks, is_repeated, _covered_blocks(blocks, windows, template[row], rule))
+def _extract(listed: str, covered: bytes | None) -> tuple[str, int, int]:
+    blocks = [Block(*fields) for fields in json.loads(listed)]
+    flags = list(map(bool, covered or bytes(2 * len(blocks))))
+    return _main_text(blocks, flags[: len(blocks)], flags[len(blocks) :])
 
 
 def _main_text(
@@ -232,14 +273,13 @@ def _main_text(
 
 
 def _covered_blocks(
-    blocks: list[Block], windows: np.ndarray, runs: pa.ListScalar, rule: RepeatRule
-) -> list[bool]:
-    if not runs.is_valid or not len(runs):
-        return [False] * len(blocks)
-    n_words = np.array([block.text.count(" ") + 1 for block in blocks], np.int64)
+    n_words: np.ndarray, windows: np.ndarray, runs: np.ndarray, rule: RepeatRule
+) -> np.ndarray:
+    if not len(runs):
+        return np.zeros(len(n_words), bool)
     breaks = offsets_of(n_words + 1)
     is_covered = np.zeros(breaks[-1] + 1, bool)
-    starts, _ = _find(runs.values.to_numpy(), windows)
+    starts, _ = _find(runs, windows)
     is_covered[starts[:, None] + np.arange(rule.run_tokens)] = True
     is_covered[breaks] = False
-    return (np.diff(offsets_of(is_covered)[breaks]) >= rule.block_share * n_words).tolist()
+    return np.diff(offsets_of(is_covered)[breaks]) >= rule.block_share * n_words

@@ -70,6 +70,19 @@ def test_repetition_alone_finds_the_article_in_any_number_of_shards(spark):
     assert texts_of(spark, pages, rule=rule, shard_bytes=1000) == expected
 
 
+@pytest.mark.parametrize("shard_bytes", [4 << 20, 10_000])
+def test_a_rare_advert_goes_from_a_large_host(spark, shard_bytes):
+    advert, quote = prose("advert", 15), prose("quote", 15)
+    # The advert is on 20 pages, which are 1% of the host, and the quote on one page fewer.
+    articles = [[prose(n, 30), *[quote] * (n < 19)] for n in range(2000)]
+    pages = [
+        (f"https://big.example/{n}", bare_page(*article, *[advert] * (n % 100 == 50)))
+        for n, article in enumerate(articles)
+    ]
+    expected = ["\n".join(article) for article in articles]
+    assert texts_of(spark, pages + pages[:5], shard_bytes=shard_bytes) == expected + expected[:5]
+
+
 def test_copies_do_not_erase_each_other(spark):
     footer, story = prose("footer", 20), prose("story")
     pages = [(f"http://a.example/?{n}", bare_page(story, footer)) for n in range(30)]
