@@ -44,7 +44,7 @@ class RepeatRule:
 
     A run does if it is on ``repeat_pages`` of the host's distinct pages, however large the host.
     Fewer pages, but two at least, are enough if they make up ``repeat_share`` of the host.
-    Articles quote each other, so within what a page marks as its content, the run must be part of
+    Articles quote each other, so within what a page marks as its article, the run must be part of
     the host's template: on ``template_share`` of the pages and ``template_pages`` at least. A block
     goes as a whole if such runs cover ``block_share`` of its words.
     """
@@ -261,12 +261,12 @@ def _main_text(
     zone = max([UNMARKED, *(block.zone for block in blocks)])
     fits = [b.zone == zone and (zone == ARTICLE or not b.is_mostly_links) for b in blocks]
     is_boilerplate = [
-        template if block.zone > UNMARKED else repeated
+        template if block.zone == ARTICLE else repeated
         for block, repeated, template in zip(blocks, is_repeated, is_template)
     ]
     # A page that would lose everything is a near copy of others, and gets a milder rule.
-    milder = is_template if zone == UNMARKED else [False] * len(blocks)
-    for dropped in (is_boilerplate, milder):
+    mildest = is_template if zone == UNMARKED else [False] * len(blocks)
+    for dropped in (is_boilerplate, is_template, mildest):
         if kept := [b.text for b, gone, fit in zip(blocks, dropped, fits) if fit and not gone]:
             break
     return "\n".join(kept), sum(dropped), len(blocks) - len(kept) - sum(dropped)

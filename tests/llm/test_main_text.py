@@ -99,6 +99,15 @@ def test_only_the_template_is_taken_out_of_a_marked_article(spark):
     assert texts_of(spark, pages) == ["\n".join(article) for article in articles]
 
 
+@pytest.mark.parametrize("wrapper", ['<div id="content">{}</div>', "<main>{}</main>"])
+def test_ordinary_repeats_are_taken_out_of_a_content_wrapper(spark, wrapper):
+    plea, notice, story = prose("plea", 12), prose("notice", 20), prose("story")
+    bodies = [[prose(n), *[notice] * (n < 6)] for n in range(12)]
+    bodies += [[f"{story} {n}"] for n in range(2)]
+    pages = [("http://a.example/", wrapper.format(bare_page(*body, plea))) for body in bodies]
+    assert texts_of(spark, pages) == [body[0] for body in bodies]
+
+
 def test_repeats_go_first_and_the_markup_only_settles_the_rest(spark):
     def page(n):
         advert = prose("frequent advert" if n < 3 else -n, 12)
