@@ -1,8 +1,9 @@
 """Licence scans by the Dice coefficient over word bigrams, with built-in Spark expressions only.
 
 A licence is usually a small part of a document, so passages are compared with the templates: each
-line and sentence, each stretch of text that is made of licence phrases, and the whole. The
-templates are a constant of the plan, and each row is scanned where it is read, without a shuffle.
+line and sentence, each stretch of text that is made of licence phrases, and the whole. A template
+that stands in the text word for word matches whatever surrounds it. The templates are a constant
+of the plan, and each row is scanned where it is read, without a shuffle.
 """
 
 import json
@@ -18,8 +19,13 @@ from sessionmill.llm.license_templates import TEMPLATES, Template
 MAX_TEMPLATE_CHARS = 8 << 20
 
 _MATCHES = "array<struct<license: string, dice: double, n_shared: int>>"
+_TEMPLATE = (
+    "struct<license: string, bigrams: array<string>, words: string, has_stops: boolean,"
+    " longest: string>"
+)
 _SENTENCE_END = r"(?<=[.!?])\s+|\n\s*\n"
 _CLAUSE_END = r"(?<=[.!?])\s+|\n"
+_STOP = " . "
 # Keeps rounding from pruning a template that reaches the threshold exactly.
 _ROUNDING = 1e-9
 
@@ -36,6 +42,7 @@ def scan_licenses(
     A passage matches its most similar template, if that reaches ``threshold``. ``matches`` holds
     each licence once, those with more bigrams in common first; ties go to the higher coefficient
     and then the first name. Case, punctuation, spacing and the spelling "licence" do not matter.
+    A template that is quoted word for word, also within a longer sentence, matches with ``dice`` 1.
 
     Every row gives one row, also where ids are null or rows repeated. Null and empty texts, like
     all without a match, give a null licence and no matches. Other columns are not read.
@@ -72,14 +79,29 @@ def _bigrams(text: Column) -> Column:
     return F.array_distinct(_let(_words(text), pairs))
 
 
+def _wording(text: Column) -> Column:
+    """The words between spaces, with a stop between sentences."""
+    sentences = F.transform(F.split(text, _SENTENCE_END), lambda s: F.array_join(_words(s), " "))
+    return F.concat(F.lit(" "), F.array_join(F.array_remove(sentences, ""), _STOP), F.lit(" "))
+
+
+def _run_on(wording: Column) -> Column:
+    return F.replace(wording, F.lit(_STOP), F.lit(" "))
+
+
 def _template_bigrams(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
     if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"The templates may hold {MAX_TEMPLATE_CHARS} characters at most")
     rows = [{"license": license_id, "text": text} for license_id, text in templates]
     listed = F.from_json(F.lit(json.dumps(rows)), "array<struct<license: string, text: string>>")
     parsed = spark.range(0, 1, 1, 1).select(F.inline(listed))
-    found = parsed.select("license", _bigrams(F.col("text")).alias("bigrams")).collect()
-    return [row.asDict() for row in found if row.bigrams]
+    found = parsed.withColumn("wording", _wording(F.col("text"))).select(
+        "license",
+        _bigrams(F.col("text")).alias("bigrams"),
+        _run_on(F.col("wording")).alias("words"),
+        F.col("wording").contains(_STOP).alias("has_stops"),
+    )
+    return [row.asDict() for row in found.collect() if row.bigrams]
 
 
 class _Scanner:
@@ -87,9 +109,8 @@ class _Scanner:
 
     def __init__(self, templates: list[dict], threshold: float):
         self.threshold = threshold
-        self.templates = F.from_json(
-            F.lit(json.dumps(templates)), "array<struct<license: string, bigrams: array<string>>>"
-        )
+        templates = [{**row, "longest": self._telling(row["bigrams"])[-1]} for row in templates]
+        self.templates = F.from_json(F.lit(json.dumps(templates)), f"array<{_TEMPLATE}>")
         self.known = sorted({bigram for row in templates for bigram in row["bigrams"]})
         self.telling = sorted({w for row in templates for w in self._telling(row["bigrams"])})
 
@@ -106,7 +127,33 @@ class _Scanner:
     def matches(self, text: Column) -> Column:
         may_match = F.exists(_words(text), lambda word: word.isin(self.telling))
         found = F.array_compact(F.transform(self._passages(text), lambda p: self._best(p)))
-        return F.when(may_match, _ranked(found)).otherwise(F.array().cast(_MATCHES))
+        ranked = _ranked(F.concat(found, _let(_wording(text), self._quoted)))
+        return F.when(may_match, ranked).otherwise(F.array().cast(_MATCHES))
+
+    def _quoted(self, wording: Column) -> Column:
+        """The matches of the templates that stand word for word in a text's wording.
+
+        A template of one sentence must lie within one, or neighbours could form it by chance.
+        """
+
+        def possible(telling: Column) -> Column:
+            return F.filter(self.templates, lambda t: F.array_contains(telling, t["longest"]))
+
+        def templates_in(run_on: Column) -> Column:
+            telling = F.filter(F.split(run_on, " "), lambda word: word.isin(self.telling))
+            return F.filter(
+                _let(F.array_distinct(telling), possible),
+                lambda t: F.when(t["has_stops"], run_on).otherwise(wording).contains(t["words"]),
+            )
+
+        return F.transform(
+            _let(_run_on(wording), templates_in),
+            lambda template: F.struct(
+                F.lit(-1.0).alias("negated_dice"),
+                (-F.size(template["bigrams"])).alias("negated_shared"),
+                template["license"].alias("license"),
+            ),
+        )
 
     def _known_among(self, bigrams: Column) -> Column:
         return F.filter(bigrams, lambda bigram: bigram.isin(self.known))

@@ -22,6 +22,10 @@ def bigrams(text):
     return set(zip(words, words[1:]))
 
 
+def spaced(text):
+    return " ".join(["", *re.findall(r"[^\W_]+", text.lower()), ""])
+
+
 def full_text(license_id):
     return max((text for name, text in TEMPLATES if name == license_id), key=len)
 
@@ -35,12 +39,29 @@ def test_pruning_loses_no_match_of_comparing_with_all_templates(spark, threshold
         texts.append(" ".join(words + ["filler"] * chance.randint(0, 2)))
     known = [(name, bigrams(template)) for name, template in TEMPLATES]
     rows = by_id(scan_licenses(documents(spark, texts), threshold=threshold))
-    for own, row in zip(map(bigrams, texts), rows, strict=True):
-        dice, _, name = min(
+    for text, row in zip(texts, rows, strict=True):
+        own = bigrams(text)
+        dice, n_shared, name = min(
             (-2 * len(own & other) / (len(own) + len(other)), -len(own & other), name)
             for name, other in known
         )
-        assert (row.license, row.dice) == ((name, -dice) if -dice >= threshold else (None, None))
+        found = [(n_shared, dice, name)] if -dice >= threshold else []
+        found += [(-len(bigrams(t)), -1, id_) for id_, t in TEMPLATES if spaced(t) in spaced(text)]
+        _, dice, name = min(found, default=(None, None, None))
+        assert (row.license, row.dice) == (name, dice and -dice)
+
+
+def test_a_template_is_found_inside_a_longer_sentence(spark):
+    expected = {
+        "This project is licensed under the MIT License.": ("MIT", 1),
+        "Copyright 2020 Example Inc, all rights reserved.": ("LicenseRef-All-Rights-Reserved", 1),
+        "Our maps are released under\n * CC BY-NC 4.0 unless marked": ("CC-BY-NC-4.0", 1),
+        "The suspect was released under the watch of a doctor.": (None, None),
+        "Members have all rights. Reserved seats cost more.": (None, None),
+        "There are small rights reserved for guests.": (None, None),
+    }
+    rows = by_id(scan_licenses(documents(spark, list(expected))))
+    assert [(row.license, row.dice) for row in rows] == list(expected.values())
 
 
 def test_licences_are_found_inside_longer_texts(spark):
