@@ -35,6 +35,11 @@ _ENTITIES = [
         ["my name is ", "My name is ", "Name: ", "signed by ", "Sincerely, ", "je m'appelle "],
         ["{Word} {Word}", "{given}"],
     ),
+    (
+        "name",
+        ["my name is ", "Name: ", "name: ", "signed by ", "Author: ", "Dear "],
+        ["{GIVEN} {WORD}", "{WORD} {WORD}", "{lower_given} {word}"],
+    ),
     (
         "address",
         ["", "", "at ", "lives at ", "Address: ", "ship to "],
@@ -85,6 +90,7 @@ _ENTITIES = [
         ['token = "', 'api_key = "', 'secret: "', "token=", "password: ", "password = ", "Bearer "],
         ["~" * 32, "~" * 40, "{random}", "{random}", "{word}{number}"],
     ),
+    ("secret", ["password: ", "Password: ", "password = ", 'secret: "'], ["{word}"]),
     (
         "spelled_email",
         ["", "write to ", "email: ", "mail "],
@@ -116,6 +122,8 @@ _LOOK_ALIKES = [
     *["{Word}. {Word} {Word}", "{Word}. {Word}. {Word} {Word} {Word} {Word}", "{word}. ^. {Word}"],
     *["by {Word}", "at {Word}", "is {Word}", "^. {Word}", "the ^^^ {Word}", "{Word}, {Word} #.#"],
     *["{word}@{word}.{domain} {Word}", "##.##.##.## {Word}", "a dot {word}", "{Word}: {Word}"],
+    *["{WORD}", "{WORD} {WORD}", "{WORD} {WORD} {WORD}", "{Word}: {WORD} {WORD}", "{lower_given}"],
+    *["{word}: {word}", "{Word}: {word}", "{word} = {word}", '{word}: "{word}"', "password {word}"],
 ]
 _DATES = ["19##-0#-1#", "##/##/19##", "##.##.19##", "{month} {day}, 19##", "{day} {month} 19##"]
 _FUNCTION_WORDS = """the of and to a in is that for it with as was on be by at this from are
@@ -171,6 +179,9 @@ def _fill(form: str, chance: random.Random) -> str:
     parts = {
         "{word}": lambda: _word(chance),
         "{Word}": lambda: _word(chance).capitalize(),
+        "{WORD}": lambda: _word(chance).upper(),
+        "{GIVEN}": lambda: chance.choice(GIVEN_NAMES).upper(),
+        "{lower_given}": lambda: chance.choice(GIVEN_NAMES).lower(),
         "{number}": lambda: str(chance.randrange(1, 10 ** chance.randint(1, 4))),
         "{day}": lambda: str(chance.randint(1, 28)),
         "{date}": lambda: _fill(chance.choice(_DATES), chance),

@@ -1,8 +1,7 @@
 """The candidate segments of a text, and the whole-span features that score them.
 
-An entity lies within one line, has at most ``MAX_TOKENS`` tokens and holds an anchor: a digit, a
-capital that no sentence start explains, or a spelled-out @. All other segments are impossible in
-the model, which lets it pass over most prose without changing its answer.
+An entity lies within one line and has at most ``MAX_TOKENS`` tokens. Every such segment of every
+line is a candidate, whatever its case, unless it ends in punctuation or begins with any but "(".
 """
 
 import re
@@ -11,11 +10,12 @@ from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
-import regex
+import pyarrow as pa
 import xxhash
 
 from sessionmill.llm.pii_patterns import Span
 from sessionmill.llm.words import combine
+from sessionmill.llm.workers import offsets_of
 
 MAX_TOKENS = 16
 _CONTEXT = 3
@@ -43,20 +43,15 @@ MONTHS = """January February March April May June July August September October
 _WORD_CLASSES = {
     **dict.fromkeys(TITLES, "title"),
     **dict.fromkeys(GIVEN_NAMES, "given"),
+    **dict.fromkeys(map(str.upper, GIVEN_NAMES), "given upper"),
+    **dict.fromkeys(map(str.lower, GIVEN_NAMES), "given lower"),
     **dict.fromkeys(STREET_WORDS + STREET_PREFIXES, "street"),
     **dict.fromkeys(MONTHS, "month"),
     "at": "at",
     "dot": "dot",
 }
-_TOKEN = re.compile(r"\w+|[^\w\s]")
+_TOKEN = re.compile(r"(\w+|[^\w\s]|\n)")
 _SHORT_HEX = re.compile(r"[0-9a-f]{1,4}|[0-9A-F]{1,4}")
-_ANCHOR = regex.compile(
-    rf"""[0-9]+
-      | \p{{Lu}}(?=\p{{Ll}})(?<=(?:[\p{{L}},:]|\b(?:{"|".join(TITLES)}|\p{{Lu}})\.)[ ].)
-      | [\[(](?=at[\])])
-      | [ ]dot(?=[ ])""",
-    regex.VERBOSE,
-)
 
 
 def _shape(token: str) -> str:
@@ -79,7 +74,7 @@ def _describe(token: str) -> tuple[int, ...]:
     """Hashes of the token's word, class and coarse class, and what it adds to each tally."""
     shape = _shape(token)
     word_class = _WORD_CLASSES.get(token, "streetname" if token.endswith(STREET_ENDINGS) else shape)
-    n_digits = sum(map(str.isdigit, token))
+    n_digits = 0 if token.isalpha() else sum(map(str.isdigit, token))
     names = (shape if n_digits else token.lower(), word_class, "number" if n_digits else shape)
     tallies = n_digits, shape == "lower", shape == "capitalised", token == "."
     return (*(xxhash.xxh3_64_intdigest(name.encode()) for name in names), *tallies)
@@ -94,33 +89,35 @@ class Segments(NamedTuple):
 
 
 class Tokens:
-    """The tokens of all lines with an anchor in several texts, with padding around each line.
+    """The tokens of all lines of several texts, with padding around each line.
 
     Tokens in a text's ``taken`` spans give context but cannot be part of an entity.
     """
 
     def __init__(self, texts: Sequence[str], taken: Sequence[Sequence[Span]]):
-        padding = [(-1, 0, 0)] * _CONTEXT
-        places, words, anchors, blocked = [*padding], ["\n"] * _CONTEXT, [], []
-        self.lines = []
-        for row, (text, spans) in enumerate(zip(texts, taken)):
-            blocked += [(row << 32 | span.start, row << 32 | span.end) for span in spans]
-            found = [anchor.end() - 1 for anchor in _ANCHOR.finditer(text)]
-            anchors += [(row << 32 | at, row << 32 | at + 1) for at in found]
-            for start, end in _lines_at(text, found):
-                matches = list(_TOKEN.finditer(text, start, end))
-                self.lines.append((len(places), len(places) + len(matches)))
-                places += [(row, *match.span()) for match in matches] + padding
-                words += [match[0] for match in matches] + ["\n"] * _CONTEXT
-        self.row, self.start, self.end = np.array(places, np.int64).T
-        described = np.array([_describe(word) for word in words], np.uint64)
-        self.word, self.fine, self.coarse = described.T[:3]
-        self.tallies = described.T[3:]
+        # The texts are read as one, in which each line end stands for the padding.
+        parts = _TOKEN.split("\n".join(["", *texts, ""]))
+        bounds = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))
+        coded = pa.array(parts[1::2], pa.string()).dictionary_encode()
+        words, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        line_end = words.index("\n")
+        padded = np.repeat(np.arange(len(codes)), np.where(codes == line_end, _CONTEXT, 1))
+        codes, start, end = codes[padded], bounds[2 * padded], bounds[2 * padded + 1]
+        is_token = codes != line_end
+        text_starts = 1 + offsets_of([len(text) + 1 for text in texts])
+        row = np.searchsorted(text_starts, start, side="right") - 1
+        self.row = np.where(is_token, row, -1)
+        self.start, self.end = ((at - text_starts[row]) * is_token for at in (start, end))
+        self.lines = (np.flatnonzero(np.diff(is_token)) + 1).reshape(-1, 2)
+        described = np.array([_describe(word) for word in words], np.uint64).T
+        self.word, self.fine, self.coarse = described[:3].take(codes, axis=1)
+        self.running_tallies = described[3:].take(codes, axis=1).cumsum(axis=1)
         self.is_glued = (self.start == np.roll(self.end, 1)) & (self.start > 0)
-        self.is_free = (self.row >= 0) & ~self._overlapping(blocked)
-        self.is_anchor = self._overlapping(anchors)
-        self.may_close = np.array([len(word) > 1 or word.isalnum() for word in words])
-        self.may_open = self.may_close | np.array([word == "(" for word in words])
+        self.form = combine(combine(*described[1:])[codes], self.is_glued)
+        blocked = [(r << 32 | s.start, r << 32 | s.end) for r, own in enumerate(taken) for s in own]
+        self.is_free = is_token & ~self._overlapping(blocked)
+        self.may_close = np.array([len(word) > 1 or word.isalnum() for word in words])[codes]
+        self.may_open = self.may_close | np.array([word == "(" for word in words])[codes]
 
     def __len__(self) -> int:
         return len(self.row)
@@ -131,57 +128,72 @@ class Tokens:
         n_begun = np.searchsorted(starts, self.row << 32 | self.end)
         return n_begun > np.searchsorted(ends, self.row << 32 | self.start, side="right")
 
+    def candidates(self, start: int, stop: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """Length by length, the first token, last token and form of the candidates of ``segments``.
+
+        Candidates of the same form have the same ``inner_features``.
+        """
+        first = start + np.flatnonzero(self.may_open[start:stop])
+        form = np.zeros(len(first), np.uint64)
+        for shift in range(MAX_TOKENS):
+            extends = self.is_free[first + shift]
+            first = first[extends]
+            last = first + shift
+            form = combine(form[extends], self.form[last])
+            closes = self.may_close[last]
+            yield first[closes], last[closes], form[closes]
+
     def segments(self, start: int, stop: int) -> Segments:
         """All candidates whose first token lies from ``start`` to before ``stop``."""
-        first = start + np.flatnonzero(self.may_open[start:stop])
-        # What is known of each growing span: two patterns, its classes, its tallies and anchors.
-        grown = np.zeros((8, len(first)), np.uint64)
-        found = []
-        for length in range(1, MAX_TOKENS + 1):
-            extends = self.is_free[first + length - 1]
-            first, grown = first[extends], grown[:, extends]
-            last = first + length - 1
-            glue = self.is_glued[last] & (length > 1)
-            grown[0] = combine(grown[0], glue, self.fine[last])
-            grown[1] = combine(grown[1], glue, self.coarse[last])
-            grown[2] |= np.uint64(1) << self.fine[last] % np.uint64(64)
-            grown[3:7] += self.tallies[:, last]
-            grown[7] += self.is_anchor[last]
-            chosen = (grown[7] > 0) & self.may_close[last]
-            found.append((first[chosen], last[chosen], *grown[:7, chosen]))
-        first, last, *of_whole_span = map(np.concatenate, zip(*found))
-        return Segments(first, last + 1, self._features(first, last, *of_whole_span))
-
-    def _features(self, first, last, pattern, coarse_pattern, classes, *tallies):
-        left_edge = (self.fine[first - 1], self.is_glued[first], self.coarse[first])
-        right_edge = (self.fine[last + 1], self.is_glued[last + 1], self.coarse[last])
+        first, last, _ = map(np.concatenate, zip(*self.candidates(start, stop)))
+        return Segments(first, last + 1, self.features(first, last))
+
+    def features(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The inner, left and right features of spans, and one of both pattern and context."""
+        inner = self.inner_features(first, last)
+        mixed = _hashed(3, [(self.fine[first - 2], self.fine[first - 1], inner[:, 0])])
+        return np.hstack([inner, self.left_features(first), self.right_features(last), mixed])
+
+    def inner_features(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """What the spans' own tokens say, beginning with their coarse pattern."""
+        pattern, coarse_pattern, classes = np.zeros((3, len(first)), np.uint64)
+        for shift in range((last - first).max(initial=-1) + 1):
+            grows = np.flatnonzero(first + shift <= last)
+            at = first[grows] + shift
+            glue = self.is_glued[at] & (shift > 0)
+            pattern[grows] = combine(pattern[grows], glue, self.fine[at])
+            coarse_pattern[grows] = combine(coarse_pattern[grows], glue, self.coarse[at])
+            classes[grows] |= np.uint64(1) << self.fine[at] % np.uint64(64)
+        tallies = self.running_tallies[:, last] - self.running_tallies[:, first - 1]
         features = [
+            (coarse_pattern,),
+            (pattern,),
             (np.zeros(len(first)),),
             (last - first,),
-            (pattern,),
-            (coarse_pattern,),
             (classes,),
             *((np.minimum(tally, most),) for tally, most in zip(tallies, _MOST_TOLD_APART)),
             (self.fine[first], self.fine[last]),
             (self.fine[first], self.fine[np.minimum(first + 1, last)], last > first),
-            left_edge,
-            right_edge,
-            (self.coarse[first - 2], self.is_glued[first - 1], *left_edge),
-            (self.coarse[last + 2], self.is_glued[last + 2], *right_edge),
+        ]
+        return _hashed(0, features)
+
+    def left_features(self, first: np.ndarray) -> np.ndarray:
+        """What the tokens up to a span's first say."""
+        edge = (self.fine[first - 1], self.is_glued[first], self.coarse[first])
+        features = [
+            edge,
+            (self.coarse[first - 2], self.is_glued[first - 1], *edge),
             (self.word[first - 1],),
             (self.word[first - 2], self.word[first - 1]),
             (self.word[first - 3], self.word[first - 2], self.word[first - 1]),
-            (self.fine[first - 2], self.fine[first - 1], coarse_pattern),
         ]
-        return np.column_stack([combine(*parts, slot) for slot, parts in enumerate(features)])
-
-
-def _lines_at(text: str, positions: list[int]) -> Iterator[tuple[int, int]]:
-    """The bounds of the lines that hold the ascending positions."""
-    end = -1
-    for position in positions:
-        if position > end:
-            start = text.rfind("\n", 0, position) + 1
-            end = text.find("\n", position)
-            end = len(text) if end < 0 else end
-            yield start, end
+        return _hashed(1, features)
+
+    def right_features(self, last: np.ndarray) -> np.ndarray:
+        """What the tokens from a span's last on say."""
+        edge = (self.fine[last + 1], self.is_glued[last + 1], self.coarse[last])
+        return _hashed(2, [edge, (self.coarse[last + 2], self.is_glued[last + 2], *edge)])
+
+
+def _hashed(group: int, features: list[tuple]) -> np.ndarray:
+    return np.array([combine(*parts, slot, group) for slot, parts in enumerate(features)]).T

@@ -7,18 +7,19 @@ plus a transition weight if it follows another entity directly.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from sessionmill.llm.pii_features import MAX_TOKENS, Segments, Tokens
 from sessionmill.llm.pii_patterns import Span, pattern_spans
 
 _IMPOSSIBLE = -1e30
-_TOKENS_PER_PASS = 8192
+_TOKENS_PER_PASS = 1 << 17
 _EXAMPLES_PER_STEP = 32
 _LEARNING_RATE = 0.5
 
@@ -74,27 +75,50 @@ class SpanModel:
         known = np.append(self.features, np.uint64(0))
         for hashes in features.T:
             places = np.searchsorted(self.features, hashes)
-            total += self.weights[np.where(known[places] == hashes, places, -1)]
+            total += self.weights.take(np.where(known[places] == hashes, places, -1), axis=0)
         return total
 
     def find(self, texts: Sequence[str], taken: Sequence[Sequence[Span]]) -> list[list[Span]]:
         """The entities of each text's most probable segmentation around its ``taken`` spans."""
         tokens = Tokens(texts, taken)
-        # A segment that scores below 0 even between its best neighbours is on no best path.
-        bonus = self.transitions.max(axis=0, initial=0) + self.transitions.max(axis=1, initial=0)
         viable = []
         for start in range(0, len(tokens), _TOKENS_PER_PASS):
-            segments = tokens.segments(start, start + _TOKENS_PER_PASS)
-            scores = self.scores(segments.features)
-            rows, kinds = np.nonzero(scores + bonus > 0)
-            columns = segments.first[rows], segments.stop[rows], kinds, scores[rows, kinds]
-            viable += zip(*(column.tolist() for column in columns))
+            viable += self._viable(tokens, start, start + _TOKENS_PER_PASS)
         found = [[] for _ in texts]
         for first, stop, kind in best_path(viable, self.transitions):
             span = Span(self.kinds[kind], int(tokens.start[first]), int(tokens.end[stop - 1]))
             found[tokens.row[first]].append(span)
         return found
 
+    def _viable(self, tokens: Tokens, start: int, stop: int) -> Iterator[tuple]:
+        """The scored segments that begin from ``start`` to ``stop`` and may be on a best path.
+
+        Each token's edges and each distinct form are scored once. With the largest weight for the
+        one feature left, they bound a segment's score from above, so nothing viable is skipped.
+        """
+        # A segment that scores below 0 even between its best neighbours is on no best path.
+        bonus = self.transitions.max(axis=0, initial=0) + self.transitions.max(axis=1, initial=0)
+        headroom = bonus + self.weights.max(axis=0)
+        is_free = tokens.is_free[start : stop + MAX_TOKENS]
+        free = np.flatnonzero(is_free)
+        left, right = np.zeros((2, len(is_free), len(self.kinds)))
+        left[free] = self.scores(tokens.left_features(start + free))
+        right[free] = self.scores(tokens.right_features(start + free))
+        best_left, best_right = left.max(axis=1), right.max(axis=1)
+        for first, last, forms in tokens.candidates(start, stop):
+            codes = pa.array(forms).dictionary_encode().indices.to_numpy()
+            one_each = np.empty(codes.max(initial=-1) + 1, np.int64)
+            one_each[codes] = np.arange(len(codes))
+            inner = self.scores(tokens.inner_features(first[one_each], last[one_each])) + headroom
+            bounds = best_left[first - start] + inner.max(axis=1)[codes] + best_right[last - start]
+            first, last, codes = (column[bounds > 0] for column in (first, last, codes))
+            bounds = (left[first - start] + inner[codes] + right[last - start]).max(axis=1)
+            first, last = first[bounds > 0], last[bounds > 0]
+            scores = self.scores(tokens.features(first, last))
+            rows, kinds = np.nonzero(scores + bonus > 0)
+            columns = first[rows], last[rows] + 1, kinds, scores[rows, kinds]
+            yield from zip(*(column.tolist() for column in columns))
+
 
 def best_path(
     segments: Sequence[tuple[int, int, int, float]], transitions: np.ndarray

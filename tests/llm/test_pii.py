@@ -15,9 +15,9 @@ from hypothesis import strategies as st
 from sessionmill.llm import queries
 from sessionmill.llm.pii import default_model, find_pii, fit_span_model, mask_pii
 from sessionmill.llm.pii_examples import made_up_examples
-from sessionmill.llm.pii_features import Segments
-from sessionmill.llm.pii_patterns import PATTERN_KINDS, pattern_spans
-from sessionmill.llm.semi_markov import _Lattice, best_path
+from sessionmill.llm.pii_features import Segments, Tokens
+from sessionmill.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
+from sessionmill.llm.semi_markov import Example, SpanModel, _Lattice, best_path
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 
 
@@ -121,6 +121,42 @@ def test_masks_on_sentences_unlike_the_training_filler(spark):
     assert [row.text for row in rows] == [*masked.values(), *clean]
 
 
+def entities(model, texts):
+    found = model.find(texts, [[] for _ in texts])
+    return [[(s.kind, text[s.start : s.end]) for s in spans] for text, spans in zip(texts, found)]
+
+
+def test_entities_need_neither_digits_nor_capitalised_words():
+    # The names and the password are made up for the test.
+    expected = {
+        "Name: JOHN SMITH": [("name", "JOHN SMITH")],
+        "hello\nmy name is john smith": [("name", "john smith")],
+        "password: correcthorse": [("secret", "correcthorse")],
+        "status: ready": [],
+        "PLEASE READ THE MANUAL": [],
+    }
+    assert entities(default_model(), list(expected)) == list(expected.values())
+
+
+def test_a_model_learns_spans_of_plain_words():
+    examples = [Example("alias otter here", [Span("alias", 6, 11)]), Example("an otter here", [])]
+    model = SpanModel.fit(examples * 100)
+    assert entities(model, ["alias heron here", "an egret here"]) == [[("alias", "heron")], []]
+
+
+def test_score_bounds_lose_nothing_of_scoring_every_segment(monkeypatch):
+    monkeypatch.setattr("sessionmill.llm.semi_markov._TOKENS_PER_PASS", 500)
+    texts = [example.text for example in made_up_examples(150, seed=2)]
+    model, taken = default_model(), [pattern_spans(text) for text in texts]
+    tokens = Tokens(texts, taken)
+    first, stop, features = tokens.segments(0, len(tokens))
+    scored = [(first[i], stop[i], k, s) for (i, k), s in np.ndenumerate(model.scores(features))]
+    assert [span for spans in model.find(texts, taken) for span in spans] == [
+        (model.kinds[kind], tokens.start[a], tokens.end[b - 1])
+        for a, b, kind in best_path(scored, model.transitions)
+    ]
+
+
 def test_odd_rows_and_the_end_of_a_very_long_line(spark):
     long_line = "page 7, " * 20_000 + f"{prose(1)} ask Mr. Farthing"
     texts = [*ODD_TEXTS, *ODD_TEXTS, long_line]
