@@ -1,21 +1,24 @@
 """Ways of reducing the copies of an event. In all of them, null key parts equal each other.
 
-Copies are combined before a shuffle or else salted, so an event that was sent a billion times does
-not end up in one task.
+Large groups of copies are combined before a shuffle or else salted, so an event that was sent a
+billion times does not end up in one task.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionmill.functions.keys import is_complete, key_hash
+from sessionmill.operators.dealing import TASK, Dealing
 from sessionmill.operators.events import with_event_date
 from sessionmill.schemas import EVENT_KEY
 
 # The event key with the time in front, where it settles almost every comparison of a sort.
 _SORTED_KEY = ("event_ts", "user_id", "event_id", "product_code")
 
+_LINEAGE = ("ingest_ts", "source_file", "ingest_date")
+
 # One per bit of a long.
 _N_SALTS = 64
 
@@ -49,6 +52,29 @@ def earliest_copies(rows: DataFrame, unless_in: DataFrame | None = None) -> Data
     )
 
 
+def dealt_earliest_copies(
+    dealing: Dealing, rows: DataFrame, unless_in: DataFrame | None = None
+) -> DataFrame:
+    """``earliest_copies``, left in the tasks of a ``dealing`` and with their ``TASK``."""
+    order = ["is_new", *_LINEAGE]
+    copies = rows.select(*EVENT_KEY, F.lit(True).alias("is_new"), *_LINEAGE)
+    if unless_in is not None:
+        known = unless_in.select(*EVENT_KEY, F.lit(False).alias("is_new"))
+        copies = copies.unionByName(known, allowMissingColumns=True)
+
+    def least(crowd: DataFrame) -> DataFrame:
+        firsts = crowd.groupBy(*_SORTED_KEY).agg(F.min(F.struct(*order)).alias("first"))
+        return firsts.select(*EVENT_KEY, "first.*")
+
+    place = F.row_number().over(Window.partitionBy(*EVENT_KEY, TASK).orderBy(*order))
+    return with_event_date(
+        dealing.deal(dealing.thinned(copies, least))
+        .withColumn("place", place)
+        .where("place = 1 AND is_new")
+        .select(*EVENT_KEY, *_LINEAGE, TASK)
+    )
+
+
 def without_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str] = EVENT_KEY) -> DataFrame:
     """The ``rows`` whose key is not in ``stored``.
 
@@ -89,3 +115,22 @@ def first_deliveries(rows: DataFrame, load_order: Column, stored: DataFrame) ->
     same_key = " AND ".join(f"{name} <=> _{name}" for name in _SORTED_KEY)
     beaten = F.col("_stored") | (load_order > F.col("_first_load"))
     return rows.join(contested, F.expr(f"{same_key} AND {salt} = _salt") & beaten, "left_anti")
+
+
+def dealt_first_deliveries(rows: DataFrame, load_order: Column, stored: DataFrame) -> DataFrame:
+    """``first_deliveries`` in one shuffle, which leaves the rows in even tasks of few dates."""
+    dealing, load = Dealing(rows, stored), F.col("_load")
+    claims = rows.withColumn("_load", load_order)
+    claims = claims.unionByName(stored.select(*EVENT_KEY), allowMissingColumns=True)
+
+    def winners(crowd: DataFrame) -> DataFrame:
+        return first_deliveries(crowd.where(load.isNotNull()), load, dealing.crowded(stored))
+
+    # Stored keys have no load. They sort first, and then nothing equals the first load.
+    first_load = F.first(load).over(Window.partitionBy(*EVENT_KEY, TASK).orderBy(load))
+    return (
+        dealing.deal(dealing.thinned(claims, winners), "row_index")
+        .withColumn("_is_first", load == first_load)
+        .where("_is_first")
+        .select(*rows.columns)
+    )

@@ -129,13 +129,17 @@ def label_by_slot(
     gap_seconds: int = GAP_SECONDS,
     keys: Sequence[str] = SESSION_KEY,
     time_column: str = "event_ts",
+    split_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Give each event the ``session_uid`` of its slot, from linked spans with one row per slot."""
-    starts = linked.select(*keys, SLOT, F.col("start_second").alias("_start"))
+    """Give each event the ``session_uid`` of its slot, from linked spans with one row per slot.
+
+    If the spans were ``split_by`` further columns, the events must have these too.
+    """
+    starts = linked.select(*keys, SLOT, *split_by, F.col("start_second").alias("_start"))
     kept = [name for name in events.columns if name != "session_uid"]
     return (
         with_slot(events, gap_seconds, time_column)
-        .join(starts, [*keys, SLOT], "left")
+        .join(starts, [*keys, SLOT, *split_by], "left")
         .select(*kept, session_uid(F.col("_start"), keys).alias("session_uid"))
     )
 

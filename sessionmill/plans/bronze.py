@@ -10,7 +10,7 @@ from sessionmill.defaults import LOOKBACK_DAYS
 from sessionmill.functions.lateness import is_accepted
 from sessionmill.functions.times import DAY_SECONDS
 from sessionmill.operators.dates import dates_in
-from sessionmill.operators.dedup import first_deliveries
+from sessionmill.operators.dedup import dealt_first_deliveries
 from sessionmill.operators.events import (
     in_date_range,
     with_clock_time,
@@ -86,15 +86,15 @@ def insert_loads(rows: DataFrame, warehouse: Warehouse, load_order: Column) -> P
     stored = bronze.read_event_dates({row.event_date for row in counts})
     if resumed := {micros for micros, _ in unfinished & offered}:
         is_own = load_time.isin(resumed)
-        due = first_deliveries(rows, load_order, stored.where(~is_own))
+        due = dealt_first_deliveries(rows, load_order, stored.where(~is_own))
         due = due.select(*stored.columns).exceptAll(stored.where(is_own))
     else:
-        due = first_deliveries(rows, load_order, stored)
+        due = dealt_first_deliveries(rows, load_order, stored)
 
     note.write(sorted(unfinished | offered))
     date_pairs = [(row.ingest_date, row.event_date) for row in counts]
-    # The rows of a single load share their partition, so there is nothing to gather.
-    bronze.append(due, sizes, shuffle=len(sizes) > 1, date_pairs=date_pairs)
+    # Only the comparison with unfinished loads scatters the dates again.
+    bronze.append(due, sizes, shuffle=bool(resumed) and len(sizes) > 1, date_pairs=date_pairs)
     note.write(sorted(unfinished - offered))
     return per_event_date
 

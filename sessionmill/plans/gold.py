@@ -12,11 +12,12 @@ from sessionmill.defaults import GAP_SECONDS, USER_ACTIONS
 from sessionmill.functions.keys import is_complete
 from sessionmill.functions.times import date_of_second, days_spanned
 from sessionmill.operators.dates import dates_in, rows_per_date
-from sessionmill.operators.dedup import earliest_copies, without_keys
+from sessionmill.operators.dealing import TASK, Dealing
+from sessionmill.operators.dedup import dealt_earliest_copies, earliest_copies, without_keys
 from sessionmill.operators.events import in_date_range, keep_actions, on_dates
 from sessionmill.operators.layout import PerDate
 from sessionmill.operators.repair import moved_spans, new_spans, relabel, relink
-from sessionmill.operators.sessions import label_by_slot, sessionize
+from sessionmill.operators.sessions import activity_spans, label_by_slot, link_spans, sessionize
 from sessionmill.plans.parameters import DateArgument, RunWindow, parse_date
 from sessionmill.plans.settings import require_settings, reset_settings
 from sessionmill.schemas import EVENT_KEY, SESSION_KEY
@@ -95,6 +96,15 @@ def gold_rows(rows: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     return sessionize(earliest_copies(rows), gap_seconds, copies=rows)
 
 
+def _dealt_gold_rows(rows: DataFrame, gap_seconds: int) -> DataFrame:
+    """``gold_rows`` in tasks that can write them. Whole rows are shuffled only once."""
+    dealing = Dealing(rows)
+    times = dealing.deal(dealing.thinned(rows.select(*EVENT_KEY), lambda crowd: crowd.distinct()))
+    spans = activity_spans(times, gap_seconds=gap_seconds, split_by=[TASK])
+    linked = dealing.gather(link_spans(spans, gap_seconds))
+    return label_by_slot(dealt_earliest_copies(dealing, rows), linked, gap_seconds, split_by=[TASK])
+
+
 def _load_or_set_aside(
     rows: DataFrame,
     load: Callable[[DataFrame, PerDate], None],
@@ -131,7 +141,7 @@ def _merge_actions(rows: DataFrame, sizes: PerDate, gold: Table, gap_seconds: in
     reach = days_spanned(gap_seconds)
     stored_dates = gold.partitions()
     if not _dates_around(sizes, stored_dates, before=reach, after=reach):
-        gold.append(gold_rows(rows, gap_seconds), sizes)
+        gold.append(_dealt_gold_rows(rows, gap_seconds), sizes, shuffle=False)
         return
 
     new_actions = materialize(earliest_copies(rows, unless_in=gold.read(sizes.keys())))

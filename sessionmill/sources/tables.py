@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from sessionmill.operators.dates import dates_in, rows_per_date
-from sessionmill.operators.dedup import earliest_copies, without_keys
+from sessionmill.operators.dealing import Dealing
+from sessionmill.operators.dedup import dealt_earliest_copies, without_keys
 from sessionmill.operators.events import on_dates
 from sessionmill.operators.layout import PerDate, inspect_layout, share_of_date, with_row_index
 from sessionmill.sources.folders import Folder
@@ -200,7 +201,9 @@ class Table:
         Only stored rows of the same dates are compared, so ``sizes`` must list all these dates.
         """
         sizes = sizes or rows_per_date(events)
-        self.append(earliest_copies(events, unless_in=self.read_event_dates(sizes)), sizes)
+        stored = self.read_event_dates(sizes)
+        due = dealt_earliest_copies(Dealing(events, stored), events, unless_in=stored)
+        self.append(due, sizes, shuffle=False)
 
     def merge(self, rows: DataFrame, key: Sequence[str], deletes: DataFrame | None = None) -> None:
         """Insert or update ``rows`` by key and take out ``deletes``, rewriting only their dates.

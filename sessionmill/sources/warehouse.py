@@ -30,8 +30,8 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root)
         self.database = database
-        self.bronze = self._layer("bronze", schemas.BRONZE, "ingest_date", "event_date")
-        self.silver = self._layer("silver", schemas.SILVER, "event_date")
+        self.bronze = self._layer("bronze", schemas.BRONZE, "ingest_date", "event_date", "user_id")
+        self.silver = self._layer("silver", schemas.SILVER, "event_date", "user_id")
         self.gold = self._layer("gold", schemas.GOLD, "event_date", "session_uid")
         self.set_aside = Table(self.root / "gold" / "set_aside", schemas.SILVER, "event_date")
 
