@@ -5,6 +5,7 @@ stand in as one span, and only spans have to be linked again.
 """
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,25 +24,30 @@ from sessionmill.schemas import SESSION_KEY, SESSION_NAME
 
 
 def relink(
-    stored: DataFrame, new_actions: DataFrame, keys: DataFrame, gap_seconds: int = GAP_SECONDS
+    stored: DataFrame,
+    new_actions: DataFrame,
+    keys: DataFrame,
+    gap_seconds: int = GAP_SECONDS,
+    split_by: Sequence[str] = (),
 ) -> DataFrame:
     """Linked spans of every session that holds one of the ``new_actions``.
 
     ``stored`` are labelled rows near the new ones in time, and ``keys`` the users and products of
     the new ones. Stored spans have ``event_date`` and ``stored_start``, which are null for new
     spans. A stored span reaches back to the second in its id, so the earlier dates of a long
-    session need not be read.
+    session need not be read. New spans keep the columns that they are ``split_by``.
     """
     stored_spans = _stored_spans(stored, keys, gap_seconds)
     stored_spans = stored_spans.withColumn("first_second", F.col("stored_start"))
-    added = activity_spans(new_actions, gap_seconds=gap_seconds)
+    added = activity_spans(new_actions, gap_seconds=gap_seconds, split_by=split_by)
 
+    span = (*SESSION_KEY, SLOT, *split_by, "event_date", "stored_start")
     session = Window.partitionBy(*SESSION_KEY, "start_second")
     return (
         link_spans(stored_spans.unionByName(added, allowMissingColumns=True), gap_seconds)
         .withColumn("touched", F.bool_or(F.isnull("stored_start")).over(session))
         .where("touched")
-        .select(*SESSION_KEY, SLOT, "event_date", "stored_start", "start_second", "last_second")
+        .select(*span, "start_second", "last_second")
     )
 
 
@@ -66,7 +72,7 @@ def _stored_spans(stored: DataFrame, keys: DataFrame, gap_seconds: int) -> DataF
 
 
 def new_spans(links: DataFrame) -> DataFrame:
-    """The spans of ``relink`` that hold the new actions, one per slot."""
+    """The spans of ``relink`` that hold the new actions, one per slot or part of one."""
     return links.where(F.isnull("stored_start"))
 
 

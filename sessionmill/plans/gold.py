@@ -144,19 +144,24 @@ def _merge_actions(rows: DataFrame, sizes: PerDate, gold: Table, gap_seconds: in
         gold.append(_dealt_gold_rows(rows, gap_seconds), sizes, shuffle=False)
         return
 
-    new_actions = materialize(earliest_copies(rows, unless_in=gold.read(sizes.keys())))
+    known = gold.read(sizes.keys())
+    dealing = Dealing(rows, known)
+    new_actions = materialize(dealt_earliest_copies(dealing, rows, unless_in=known))
     new_sizes = rows_per_date(new_actions)
     if not new_sizes:
         return
 
     nearby = _dates_around(new_sizes, stored_dates, before=reach, after=reach)
     keys = broadcast_if_small(new_actions.select(*SESSION_KEY).distinct(), sum(new_sizes.values()))
+    new_actions = dealing.gather(new_actions)
     links = _link_to_session_ends(new_actions, keys, gold, nearby, gap_seconds)
     moved = moved_spans(links)
     if n_moved := rows_per_date(moved):
         stored, moved = gold.read(n_moved.keys()), broadcast_if_small(moved, sum(n_moved.values()))
         gold.replace_partitions(relabel(stored, moved, gap_seconds), rows_per_date(stored))
-    gold.append(label_by_slot(new_actions, new_spans(links), gap_seconds), new_sizes)
+    spans = dealing.gather(new_spans(links))
+    labelled = label_by_slot(new_actions, spans, gap_seconds, split_by=[TASK])
+    gold.append(labelled, new_sizes, shuffle=False)
 
 
 def _link_to_session_ends(
@@ -172,7 +177,7 @@ def _link_to_session_ends(
         F.sequence(date_of_second(last_second), date_of_second(last_second + gap_seconds))
     )
     while True:
-        links = materialize(relink(gold.read(dates), new_actions, keys, gap_seconds))
+        links = materialize(relink(gold.read(dates), new_actions, keys, gap_seconds, [TASK]))
         reachable = links.select(next_action_date.alias("event_date"))
         unread = dates_in(on_dates(reachable, stored_dates - dates))
         if not unread:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from sessionmill.operators.events import with_event_date, with_load_time
 from sessionmill.plans.daily import backfill
+from sessionmill.queries.streams import stream_gold_upsert
 from sessionmill.sources.sandbox import Sandbox
 from sessionmill.sources.snapshot import Snapshot
 from tests.test_scale import final_plan, nodes
@@ -74,3 +75,7 @@ def shuffles_of(snapshot, monkeypatch, with_settings):
 
 def test_a_backfill_moves_each_layer_once(sandbox, shuffles_of):
     assert shuffles_of(lambda: backfill(sandbox.landing, sandbox.warehouse)) < 3
+
+
+def test_merging_into_gold_keeps_a_users_rows_together(spark, snapshot, shuffles_of):
+    assert shuffles_of(lambda: stream_gold_upsert(spark, snapshot.folder)) < 3
