@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from sessionmill.operators.events import with_event_date, with_load_time
 from sessionmill.plans.daily import backfill
+from sessionmill.plans.schedule import apply_runs
 from sessionmill.queries.streams import stream_gold_upsert
 from sessionmill.sources.sandbox import Sandbox
 from sessionmill.sources.snapshot import Snapshot
@@ -79,3 +80,9 @@ def test_a_backfill_moves_each_layer_once(sandbox, shuffles_of):
 
 def test_merging_into_gold_keeps_a_users_rows_together(spark, snapshot, shuffles_of):
     assert shuffles_of(lambda: stream_gold_upsert(spark, snapshot.folder)) < 3
+
+
+def test_a_list_of_runs_moves_each_layer_once(spark, sandbox, shuffles_of):
+    defaults = (f"'auto' AS {name}" for name in ("start_date", "end_date", "as_of"))
+    runs = spark.range(7).selectExpr("id run_id", "DATE '2024-01-01' + int(id) run_date", *defaults)
+    assert shuffles_of(lambda: apply_runs(runs, sandbox.landing, sandbox.warehouse)) < 2
