@@ -10,6 +10,7 @@ from sessionmill.plans.schedule import apply_runs
 from sessionmill.queries.streams import stream_gold_upsert
 from sessionmill.sources.sandbox import Sandbox
 from sessionmill.sources.snapshot import Snapshot
+from sessionmill.streaming.layers import stream_bronze
 from tests.test_scale import final_plan, nodes
 
 
@@ -86,3 +87,8 @@ def test_a_list_of_runs_moves_each_layer_once(spark, sandbox, shuffles_of):
     defaults = (f"'auto' AS {name}" for name in ("start_date", "end_date", "as_of"))
     runs = spark.range(7).selectExpr("id run_id", "DATE '2024-01-01' + int(id) run_date", *defaults)
     assert shuffles_of(lambda: apply_runs(runs, sandbox.landing, sandbox.warehouse)) < 2
+
+
+def test_streamed_batches_are_shuffled_once(sandbox, shuffles_of):
+    arguments = sandbox.landing.read_stream(), sandbox.warehouse, sandbox.stream_checkpoint
+    assert shuffles_of(lambda: stream_bronze(*arguments).awaitTermination()) < 1.5
