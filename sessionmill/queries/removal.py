@@ -1,9 +1,12 @@
 """Taking rows out of the stored tables, rehearsed on a snapshot."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionmill.operators.dates import dates_in
+from sessionmill.functions.times import date_literal
+from sessionmill.operators.dates import dates_in, first_date
 from sessionmill.plans.gold import load_gold
 from sessionmill.plans.removal import dormant_users, erase_users, expire_bronze, roll_back_load
 from sessionmill.reports.layers import per_layer
@@ -37,14 +40,23 @@ def load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     warehouse = Sandbox(spark).restore(snapshot, "bronze", "silver")
     load_gold(warehouse.silver.read(), warehouse)
-    former_id = F.col("session_uid").alias("previous_session_uid")
-    former_ids = materialize(warehouse.gold.read().select(*EVENT_KEY, former_id))
     load_dates = sorted(dates_in(snapshot.silver, "ingest_date"))
-    if len(load_dates) > 1:
-        roll_back_load(warehouse, load_dates[-2])
+    faulty = load_dates[-2] if len(load_dates) > 1 else None
+
+    # No withdrawn action can change an id before its own date, so earlier ids need not be noted.
+    withdrawn = snapshot.silver.where(F.col("ingest_date") == date_literal(faulty))
+    first_withdrawn_date = first_date(withdrawn, "event_date") or dt.date.max
+    may_change = F.col("event_date") >= date_literal(first_withdrawn_date)
+    former_id = F.col("session_uid").alias("previous_session_uid")
+    former_ids = materialize(warehouse.gold.read().where(may_change).select(*EVENT_KEY, former_id))
+    if faulty:
+        roll_back_load(warehouse, faulty)
+
+    gold = warehouse.gold.read()
     return (
-        warehouse.gold.read()
-        .join(former_ids, list(EVENT_KEY))
+        gold.where(~may_change)
+        .select("*", former_id)
+        .unionByName(gold.where(may_change).join(former_ids, list(EVENT_KEY)))
         .select(*EVENT_KEY, "session_uid", "previous_session_uid", "ingest_date")
     )
 

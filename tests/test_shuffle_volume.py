@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from sessionmill.operators.events import with_event_date, with_load_time
 from sessionmill.plans.daily import backfill
 from sessionmill.plans.schedule import apply_runs
+from sessionmill.queries.removal import load_rollback
 from sessionmill.queries.streams import stream_gold_upsert
 from sessionmill.sources.sandbox import Sandbox
 from sessionmill.sources.snapshot import Snapshot
@@ -92,3 +93,7 @@ def test_a_list_of_runs_moves_each_layer_once(spark, sandbox, shuffles_of):
 def test_streamed_batches_are_shuffled_once(sandbox, shuffles_of):
     arguments = sandbox.landing.read_stream(), sandbox.warehouse, sandbox.stream_checkpoint
     assert shuffles_of(lambda: stream_bronze(*arguments).awaitTermination()) < 1.5
+
+
+def test_a_rollback_compares_only_the_ids_that_may_change(spark, snapshot, shuffles_of):
+    assert shuffles_of(lambda: load_rollback(spark, snapshot.folder)) < 4
