@@ -5,6 +5,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from sessionmill.operators.events import with_event_date, with_load_time
+from sessionmill.plans.bronze import load_bronze
 from sessionmill.plans.daily import backfill
 from sessionmill.plans.schedule import apply_runs
 from sessionmill.queries.removal import load_rollback
@@ -97,3 +98,7 @@ def test_streamed_batches_are_shuffled_once(sandbox, shuffles_of):
 
 def test_a_rollback_compares_only_the_ids_that_may_change(spark, snapshot, shuffles_of):
     assert shuffles_of(lambda: load_rollback(spark, snapshot.folder)) < 4
+
+
+def test_a_whole_folder_is_shuffled_once(sandbox, shuffles_of):
+    assert shuffles_of(lambda: load_bronze(sandbox.landing, sandbox.warehouse)) < 1.5
