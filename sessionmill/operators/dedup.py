@@ -28,10 +28,13 @@ def distinct_actions(rows: DataFrame) -> DataFrame:
     return rows.where(is_complete()).select(*EVENT_KEY).distinct()
 
 
-def action_arrivals(rows: DataFrame) -> DataFrame:
-    """Each complete event key once, with its ``event_date`` and its first ``ingest_date``."""
+def action_arrivals(rows: DataFrame, *kept: str) -> DataFrame:
+    """Each complete event key once, with its ``event_date`` and its first ``ingest_date``.
+
+    ``kept`` are further columns, in which all copies of an event agree.
+    """
     first_load = F.min("ingest_date").alias("ingest_date")
-    return with_event_date(rows.where(is_complete()).groupBy(*EVENT_KEY).agg(first_load))
+    return with_event_date(rows.where(is_complete()).groupBy(*EVENT_KEY, *kept).agg(first_load))
 
 
 def earliest_copies(rows: DataFrame, unless_in: DataFrame | None = None) -> DataFrame:

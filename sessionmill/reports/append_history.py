@@ -7,6 +7,7 @@ from sessionmill.defaults import GAP_SECONDS, LOOKBACK_DAYS
 from sessionmill.functions.keys import session_uid
 from sessionmill.functions.times import date_of_second
 from sessionmill.operators.dates import dates_in
+from sessionmill.operators.dealing import TASK, Dealing
 from sessionmill.operators.dedup import action_arrivals
 from sessionmill.operators.events import on_dates
 from sessionmill.operators.sessions import SLOT, activity_spans, link_spans, with_slot
@@ -21,18 +22,25 @@ class AppendHistory:
     and arrival day get the same ids in every run, so the runs are replayed on such groups.
     """
 
-    _GROUP = (*SESSION_KEY, SLOT, "event_date", "ingest_date")
+    _GROUP = (*SESSION_KEY, SLOT, "event_date", "ingest_date", TASK)
 
     def __init__(
         self, silver: DataFrame, lookback_days: int = LOOKBACK_DAYS, gap_seconds: int = GAP_SECONDS
     ):
         self.gap_seconds = gap_seconds
-        self.actions = action_arrivals(silver)
+        self.dealing = Dealing(silver, for_files=False)
+        copies = self.dealing.thinned(
+            silver.select(*EVENT_KEY, "ingest_date"),
+            lambda crowd: action_arrivals(crowd).drop("event_date"),
+        )
+        self.actions = action_arrivals(self.dealing.deal(copies), TASK)
         spans = activity_spans(
-            self.actions, gap_seconds=gap_seconds, split_by=["event_date", "ingest_date"]
+            self.actions, gap_seconds=gap_seconds, split_by=["event_date", "ingest_date", TASK]
         )
-        # One shuffle, before the spans multiply, serves the linking of all runs.
-        in_runs = _with_run_dates(spans.repartition(*SESSION_KEY), lookback_days, gap_seconds)
+        # One shuffle, before the spans multiply, serves the linking of all runs. Its tasks are
+        # counted here, as adaptive execution would size them by the few bytes that go in.
+        by_key = spans.repartition(self.dealing.n_tasks, *SESSION_KEY)
+        in_runs = _with_run_dates(by_key, lookback_days, gap_seconds)
         in_runs = on_dates(in_runs, dates_in(silver, "ingest_date"), "run_date")
         by_start = Window.partitionBy(*self._GROUP).orderBy("start_second")
         self.held = (
@@ -67,7 +75,7 @@ class AppendHistory:
         )
         return (
             with_slot(self.actions, self.gap_seconds)
-            .join(stale, list(self._GROUP))
+            .join(self.dealing.gather(stale), list(self._GROUP))
             .select(*EVENT_KEY, "session_uid", "current_session_uid", "has_current")
         )
 

@@ -10,6 +10,7 @@ from sessionmill.plans.daily import backfill
 from sessionmill.plans.schedule import apply_runs
 from sessionmill.queries.removal import load_rollback
 from sessionmill.queries.streams import stream_gold_upsert
+from sessionmill.reports.append_history import AppendHistory
 from sessionmill.sources.sandbox import Sandbox
 from sessionmill.sources.snapshot import Snapshot
 from sessionmill.streaming.layers import stream_bronze
@@ -102,3 +103,9 @@ def test_a_rollback_compares_only_the_ids_that_may_change(spark, snapshot, shuff
 
 def test_a_whole_folder_is_shuffled_once(sandbox, shuffles_of):
     assert shuffles_of(lambda: load_bronze(sandbox.landing, sandbox.warehouse)) < 1.5
+
+
+def test_few_bytes_of_spans_are_not_replayed_in_one_task(snapshot):
+    plan = final_plan(AppendHistory(snapshot.silver).held)
+    windows = [node for node in nodes(plan) if node.nodeName() == "Window"]
+    assert min(window.execute().getNumPartitions() for window in windows) >= 8
