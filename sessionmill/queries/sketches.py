@@ -43,4 +43,4 @@ def approx_redelivery_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     key_filter = build_key_filter(snapshot.bronze)
     key_filter.write.parquet(path)
     stored = spark.read.schema(key_filter.schema).parquet(path)
-    return screen_keys(snapshot.deliveries.select(*EVENT_KEY).distinct(), stored)
+    return screen_keys(snapshot.deliveries.select(*EVENT_KEY), stored, distinct=True)

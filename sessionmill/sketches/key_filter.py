@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionmill.functions.keys import key_hash
+from sessionmill.operators.dealing import Dealing
 
 # With 12 bits per key, about 0.4 percent of absent keys pass.
 BITS_PER_KEY = 12
@@ -31,20 +32,38 @@ def build_key_filter(events: DataFrame, bits_per_key: int = BITS_PER_KEY) -> Dat
     )
 
 
-def screen_keys(events: DataFrame, key_filter: DataFrame) -> DataFrame:
-    """Add ``maybe_stored``, which is false only for keys that are certainly not in the filter."""
+def screen_keys(events: DataFrame, key_filter: DataFrame, *, distinct: bool = False) -> DataFrame:
+    """Add ``maybe_stored``, which is false only for keys that are certainly not in the filter.
+
+    With ``distinct``, equal rows come once. They meet at their block, so that costs no shuffle.
+    """
     any_block = key_filter.select("n_blocks").first()
+    n_blocks = any_block.n_blocks if any_block else 1
+    probes = _distinct_with_hashes(events, n_blocks) if distinct else _with_hashes(events, n_blocks)
     bits_set = [F.col(word).bitwiseAND(bit) != 0 for word, bit in _bit_per_word().items()]
+    return probes.join(key_filter.select("block", *_WORDS), "block", "left").select(
+        *events.columns, F.coalesce(F.least(*bits_set), F.lit(False)).alias("maybe_stored")
+    )
+
+
+def _distinct_with_hashes(events: DataFrame, n_blocks: int) -> DataFrame:
+    dealing = Dealing(events, for_files=False)
     return (
-        _with_hashes(events, any_block.n_blocks if any_block else 1)
-        .join(key_filter.select("block", *_WORDS), "block", "left")
-        .select(*events.columns, F.coalesce(F.least(*bits_set), F.lit(False)).alias("maybe_stored"))
+        _with_hashes(dealing.thinned(events, lambda crowd: crowd.distinct()), n_blocks)
+        .drop("positions")
+        .repartition(dealing.n_tasks, "block")
+        .distinct()
+        .withColumn("positions", _positions())
     )
 
 
 def _with_hashes(events: DataFrame, n_blocks: int) -> DataFrame:
     block = F.pmod(key_hash(seed=1), F.lit(n_blocks))
-    return events.withColumns({"block": block, "positions": key_hash(seed=2)})
+    return events.withColumns({"block": block, "positions": _positions()})
+
+
+def _positions() -> Column:
+    return key_hash(seed=2)
 
 
 def _bit_per_word() -> dict[str, Column]:

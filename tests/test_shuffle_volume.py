@@ -9,6 +9,7 @@ from sessionmill.plans.bronze import load_bronze
 from sessionmill.plans.daily import backfill
 from sessionmill.plans.schedule import apply_runs
 from sessionmill.queries.removal import load_rollback
+from sessionmill.queries.sketches import approx_redelivery_screen
 from sessionmill.queries.streams import stream_gold_upsert
 from sessionmill.reports.append_history import AppendHistory
 from sessionmill.sources.sandbox import Sandbox
@@ -109,3 +110,7 @@ def test_few_bytes_of_spans_are_not_replayed_in_one_task(snapshot):
     plan = final_plan(AppendHistory(snapshot.silver).held)
     windows = [node for node in nodes(plan) if node.nodeName() == "Window"]
     assert min(window.execute().getNumPartitions() for window in windows) >= 8
+
+
+def test_screening_shuffles_the_keys_once(spark, snapshot, shuffles_of):
+    assert shuffles_of(lambda: approx_redelivery_screen(spark, snapshot.folder)) < 1.5
