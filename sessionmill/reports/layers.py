@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sessionmill.defaults import USER_ACTIONS
 from sessionmill.functions.aggregates import total
 from sessionmill.functions.keys import is_complete
+from sessionmill.operators.dealing import TASK, Dealing
 from sessionmill.operators.events import keep_actions
 from sessionmill.operators.ranking import top_rows
 from sessionmill.schemas import EVENT_KEY
@@ -22,10 +23,15 @@ def per_layer(layers: Mapping[str, object], audit: Callable[..., DataFrame]) ->
 
 def profile(events: DataFrame) -> DataFrame:
     """One row that sets a table's size against its distinct rows and distinct events."""
+    dealing = Dealing(events, for_files=False)
+
+    def combined(rows: DataFrame, *further: str) -> DataFrame:
+        return rows.groupBy(*events.columns, *further).agg(F.sum("count").alias("count"))
+
+    counted = dealing.thinned(events.withColumn("count", F.lit(1).cast("long")), combined)
     return (
-        events.groupBy(*events.columns)
-        .count()
-        .groupBy(*EVENT_KEY)
+        combined(dealing.deal(counted), TASK)
+        .groupBy(*EVENT_KEY, TASK)
         .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_variants"))
         .agg(
             total("n_rows").alias("n_rows"),

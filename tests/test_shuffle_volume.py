@@ -8,6 +8,7 @@ from sessionmill.operators.events import with_event_date, with_load_time
 from sessionmill.plans.bronze import load_bronze
 from sessionmill.plans.daily import backfill
 from sessionmill.plans.schedule import apply_runs
+from sessionmill.queries.audits import layer_profile
 from sessionmill.queries.removal import load_rollback
 from sessionmill.queries.sketches import approx_redelivery_screen
 from sessionmill.queries.streams import stream_gold_upsert
@@ -114,3 +115,7 @@ def test_few_bytes_of_spans_are_not_replayed_in_one_task(snapshot):
 
 def test_screening_shuffles_the_keys_once(spark, snapshot, shuffles_of):
     assert shuffles_of(lambda: approx_redelivery_screen(spark, snapshot.folder)) < 1.5
+
+
+def test_a_profile_shuffles_each_layer_once(spark, snapshot, shuffles_of):
+    assert shuffles_of(lambda: layer_profile(spark, snapshot.folder)) < 2.5
