@@ -4,9 +4,13 @@ The token streams of a host's distinct pages are concatenated, and a suffix arra
 runs that many of them share. Blocks that these runs cover are boilerplate. The markup is checked
 afterwards, for what repetition cannot show: a host's only page, one-off adverts, reader comments.
 
-A large host is split into shards, and its runs into as many parts. Each shard counts all its runs,
+A large host is split into shards, and its runs into as many parts. Each shard counts its runs,
 each part sums the counts of its runs over the shards, and each shard learns which of its own runs
 are repeated. No task holds all runs of a host, and the result is the same for any number of shards.
+
+Most runs occur once, and their hashes weigh more than the text. So the shards first sum counts by
+*cell*, a short hash that a few runs share. No run is more frequent than its cell, so only the runs
+of frequent cells have to be sent in full, and no repeat is lost.
 """
 
 import json
@@ -16,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +36,7 @@ from sessionmill.sources.shared import as_lookup
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/:?#\s]+)"
 # The token between blocks, so that a menu of short entries makes a long run.
 _BREAK = "\x00"
+_HTML_BYTES_PER_CELL = 16
 _KEYS = {"host": pa.string(), "shard": pa.int32()}
 _COUNTS = pa.schema({**_KEYS, "part": pa.int32(), "counts": pa.binary()})
 _REPEATS = pa.schema({**_KEYS, **dict.fromkeys(["repeated", "template"], pa.list_(pa.int64()))})
@@ -116,13 +122,23 @@ def _covered_pages(pages: DataFrame, rule: RepeatRule, shard_bytes: int) -> Data
     # All passes over the streams are part of one plan, so that they read the same shuffle.
     streams = _distinct_streams(pages, shard_bytes)
     shards = streams.groupBy("host", "shard")
-    counts = shards.applyInArrow(lambda shard: _count(shard, rule), from_arrow_schema(_COUNTS))
     sizes = streams.groupBy("host", "n_shards").agg(F.count("*").alias("n_pages"))
     parts = sizes.withColumn("part", each_part(F.col("n_shards"))).groupBy("host", "part")
-    repeats = parts.cogroup(counts.groupBy("host", "part")).applyInArrow(
-        lambda size, part: _repeats(size, part, rule), from_arrow_schema(_REPEATS)
+    n_cells = max(1, shard_bytes // _HTML_BYTES_PER_CELL)
+
+    def shards_with_repeats(counts: DataFrame):
+        repeats = parts.cogroup(counts.groupBy("host", "part")).applyInArrow(
+            lambda size, part: _repeats(size, part, rule), from_arrow_schema(_REPEATS)
+        )
+        return shards.cogroup(repeats.groupBy("host", "shard"))
+
+    by_cell = shards.applyInArrow(
+        lambda shard: _count_cells(shard, rule, n_cells), from_arrow_schema(_COUNTS)
+    )
+    by_run = shards_with_repeats(by_cell).applyInArrow(
+        lambda shard, cells: _count(shard, cells, rule, n_cells), from_arrow_schema(_COUNTS)
     )
-    return shards.cogroup(repeats.groupBy("host", "shard")).applyInArrow(
+    return shards_with_repeats(by_run).applyInArrow(
         lambda shard, own: _cover(shard, own, rule), from_arrow_schema(_COVERED)
     )
 
@@ -167,21 +183,43 @@ def _streams_of(shard: pa.Table) -> list[bytes]:
     return [zlib.decompress(stream) for stream in shard["stream"].to_pylist()]
 
 
-def _count(shard: pa.Table, rule: RepeatRule) -> pa.Table:
-    """On how many of the shard's pages each run is, as one row for each part of the runs."""
-    host, number, n_shards = (shard[name][0].as_py() for name in ("host", "shard", "n_shards"))
+def _count_cells(shard: pa.Table, rule: RepeatRule, n_cells: int) -> pa.Table:
+    """How often the shard's runs fall into each cell, of which a host has ``n_cells`` a shard."""
+    n_shards = shard["n_shards"][0].as_py()
+    if n_shards == 1:
+        return _COUNTS.empty_table()
+    tokens, _ = hash_words(pa.array(_streams_of(shard), pa.string()))
+    cells = hash_windows(tokens, rule.run_tokens).view(np.int64) % (n_cells * n_shards)
+    return _by_part(shard, *np.unique(cells, return_counts=True))
+
+
+def _count(shard: pa.Table, cells: pa.Table, rule: RepeatRule, n_cells: int) -> pa.Table:
+    """On how many of the shard's pages each run is, unless the frequent ``cells`` rule it out."""
+    n_shards = shard["n_shards"][0].as_py()
+    if n_shards > 1 and not cells:
+        return _COUNTS.empty_table()
     tokens, offsets = hash_words(pa.array(_streams_of(shard), pa.string()))
     windows = hash_windows(tokens, rule.run_tokens).view(np.int64)
     # A run on a single page of this shard may be on more in the others.
     min_pages = 2 if n_shards == 1 else 1
     runs = np.sort(windows[repeats_across_pages(tokens, offsets, rule.run_tokens, min_pages)])
+    if n_shards > 1:
+        frequent = cells["repeated"].combine_chunks().flatten()
+        runs = runs[np.asarray(pc.is_in(runs % (n_cells * n_shards), frequent))]
     if not len(runs):
         return _COUNTS.empty_table()
     starts, found = _find(runs, windows)
     pages = np.searchsorted(offsets, starts, side="right")
     on_page = np.sort((pages * len(runs) + found)[starts + rule.run_tokens <= offsets[pages]])
     once_per_page = on_page[np.diff(on_page, prepend=-1) > 0]
-    counts = np.bincount(once_per_page % len(runs), minlength=len(runs))
+    return _by_part(shard, runs, np.bincount(once_per_page % len(runs), minlength=len(runs)))
+
+
+def _by_part(shard: pa.Table, runs: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """The counts of a shard's sorted runs or cells, as one row for each part of them."""
+    if not len(runs):
+        return _COUNTS.empty_table()
+    host, number, n_shards = (shard[name][0].as_py() for name in ("host", "shard", "n_shards"))
     order = np.argsort(runs % n_shards, kind="stable")
     parts, cuts = np.unique(runs[order] % n_shards, return_index=True)
     packed = [_pack(runs[own], counts[own]) for own in np.split(order, cuts[1:])]

@@ -10,11 +10,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from sessionmill.llm import queries
-from sessionmill.llm.main_text import RepeatRule, extract_main_text
+from sessionmill.llm.main_text import RepeatRule, _covered_pages, extract_main_text
 from sessionmill.llm.markup import read_page
 from sessionmill.llm.suffix_array import repeats_across_pages, suffix_array
-from sessionmill.llm.workers import offsets_of
+from sessionmill.llm.workers import offsets_of, ship_package
 from tests.llm.support import ODD_TEXTS, by_id, prose, with_clashing_columns
+from tests.test_shuffle_volume import shuffled_bytes
 
 
 def page_table(spark, pages):
@@ -83,6 +84,14 @@ def test_a_rare_advert_goes_from_a_large_host(spark, shard_bytes):
     assert texts_of(spark, pages + pages[:5], shard_bytes=shard_bytes) == expected + expected[:5]
 
 
+def test_runs_that_occur_once_are_not_sent_between_shards(spark):
+    ship_package(spark)
+    pages = [("big.example", bare_page(prose(n, 800), prose("footer", 20))) for n in range(1000)]
+    n_bytes = sum(len(source) for _, source in pages)
+    table = spark.createDataFrame(pages, "host string, html string")
+    assert shuffled_bytes(_covered_pages(table, RepeatRule(), n_bytes // 4)) < 0.8 * n_bytes
+
+
 def test_copies_do_not_erase_each_other(spark):
     footer, story = prose("footer", 20), prose("story")
     pages = [(f"http://a.example/?{n}", bare_page(story, footer)) for n in range(30)]
