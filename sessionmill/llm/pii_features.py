@@ -11,11 +11,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from sessionmill.llm.pii_patterns import Span
 from sessionmill.llm.words import combine
-from sessionmill.llm.workers import offsets_of
+from sessionmill.llm.workers import from_raw_bytes, offsets_of
 
 MAX_TOKENS = 16
 _CONTEXT = 3
@@ -50,10 +51,36 @@ _WORD_CLASSES = {
     "at": "at",
     "dot": "dot",
 }
-_TOKEN = re.compile(r"(\w+|[^\w\s]|\n)")
+# A token is a run of word characters, or one mark: a line end or anything else but white space.
+_BLANK, _MARK, _WORD = range(3)
 _SHORT_HEX = re.compile(r"[0-9a-f]{1,4}|[0-9A-F]{1,4}")
 
 
+def _role(code_point: int) -> int:
+    character = chr(code_point)
+    if character.isalnum() or character == "_":
+        return _WORD
+    return _BLANK if character.isspace() and character != "\n" else _MARK
+
+
+def _split(text: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The tokens of a text, and the code points at which they start and end."""
+    code_points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    present = pc.unique(code_points).to_numpy()
+    role_of = np.zeros(present.max() + 1, np.uint8)
+    role_of[present] = list(map(_role, present.tolist()))
+    roles = role_of.take(code_points)
+    in_token, in_word = roles != _BLANK, roles == _WORD
+    is_cut = np.concatenate([[True], ~(in_word[:-1] & in_word[1:]), [True]])
+    starts, ends = np.flatnonzero(in_token & is_cut[:-1]), np.flatnonzero(in_token & is_cut[1:]) + 1
+
+    data = np.frombuffer(text.encode(), np.uint8)
+    byte_at = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
+    kept = data[np.repeat(in_token, np.diff(byte_at))]
+    offsets = offsets_of(byte_at[ends] - byte_at[starts])
+    return from_raw_bytes(kept, offsets, pa.string()), starts, ends
+
+
 def _shape(token: str) -> str:
     if token.isdigit():
         return f"digits{min(len(token), 20)}"
@@ -80,6 +107,27 @@ def _describe(token: str) -> tuple[int, ...]:
     return (*(xxhash.xxh3_64_intdigest(name.encode()) for name in names), *tallies)
 
 
+def _describe_all(words: pa.Array) -> np.ndarray:
+    """One column of ``_describe`` for each word.
+
+    Unlisted ASCII words, in lower case or capitalised, differ in nothing but their own hash.
+    """
+    is_plain = pc.and_not(
+        pc.match_substring_regex(words, "^[A-Za-z][a-z]+$"),
+        pc.or_(
+            pc.is_in(words, pa.array(list(_WORD_CLASSES))),
+            pc.match_substring_regex(words, f"({'|'.join(STREET_ENDINGS)})$"),
+        ),
+    )
+    is_lower = np.asarray(pc.ascii_is_lower(words), np.intp)
+    described = np.array([_describe("Word"), _describe("word")], np.uint64)[is_lower]
+    plain = pc.ascii_lower(words.filter(is_plain)).cast(pa.binary()).to_numpy(zero_copy_only=False)
+    others, is_plain = words.filter(pc.invert(is_plain)).to_pylist(), np.asarray(is_plain)
+    described[is_plain, 0] = np.fromiter(map(xxhash.xxh3_64_intdigest, plain), np.uint64)
+    described[~is_plain] = np.array([_describe(word) for word in others], np.uint64)
+    return np.ascontiguousarray(described.T)
+
+
 class Segments(NamedTuple):
     """Candidates by their first token and the token after their last, with feature hashes."""
 
@@ -96,20 +144,20 @@ class Tokens:
 
     def __init__(self, texts: Sequence[str], taken: Sequence[Sequence[Span]]):
         # The texts are read as one, in which each line end stands for the padding.
-        parts = _TOKEN.split("\n".join(["", *texts, ""]))
-        bounds = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))
-        coded = pa.array(parts[1::2], pa.string()).dictionary_encode()
-        words, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        tokens, start, end = _split("\n".join(["", *texts, ""]))
+        coded = tokens.dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        codes = coded.indices.to_numpy().astype(np.intp)
         line_end = words.index("\n")
         padded = np.repeat(np.arange(len(codes)), np.where(codes == line_end, _CONTEXT, 1))
-        codes, start, end = codes[padded], bounds[2 * padded], bounds[2 * padded + 1]
+        codes, start, end = codes[padded], start[padded], end[padded]
         is_token = codes != line_end
         text_starts = 1 + offsets_of([len(text) + 1 for text in texts])
         row = np.searchsorted(text_starts, start, side="right") - 1
         self.row = np.where(is_token, row, -1)
         self.start, self.end = ((at - text_starts[row]) * is_token for at in (start, end))
         self.lines = (np.flatnonzero(np.diff(is_token)) + 1).reshape(-1, 2)
-        described = np.array([_describe(word) for word in words], np.uint64).T
+        described = _describe_all(coded.dictionary)
         self.word, self.fine, self.coarse = described[:3].take(codes, axis=1)
         self.running_tallies = described[3:].take(codes, axis=1).cumsum(axis=1)
         self.is_glued = (self.start == np.roll(self.end, 1)) & (self.start > 0)

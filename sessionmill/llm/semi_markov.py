@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
 from itertools import batched
 from typing import NamedTuple
 
@@ -20,6 +21,7 @@ from sessionmill.llm.pii_patterns import Span, pattern_spans
 
 _IMPOSSIBLE = -1e30
 _TOKENS_PER_PASS = 1 << 17
+_INDEX_BITS = 20
 _EXAMPLES_PER_STEP = 32
 _LEARNING_RATE = 0.5
 
@@ -69,13 +71,22 @@ class SpanModel:
         weights = self.weights[np.append(matters, True)].astype(np.float32)
         return SpanModel(self.kinds, self.features[matters], weights, self.transitions)
 
+    @cached_property
+    def _index(self) -> tuple[np.ndarray, np.ndarray]:
+        """The features with an end mark, and where those of each value of the top bits begin."""
+        tops = np.arange(1 << _INDEX_BITS, dtype=np.uint64) << np.uint64(64 - _INDEX_BITS)
+        known = np.append(self.features, ~np.uint64(0))
+        return known, np.searchsorted(self.features, tops).astype(np.int32)
+
     def scores(self, features: np.ndarray) -> np.ndarray:
         """The score of each segment as each kind."""
         total = np.zeros((len(features), len(self.kinds)))
-        known = np.append(self.features, np.uint64(0))
+        known, beginnings = self._index
         for hashes in features.T:
-            places = np.searchsorted(self.features, hashes)
-            total += self.weights.take(np.where(known[places] == hashes, places, -1), axis=0)
+            places = beginnings.take((hashes >> np.uint64(64 - _INDEX_BITS)).view(np.int64))
+            further = np.flatnonzero(known.take(places) < hashes)
+            places[further] = np.searchsorted(self.features, hashes[further])
+            total += self.weights.take(np.where(known.take(places) == hashes, places, -1), axis=0)
         return total
 
     def find(self, texts: Sequence[str], taken: Sequence[Sequence[Span]]) -> list[list[Span]]:
@@ -104,20 +115,28 @@ class SpanModel:
         left, right = np.zeros((2, len(is_free), len(self.kinds)))
         left[free] = self.scores(tokens.left_features(start + free))
         right[free] = self.scores(tokens.right_features(start + free))
-        best_left, best_right = left.max(axis=1), right.max(axis=1)
+        best_left, best_right = _row_maxima(left), _row_maxima(right)
+        hopeful = []
         for first, last, forms in tokens.candidates(start, stop):
             codes = pa.array(forms).dictionary_encode().indices.to_numpy()
             one_each = np.empty(codes.max(initial=-1) + 1, np.int64)
             one_each[codes] = np.arange(len(codes))
             inner = self.scores(tokens.inner_features(first[one_each], last[one_each])) + headroom
-            bounds = best_left[first - start] + inner.max(axis=1)[codes] + best_right[last - start]
-            first, last, codes = (column[bounds > 0] for column in (first, last, codes))
-            bounds = (left[first - start] + inner[codes] + right[last - start]).max(axis=1)
-            first, last = first[bounds > 0], last[bounds > 0]
-            scores = self.scores(tokens.features(first, last))
-            rows, kinds = np.nonzero(scores + bonus > 0)
-            columns = first[rows], last[rows] + 1, kinds, scores[rows, kinds]
-            yield from zip(*(column.tolist() for column in columns))
+            bounds = best_left[first - start] + _row_maxima(inner)[codes] + best_right[last - start]
+            within = np.flatnonzero(bounds > 0)
+            first, last, codes = first[within], last[within], codes[within]
+            bounds = _row_maxima(left[first - start] + inner[codes] + right[last - start])
+            hopeful.append((first[bounds > 0], last[bounds > 0]))
+        first, last = map(np.concatenate, zip(*hopeful))
+        scores = self.scores(tokens.features(first, last))
+        rows, kinds = np.nonzero(scores + bonus > 0)
+        columns = first[rows], last[rows] + 1, kinds, scores[rows, kinds]
+        return zip(*(column.tolist() for column in columns))
+
+
+def _row_maxima(scores: np.ndarray) -> np.ndarray:
+    """Column by column, which is several times faster than ``max`` along such short rows."""
+    return reduce(np.maximum, scores.T)
 
 
 def best_path(

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from sessionmill.llm import queries
 from sessionmill.llm.pii import default_model, find_pii, fit_span_model, mask_pii
 from sessionmill.llm.pii_examples import made_up_examples
-from sessionmill.llm.pii_features import Segments, Tokens
+from sessionmill.llm.pii_features import Segments, Tokens, _describe
 from sessionmill.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from sessionmill.llm.semi_markov import Example, SpanModel, _Lattice, best_path
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
@@ -157,6 +157,23 @@ def test_score_bounds_lose_nothing_of_scoring_every_segment(monkeypatch):
     ]
 
 
+@settings(deadline=None)
+@given(st.lists(st.text(max_size=5) | st.sampled_from(["Oak", "anna", "Auweg", "oak", "OAK", "\n"])))
+def test_tokens_read_in_bulk_equal_those_read_one_by_one(parts):
+    text = " ".join(parts)
+    tokens = Tokens([text], [[]])
+    columns = tokens.start, tokens.end, tokens.word, tokens.fine, tokens.coarse
+    assert list(zip(*(column[tokens.row == 0].tolist() for column in columns))) == [
+        (*match.span(), *_describe(match[0])[:3]) for match in re.finditer(r"\w+|[^\w\s]", text)
+    ]
+
+
+def test_plain_words_are_not_described_one_by_one():
+    _describe.cache_clear()
+    Tokens([" ".join(map("".join, combinations("bcdfghjklm", 4)))], [[]])
+    assert _describe.cache_info().misses < 10
+
+
 def test_odd_rows_and_the_end_of_a_very_long_line(spark):
     long_line = "page 7, " * 20_000 + f"{prose(1)} ask Mr. Farthing"
     texts = [*ODD_TEXTS, *ODD_TEXTS, long_line]
