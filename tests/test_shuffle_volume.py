@@ -103,7 +103,8 @@ def test_a_rollback_compares_only_the_ids_that_may_change(spark, snapshot, shuff
     assert shuffles_of(lambda: load_rollback(spark, snapshot.folder)) < 4
 
 
-def test_a_whole_folder_is_shuffled_once(sandbox, shuffles_of):
+def test_a_whole_folder_is_shuffled_once(snapshot, sandbox, shuffles_of):
+    sandbox.restore(snapshot, "bronze")
     assert shuffles_of(lambda: load_bronze(sandbox.landing, sandbox.warehouse)) < 1.5
 
 
