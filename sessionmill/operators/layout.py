@@ -7,6 +7,7 @@ import datetime as dt
 import math
 from collections.abc import Mapping
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,25 +20,36 @@ _LEAST_ROWS_PER_SHARE = 50_000
 _ROWS_WORTH_A_FILE = 100_000
 
 
+class Layout(NamedTuple):
+    """A scan's rows per date, whether its tasks could write them, and the most dates in a task."""
+
+    sizes: PerDate
+    is_writable: bool
+    task_dates: int
+
+
 def with_row_index(scanned: DataFrame) -> DataFrame:
     """Add ``row_index``, a row's position in its Parquet file, which tells exact copies apart."""
     return scanned.withColumn("row_index", F.col("_metadata.row_index"))
 
 
-def inspect_layout(scanned: DataFrame, date_column: str) -> tuple[PerDate, bool]:
+def inspect_layout(scanned: DataFrame, date_column: str) -> Layout:
     """Count the rows per date, and tell whether the scan's own tasks could write them.
 
     They can if they would leave large files and none has more than twice a core's share of rows.
     """
+    task = Window.partitionBy("task")
     per_date = (
         scanned.groupBy(F.col(date_column).alias("day"), F.spark_partition_id().alias("task"))
         .count()
-        .withColumn("task_rows", F.sum("count").over(Window.partitionBy("task")))
+        .withColumn("task_rows", F.sum("count").over(task))
+        .withColumn("task_dates", F.count("*").over(task))
         .groupBy("day")
         .agg(
             F.sum("count").alias("n_rows"),
             F.count("*").alias("n_files"),
             F.max("task_rows").alias("task_rows"),
+            F.max("task_dates").alias("task_dates"),
         )
         .collect()
     )
@@ -45,7 +57,8 @@ def inspect_layout(scanned: DataFrame, date_column: str) -> tuple[PerDate, bool]
     n_rows, n_cores = sum(sizes.values()), scanned.sparkSession.sparkContext.defaultParallelism
     large_files = n_rows >= _ROWS_WORTH_A_FILE * sum(row.n_files for row in per_date)
     even_tasks = all(row.task_rows <= 2 * n_rows / n_cores for row in per_date)
-    return sizes, large_files and even_tasks
+    task_dates = max((row.task_dates for row in per_date), default=1)
+    return Layout(sizes, large_files and even_tasks, task_dates)
 
 
 def shares_per_date(spark: SparkSession, sizes: PerDate) -> PerDate:

@@ -1,12 +1,15 @@
 """Running independent Spark jobs side by side, so that small ones do not leave the cluster idle."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import RLock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _MOST_AT_ONCE = 8
+_SETTING_IN_USE = RLock()
 
 
 def in_parallel(spark: SparkSession, *jobs: Callable[[], object]) -> list:
@@ -16,6 +19,27 @@ def in_parallel(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     return [job.result() for job in running]
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: int | None) -> Iterator[None]:
+    """Change a setting for the jobs inside, unless ``value`` is None.
+
+    Threads take turns, so that none takes the setting away from another's job or leaves it behind.
+    """
+    if value is None:
+        yield
+        return
+    with _SETTING_IN_USE:
+        original = spark.conf.get(name, None)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            if original is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, original)
+
+
 def _in_job_group(spark: SparkSession, job: Callable[[], object]) -> Callable[[], object]:
     """Let the job be cancelled with its caller's, which PySpark can do only with pinned threads."""
     inherit = inheritable_thread_target(spark)

@@ -27,10 +27,13 @@ from sessionmill.operators.events import on_dates
 from sessionmill.operators.layout import PerDate, inspect_layout, share_of_date, with_row_index
 from sessionmill.sources.folders import Folder
 from sessionmill.sources.notes import Note
-from sessionmill.sources.parallel import in_parallel
+from sessionmill.sources.parallel import in_parallel, session_setting
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _NULL_MESSAGE = "Null in required column"
+# Parquet's default of 1 MB is full after 15,000 long ids, and then every row spells its id out.
+_DICTIONARY_BYTES_PER_TASK = 64 * 1024 * 1024
+_MOST_OPEN_FILES = 64
 
 
 class RequiredColumnError(ValueError):
@@ -60,6 +63,7 @@ class Table:
     gather rows by date, and adaptive execution packs small dates and splits large ones by bytes.
     ``sizes``, an estimate for every date written, also salts the large dates, which spreads them
     sooner, above all if they are full of copies. Without ``shuffle``, each task writes what it has.
+    Files are compressed with Zstandard, unless the session names a codec.
     """
 
     folder: Folder
@@ -148,10 +152,19 @@ class Table:
         return self._scan(self._paths(watch.dates), pathGlobFilter=f"*{watch.tag}*")
 
     def append(
-        self, rows: DataFrame, sizes: PerDate | None = None, *, shuffle: bool = True
+        self,
+        rows: DataFrame,
+        sizes: PerDate | None = None,
+        *,
+        shuffle: bool = True,
+        task_dates: int | None = None,
     ) -> None:
-        """Add ``rows`` as they are."""
-        self._write(rows, sizes, "append", shuffle=shuffle)
+        """Add ``rows`` as they are.
+
+        ``task_dates`` is the most dates that a writing task holds. If they are few and files need
+        no order, tasks keep a file open for each date instead of sorting, which could spill.
+        """
+        self._write(rows, sizes, "append", shuffle=shuffle, task_dates=task_dates)
 
     def replace_partitions(
         self, rows: DataFrame, sizes: PerDate | None = None, *, shuffle: bool = True
@@ -192,8 +205,11 @@ class Table:
 
         If those are already laid out well enough, nothing is shuffled.
         """
-        sizes, is_well_laid_out = inspect_layout(scanned, self.partition_column)
-        self.append(with_row_index(scanned), sizes, shuffle=not is_well_laid_out)
+        layout = inspect_layout(scanned, self.partition_column)
+        if not layout.is_writable:
+            self.append(with_row_index(scanned), layout.sizes)
+            return
+        self.append(scanned, layout.sizes, shuffle=False, task_dates=layout.task_dates)
 
     def insert_first_copies(self, events: DataFrame, sizes: PerDate | None = None) -> None:
         """Add the earliest copy of each of the ``events`` that is not stored yet.
@@ -242,7 +258,13 @@ class Table:
         return reader.options(**options).parquet(*paths).select(*self.schema.names)
 
     def _write(
-        self, rows: DataFrame, sizes: PerDate | None, mode: str, *, shuffle: bool = True
+        self,
+        rows: DataFrame,
+        sizes: PerDate | None,
+        mode: str,
+        *,
+        shuffle: bool = True,
+        task_dates: int | None = None,
     ) -> None:
         for watch in self._watches:
             watch.dates = None if sizes is None or watch.dates is None else {*watch.dates, *sizes}
@@ -257,15 +279,22 @@ class Table:
             )
         else:
             rows = rows.selectExpr(*columns)
+        if self.sort_columns or not task_dates or task_dates >= _MOST_OPEN_FILES:
+            rows = rows.sortWithinPartitions(self.partition_column, *self.sort_columns)
+            n_open, most_open = 1, None
+        else:
+            n_open, most_open = task_dates, _MOST_OPEN_FILES
+        spark = rows.sparkSession
         writer = (
-            rows.sortWithinPartitions(self.partition_column, *self.sort_columns)
-            .write.mode(mode)
+            rows.write.mode(mode)
             .options(partitionOverwriteMode="dynamic", **_commit_options())
+            .options(**_encoding_options(spark, n_open))
             .option("mapreduce.output.basename", file_name)
             .partitionBy(self.partition_column)
         )
         try:
-            writer.parquet(self.create().folder.path)
+            with session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", most_open):
+                writer.parquet(self.create().folder.path)
         except (PySparkException, Py4JJavaError) as error:
             refused = re.search(rf"{_NULL_MESSAGE} (\w+)", str(error))
             if refused and "USER_RAISED_EXCEPTION" in str(error):
@@ -304,11 +333,12 @@ class TableByLoad(Table):
         sizes: PerDate | None = None,
         *,
         shuffle: bool = True,
+        task_dates: int | None = None,
         date_pairs: Collection[tuple[dt.date, dt.date | None]] | None = None,
     ) -> None:
         """Add ``rows``. Giving their pairs of load date and event date saves a pass over them."""
         self._note_dates(_date_pairs(rows) if date_pairs is None else date_pairs)
-        super().append(rows, sizes, shuffle=shuffle)
+        super().append(rows, sizes, shuffle=shuffle, task_dates=task_dates)
 
     def replace_partitions(
         self, rows: DataFrame, sizes: PerDate | None = None, *, shuffle: bool = True
@@ -343,6 +373,13 @@ def _commit_options() -> dict[str, int]:
     }
 
 
+def _encoding_options(spark: SparkSession, n_open_files: int) -> dict[str, str | int]:
+    return {
+        "compression": spark.conf.get("spark.sql.parquet.compression.codec", "zstd"),
+        "parquet.dictionary.page.size": _DICTIONARY_BYTES_PER_TASK // n_open_files,
+    }
+
+
 def _conformed(column: StructField) -> str:
     """The column of that name in the declared type, failing on a null if it is required."""
     value = f"CAST({column.name} AS {column.dataType.simpleString()})"
