@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from sessionmill.sources.parallel import session_setting
 from sessionmill.sources.sandbox import Sandbox
 from sessionmill.sources.tables import Table
+from sessionmill.streaming.layers import stream_bronze
 from tests.support import data_files, event, loaded_frame
 from tests.test_dealing import assert_same_rows
 from tests.test_scale import final_plan, nodes
@@ -77,3 +78,14 @@ def test_a_failed_job_leaves_the_setting_as_it_was(spark):
         with pytest.raises(InterruptedError), session_setting(spark, OPEN_FILES, 5):
             raise InterruptedError("made-up failure")
         assert spark.conf.get(OPEN_FILES) == "2"
+
+
+def test_streaming_many_users_into_bronze_writes_few_bytes_per_row(spark, tmp_path):
+    deliveries(spark, 150_000, n_days=1).write.parquet(str(tmp_path / "export"))
+    sandbox = Sandbox(spark)
+    sandbox.deliver(spark.read.parquet(str(tmp_path / "export")))
+    stream = sandbox.landing.read_stream()
+    stream_bronze(stream, sandbox.warehouse, sandbox.stream_checkpoint).awaitTermination()
+    assert sandbox.warehouse.bronze.read().count() == 150_000
+    assert stored_bytes(sandbox.landing.folder) < 25 * 150_000
+    assert stored_bytes(sandbox.warehouse.bronze.folder) < 25 * 150_000
