@@ -18,6 +18,7 @@ PerDate = Mapping[dt.date | None, int]
 
 _LEAST_ROWS_PER_SHARE = 50_000
 _ROWS_WORTH_A_FILE = 100_000
+_ROWS_TO_SORT_IN_MEMORY = 1_000_000
 
 
 class Layout(NamedTuple):
@@ -61,6 +62,16 @@ def inspect_layout(scanned: DataFrame, date_column: str) -> Layout:
     return Layout(sizes, large_files and even_tasks, task_dates)
 
 
+def tasks_to_sort(spark: SparkSession, layout: Layout) -> int | None:
+    """How many tasks a scan needs to sort in memory, or None if one per core will do.
+
+    Tasks with many dates stay large enough to leave a large file for each.
+    """
+    task_rows = max(_ROWS_TO_SORT_IN_MEMORY, _ROWS_WORTH_A_FILE * layout.task_dates)
+    n_tasks = math.ceil(sum(layout.sizes.values()) / task_rows)
+    return n_tasks if n_tasks > spark.sparkContext.defaultParallelism else None
+
+
 def shares_per_date(spark: SparkSession, sizes: PerDate) -> PerDate:
     """How many shares each date needs for about two per core in all. Small dates stay whole."""
     n_shares = 2 * spark.sparkContext.defaultParallelism

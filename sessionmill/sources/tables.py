@@ -24,7 +24,13 @@ from sessionmill.operators.dates import dates_in, rows_per_date
 from sessionmill.operators.dealing import Dealing
 from sessionmill.operators.dedup import dealt_earliest_copies, without_keys
 from sessionmill.operators.events import on_dates
-from sessionmill.operators.layout import PerDate, inspect_layout, share_of_date, with_row_index
+from sessionmill.operators.layout import (
+    PerDate,
+    inspect_layout,
+    share_of_date,
+    tasks_to_sort,
+    with_row_index,
+)
 from sessionmill.sources.folders import Folder
 from sessionmill.sources.notes import Note
 from sessionmill.sources.parallel import in_parallel, session_setting
@@ -203,13 +209,16 @@ class Table:
     def copy_in(self, scanned: DataFrame) -> None:
         """Add rows that come straight from other Parquet files, such as an export.
 
-        If those are already laid out well enough, nothing is shuffled.
+        If those are already laid out well enough, nothing is shuffled. Rows that must be sorted are
+        read in small splits, as they are many times larger in memory than in their files.
         """
         layout = inspect_layout(scanned, self.partition_column)
         if not layout.is_writable:
             self.append(with_row_index(scanned), layout.sizes)
             return
-        self.append(scanned, layout.sizes, shuffle=False, task_dates=layout.task_dates)
+        n_tasks = tasks_to_sort(self.spark, layout) if self.sort_columns else None
+        with session_setting(scanned.sparkSession, "spark.sql.files.minPartitionNum", n_tasks):
+            self.append(scanned, layout.sizes, shuffle=False, task_dates=layout.task_dates)
 
     def insert_first_copies(self, events: DataFrame, sizes: PerDate | None = None) -> None:
         """Add the earliest copy of each of the ``events`` that is not stored yet.

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from sessionmill.operators.events import with_event_date, with_load_time
 from sessionmill.sources.parallel import session_setting
 from sessionmill.sources.sandbox import Sandbox
 from sessionmill.sources.tables import Table
@@ -89,3 +90,20 @@ def test_streaming_many_users_into_bronze_writes_few_bytes_per_row(spark, tmp_pa
     assert sandbox.warehouse.bronze.read().count() == 150_000
     assert stored_bytes(sandbox.landing.folder) < 25 * 150_000
     assert stored_bytes(sandbox.warehouse.bronze.folder) < 25 * 150_000
+
+
+def test_stored_bronze_is_copied_in_by_tasks_small_enough_to_sort(
+    spark, warehouse, tmp_path, monkeypatch, with_settings
+):
+    monkeypatch.setattr("sessionmill.operators.layout._ROWS_WORTH_A_FILE", 100)
+    monkeypatch.setattr("sessionmill.operators.layout._ROWS_TO_SORT_IN_MEMORY", 1000)
+    with_settings({"spark.sql.files.openCostInBytes": "1"})
+    n_files, path = 8 * spark.sparkContext.defaultParallelism, str(tmp_path / "export")
+    rows = with_event_date(deliveries(spark, 500 * n_files, 1, n_files))
+    rows = with_load_time(rows, F.col("batch_date")).withColumn("source_file", F.lit("made-up"))
+    rows.drop("batch_date").write.parquet(path)
+
+    warehouse.bronze.copy_in(spark.read.parquet(path))
+    per_file = warehouse.bronze.read().groupBy("_metadata.file_path").count()
+    assert per_file.agg(F.max("count")).first()[0] <= 1000
+    assert_same_rows(warehouse.bronze.read(), spark.read.parquet(path))
