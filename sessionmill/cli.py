@@ -5,6 +5,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,7 @@ from sessionmill.plans.silver import load_silver
 from sessionmill.reports.layers import per_layer
 from sessionmill.reports.warehouse_audit import CHECKS, stored_session
 from sessionmill.sources.landing import LandingFolder
+from sessionmill.sources.parallel import small_splits
 from sessionmill.sources.warehouse import Warehouse
 from sessionmill.spark import get_session
 from sessionmill.streaming.closed_sessions import ClosedSessions
@@ -106,11 +108,12 @@ def _stream(job, landing, warehouse, checkpoint, interval, lookback_days, action
     maker = (_LAYER_STREAMS | _LIVE_TABLES)[job]
     given = {"lookback_days": lookback_days, "actions": actions, "gap_seconds": gap_seconds}
     rules = {name: given[name] for name in inspect.signature(maker).parameters if name in given}
-    if job in _LAYER_STREAMS:
-        query = maker(source, warehouse, checkpoint, interval=interval, **rules)
-    else:
-        query = maker(warehouse, **rules).start(source, checkpoint, interval)
-    query.awaitTermination()
+    with small_splits(warehouse.spark) if job == "bronze" else nullcontext():
+        if job in _LAYER_STREAMS:
+            query = maker(source, warehouse, checkpoint, interval=interval, **rules)
+        else:
+            query = maker(warehouse, **rules).start(source, checkpoint, interval)
+        query.awaitTermination()
 
 
 def _dedup(warehouse):

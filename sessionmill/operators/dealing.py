@@ -78,6 +78,14 @@ class Dealing:
         return _bucket().isin(self._crowds)
 
 
+def by_user_hour(events: DataFrame) -> DataFrame:
+    """Put the rows of each user's hour side by side, within their tasks.
+
+    A shuffle compresses only what repeats nearby, so rows in no order each pay for their whole id.
+    """
+    return events.sortWithinPartitions(_user_hour())
+
+
 def _day() -> Column:
     return F.unix_date(F.to_date("event_ts"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionmill.functions.keys import is_complete, key_hash
-from sessionmill.operators.dealing import TASK, Dealing
+from sessionmill.operators.dealing import TASK, Dealing, by_user_hour
 from sessionmill.operators.events import with_event_date
 from sessionmill.schemas import EVENT_KEY
 
@@ -123,7 +123,7 @@ def first_deliveries(rows: DataFrame, load_order: Column, stored: DataFrame) ->
 def dealt_first_deliveries(rows: DataFrame, load_order: Column, stored: DataFrame) -> DataFrame:
     """``first_deliveries`` in one shuffle, which leaves the rows in even tasks of few dates."""
     dealing, load = Dealing(rows, stored), F.col("_load")
-    claims = rows.withColumn("_load", load_order)
+    claims = by_user_hour(rows).withColumn("_load", load_order)
     claims = claims.unionByName(stored.select(*EVENT_KEY), allowMissingColumns=True)
 
     def winners(crowd: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from sessionmill.operators.events import (
 from sessionmill.operators.layout import PerDate
 from sessionmill.plans.parameters import DateArgument, parse_date
 from sessionmill.sources.landing import LandingFolder
+from sessionmill.sources.parallel import small_splits
 from sessionmill.sources.warehouse import Warehouse
 
 # The note of the loads whose write has begun but not ended, as pairs of load time and event date.
@@ -93,8 +94,9 @@ def insert_loads(rows: DataFrame, warehouse: Warehouse, load_order: Column) -> P
 
     note.write(sorted(unfinished | offered))
     date_pairs = [(row.ingest_date, row.event_date) for row in counts]
-    # Only the comparison with unfinished loads scatters the dates again.
-    bronze.append(due, sizes, shuffle=bool(resumed) and len(sizes) > 1, date_pairs=date_pairs)
+    with small_splits(rows.sparkSession):
+        # Only the comparison with unfinished loads scatters the dates again.
+        bronze.append(due, sizes, shuffle=bool(resumed) and len(sizes) > 1, date_pairs=date_pairs)
     note.write(sorted(unfinished - offered))
     return per_event_date
 

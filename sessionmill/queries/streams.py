@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sessionmill.operators.dates import dates_in
 from sessionmill.operators.events import on_dates
 from sessionmill.schemas import EVENT_KEY
+from sessionmill.sources.parallel import small_splits
 from sessionmill.sources.sandbox import Sandbox
 from sessionmill.sources.snapshot import Snapshot
 from sessionmill.sources.tables import Table
@@ -28,12 +29,9 @@ StartQuery = Callable[[DataFrame], StreamingQuery]
 def stream_bronze_ingest(spark: SparkSession, data_dir: str, n_portions: int = 2) -> DataFrame:
     """Bronze after all batches have streamed into an empty table."""
     sandbox = Sandbox(spark)
-    _stream_batches(
-        Snapshot(spark, data_dir).deliveries,
-        sandbox,
-        lambda stream: stream_bronze(stream, sandbox.warehouse, sandbox.stream_checkpoint),
-        n_portions,
-    )
+    for stream in _arrivals(Snapshot(spark, data_dir).deliveries, sandbox, n_portions):
+        with small_splits(spark):
+            stream_bronze(stream, sandbox.warehouse, sandbox.stream_checkpoint).awaitTermination()
     return sandbox.warehouse.bronze.read().drop("source_file", "ingest_ts")
 
 
@@ -106,9 +104,15 @@ def stream_delivery_monitor(spark: SparkSession, data_dir: str, n_portions: int
 def _stream_batches(
     deliveries: DataFrame, sandbox: Sandbox, start: StartQuery, n_portions: int
 ) -> None:
+    for stream in _arrivals(deliveries, sandbox, n_portions):
+        start(stream).awaitTermination()
+
+
+def _arrivals(deliveries: DataFrame, sandbox: Sandbox, n_portions: int) -> Iterator[DataFrame]:
+    """The stream of the landing folder, each time that a further portion has arrived there."""
     for days in _portions(sandbox.prepare_batches(deliveries), n_portions):
         sandbox.release_batches(days)
-        start(sandbox.landing.read_stream()).awaitTermination()
+        yield sandbox.landing.read_stream()
 
 
 def _stream_loads(rows: DataFrame, table: Table, start: StartQuery, n_portions: int) -> None:

@@ -1,5 +1,6 @@
 """Running independent Spark jobs side by side, so that small ones do not leave the cluster idle."""
 
+import re
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -10,6 +11,9 @@ from pyspark.sql import SparkSession
 
 _MOST_AT_ONCE = 8
 _SETTING_IN_USE = RLock()
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+# Events are about 25 times larger in a sort than in their files.
+_SPLIT_BYTES_TO_SORT = 8 * 1024 * 1024
 
 
 def in_parallel(spark: SparkSession, *jobs: Callable[[], object]) -> list:
@@ -28,16 +32,40 @@ def session_setting(spark: SparkSession, name: str, value: int | None) -> Iterat
     if value is None:
         yield
         return
-    with _SETTING_IN_USE:
-        original = spark.conf.get(name, None)
-        spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            if original is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, original)
+    with _SETTING_IN_USE, _changed(spark, name, spark.conf.get(name, None), value):
+        yield
+
+
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Let the jobs and streams that run inside read files in splits that a task can sort in memory.
+
+    A smaller size stays. Threads do not take turns here, as a stream works in a thread of its own.
+    """
+    original = spark.conf.get(_SPLIT_SETTING, None)
+    if original is not None and _n_bytes(original) <= _SPLIT_BYTES_TO_SORT:
+        yield
+        return
+    with _changed(spark, _SPLIT_SETTING, original, _SPLIT_BYTES_TO_SORT):
+        yield
+
+
+@contextmanager
+def _changed(spark: SparkSession, name: str, original: str | None, value: int) -> Iterator[None]:
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if original is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, original)
+
+
+def _n_bytes(size: str) -> int:
+    """A size as settings spell it, such as ``128m``."""
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", size.lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
 def _in_job_group(spark: SparkSession, job: Callable[[], object]) -> Callable[[], object]:

@@ -40,6 +40,8 @@ _NULL_MESSAGE = "Null in required column"
 # Parquet's default of 1 MB is full after 15,000 long ids, and then every row spells its id out.
 _DICTIONARY_BYTES_PER_TASK = 64 * 1024 * 1024
 _MOST_OPEN_FILES = 64
+# One task reads a whole row group, however small the splits are.
+_MOST_ROWS_PER_GROUP = 1_000_000
 
 
 class RequiredColumnError(ValueError):
@@ -386,6 +388,7 @@ def _encoding_options(spark: SparkSession, n_open_files: int) -> dict[str, str |
     return {
         "compression": spark.conf.get("spark.sql.parquet.compression.codec", "zstd"),
         "parquet.dictionary.page.size": _DICTIONARY_BYTES_PER_TASK // n_open_files,
+        "parquet.block.row.count.limit": _MOST_ROWS_PER_GROUP,
     }
 
 

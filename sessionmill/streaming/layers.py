@@ -22,7 +22,11 @@ def stream_bronze(
     lookback_days: int = LOOKBACK_DAYS,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Load whole batches as they arrive, without redeliveries and rows outside the lookback."""
+    """Load whole batches as they arrive, without redeliveries and rows outside the lookback.
+
+    Spark splits a stream's files before the load sees them. Await the query inside
+    ``small_splits``, so that large batches are sorted without spilling.
+    """
     job = partial(load_batches, warehouse=warehouse, lookback_days=lookback_days)
     return start_stream(deliveries, job, checkpoint, interval)
 
